@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import ratio
-from tillbook.operators.groups import MAX_GROUP_ROWS, Groups, by_group_size
+from tillbook.operators.groups import Groups, by_group_size
 from tillbook.schemas import RAW_SALES_KEY
 
 SERIES = ("store", "dept")
@@ -27,33 +27,29 @@ def sales_gaps(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_outliers(raw_sales: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def sales_outliers(raw_sales: DataFrame) -> DataFrame:
     """Amounts far from their pair's median, scored in median absolute deviations.
 
     Medians are used because the spikes being sought would drag a mean towards themselves.
     """
-    observations = raw_sales.select(*RAW_SALES_KEY, "weekly_sales").dropna().distinct()
-    offset = F.col("weekly_sales") - F.col("median_sales")
-    spread = F.col("median_deviation")
-
-    def far_out(rows: DataFrame, series: Groups) -> DataFrame:
-        rows = series.totals(rows, observations=F.count("*"))
-        rows = rows.where(F.col("observations") >= MIN_OBSERVATIONS)
-        rows = _with_median(rows, series, "weekly_sales", "median_sales")
-        rows = rows.withColumn("deviation", F.abs(offset))
-        rows = _with_median(rows, series, "deviation", "median_deviation")
-        return rows.where((spread > 0) & (F.col("deviation") > OUTLIER_DEVIATIONS * spread)).select(
-            *observations.columns,
-            F.col("median_sales").cast("double"),
-            spread.cast("double"),
-            ratio(offset, spread).alias("score"),
-        )
+    return by_group_size(raw_sales.select(*RAW_SALES_KEY, "weekly_sales").dropna(), SERIES, _far_out)
 
-    return by_group_size(observations, SERIES, far_out, raw_sales, max_group_rows)
 
-
-def _with_median(rows: DataFrame, series: Groups, value: str, name: str) -> DataFrame:
-    """The exact median, as the mean of the one or two middle ranks. No series is held in memory."""
-    ranked = series.rank(rows, list(dict.fromkeys([value, "date", "weekly_sales"])), "position")
-    in_middle = (2 * F.col("position") - F.col("observations")).between(0, 2)
-    return series.totals(ranked, **{name: F.avg(F.when(in_middle, F.col(value)))}).drop("position")
+def _far_out(sales: DataFrame, series: Groups) -> DataFrame:
+    # Doubles hold whole cents, and the halves and quarters that medians make of them, exactly.
+    rows = sales.distinct().withColumn("cents", (F.col("weekly_sales") * 100).cast("double"))
+    rows = series.totals(rows, observations=F.count("*"))
+    rows = rows.where(F.col("observations") >= MIN_OBSERVATIONS)
+    ties = ["date", "weekly_sales"]
+    offset, spread = F.col("cents") - F.col("middle"), F.col("spread")
+    rows = series.median(rows, "cents", ties, "middle").withColumn("deviation", F.abs(offset))
+    return (
+        series.median(rows, "deviation", ties, "spread")
+        .where((spread > 0) & (F.col("deviation") > OUTLIER_DEVIATIONS * spread))
+        .select(
+            *sales.columns,
+            (F.col("middle") / 100).alias("median_sales"),
+            (spread / 100).alias("median_deviation"),
+            ratio(offset, spread).alias("score"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.values import ratio, ratio_to_positive
+from tillbook.functions.values import ratio, ratio_to_positive, sum_or_zero
 from tillbook.operators.groups import LargeGroups
 from tillbook.operators.ranking import top_n_per_group
 from tillbook.schemas import MONEY_TOTAL, PAIR_KEY
@@ -55,6 +55,23 @@ def abc_classes(facts: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_department(facts: DataFrame) -> DataFrame:
+    """Per department and year, the weeks of net returns that its net sales hide."""
+    amount = F.col("store_weekly_sales")
+    returned, sold = (F.when(sign * amount > 0, sign * amount) for sign in (-1, 1))
+    return (
+        facts.where(amount.isNotNull())
+        .groupBy("dept_id", "sales_year")
+        .agg(
+            F.count("*").alias("facts"),
+            F.count(returned).alias("negative_facts"),
+            sum_or_zero(sold).cast(MONEY_TOTAL).alias("gross_sales"),
+            sum_or_zero(returned).cast(MONEY_TOTAL).alias("returned"),
+        )
+        .withColumn("return_rate", ratio(F.col("returned"), F.col("gross_sales")))
+    )
+
+
 def sales_cube(weeks: DataFrame) -> DataFrame:
     """Stores, weeks, sales and sales per square foot by type, year and flag, with all subtotals.
 

@@ -5,32 +5,33 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.values import ratio, sum_recorded
 from tillbook.operators.allocation import allocate
-from tillbook.operators.groups import MAX_GROUP_ROWS, Groups, LargeGroups, by_group_size
+from tillbook.operators.groups import Groups, LargeGroups, by_group_size
 from tillbook.schemas import CELL_KEY, MARKDOWNS, MONEY_TOTAL, STORE_WEEK_KEY
 
 
-def allocate_markdowns(facts: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def allocate_markdowns(facts: DataFrame) -> DataFrame:
     """Share each store-week's markdowns among its departments with positive sales, by sales.
 
     Unlike the markdown columns of the facts, `allocated` can be summed over departments: the rows
     of a store-week add up to its total exactly.
     """
+    needed = facts.select(*CELL_KEY, "store_weekly_sales", *MARKDOWNS)
+    return by_group_size(needed, STORE_WEEK_KEY, _share_out)
+
+
+def _share_out(facts: DataFrame, store_weeks: Groups) -> DataFrame:
     departments = facts.groupBy(*CELL_KEY).agg(
         F.sum("store_weekly_sales").alias("dept_sales"),
         *(F.max(name).alias(name) for name in MARKDOWNS),
     )
-
-    def share_out(rows: DataFrame, store_weeks: Groups) -> DataFrame:
-        sellers = (
-            store_weeks.totals(rows, **{f"week_{name}": F.max(name) for name in MARKDOWNS})
-            .withColumn("spend", sum_recorded(f"week_{name}" for name in MARKDOWNS))
-            .where(F.col("spend").isNotNull() & (F.col("dept_sales") > 0))
-            .select(*CELL_KEY, "dept_sales", "spend")
-        )
-        shares = allocate(sellers, store_weeks, "spend", "dept_sales", "dept_id", "allocated")
-        return shares.select(*CELL_KEY, "dept_sales", F.col("allocated").cast(MONEY_TOTAL))
-
-    return by_group_size(departments, STORE_WEEK_KEY, share_out, facts, max_group_rows)
+    week_markdowns = {f"week_{name}": F.max(name) for name in MARKDOWNS}
+    sellers = (
+        store_weeks.totals(departments, **week_markdowns)
+        .select(*CELL_KEY, "dept_sales", sum_recorded(week_markdowns).alias("spend"))
+        .where(F.col("spend").isNotNull() & (F.col("dept_sales") > 0))
+    )
+    shares = allocate(sellers, store_weeks, "spend", "dept_sales", "dept_id", "allocated")
+    return shares.select(*CELL_KEY, "dept_sales", F.col("allocated").cast(MONEY_TOTAL))
 
 
 def sales_by_markdown_decile(weeks: DataFrame) -> DataFrame:

@@ -60,6 +60,16 @@ def comparable_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.comparable_store_growth(read_store_weeks(spark, data_dir))
 
 
+def chain_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's growth over a year, split into comparable, entering and leaving stores."""
+    return series.growth_bridge(read_store_weeks(spark, data_dir))
+
+
+def returns_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's yearly gross sales and net returns, which the reports show only netted."""
+    return assortment.returns_by_department(read_facts(spark, data_dir))
+
+
 def rolling_department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department-week with its previous week, moving mean, quarter and year to date."""
     return series.rolling_sales(read_facts(spark, data_dir))

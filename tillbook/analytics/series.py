@@ -7,9 +7,11 @@ large the store. Frames go by date and not by position, so a missing week is nev
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.functions.values import means_holiday, ratio, ratio_to_positive
+from tillbook.functions.values import means_holiday, ratio, ratio_to_positive, sum_or_zero
 from tillbook.schemas import CELL_KEY, MONEY_TOTAL, PAIR_KEY
 
+DAYS_IN_52_WEEKS = 364
+
 
 def cells(facts: DataFrame, **aggregates: Column) -> DataFrame:
     """The `weekly_sales` of every cell with an amount, and any further aggregates of its facts.
@@ -71,9 +73,9 @@ def holiday_lift(facts: DataFrame, baseline_days: int = 28) -> DataFrame:
 
 def comparable_store_growth(weeks: DataFrame) -> DataFrame:
     """Per store and year, sales against 52 weeks earlier, over the weeks traded in both years."""
-    year_ago = F.max("weekly_sales").over(_by_date("store_id").rangeBetween(-364, -364))
+    same_week = _by_date("store_id").rangeBetween(-DAYS_IN_52_WEEKS, -DAYS_IN_52_WEEKS)
     return (
-        weeks.withColumn("year_ago", year_ago)
+        weeks.withColumn("year_ago", F.max("weekly_sales").over(same_week))
         .dropna(subset=["weekly_sales", "year_ago"])
         .groupBy("store_id", "sales_year")
         .agg(
@@ -85,6 +87,37 @@ def comparable_store_growth(weeks: DataFrame) -> DataFrame:
     )
 
 
+def growth_bridge(weeks: DataFrame) -> DataFrame:
+    """For each week that has one 52 weeks before it, what the chain's growth is made of.
+
+    `prior_sales + comparable_change + entering_sales - leaving_sales = total_sales`, where a store
+    is comparable if it has sales in both weeks, and entering or leaving if in only one.
+    """
+    sales, now, then = F.col("weekly_sales"), F.col("now"), F.col("then")
+    sold = weeks.where(sales.isNotNull())
+    this_year = sold.select("store_id", "store_date", sales.alias("now"))
+    a_year_on = F.date_add("store_date", DAYS_IN_52_WEEKS).alias("store_date")
+    last_year = sold.select("store_id", a_year_on, sales.alias("then"))
+    amounts = {
+        "prior_sales": then,
+        "comparable_change": now - then,
+        "entering_sales": F.when(then.isNull(), now),
+        "leaving_sales": F.when(now.isNull(), then),
+        "total_sales": now,
+    }
+    return (
+        this_year.join(last_year, ["store_id", "store_date"], "full")
+        .groupBy("store_date")
+        .agg(
+            F.count(now - then).alias("comparable_stores"),
+            *(sum_or_zero(v).cast(MONEY_TOTAL).alias(name) for name, v in amounts.items()),
+            ((F.count(now) > 0) & (F.count(then) > 0)).alias("in_both_years"),
+        )
+        .where("in_both_years")
+        .drop("in_both_years")
+    )
+
+
 def _by_date(*keys: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("store_date"))
 

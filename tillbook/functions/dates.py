@@ -28,6 +28,11 @@ def date_id(date: Column | str) -> Column:
     return F.year(date).cast("bigint") * 10000 + F.month(date) * 100 + F.dayofmonth(date)
 
 
+def date_of_id(key: str) -> Column:
+    """The date that a YYYYMMDD number stands for; null if there is none."""
+    return F.try_to_date(F.col(key).cast("string"), "yyyyMMdd")
+
+
 def calendar_columns(date: str) -> list[Column]:
     """Calendar year and month, and the ISO week: 2021-01-01 is year 2021 but week 53."""
     return [

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def total(vector: Column | str) -> Column:
+    """The sum of the entries."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, entry: so_far + entry)
+
+
 def dot(a: Column | str, b: Column | str) -> Column:
     """The inner product."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    return total(F.zip_with(a, b, lambda x, y: x * y))
 
 
 def distance(a: Column | str, b: Column | str) -> Column:

@@ -12,7 +12,7 @@ from tillbook.operators import versions
 from tillbook.operators.scd import END, START, current_versions, with_end_as_text
 from tillbook.plans.queries import RUN_TIME
 from tillbook.plans.staging import read_staged
-from tillbook.plans.star import read_history
+from tillbook.plans.star import Mart, read_history
 from tillbook.schemas import ANY_FACT_VALUE, FACT_KEY, FACT_VALUES
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import scan_source
@@ -45,6 +45,11 @@ def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.change_log(read_history(spark, data_dir), FACT_KEY, FACT_VALUES, ANY_FACT_VALUE)
 
 
+def week_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's sales have moved since they were first reported, and why."""
+    return lookback.week_maturity(read_history(spark, data_dir))
+
+
 def close_audit_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stamp the closed versions whose `update_date` an interrupted run left behind."""
     return upkeep.repair_close_audit(read_history(spark, data_dir), _output(spark, output))
@@ -72,6 +77,14 @@ def retire_vanished_keys(
     return upkeep.retire_vanished_keys(pairs, history, sales, _output(spark, output), run_time)
 
 
+def repair_fact_orphans(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Add the dimension rows that orphaned facts lack, so that reports stop losing those facts."""
+    mart = Mart.read(spark, data_dir)
+    return upkeep.infer_missing_members(mart, _output(spark, output), run_time)
+
+
 def split_store_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the store-department dimension in two, and return the store dimension."""
     pairs = scan_source(spark, data_dir, "mart_store_dim")

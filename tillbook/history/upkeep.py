@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import date_id
+from tillbook.functions.dates import date_id, date_of_id
 from tillbook.operators import versions
-from tillbook.operators.scd import START, has_stale_audit, scd2_close_audit
+from tillbook.operators.joins import stack
+from tillbook.operators.scd import START, has_stale_audit, is_current, scd2_close_audit, with_audit
+from tillbook.plans.star import Mart
 from tillbook.schemas import FACT_KEY, FACT_VALUES, PAIR_KEY
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize
@@ -75,6 +77,36 @@ def retire_vanished_keys(
     )
 
 
+def infer_missing_members(mart: Mart, output: str, run_time: datetime) -> DataFrame:
+    """Write both dimensions with a placeholder row for every pair and date that only facts have.
+
+    A placeholder pair takes the largest type and size among its store's other rows, and a date
+    counts as an ordinary week; a later build overwrites either once the extract has it. Returns
+    the added members, with the current facts and sales that refer to them.
+    """
+
+    def missing(dimension: DataFrame, keys: list[str]) -> DataFrame:
+        used = mart.fact_history.groupBy(*keys).agg(
+            F.count_if(is_current()).alias("current_facts"),
+            F.sum(F.when(is_current(), F.col("store_weekly_sales"))).alias("current_sales"),
+        )
+        return materialize(used.join(dimension, keys, "left_anti"))
+
+    stores = mart.store_dim.groupBy("store_id").agg(
+        F.max("store_type").alias("store_type"), F.max("store_size").alias("store_size")
+    )
+    week = {"store_date": date_of_id("date_id"), "isholiday": F.lit("N")}
+    added = {
+        "date_dim": missing(mart.date_dim, ["date_id"]).withColumns(week).dropna(subset=list(week)),
+        "store_dim": missing(mart.store_dim, list(PAIR_KEY)).join(stores, "store_id", "left"),
+    }
+    for name, members in added.items():
+        dimension = getattr(mart, name)
+        placeholders = with_audit(members, run_time).select(*dimension.columns)
+        write_table(dimension.unionByName(placeholders), f"{output}/mart_{name}")
+    return stack(added).select("table_name", *FACT_KEY, "current_facts", "current_sales")
+
+
 def split_store_dim(store_dim: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write and return separate `stores` and `departments` dimensions.
 

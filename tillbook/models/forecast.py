@@ -9,10 +9,11 @@ small tables, so training and prediction are aggregations and joins at any size.
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.series import cells_with_holidays
+from tillbook.operators.joins import splittable
 from tillbook.schemas import CELL_KEY, PAIR_KEY
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.parquet import read_parquet, write_parquet
@@ -20,29 +21,31 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import write_table
 
 HOLDOUT_DAYS = 90
-# Log residuals are clipped to this size, so that one spike cannot move a factor far.
-MAX_RESIDUAL = 0.5
+# A week's log distance from its pair's level is clipped to this, so no spike moves a factor far.
+MAX_DEVIATION = 1.0
+# In the drift factor, a week's weight halves with every so many days of age.
+DRIFT_HALF_LIFE_DAYS = 90
 
 
 @dataclass(frozen=True)
 class Factor:
     """A multiplier for each value of `keys`.
 
-    It is pulled towards 1 as if `prior_weeks` further weeks had shown no effect. With a half-life,
-    older weeks weigh less.
+    It is pulled towards 1 as if `prior_weeks` further weeks had shown no effect. Its `weighting`
+    of the weeks is `even` or favours `recent` ones.
     """
 
     name: str
     keys: tuple[str, ...]
     prior_weeks: float
-    half_life_days: float | None = None
+    weighting: str = "even"
 
 
 FACTORS = (
     Factor("department_season", ("dept_id", "month"), prior_weeks=2),
     Factor("store_season", ("store_id", "month"), prior_weeks=2),
     Factor("department_holiday", ("dept_id", "month", "is_holiday"), prior_weeks=3),
-    Factor("recent_drift", PAIR_KEY, prior_weeks=1, half_life_days=90),
+    Factor("drift", PAIR_KEY, prior_weeks=1, weighting="recent"),
 )
 
 
@@ -52,17 +55,18 @@ def train(cells: DataFrame, as_of: date, folder: str) -> None:
     model = models.begin("model")
     path = models.path(model)
 
-    residual, age = F.col("residual"), F.datediff(F.lit(as_of), "store_date")
-    rows = _with_month(cells).where(F.col("weekly_sales") > 0)
-    rows = rows.withColumn("residual", F.log("weekly_sales"))
-    levels = rows.groupBy(*PAIR_KEY).agg(F.avg(residual).alias("effect"))
-    rows = _explained_by(rows, write_parquet(levels, f"{path}/level"))
+    rows = materialize(_seasonal_sums(cells, as_of)).withColumn("explained", F.lit(0.0))
+    rows.groupBy(*PAIR_KEY).agg(F.max("level").alias("effect")).write.parquet(f"{path}/level")
     for factor in FACTORS:
-        weight = F.pow(0.5, age / factor.half_life_days) if factor.half_life_days else F.lit(1.0)
-        clipped = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
-        effect = F.sum(weight * clipped) / (F.sum(weight) + factor.prior_weeks)
-        effects = rows.groupBy(*factor.keys).agg(effect.alias("effect"))
-        rows = _explained_by(rows, write_parquet(effects, f"{path}/{factor.name}"))
+        weight, deviation = F.col(f"{factor.weighting}_weight"), F.col(f"{factor.weighting}_sum")
+        unexplained = F.sum(deviation - weight * F.col("explained"))
+        effect = (unexplained / (F.sum(weight) + factor.prior_weeks)).alias("effect")
+        effects = write_parquet(rows.groupBy(*factor.keys).agg(effect), f"{path}/{factor.name}")
+        rows = (
+            rows.join(effects, list(factor.keys))
+            .withColumn("explained", F.col("explained") + F.col("effect"))
+            .drop("effect")
+        )
     models.finish(model)
 
 
@@ -83,7 +87,8 @@ def predict(weeks: DataFrame, folder: str) -> DataFrame:
     log_sales += sum(F.coalesce(name, F.lit(0.0)) for name in tables)
     rows = _with_month(weeks)
     for name, effects in (lookups | tables).items():
-        rows = rows.join(effects.withColumnRenamed("effect", name), _keys(effects), "left")
+        keys = [column for column in effects.columns if column != "effect"]
+        rows = rows.join(splittable(effects).withColumnRenamed("effect", name), keys, "left")
     return rows.select(*weeks.columns, F.coalesce(F.exp(log_sales), F.lit(0.0)).alias("predicted"))
 
 
@@ -113,6 +118,27 @@ def backtest(facts: DataFrame, output: str, holdout_days: int = HOLDOUT_DAYS) ->
     return predictions.drop("baseline")
 
 
+def _seasonal_sums(cells: DataFrame, as_of: date) -> DataFrame:
+    """All that the factors need to know of the cells, in at most 24 rows per pair."""
+    log_sales = F.log("weekly_sales")
+    distance = log_sales - F.col("level")
+    deviation = F.greatest(F.least(distance, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
+    recency = F.pow(0.5, F.datediff(F.lit(as_of), "store_date") / DRIFT_HALF_LIFE_DAYS)
+    return (
+        _with_month(cells)
+        .where(F.col("weekly_sales") > 0)
+        .withColumn("level", F.avg(log_sales).over(Window.partitionBy(*PAIR_KEY)))
+        .groupBy(*PAIR_KEY, "month", "is_holiday")
+        .agg(
+            F.max("level").alias("level"),
+            F.count("*").alias("even_weight"),
+            F.sum(deviation).alias("even_sum"),
+            F.sum(recency).alias("recent_weight"),
+            F.sum(recency * deviation).alias("recent_sum"),
+        )
+    )
+
+
 def _errors(predictions: DataFrame) -> DataFrame:
     error = F.abs(F.col("forecast") - F.col("actual"))
     return (
@@ -136,12 +162,3 @@ def _load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.month("store_date"))
-
-
-def _keys(effects: DataFrame) -> list[str]:
-    return [name for name in effects.columns if name != "effect"]
-
-
-def _explained_by(rows: DataFrame, effects: DataFrame) -> DataFrame:
-    remaining = F.col("residual") - F.col("effect")
-    return rows.join(effects, _keys(effects)).withColumn("residual", remaining).drop("effect")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import ratio, sum_or_zero
+from tillbook.operators.joins import splittable
 from tillbook.operators.ranking import rank_in_group, top_n_per_group
 from tillbook.schemas import PAIR_KEY, STORE_TYPES
 from tillbook.sources.scratch import materialize
@@ -72,9 +73,9 @@ def _store_strengths(pairs: DataFrame, selling: DataFrame) -> DataFrame:
     """Fit `level = strength + appeal` by alternating least squares."""
     strengths = selling.groupBy("store_id").agg(F.avg("level").alias("strength"))
     for _ in range(ITERATIONS):
-        by_department = selling.join(strengths, "store_id").groupBy("dept_id")
+        by_department = selling.join(splittable(strengths), "store_id").groupBy("dept_id")
         appeals = by_department.agg(F.avg(_level_beyond("strength")).alias("appeal"))
-        by_store = selling.join(appeals, "dept_id").groupBy("store_id")
+        by_store = selling.join(splittable(appeals), "dept_id").groupBy("store_id")
         strengths = by_store.agg(F.avg(_level_beyond("appeal")).alias("strength"))
     known_type = F.max(F.when(F.col("store_type").isin(*STORE_TYPES), F.col("store_type")))
     peer_type = F.coalesce(known_type, F.lit(_OTHER_TYPE)).alias("peer_type")

@@ -13,10 +13,9 @@ def price_regions(raw_features: DataFrame) -> DataFrame:
     Stores that share a reading are each linked to the lowest among them, which connects them all
     with one link apiece instead of one for every two.
     """
-    reading = ["date", "cpi"]
-    readings = raw_features.select("store", *reading).dropna()
-    anchors = readings.groupBy(*reading).agg(F.min("store").alias("anchor"))
-    linked = connected_components(readings.join(anchors, reading), "store", "anchor")
+    readings = raw_features.select("store", "date", "cpi").dropna()
+    anchored = LargeGroups("date", "cpi").totals(readings, anchor=F.min("store"))
+    linked = connected_components(anchored, "store", "anchor")
     regions = (
         raw_features.select("store")
         .dropna()

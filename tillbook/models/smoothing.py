@@ -1,51 +1,45 @@
 """Next week's sales for every store and department, by simple exponential smoothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.series import cells
+from tillbook.operators.kernels import smooth
 from tillbook.schemas import PAIR_KEY
 
 ALPHAS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
+_FITS = "store_id bigint, dept_id bigint, weeks bigint, alpha double, forecast double, sse double"
+
 
 def smoothed_forecast(facts: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     """Smooth each pair's series with the weight that has predicted it best, the smallest on ties.
 
-    A series has one cell per date at most, so it is small enough to hold as an array.
+    A series has at most one cell per date, so it is small enough to be an array. The recursion
+    runs in NumPy over batches of series, because Spark would interpret it value by value.
     """
+    weights = np.sort(alphas)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = smooth(batch["sales"].flatten().to_numpy(), batch["weeks"].to_numpy(), weights)
+            pairs = batch.drop_columns("sales")
+            names = [*pairs.column_names, "alpha", "forecast", "sse"]
+            yield pa.record_batch([*pairs.columns, *fits], names)
+
     dated_sales = F.struct("store_date", F.col("weekly_sales").cast("double").alias("sales"))
-    series = (
+    return (
         cells(facts)
         .groupBy(*PAIR_KEY)
         .agg(
             F.count("*").alias("weeks"),
             F.sort_array(F.collect_list(dated_sales))["sales"].alias("sales"),
         )
+        .mapInArrow(fit, _FITS)
+        .withColumn("rmse", F.sqrt(F.try_divide("sse", F.col("weeks") - 1)))
+        .drop("sse")
     )
-    fits = F.transform(F.lit(list(alphas)), lambda alpha: _smooth(F.col("sales"), alpha))
-    return series.withColumn("best", F.array_min(fits)).select(
-        *PAIR_KEY,
-        "weeks",
-        "best.alpha",
-        F.col("best.level").alias("forecast"),
-        F.sqrt(F.try_divide("best.squared_errors", F.col("weeks") - 1)).alias("rmse"),
-    )
-
-
-def _smooth(series: Column, alpha: Column) -> Column:
-    """The outcome of smoothing a series, as a struct that sorts the better fit first."""
-
-    def outcome(squared_errors: Column, level: Column) -> Column:
-        return F.struct(
-            squared_errors.alias("squared_errors"), alpha.alias("alpha"), level.alias("level")
-        )
-
-    def step(so_far: Column, sales: Column) -> Column:
-        error = sales - so_far["level"]
-        return outcome(so_far["squared_errors"] + error * error, so_far["level"] + alpha * error)
-
-    # The level starts at the first cell, whose own step therefore changes nothing.
-    return F.aggregate(series, outcome(F.lit(0.0), series[0]), step)

@@ -1,10 +1,17 @@
 """A weekly sales index per department that stores opening or closing do not distort."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.analytics.series import cells
-from tillbook.schemas import PAIR_KEY
+from tillbook.functions.vectors import dot, total
+from tillbook.operators.groups import split_by_group_size
+from tillbook.operators.joins import splittable
+from tillbook.operators.kernels import fit_column_factors
+from tillbook.schemas import CELL_KEY, PAIR_KEY
 from tillbook.sources.scratch import materialize
 
 ITERATIONS = 10
@@ -16,46 +23,93 @@ def department_week_index(facts: DataFrame, iterations: int = ITERATIONS) -> Dat
     Levels and indexes are set in turn so that the fitted sales add up to the true ones (iterative
     proportional fitting), and each department's indexes are scaled to a mean of 1.
 
-    An iteration needs only the sum of the levels that traded in each week. Pairs that traded in the
-    same weeks are therefore merged beforehand, and the iterations never go back to the cells.
+    Departments do not affect each other. One that fits a task is fitted there in a single pass,
+    and the others are fitted across the cluster, with a shuffle per iteration.
     """
-    sold = cells(facts).where(F.col("weekly_sales") > 0)
-    department = Window.partitionBy("dept_id")
-    weeks = materialize(
-        sold.groupBy("dept_id", "store_date")
-        .agg(F.count("*").alias("stores"), F.sum("weekly_sales").cast("double").alias("sales"))
-        .withColumn("slot", F.row_number().over(department.orderBy("store_date")) - 1)
-    )
-    calendars = materialize(
-        sold.join(weeks.select("dept_id", "store_date", "slot"), ["dept_id", "store_date"])
-        .groupBy(*PAIR_KEY)
-        .agg(
-            F.sort_array(F.collect_list("slot")).alias("slots"),
-            F.sum("weekly_sales").alias("sales"),
+    small, large = split_by_group_size(facts.select(*CELL_KEY, "store_weekly_sales"), ["dept_id"])
+    indexes = _fit_in_tasks(_positive_cells(small), iterations)
+    if large is None:
+        return indexes
+    return indexes.unionByName(_fit_across_tasks(_positive_cells(large), iterations))
+
+
+def _positive_cells(facts: DataFrame) -> DataFrame:
+    sales = F.sum("store_weekly_sales").cast("double").alias("sales")
+    return facts.groupBy(*CELL_KEY).agg(sales).where(F.col("sales") > 0)
+
+
+def _fit_in_tasks(cells: DataFrame, iterations: int) -> DataFrame:
+    def fit(department: pa.Table) -> pa.Table:
+        stores = department["store_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        dates = department["store_date"].combine_chunks().dictionary_encode()
+        weeks = dates.indices.to_numpy()
+        indexes = fit_column_factors(stores, weeks, department["sales"].to_numpy(), iterations)
+        return pa.table(
+            {
+                "dept_id": pa.repeat(department["dept_id"][0], len(indexes)),
+                "store_date": dates.dictionary,
+                "stores": np.bincount(weeks),
+                "week_index": indexes / indexes.mean(),
+            }
         )
-        .groupBy("dept_id", "slots")
-        .agg(F.sum("sales").cast("double").alias("sales"))
+
+    schema = "dept_id bigint, store_date date, stores bigint, week_index double"
+    return cells.groupBy("dept_id").applyInArrow(fit, schema)
+
+
+def _fit_across_tasks(cells: DataFrame, iterations: int) -> DataFrame:
+    """Iterate on one row per pair and one per department, with an array entry for each date."""
+    dated_sales = F.collect_list(F.struct("store_date", "sales"))
+    series = materialize(cells.groupBy(*PAIR_KEY).agg(dated_sales.alias("cells")))
+    calendars = materialize(
+        series.select("dept_id", F.inline("cells"))
+        .groupBy("dept_id", "store_date")
+        .agg(F.count("*").alias("stores"), F.sum("sales").alias("sales"))
+        .groupBy("dept_id")
+        .agg(F.sort_array(F.collect_list(F.struct("store_date", "stores", "sales"))).alias("weeks"))
     )
+    pairs = materialize(_trading_patterns(series, calendars))
 
-    indexes = weeks.select("dept_id", "slot", F.lit(1.0).alias("index"))
+    fitted = calendars.select(
+        "dept_id",
+        F.col("weeks.sales").alias("week_sales"),
+        F.array_repeat(F.lit(1.0), F.size("weeks")).alias("indexes"),
+    )
     for _ in range(iterations):
-        indexes = _refit(indexes, calendars, weeks)
-    week_index = F.col("index") / F.avg("index").over(department)
-    return weeks.join(indexes, ["dept_id", "slot"]).select(
-        "dept_id", "store_date", "stores", week_index.alias("week_index")
+        fitted = _refit(fitted, pairs)
+    return (
+        calendars.join(fitted, "dept_id")
+        .withColumn("mean_index", total("indexes") / F.size("indexes"))
+        .select("dept_id", "mean_index", F.inline(F.arrays_zip("weeks", "indexes")))
+        .select(
+            "dept_id",
+            "weeks.store_date",
+            "weeks.stores",
+            (F.col("indexes") / F.col("mean_index")).alias("week_index"),
+        )
+    )
+
+
+def _trading_patterns(series: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Each pair's total sales, and a 1 or 0 for each of its department's weeks."""
+    dates = F.col("weeks.store_date")
+    traded = F.transform(dates, lambda date: (~F.array_contains("missed", date)).cast("double"))
+    return (
+        series.join(calendars, "dept_id")
+        # Exploding a list of one works the missed weeks out once per pair, not once per date.
+        .withColumn("missed", F.explode(F.array(F.array_except(dates, "cells.store_date"))))
+        .select("dept_id", total("cells.sales").alias("pair_sales"), traded.alias("traded"))
     )
 
 
-def _refit(indexes: DataFrame, calendars: DataFrame, weeks: DataFrame) -> DataFrame:
-    """One iteration. Each list holds at most one entry per date, so the calendar bounds it."""
-    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "index")))["index"]
-    by_department = indexes.groupBy("dept_id").agg(in_slot_order.alias("indexes"))
-    exposure = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + F.get("indexes", slot))
+def _refit(fitted: DataFrame, pairs: DataFrame) -> DataFrame:
+    level = F.col("pair_sales") / dot("traded", "indexes")
+    week_levels = vector_to_array(Summarizer.sum(array_to_vector("traded"), F.col("level")))
+    indexes = F.zip_with("week_sales", "week_levels", lambda sales, levels: sales / levels)
     return (
-        calendars.join(by_department, "dept_id")
-        .select("dept_id", "slots", (F.col("sales") / exposure).alias("level"))
-        .select("dept_id", F.explode("slots").alias("slot"), "level")
-        .unionByName(weeks.select("dept_id", "slot", "sales"), allowMissingColumns=True)
-        .groupBy("dept_id", "slot")
-        .agg((F.sum("sales") / F.sum("level")).alias("index"))
+        pairs.join(splittable(fitted), "dept_id")
+        .withColumn("level", level)
+        .groupBy("dept_id")
+        .agg(F.first("week_sales").alias("week_sales"), week_levels.alias("week_levels"))
+        .select("dept_id", "week_sales", indexes.alias("indexes"))
     )

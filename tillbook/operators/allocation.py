@@ -15,12 +15,12 @@ def allocate(
     cents left over go one each to the largest remainders, the lower `tie` first. A negative amount
     is shared like its absolute value.
     """
-    cents = F.expr("_claim DIV _all_weight")
     floored = (
         groups.totals(df, _all_weight=F.sum(weight))
         .withColumn("_all_cents", (F.abs(amount) * 100).cast("bigint"))
         .withColumn("_claim", F.col("_all_cents") * F.col(weight))
-        .withColumns({"_cents": cents, "_remainder": F.col("_claim") % F.col("_all_weight")})
+        .withColumn("_cents", F.expr("_claim DIV _all_weight"))
+        .withColumn("_remainder", F.expr("_claim - _cents * _all_weight"))
         .drop("_claim", "_all_weight")
     )
     ranked = groups.rank(floored, [F.desc("_remainder"), tie], "_place")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import any_null
-from tillbook.operators.groups import MAX_GROUP_ROWS, Groups, by_group_size
+from tillbook.operators.groups import Groups, by_group_size
 
 
 def as_of_join(
@@ -16,7 +16,6 @@ def as_of_join(
     time: str,
     row_id: str,
     name: str = "state",
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add to each event, as the struct `name`, its key's latest state at or before its time.
 
@@ -37,4 +36,4 @@ def as_of_join(
         carried = groups.carry_forward(rows, [time, "_is_event", row_id], **{name: F.col("_state")})
         return carried.where("_is_event").select(*events.columns, name)
 
-    return by_group_size(timeline, keys, match, max_group_rows=max_group_rows)
+    return by_group_size(timeline, keys, match)

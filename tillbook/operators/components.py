@@ -8,6 +8,7 @@ logarithm of a component's size, even for long chains.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import splittable
 from tillbook.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("lowest"))
+    return splittable(links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

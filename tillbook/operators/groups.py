@@ -10,20 +10,45 @@ Every `order` must be total within a group, or ties make the result arbitrary.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import sum_recorded
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, splittable
 from tillbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
-Aggregate = Callable[[Column], Column]
-Combine = Callable[[Column, Column], Column]
 
-# The most rows that one group may bring to a single task.
+# The most rows that one group may bring to a single task, and the setting that changes it.
 MAX_GROUP_ROWS = 200_000
+MAX_GROUP_ROWS_SETTING = "spark.tillbook.maxGroupRows"
+
+
+class _Scan(NamedTuple):
+    """A running `aggregate` over sorted rows.
+
+    `summarize` gives the same result from values and their positions, in whatever order they come.
+    `combine` joins the results for an earlier and a later stretch of rows.
+    """
+
+    aggregate: Callable[[Column], Column]
+    summarize: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
+    last_row: int = Window.currentRow
+
+
+_SUM = _Scan(
+    aggregate=F.sum,
+    summarize=lambda value, position: F.sum(value),
+    combine=lambda earlier, later: sum_recorded([earlier, later]),
+)
+_LAST = _Scan(
+    aggregate=lambda value: F.last(value, ignorenulls=True),
+    summarize=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
+    combine=lambda earlier, later: F.coalesce(later, earlier),
+)
 
 
 class Groups(ABC):
@@ -36,28 +61,28 @@ class Groups(ABC):
     def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         """Give each row aggregates of its whole group."""
 
+    @abstractmethod
+    def median(self, df: DataFrame, value: str, ties: Order, name: str) -> DataFrame:
+        """Give each row the exact median of its group's `value`, which must be a filled double."""
+
     def rank(self, df: DataFrame, order: Order, name: str) -> DataFrame:
         """Number each group's rows from 1."""
         return self.running_totals(df, order, **{name: F.lit(1)})
 
     def running_totals(self, df: DataFrame, order: Order, **values: Column) -> DataFrame:
         """Sum values from the start of the group up to and including each row."""
-        return self._scan(df, order, values, F.sum, lambda a, b: sum_recorded([a, b]))
+        return self._scan(df, order, values, _SUM)
 
     def carry_forward(self, df: DataFrame, order: Order, **values: Column) -> DataFrame:
         """Give each row the last non-null values at or before it."""
-        return self._scan(df, order, values, _last_known, lambda old, new: F.coalesce(new, old))
+        return self._scan(df, order, values, _LAST)
+
+    def previous(self, df: DataFrame, order: Order, **values: Column) -> DataFrame:
+        """Give each row the last non-null values before it."""
+        return self._scan(df, order, values, _LAST._replace(last_row=-1))
 
     @abstractmethod
-    def _scan(
-        self,
-        df: DataFrame,
-        order: Order,
-        values: dict[str, Column],
-        aggregate: Aggregate,
-        combine: Combine,
-    ) -> DataFrame:
-        """A running `aggregate`. `combine` joins its results for an earlier and a later stretch."""
+    def _scan(self, df: DataFrame, order: Order, values: dict, scan: _Scan) -> DataFrame: ...
 
 
 class SmallGroups(Groups):
@@ -67,9 +92,12 @@ class SmallGroups(Groups):
         group = Window.partitionBy(*self.keys)
         return df.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
-    def _scan(self, df, order, values, aggregate, combine):
-        so_far = _rows_up_to(self.keys, order, Window.currentRow)
-        return df.withColumns({name: aggregate(v).over(so_far) for name, v in values.items()})
+    def median(self, df: DataFrame, value: str, ties: Order, name: str) -> DataFrame:
+        return self.totals(df, **{name: F.median(value)})
+
+    def _scan(self, df: DataFrame, order: Order, values: dict, scan: _Scan) -> DataFrame:
+        so_far = _rows_up_to(self.keys, order, scan.last_row)
+        return df.withColumns({name: scan.aggregate(v).over(so_far) for name, v in values.items()})
 
 
 class LargeGroups(Groups):
@@ -78,69 +106,71 @@ class LargeGroups(Groups):
     def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         if not self.keys:
             return df.withColumns({name: df.agg(v).scalar() for name, v in aggregates.items()})
-        named = [value.alias(name) for name, value in aggregates.items()]
-        return join_null_safe(df, df.groupBy(*self.keys).agg(*named), self.keys)
+        summary = df.groupBy(*self.keys).agg(*(v.alias(name) for name, v in aggregates.items()))
+        return join_null_safe(df, splittable(summary), self.keys)
 
-    def _scan(self, df, order, values, aggregate, combine):
+    def median(self, df: DataFrame, value: str, ties: Order, name: str) -> DataFrame:
+        ranked = self.totals(self.rank(df, [value, *ties], "_rank"), _rows=F.count("*"))
+        in_middle = (2 * F.col("_rank") - F.col("_rows")).between(0, 2)
+        medians = ranked.where(in_middle).groupBy(*self.keys).agg(F.avg(value).alias(name))
+        return join_null_safe(df, splittable(medians), self.keys)
+
+    def _scan(self, df: DataFrame, order: Order, values: dict, scan: _Scan) -> DataFrame:
         # Range boundaries come from a sample. Writing the slices fixes them for both readers.
-        group = F.struct(*self.keys) if self.keys else F.lit(0)
         rows = materialize(
-            df.repartitionByRange(*self.keys, *order).withColumns(
-                {"_group": group, "_slice": F.spark_partition_id()}
-            )
+            df.repartitionByRange(*self.keys, *order)
+            .sortWithinPartitions(*self.keys, *order)
+            .withColumn("_group", F.struct(*self.keys) if self.keys else F.lit(0))
+            .withColumn("_slice", F.spark_partition_id())
+            .withColumn("_position", F.monotonically_increasing_id())
         )
         stretch = ["_group", "_slice"]
         carried = {name: f"_before_{name}" for name in values}
         earlier = _rows_up_to(["_group"], ["_slice"], -1)
         handovers = (
             rows.groupBy(*stretch)
-            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+            .agg(*(scan.summarize(v, F.col("_position")).alias(n) for n, v in values.items()))
             .select(
                 *stretch,
                 F.count("*").over(earlier).alias("_earlier_slices"),
-                *(aggregate(F.col(name)).over(earlier).alias(carried[name]) for name in values),
+                *(scan.aggregate(F.col(name)).over(earlier).alias(carried[name]) for name in values),
             )
             .where(F.col("_earlier_slices") > 0)
         )
-        so_far = _rows_up_to(stretch, order, Window.currentRow)
+        so_far = _rows_up_to(stretch, ["_position"], scan.last_row)
         results = {
-            name: combine(F.col(carried[name]), aggregate(value).over(so_far))
+            name: scan.combine(F.col(carried[name]), scan.aggregate(value).over(so_far))
             for name, value in values.items()
         }
         # Only the first group of a slice can continue from an earlier one: one row per slice.
         return (
             rows.join(F.broadcast(handovers), stretch, "left")
             .withColumns(results)
-            .drop(*stretch, "_earlier_slices", *carried.values())
+            .drop(*stretch, "_position", "_earlier_slices", *carried.values())
         )
 
 
-def by_group_size(
-    df: DataFrame,
-    keys: Sequence[str],
-    calculate: Callable[[DataFrame, Groups], DataFrame],
-    sized_by: DataFrame | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Run `calculate` on the small groups and on the large ones, and unite the results.
-
-    `sized_by` may name a cheaper table to count, with at least as many rows in each group.
-    """
-    counted = df if sized_by is None else sized_by
-    large = counted.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
+def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a task, partitioned by group, and of the others if any."""
+    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    large = df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
     if large.isEmpty():
-        return calculate(df, SmallGroups(*keys))
+        return df.repartition(*keys), None
     large = materialize(large)
     small_rows = join_null_safe(df, large, keys, "left_anti")
-    large_rows = materialize(join_null_safe(df, large, keys, "left_semi"))
-    return calculate(small_rows, SmallGroups(*keys)).unionByName(
-        calculate(large_rows, LargeGroups(*keys))
-    )
+    return small_rows.repartition(*keys), join_null_safe(df, large, keys, "left_semi")
 
 
-def _rows_up_to(keys: Sequence[str], order: Order, last: int):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+def by_group_size(
+    df: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Run `calculate` on the small groups and on the large ones, and unite the results."""
+    small, large = split_by_group_size(df, keys)
+    result = calculate(small, SmallGroups(*keys))
+    if large is None:
+        return result
+    return result.unionByName(calculate(materialize(large), LargeGroups(*keys)))
 
 
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _rows_up_to(keys: Sequence[str], order: Order, last: int) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.values import all_of
 
+MAX_BROADCAST_ROWS = 1_000_000
+SALTS = 32
+_MORE_THAN_ANY_JOB_HAS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -35,6 +39,35 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join, on its own keys, with rows that may have a hot key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
+    aggregate would keep its partitioning and rule that out. This coalesce merges nothing and moves
+    nothing; it only makes Spark forget the partitioning. A small side is still broadcast.
+    """
+    return summary.coalesce(_MORE_THAN_ANY_JOB_HAS)
+
+
+def lookup_salted(
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """A left join to a narrow table that is safe from hot keys without adaptive execution.
+
+    Stateful streams run without it. The lookup table is counted and broadcast if it is small.
+    Otherwise each key's rows are spread over `SALTS` tasks by a hash of their `spread_by` column.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return df.join(F.broadcast(lookup), list(keys), "left")
+    salted = df.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def densify(df: DataFrame, domain: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per row of `domain`: gaps in `df` become nulls, and keys outside it drop out."""
     return domain.join(df, list(keys), "left")

@@ -28,6 +28,37 @@ def invert_moments(moments: np.ndarray) -> np.ndarray | None:
     return np.linalg.inv(moments / units) / units
 
 
+def smooth(
+    values: np.ndarray, lengths: np.ndarray, alphas: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exponentially smooth series that lie end to end in `values`, all series and weights at once.
+
+    Returns each series' best weight (the first on ties), final level and sum of squared errors.
+    """
+    starts = np.cumsum(lengths) - lengths
+    levels = np.repeat(values[starts, None], len(alphas), axis=1)
+    squared_errors = np.zeros_like(levels)
+    for step in range(1, lengths.max(initial=0)):
+        running = np.flatnonzero(lengths > step)
+        errors = values[starts[running] + step, None] - levels[running]
+        squared_errors[running] += errors * errors
+        levels[running] += alphas * errors
+    series, best = np.arange(len(lengths)), squared_errors.argmin(axis=1)
+    return alphas[best], levels[series, best], squared_errors[series, best]
+
+
+def fit_column_factors(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, iterations: int
+) -> np.ndarray:
+    """Fit `value = row factor x column factor` to a sparse table by proportional fitting."""
+    row_totals, column_totals = np.bincount(rows, values), np.bincount(columns, values)
+    factors = np.ones(len(column_totals))
+    for _ in range(iterations):
+        row_factors = row_totals / np.bincount(rows, factors[columns])
+        factors = column_totals / np.bincount(columns, row_factors[rows])
+    return factors
+
+
 class CellTree(NamedTuple):
     """Median cuts along principal axes that divide space into cells holding equally many points.
 

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import splittable
 from tillbook.operators.kernels import CellTree, cells_within, fit_cell_tree, nearest
 from tillbook.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def nearest_neighbours(
         points.select(F.col("point").alias("other"), F.explode("members").alias("peer_id")), "other"
     )
     # Every row at a point shares the point's k + 1 best candidates, one of which may be itself.
-    shortlist = _closest(candidates, "point", k + 1)
+    shortlist = splittable(_closest(candidates, "point", k + 1))
     peers = rows.join(points, "vector").join(shortlist, "point").where("peer_id != id")
     ranked = _closest(peers, "id", k)
     return ranked.select(F.col("id").alias(key), "peer_rank", "peer_id", "distance")

@@ -117,36 +117,41 @@ def scd2_snapshot(
     keys: Sequence[str],
     tracked: Sequence[str],
     run_time: datetime,
+    cluster: Column | None = None,
 ) -> DataFrame:
     """Snapshot `source` into a history and return all its versions, with each key's `OUTCOME`.
 
     A source row opens a version unless its key has current versions that all equal it. Opening
     one closes all the key's current versions, which also heals a key that had several.
 
-    Current versions and source rows meet in a single shuffle on the whole key, where a key has
-    at most one row per run. Closed versions pass straight through.
+    Current versions and source rows meet in a single shuffle, and closed versions pass straight
+    through. `cluster`, a function of the keys, says which keys to keep together in that shuffle
+    and so in the written files.
     """
+
+    def clustered(rows: DataFrame) -> DataFrame:
+        together = F.hash(*keys) if cluster is None else cluster
+        rows = rows.withColumn("_cluster", together).repartition("_cluster")
+        return rows.sortWithinPartitions("_cluster", *keys)
+
     opened = scd2_initial(source, run_time)
     if history is None:
-        return opened.withColumn(OUTCOME, F.lit("inserted"))
+        return clustered(opened).drop("_cluster").withColumn(OUTCOME, F.lit("inserted"))
 
     incoming, outcome = F.col("_incoming"), F.col(OUTCOME)
-    key = Window.partitionBy(*keys)
+    key = Window.partitionBy("_cluster", *keys)
     values = F.struct(*tracked)
-    compared = (
-        current_versions(history)
-        .withColumn("_incoming", F.lit(False))
-        .unionByName(opened.withColumn("_incoming", F.lit(True)))
-        .withColumns(
-            {
-                OUTCOME: _outcome(
-                    is_stored=~F.min(incoming).over(key),
-                    in_source=F.max(incoming).over(key),
-                    is_same=F.min(values).over(key) == F.max(values).over(key),
-                ),
-                "_first_start": F.min(F.when(~incoming, F.col(START))).over(key),
-            }
-        )
+    current = current_versions(history).withColumn("_incoming", F.lit(False))
+    both = clustered(current.unionByName(opened.withColumn("_incoming", F.lit(True))))
+    compared = both.withColumns(
+        {
+            OUTCOME: _outcome(
+                is_stored=~F.min(incoming).over(key),
+                in_source=F.max(incoming).over(key),
+                is_same=F.min(values).over(key) == F.max(values).over(key),
+            ),
+            "_first_start": F.min(F.when(~incoming, F.col(START))).over(key),
+        }
     )
     closing = ~incoming & (outcome == "changed")
     speaks_for_key = incoming | (~closing & (F.col(START) == F.col("_first_start")))
@@ -158,7 +163,7 @@ def scd2_snapshot(
                 OUTCOME: F.when(speaks_for_key, outcome),
             }
         )
-        .drop("_incoming", "_first_start")
+        .drop("_cluster", "_incoming", "_first_start")
     )
     closed_before = history.where(~is_current())
     return scd2_close_audit(merged.unionByName(closed_before, allowMissingColumns=True))

@@ -1,13 +1,11 @@
 """Reduce a table to one trustworthy row per key, as a merge requires."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import all_of, any_null, is_constant
-from tillbook.sources.scratch import materialize
 
 NULL_KEY = "null_key"
 CONFLICTING_ROWS = "conflicting_rows"
@@ -15,50 +13,36 @@ CONFLICTING_ROWS = "conflicting_rows"
 _AGREED = "_agreed"
 
 
-@dataclass(frozen=True)
-class Screening:
-    """A table split into the rows that can be merged and the rows that cannot."""
+def screen(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per complete key, with a verdict on whether all the key's rows are equal.
 
-    _rows: DataFrame
-    _keys: Sequence[str]
-    _per_key: DataFrame
-
-    @property
-    def accepted(self) -> DataFrame:
-        """One row for each complete key whose rows are all equal."""
-        return self._per_key.where(_AGREED).select(*self._rows.columns)
-
-    @property
-    def rejected(self) -> DataFrame:
-        """Every dropped row, with its `reason`."""
-        conflicts = self._per_key.where(~F.col(_AGREED))
-        conflicting = self._rows.join(conflicts, list(self._keys), "left_semi")
-        keyless = self._rows.where(any_null(self._keys))
-        return keyless.withColumn("reason", F.lit(NULL_KEY)).unionByName(
-            conflicting.withColumn("reason", F.lit(CONFLICTING_ROWS))
-        )
-
-    def materialized(self) -> "Screening":
-        """The same screening with its shuffle done once, for several readers to share."""
-        return replace(self, _per_key=materialize(self._per_key))
-
-
-def screen(df: DataFrame, keys: Sequence[str]) -> Screening:
-    """Drop rows with a null key, count equal rows once, and drop keys whose rows differ.
-
-    No winner is picked among differing rows, because nothing says which one is right. The work
-    is one aggregation, so the copies of a hot key collapse before the shuffle.
+    `accepted` and `rejected` read the verdicts; store them first if both are needed. The work is
+    one aggregation, so the copies of a hot key collapse before the shuffle.
     """
     values = [name for name in df.columns if name not in keys]
-    per_key = (
+    return (
         df.where(~any_null(keys))
         .groupBy(*keys)
         .agg(
             all_of(is_constant(name) for name in values).alias(_AGREED),
             *(F.max(name).alias(name) for name in values),
         )
+        .select(*df.columns, _AGREED)
+    )
+
+
+def accepted(verdicts: DataFrame) -> DataFrame:
+    """The row of each key whose rows are equal. Of rows that differ, none is known to be right."""
+    return verdicts.where(_AGREED).drop(_AGREED)
+
+
+def rejected(df: DataFrame, keys: Sequence[str], verdicts: DataFrame) -> DataFrame:
+    """The rows of `df` that have a null key or a key whose rows differ, with that `reason`."""
+    keyless = df.where(any_null(keys))
+    conflicting = df.join(verdicts.where(~F.col(_AGREED)), list(keys), "left_semi")
+    return keyless.withColumn("reason", F.lit(NULL_KEY)).unionByName(
+        conflicting.withColumn("reason", F.lit(CONFLICTING_ROWS))
     )
-    return Screening(df, keys, per_key)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

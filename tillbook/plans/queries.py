@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.scd import is_current, scd1_changes, with_audit, with_end_as_text
-from tillbook.operators.screening import screen
+from tillbook.operators.screening import accepted, screen
 from tillbook.plans import star
-from tillbook.plans.build import DIMENSIONS, BuildResult, Checks, refresh
+from tillbook.plans.build import DIMENSIONS, merge_tables, refresh
 from tillbook.plans.end_to_end import load_build_report
 from tillbook.plans.staging import STAGED_KEYS, Extract, read_staged
 from tillbook.plans.star import read_facts, read_history, read_store_weeks, register_views
-from tillbook.plans.warehouse import MERGE_RULES, Warehouse
+from tillbook.plans.warehouse import TRACKED, Warehouse
+from tillbook.schemas import PAIR_KEY
 from tillbook.sources.queries import unpack_delivery
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import scan_source
 
 # A fixed default makes trial runs repeatable. Scheduled builds pass their own run time.
@@ -41,7 +42,7 @@ def stg_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_source(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every raw sales row with its store's size and its week's conditions."""
-    features, stores = (_screened(spark, data_dir, kind) for kind in ("features", "stores"))
+    features, stores = (accepted(_verdicts(spark, data_dir, k)) for k in ("features", "stores"))
     return with_audit(star.fact_source(stg_sales(spark, data_dir), features, stores), run_time)
 
 
@@ -71,16 +72,19 @@ def store_dim_merge(
 ) -> DataFrame:
     """Upsert every pair of the extract into the store dimension and return all of it."""
     warehouse = _warehouse(spark, output, seed=data_dir)
-    stores = warehouse.screen("stores", stg_stores(spark, data_dir))
-    source = star.store_dim(stg_sales(spark, data_dir), stores)
+    warehouse.verify(["store_dim"])
+    verdicts = _verdicts(spark, data_dir, "stores")
+    warehouse.quarantine("stores", stg_stores(spark, data_dir), verdicts)
+    source = star.store_dim(stg_sales(spark, data_dir), accepted(verdicts))
     return warehouse.merge("store_dim", source, run_time)
 
 
 def store_dim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new and changed rows that the next merge would write, as it keeps no old values."""
-    source = star.store_dim(stg_sales(spark, data_dir), _screened(spark, data_dir, "stores"))
-    _, keys, tracked = MERGE_RULES["store_dim"]
-    return scd1_changes(scan_source(spark, data_dir, "mart_store_dim"), source, keys, tracked)
+    stores = accepted(_verdicts(spark, data_dir, "stores"))
+    source = star.store_dim(stg_sales(spark, data_dir), stores)
+    stored = scan_source(spark, data_dir, "mart_store_dim")
+    return scd1_changes(stored, source, PAIR_KEY, TRACKED["store_dim"])
 
 
 def fact_snapshot(
@@ -88,9 +92,9 @@ def fact_snapshot(
 ) -> DataFrame:
     """Snapshot the extract into the fact history and return every version."""
     warehouse = _warehouse(spark, output, seed=data_dir)
-    clean = warehouse.screen_extract(Extract.read(spark, data_dir))
-    source = star.fact_source(clean.sales, clean.features, clean.stores)
-    return with_end_as_text(warehouse.merge("fact_history", source, run_time))
+    screened = warehouse.screen_extract(Extract.read(spark, data_dir, verify=True))
+    merged = merge_tables(warehouse, screened, run_time, ["fact_history"])
+    return with_end_as_text(merged["fact_history"])
 
 
 def first_build(
@@ -118,15 +122,14 @@ def incremental_build_restart(
     comes a day later with nothing to do. They share nothing but the stored tables.
     """
     root = scratch_folder(spark, "warehouse")
+    interrupted = Warehouse(spark, root, seed=data_dir)
+    screened = interrupted.screen_extract(Extract.read(spark, data_dir, verify=True))
+    merge_tables(interrupted, screened, run_time, DIMENSIONS)
 
-    def build(at: datetime, **options) -> BuildResult:
-        warehouse = Warehouse(spark, root, seed=data_dir)
-        return refresh(warehouse, Extract.read(spark, data_dir), at, Checks.SKIP, **options)
-
-    build(run_time, tables=DIMENSIONS)
-    build(run_time)
-    history = build(run_time + timedelta(days=1)).mart.fact_history
-    return _growth_per_store(read_history(spark, data_dir), history)
+    for moment in (run_time, run_time + timedelta(days=1)):
+        restarted = Warehouse(spark, root, seed=data_dir)
+        tables = merge_tables(restarted, restarted.last_screened(), moment)
+    return _growth_per_store(read_history(spark, data_dir), tables["fact_history"])
 
 
 def files_to_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -140,8 +143,8 @@ def _warehouse(spark: SparkSession, output: str | None, seed: str | None = None)
     return Warehouse(spark, output or scratch_folder(spark, "warehouse"), seed)
 
 
-def _screened(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return screen(read_staged(spark, data_dir, kind), STAGED_KEYS[kind]).accepted
+def _verdicts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return materialize(screen(read_staged(spark, data_dir, kind), STAGED_KEYS[kind]))
 
 
 def _growth_per_store(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillbook.operators.scd import END, START, current_versions, is_current
 from tillbook.operators.versions import in_version_order
 from tillbook.plans.star import Mart
 from tillbook.schemas import ANY_FACT_VALUE, CONDITIONS, FACT_KEY, PAIR_KEY, STORE_WEEK_KEY
+from tillbook.sources.scratch import materialize
 
 
 def check_one_current_version(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +67,7 @@ def check_store_week_constants(history: DataFrame) -> DataFrame:
     facts = current_versions(history).select(*keys, *columns)
     agreement = facts.groupBy(*keys).agg(all_of(map(is_constant, columns)).alias("agreed"))
     return (
-        facts.join(agreement.where(~F.col("agreed")), keys, "left_semi")
+        facts.join(materialize(agreement.where(~F.col("agreed"))), keys, "left_semi")
         .select(*keys, *(F.col(name).cast(ANY_FACT_VALUE) for name in columns))
         .unpivot(keys, columns, "column_name", "value")
         .distinct()

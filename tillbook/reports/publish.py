@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.values import sum_recorded
 from tillbook.operators.joins import union_all
 from tillbook.plans.star import Mart, store_week
-from tillbook.quality.checks import has_number
+from tillbook.quality.checks import check_expression, check_has_numbers, check_not_empty, has_number
+from tillbook.quality.suite import ModelTests, Suite
 from tillbook.reports import totals
 from tillbook.reports.finishing import normalize_result
 from tillbook.schemas import MARKDOWNS
@@ -30,6 +31,7 @@ class Report:
     compute: Callable[[DataFrame], DataFrame]
     measures: tuple[str, ...] = ("total_sales",)
     view: str = "store_week"
+    covers_all_sales: bool = True
 
     @property
     def name(self) -> str:
@@ -38,14 +40,14 @@ class Report:
 
 REPORTS = (
     Report(1, totals.sales_by_store_holiday),
-    Report(2, totals.sales_by_temperature_year),
+    Report(2, totals.sales_by_temperature_year, covers_all_sales=False),
     Report(3, totals.sales_by_store_size),
     Report(4, totals.sales_by_type_month),
-    Report(5, totals.markdowns_by_year_store, MARKDOWNS),
+    Report(5, totals.markdowns_by_year_store, MARKDOWNS, covers_all_sales=False),
     Report(6, totals.sales_by_store_type),
-    Report(7, totals.fuel_price_by_year, ("avg_fuel_price",)),
+    Report(7, totals.fuel_price_by_year, ("avg_fuel_price",), covers_all_sales=False),
     Report(8, totals.sales_by_date),
-    Report(9, totals.sales_by_cpi),
+    Report(9, totals.sales_by_cpi, covers_all_sales=False),
     Report(10, totals.sales_by_department, view="fact_current"),
 )
 
@@ -57,15 +59,7 @@ def export_reports(mart: Mart, output: str) -> DataFrame:
     release stays in force. Returns a row per report with its size and control total.
     """
     spark = mart.fact_history.sparkSession
-    facts = mart.fact_current()
-    # Nine reports read the store-week view, so the facts are rolled up once for all of them.
-    views = {"fact_current": facts, "store_week": materialize(store_week(facts))}
-
-    def compute(report: Report) -> DataFrame:
-        return materialize(report.compute(views[report.view]))
-
-    computed = in_parallel(spark, *(partial(compute, report) for report in REPORTS))
-    datasets = dict(zip(REPORTS, computed, strict=True))
+    datasets = _compute_reports(mart)
     controls = union_all(_control_row(*item) for item in datasets.items()).collect()
     publishable = all(row.rows_with_numbers > 0 for row in controls)
     if publishable:
@@ -74,11 +68,35 @@ def export_reports(mart: Mart, output: str) -> DataFrame:
     return literal_rows(spark, manifest, _MANIFEST)
 
 
+def report_suite(mart: Mart) -> Suite:
+    """Tests that each report has rows and numbers, and that none loses or repeats any sales."""
+    facts = mart.fact_current()
+    all_sales = facts.agg(F.sum("store_weekly_sales")).first()[0]
+    models = []
+    for report, dataset in _compute_reports(mart).items():
+        tests = ModelTests(report.name)
+        tests.expect_none("not_empty", check_not_empty(dataset))
+        tests.expect_none("has_numbers", check_has_numbers(dataset, report.measures))
+        if report.covers_all_sales:
+            total = dataset.agg(F.sum("total_sales").alias("total"), F.lit(all_sales).alias("facts"))
+            tests.expect_none("all_sales", check_expression(total, F.expr("total <=> facts")))
+        models.append(tests)
+    return Suite(*models)
+
+
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     """One dataset of the latest release under `output`."""
     return read_parquet(spark, f"{CommitFolder(spark, output).latest_path()}/{name}")
 
 
+def _compute_reports(mart: Mart) -> dict[Report, DataFrame]:
+    facts = mart.fact_current()
+    # Nine reports read the store-week view, so the facts are rolled up once for all of them.
+    views = {"fact_current": facts, "store_week": materialize(store_week(facts))}
+    steps = [partial(materialize, report.compute(views[report.view])) for report in REPORTS]
+    return dict(zip(REPORTS, in_parallel(facts.sparkSession, *steps), strict=True))
+
+
 def _control_row(report: Report, dataset: DataFrame) -> DataFrame:
     return dataset.agg(
         F.lit(report.number).alias("report_no"),

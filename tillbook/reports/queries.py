@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.plans.star import Mart, read_facts, read_store_weeks
 from tillbook.reports import finishing, totals
 from tillbook.reports.finishing import normalize_result
-from tillbook.reports.publish import export_reports
+from tillbook.reports.publish import export_reports, report_suite
 from tillbook.sources.scratch import materialize, scratch_folder
 
 
@@ -103,5 +103,10 @@ def publish_reports(spark: SparkSession, data_dir: str, output: str | None = Non
     return export_reports(Mart.read(spark, data_dir), output or scratch_folder(spark, "reports"))
 
 
+def report_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Test all ten reports without publishing them, to see which one would hold a release up."""
+    return report_suite(Mart.read(spark, data_dir)).run(output or scratch_folder(spark, "tests"))
+
+
 def _sorted(report: DataFrame, *keys: str) -> DataFrame:
     return normalize_result(report).orderBy(*map(F.asc_nulls_last, keys))

@@ -5,6 +5,7 @@ therefore never see half a write, a job can read a table while it replaces it, a
 overwritten or deleted. One writer at a time is assumed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,11 @@ class CommitFolder:
             raise FileNotFoundError(f"nothing has been committed at {self._folder.path}")
         return self.path(commits[-1])
 
+    def paths_except(self, live: Sequence[Commit]) -> list[str]:
+        """The paths of all other writes before the last live one. Later ones may be under way."""
+        tried = map(Commit.from_name, self._folder.names("[0-9]*-*-*"))
+        return [self.path(c) for c in tried if live and c < max(live) and c not in live]
+
     def path(self, commit: Commit) -> str:
         """Where a commit's files lie."""
         return f"{self._folder.path}/{commit.name}"

@@ -1,14 +1,14 @@
 """The CSV dialect of landed files.
 
 Fields are separated by commas, may be double-quoted, and are never trimmed. An empty field and
-`NA` are null. Spark's CSV parser is lenient on its own: it rounds surplus decimal places, drops
-thousands separators and reads past stray quotes. Each line is therefore first matched against a
-pattern made from the declared schema, so that a doubtful amount is set aside instead of guessed.
+`NA` are null. Spark's CSV reader is too lenient for money: it rounds surplus decimal places, drops
+thousands separators and reads past stray quotes. Here its parser only splits the fields, and each
+is then held to its declared type, so that a doubtful amount is set aside instead of guessed.
 """
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -21,16 +21,10 @@ from pyspark.sql.types import (
 )
 
 NULL_TEXT = "NA"
+HEADER_LINE = "repeated_header"
 
-_UNREADABLE = "_unreadable"
-_PARSER_OPTIONS = {
-    "escape": '"',
-    "nullValue": NULL_TEXT,
-    "emptyValue": NULL_TEXT,
-    "dateFormat": "yyyy-MM-dd",
-    "enableDateTimeParsingFallback": "false",
-    "columnNameOfCorruptRecord": _UNREADABLE,
-}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_SPLIT_OPTIONS = {"escape": '"', "nullValue": NULL_TEXT, "emptyValue": NULL_TEXT}
 
 
 def is_header(line: Column, schema: StructType) -> Column:
@@ -38,30 +32,50 @@ def is_header(line: Column, schema: StructType) -> Column:
     return line.rlike(rf"(?i)\A{re.escape(','.join(schema.names))}\z")
 
 
-def parse_line(line: Column, schema: StructType) -> Column:
-    """The line as a struct that has the schema's fields; null if the line is malformed.
+def parse_lines(df: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add the schema's columns, parsed from the `text` column, and each line's first `defect`.
 
-    The pattern checks the syntax. The parser then checks ranges and that dates are real.
+    The defect of a well-formed line is null. Otherwise it is `empty_line`, `stray_quote`,
+    `wrong_field_count`, `repeated_header` or `bad_<column>`.
     """
-    pattern = ",".join(_field_pattern(field.dataType) for field in schema)
-    with_verdict = StructType(list(schema)).add(_UNREADABLE, StringType())
-    parsed = F.from_csv(line, with_verdict.simpleString(), _PARSER_OPTIONS)
-    return F.when(line.rlike(rf"\A{pattern}\z") & parsed[_UNREADABLE].isNull(), parsed)
+    line = F.col(text)
+    as_text = ", ".join(f"`{name}` string" for name in schema.names)
+    has_fields = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    fields = {name: F.col(f"_fields.{name}") for name in schema.names}
+    bad_shape = (
+        F.when(line == "", "empty_line")
+        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count")
+        .otherwise("stray_quote")
+    )
+    bad_value = F.coalesce(
+        *(F.when(raw.isNotNull() & F.isnull(name), f"bad_{name}") for name, raw in fields.items())
+    )
+    defect = (
+        F.when(F.isnull("_fields"), bad_shape)
+        .when(is_header(line, schema), HEADER_LINE)
+        .otherwise(bad_value)
+    )
+    return (
+        df.withColumn("_fields", F.when(has_fields, F.from_csv(line, as_text, _SPLIT_OPTIONS)))
+        .withColumns({f.name: _convert(fields[f.name], f.dataType) for f in schema})
+        .withColumn("defect", defect)
+        .drop("_fields")
+    )
 
 
-def _field_pattern(data_type: DataType) -> str:
+def _convert(field: Column, data_type: DataType) -> Column:
+    """The pattern checks a value's syntax, and the cast its range and that a date is real."""
     if isinstance(data_type, StringType):
-        return r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
-    value = f"(?:{_value_pattern(data_type)}|{NULL_TEXT})?"
-    return f'(?:{value}|"{value}")'
+        return field
+    return F.when(field.rlike(rf"\A{_syntax(data_type)}\z"), field.try_cast(data_type))
 
 
-def _value_pattern(data_type: DataType) -> str:
+def _syntax(data_type: DataType) -> str:
     match data_type:
         case DecimalType(scale=scale) if scale > 0:
-            return rf"-?[0-9]++(?:\.[0-9]{{1,{scale}}})?"
+            return rf"-?[0-9]+(?:\.[0-9]{{1,{scale}}})?"
         case IntegralType() | DecimalType():
-            return "-?[0-9]++"
+            return "-?[0-9]+"
         case DateType():
             return "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
         case BooleanType():

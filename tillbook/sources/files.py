@@ -20,6 +20,10 @@ class Folder:
         self._root = self._as_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the folder's path."""
+        return self._fs.exists(self._root)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(path.getName() for path in self._glob(pattern))

@@ -4,6 +4,7 @@ A file's name starts with its kind: `stores_`, `sales_` or `features_`. A large
 a folder of that name, moved into place when complete, whose parts follow each other in name order.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,14 +13,13 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import union_all
 from tillbook.schemas import KEYS, SCHEMAS
 from tillbook.session import cached, in_parallel, literal_rows
-from tillbook.sources.csv_format import is_header, parse_line
+from tillbook.sources.csv_format import HEADER_LINE, is_header, parse_lines
 from tillbook.sources.files import Folder, literal_path
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
 
 KINDS = ("stores", "sales", "features")
 WRONG_HEADER = "wrong_header"
-MALFORMED_LINE = "malformed_line"
 # The most files in one commit, which bounds the work that a failure can undo.
 FILES_PER_BATCH = 10_000
 
@@ -70,40 +70,46 @@ class FileLoader:
         if not names or not self.ledger.exists():
             return names
         listed = literal_rows(self._spark, [[name] for name in names], "file_name string")
-        pending = listed.join(self.ledger.read(), "file_name", "left_anti")
-        return sorted(row.file_name for row in pending.collect())
+        return sorted(row.file_name for row in self._not_in_ledger(listed).collect())
 
     def load_files(self, names: list[str]) -> None:
         """Load pending files as one batch. With no names, this only creates the empty tables."""
         paths = [literal_path(f"{self._landing.path}/{name}") for name in names]
-        self.load_lines(located_lines(self._spark.read.text(paths)), self.ledger.next_number())
+        self.load_lines(located_lines(self._spark.read.text(paths)))
 
-    def load_lines(self, lines: DataFrame, number: int) -> DataFrame:
-        """Load the `located_lines` of whole files as batch `number`.
+    def load_lines(
+        self, lines: DataFrame, on_rows: Callable[[DataFrame, int], None] | None = None
+    ) -> None:
+        """Load the `located_lines` of whole files as one batch, but for files in the ledger.
 
-        Returns the added rows, with their file's name in `_file_name`.
+        `on_rows` is called before the batch counts as loaded. It gets the added rows, with their
+        file's name in `_file_name`, and the batch number.
         """
-        parts = materialize(self._describe_parts(lines))
-        row = F.when(F.col("accepted"), parse_line(F.col("line_text"), self._schema))
-        checked = lines.join(parts, "path").select(
-            "file_name",
-            "accepted",
-            "line_text",
-            (F.col("accepted") & (F.col("line_text") == F.col("header"))).alias("is_header"),
-            row.alias("row"),
+        number = self.ledger.next_number()
+        parts = materialize(self._not_in_ledger(self._describe_parts(lines)))
+        checked = parse_lines(lines.join(parts, "path"), "line_text", self._schema)
+        reason = F.when(F.col("accepted"), F.col("defect")).otherwise(WRONG_HEADER)
+        checked = checked.withColumn("reason", reason).select(
+            *self._schema.names,
+            F.col("file_name").alias("_file_name"),
+            "reason",
+            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         )
         with cached(checked):
-            good = checked.where(F.col("row").isNotNull()).select(
-                *(f"row.{name}" for name in self._schema.names),
-                F.col("file_name").alias("_file_name"),
-            )
+            good = checked.where(F.isnull("reason")).drop("reason", "line_text")
             added, _ = in_parallel(
                 self._spark,
                 partial(self.rows.append, good, number),
                 partial(self.quarantine.append, _rejected_lines(checked), number),
             )
+        if on_rows:
+            on_rows(added, number)
         self.ledger.append(self._ledger_rows(parts, added), number)
-        return added
+
+    def _not_in_ledger(self, files: DataFrame) -> DataFrame:
+        if not self.ledger.exists():
+            return files
+        return files.join(self.ledger.read(), "file_name", "left_anti")
 
     def _describe_parts(self, lines: DataFrame) -> DataFrame:
         """One row per physical file: its size, and the name and header of the file it is part of.
@@ -120,7 +126,7 @@ class FileLoader:
             .withColumn("file_name", self._name_in_landing(F.col("path")))
             .withColumn("header", F.first("first").over(in_part_order))
             .withColumn("accepted", is_header(F.col("header"), self._schema))
-            .drop("first")
+            .drop("first", "header")
         )
 
     def _name_in_landing(self, uri: Column) -> Column:
@@ -149,12 +155,12 @@ def load_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
 
 
 def _rejected_lines(checked: DataFrame) -> DataFrame:
-    # A header never parses as data. Its first copy in a file is in order; further copies are not.
-    copies = F.count("*") - F.max("is_header").cast("int")
-    reason = F.when(F.col("accepted"), MALFORMED_LINE).otherwise(WRONG_HEADER)
+    # One header line in each accepted file is its line 1. Only further ones are rejected.
+    is_header_line = F.col("reason") == HEADER_LINE
+    text = F.when(~is_header_line, F.col("line_text")).alias("line_text")
     return (
-        checked.where(F.col("row").isNull())
-        .groupBy("file_name", reason.alias("reason"), "line_text")
-        .agg(copies.alias("copies"))
+        checked.where(F.isnotnull("reason"))
+        .groupBy(F.col("_file_name").alias("file_name"), "reason", text)
+        .agg((F.count("*") - is_header_line.cast("int")).alias("copies"))
         .where(F.col("copies") > 0)
     )

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import union_all
 from tillbook.sources.archive import UnpackedDelivery, archived_name, of_kinds
 from tillbook.sources.landing import KINDS, FileLoader, load_landing
 from tillbook.sources.scratch import scratch_folder
@@ -50,6 +51,18 @@ def load_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.withColumn("file_name", archived_name(F.col("file_name")))
 
 
+def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, and count each file's rejected lines by reason, for the sender to fix."""
+    work = scratch_folder(spark, "load")
+    landing = unpack_delivery(spark, data_dir, work).land(f"{work}/landing")
+    load_landing(spark, landing, work)
+    return (
+        union_all(FileLoader(spark, landing, work, kind).quarantine.read() for kind in KINDS)
+        .groupBy(archived_name(F.col("file_name")).alias("file_name"), "reason")
+        .agg(F.sum("copies").alias("lines"))
+    )
+
+
 def _load_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     work = scratch_folder(spark, "load")
     landing = unpack_delivery(spark, data_dir, work, [kind]).land(f"{work}/landing")

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.groups import LargeGroups
 from tillbook.operators.joins import join_null_safe, union_all
 from tillbook.schemas import KEYS, SCHEMAS
 from tillbook.sources.commits import Commit, CommitFolder
+from tillbook.sources.files import Folder
 from tillbook.sources.parquet import read_parquet
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
@@ -40,6 +42,12 @@ def scan_source(spark: SparkSession, folder: str, name: str, verify: bool = Fals
     return rows.select(*declared.names)
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether `scan_source` would find a table of this name."""
+    is_plain = Folder(spark, f"{folder}/{name}.parquet").exists()
+    return is_plain or Table(spark, f"{folder}/{name}").exists()
+
+
 def require_schema(df: DataFrame, declared: StructType, what: str) -> None:
     """Raise `SchemaDriftError` unless `df` has exactly the declared columns and types."""
     if drift := schema_drift(_public(df).schema, declared):
@@ -128,6 +136,10 @@ class Table:
             parts.append(newest.where(~F.col(_DELETED)))
         return union_all(map(_public, parts))
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders of replaced and abandoned writes, for a retention job to remove."""
+        return self._folder.paths_except(self._live_commits())
+
     def draft(self, df: DataFrame) -> Draft:
         """Write a replacement for the whole table without showing it to readers yet."""
         return self._write(df, _FULL, None)
@@ -179,8 +191,8 @@ class Table:
             self._scan([commit], schema, where).withColumn("_number", F.lit(commit.number))
             for commit in upserts
         )
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_number")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1)
+        dated = LargeGroups(*self._keys).totals(rows, _newest=F.max("_number"))
+        return dated.where(F.col("_number") == F.col("_newest"))
 
     def _scan(
         self, commits: list[Commit], schema: StructType | None, where: Column | None = None

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import MONEY_TOTAL
+from tillbook.session import literal_rows
 from tillbook.sources.files import literal_path
 from tillbook.sources.landing import FileLoader, located_lines
-from tillbook.streaming.job import StreamJob, each_batch
+from tillbook.streaming.job import StreamJob, Writers, each_batch
 
 # By default Spark ignores a file that is a week older than the newest. A resent file may well be.
 _ANY_FILE_AGE = "36500d"
+_CONTROL_TOTALS = "date date, files bigint, row_count bigint, total_sales decimal(28,2)"
 
 
 class LandingStream(StreamJob):
@@ -21,12 +23,14 @@ class LandingStream(StreamJob):
         self.file_totals = self.table("sales_control_totals")
         self._files = f"{literal_path(landing)}/{self.loader.pattern}"
 
-    def writers(self):
+    def writers(self) -> Writers:
         reader = self.spark.readStream.schema("value string").option("maxFileAge", _ANY_FILE_AGE)
         return {"sales_files": each_batch(located_lines(reader.text(self._files)), self._load)}
 
     def read(self) -> DataFrame:
         """The files, rows and sales loaded for each date, to be agreed with the sender's."""
+        if not self.file_totals.exists():
+            return literal_rows(self.spark, [], _CONTROL_TOTALS)
         return (
             self.file_totals.read()
             .groupBy("date")
@@ -37,10 +41,12 @@ class LandingStream(StreamJob):
             )
         )
 
-    def _load(self, lines: DataFrame, number: int) -> None:
-        totals = (
-            self.loader.load_lines(lines, number)
-            .groupBy(F.col("_file_name").alias("file_name"), "date")
-            .agg(F.count("*").alias("row_count"), F.sum("weekly_sales").alias("total_sales"))
+    def _load(self, lines: DataFrame, _number: int) -> None:
+        # The ledger numbers the batches, so not even a lost checkpoint loads a file twice.
+        self.loader.load_lines(lines, on_rows=self._add_totals)
+
+    def _add_totals(self, added: DataFrame, number: int) -> None:
+        totals = added.groupBy(F.col("_file_name").alias("file_name"), "date").agg(
+            F.count("*").alias("row_count"), F.sum("weekly_sales").alias("total_sales")
         )
         self.file_totals.append(totals, number)

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.session import in_parallel
 from tillbook.sources.tables import Table
 
+Writers = Mapping[str, DataStreamWriter]
+
 # Applied when a job starts, unless the session has a value of its own.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,7 +37,7 @@ class StreamJob(ABC):
         self.output = output
 
     @abstractmethod
-    def writers(self) -> Mapping[str, DataStreamWriter]:
+    def writers(self) -> Writers:
         """The job's queries, under the names of their checkpoints."""
 
     @abstractmethod
@@ -73,15 +75,18 @@ def each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(write)
 
 
-def touched_rows(table: Table, batch: DataFrame, keys: Sequence[str], prune_by: str) -> DataFrame:
+def touched_rows(
+    table: Table, batch: DataFrame, keys: Sequence[str], prune_by: str | None = None
+) -> DataFrame:
     """The stored rows that share their `keys` with some row of a batch.
 
-    `prune_by` names the date among the keys. The batch's dates, which the calendar bounds, are
-    pushed into the scans, so that files holding only other weeks are skipped.
+    `prune_by` names a date among the keys. The batch's dates, which the calendar bounds, are then
+    pushed into the scans, so that stretches of files holding only other weeks are skipped.
     """
-    dates = [row[0] for row in batch.select(prune_by).distinct().collect()]
-    stored = table.read(where=F.col(prune_by).isin(dates))
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    weeks = None
+    if prune_by:
+        weeks = F.col(prune_by).isin([row[0] for row in batch.select(prune_by).distinct().collect()])
+    return table.read(weeks).join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 @contextmanager

@@ -5,23 +5,26 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_id
 from tillbook.functions.values import any_null
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import stack, union_all
 from tillbook.operators.screening import latest_per_key
 from tillbook.plans.staging import stage
 from tillbook.schemas import CELL_KEY, CONDITIONS, FACT_KEY, PAIR_KEY, STORE_WEEK_KEY
-from tillbook.session import cached
-from tillbook.streaming.feeds import MESSAGE_ORDER, winning_messages
-from tillbook.streaming.job import StreamJob, each_batch, touched_rows
+from tillbook.sources.scratch import materialize
+from tillbook.streaming.feeds import MESSAGE_ORDER, FeedJob, winning_messages
+from tillbook.streaming.job import Writers, each_batch, touched_rows
 
 _WEEK_KEY = ("store_id", "date_id")
 
 
-class StoreDimUpdates(StreamJob):
+class StoreDimUpdates(FeedJob):
     """Overwrites types and sizes in a copy of the store dimension as store messages arrive.
 
     `source_updated_at` says when the applied message was written; it is null on untouched rows.
     """
 
+    FEEDS = ("store_feed",)
+    TABLES = ("mart_store_dim",)
+
     def __init__(self, messages: DataFrame, store_dim: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
         self.stores = self.table("latest_stores", ["store_id"])
@@ -34,7 +37,7 @@ class StoreDimUpdates(StreamJob):
             untouched = F.lit(None).cast("timestamp_ntz").alias("source_updated_at")
             self.dimension.replace(self._store_dim.drop("update_date").select("*", untouched))
 
-    def writers(self):
+    def writers(self) -> Writers:
         winners = winning_messages(stage(self._messages), ["store_id"])
         return {"store_dim": each_batch(winners, self._overwrite, "update")}
 
@@ -53,13 +56,15 @@ class StoreDimUpdates(StreamJob):
         self.dimension.upsert(updated, number + 1)
 
 
-class StoreWeekTotals(StreamJob):
+class StoreWeekTotals(FeedJob):
     """Keeps sales totals per store and week, in which a correction replaces what it corrects.
 
     The winning amount of every department is stored, and a batch adds up again just the
     store-weeks that it touches.
     """
 
+    TABLES = ("mart_store_dim",)
+
     def __init__(self, messages: DataFrame, store_dim: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
         self.amounts = self.table("latest_amounts", CELL_KEY)
@@ -67,7 +72,7 @@ class StoreWeekTotals(StreamJob):
         self._messages = messages
         self._types = store_dim.groupBy("store_id").agg(F.max("store_type").alias("store_type"))
 
-    def writers(self):
+    def writers(self) -> Writers:
         winners = winning_messages(stage(self._messages).drop("is_holiday"), CELL_KEY)
         return {"totals": each_batch(winners, self._add_up, "update")}
 
@@ -75,7 +80,8 @@ class StoreWeekTotals(StreamJob):
         return self.totals.read()
 
     def _add_up(self, winners: DataFrame, number: int) -> None:
-        changed = self.amounts.upsert(winners.select(*CELL_KEY, "weekly_sales"), number)
+        amounts = winners.select(*CELL_KEY, "weekly_sales").sortWithinPartitions("store_date")
+        changed = self.amounts.upsert(amounts, number)
         totals = (
             touched_rows(self.amounts, changed, STORE_WEEK_KEY, prune_by="store_date")
             .groupBy(*STORE_WEEK_KEY)
@@ -86,7 +92,7 @@ class StoreWeekTotals(StreamJob):
         self.totals.upsert(totals, number)
 
 
-class EnrichedFacts(StreamJob):
+class EnrichedFacts(FeedJob):
     """Keeps a table of sales with their week's conditions, whichever arrives or changes first.
 
     A stream-to-stream join could not take back a row that it has emitted. Both feeds therefore run
@@ -94,16 +100,18 @@ class EnrichedFacts(StreamJob):
     amount or whose conditions it touches.
     """
 
+    FEEDS = ("sales_feed", "feature_feed")
+
     def __init__(self, sales: DataFrame, features: DataFrame, output: str):
         super().__init__(sales.sparkSession, output)
-        self.conditions = self.table("latest_conditions", _WEEK_KEY)
+        self.winners = self.table("latest_messages", ["feed", *FACT_KEY])
         self.facts = self.table("enriched_facts", FACT_KEY)
         self._feeds = {
             "sales": stage(sales).where(~any_null(CELL_KEY)),
             "features": stage(features).where(~any_null(STORE_WEEK_KEY)),
         }
 
-    def writers(self):
+    def writers(self) -> Writers:
         messages = stack(self._feeds, "feed").select(
             "feed",
             *PAIR_KEY,
@@ -119,20 +127,15 @@ class EnrichedFacts(StreamJob):
         return self.facts.read()
 
     def _enrich(self, winners: DataFrame, number: int) -> None:
-        amount = [*FACT_KEY, "store_weekly_sales"]
-        with cached(winners):
-            new_conditions = self.conditions.upsert(
-                winners.where("feed = 'features'").select(*_WEEK_KEY, *CONDITIONS), number
-            )
-            sales = winners.where("feed = 'sales'").select(*amount)
-            if self.facts.exists():
-                outdated = touched_rows(self.facts, new_conditions, _WEEK_KEY, prune_by="date_id")
-                outdated = outdated.join(sales, list(FACT_KEY), "left_anti")
-                sales = sales.unionByName(outdated.select(*amount))
-            known = touched_rows(self.conditions, winners, _WEEK_KEY, prune_by="date_id")
-            facts = (
-                sales.join(known.withColumn("has_conditions", F.lit(True)), list(_WEEK_KEY), "left")
-                .fillna({"has_conditions": False})
-                .select(*amount, "has_conditions", *CONDITIONS)
-            )
-            self.facts.upsert(facts, number)
+        is_sale, amount = F.col("feed") == "sales", [*FACT_KEY, "store_weekly_sales"]
+        changed = self.winners.upsert(winners.sortWithinPartitions("date_id"), number)
+        nearby = materialize(touched_rows(self.winners, changed, _WEEK_KEY, prune_by="date_id"))
+        reconditioned = changed.where(~is_sale).select(*_WEEK_KEY)
+        sales = union_all(
+            rows.where(is_sale).select(*amount).join(reconditioned, list(_WEEK_KEY), how)
+            for rows, how in ((nearby, "left_semi"), (changed, "left_anti"))
+        )
+        known = F.lit(True).alias("has_conditions")
+        conditions = nearby.where(~is_sale).select(*_WEEK_KEY, known, *CONDITIONS)
+        facts = sales.join(conditions, list(_WEEK_KEY), "left").fillna({"has_conditions": False})
+        self.facts.upsert(facts.select(*amount, "has_conditions", *CONDITIONS), number)

@@ -5,35 +5,38 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import hours
 from tillbook.functions.values import any_null
+from tillbook.operators.joins import lookup_salted
 from tillbook.schemas import RAW_SALES_KEY
-from tillbook.streaming.feeds import first_deliveries, is_late
-from tillbook.streaming.job import StreamJob, each_batch
+from tillbook.streaming.feeds import FeedJob, first_deliveries, is_late
+from tillbook.streaming.job import Writers, each_batch
 
 PERIOD, PERIOD_STEP = "24 hours", "6 hours"
 # Stores report weekly, so a silence is a week and a day without a message.
 SILENCE_HOURS = 192
 
 
-class FeedHealth(StreamJob):
+class FeedHealth(FeedJob):
     """Keeps counts of volume, lateness and defects for sliding 24-hour periods of arrival time.
 
     `messages` counts distinct messages; every other figure counts deliveries.
     """
 
+    TABLES = ("raw_stores",)
+
     def __init__(self, messages: DataFrame, raw_stores: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
         self.periods = self.table("feed_health", ["period_start"])
         self._messages = messages
         self._stores = raw_stores.select("store").distinct().withColumn("is_known", F.lit(True))
 
-    def writers(self):
+    def writers(self) -> Writers:
         flags = {
             "late": is_late(),
             "null_keys": any_null(RAW_SALES_KEY),
             "unknown_stores": F.isnotnull("store") & F.isnull("is_known"),
             "negative_amounts": F.col("weekly_sales") < 0,
         }
-        deliveries = self._messages.join(self._stores, "store", "left").select(
+        deliveries = lookup_salted(self._messages, self._stores, ["store"], "message_id").select(
             "received_at",
             F.lit(True).alias("deliveries"),
             *(flag.alias(name) for name, flag in flags.items()),
@@ -56,7 +59,7 @@ class FeedHealth(StreamJob):
         return self.periods.read()
 
 
-class StoreSilences(StreamJob):
+class StoreSilences(FeedJob):
     """Keeps an alert for every stretch in which a store sent nothing for more than eight days.
 
     State is one session per stretch of activity, so it grows with the alerts and not the messages.
@@ -69,7 +72,7 @@ class StoreSilences(StreamJob):
         self.alerts = self.table("store_silences")
         self._messages = messages
 
-    def writers(self):
+    def writers(self) -> Writers:
         session = F.session_window("received_at", f"{SILENCE_HOURS} hours")
         sessions = self._messages.groupBy("store", session).agg(
             F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard")

@@ -3,20 +3,17 @@
 The input arrives in waves, and the job stops after each and resumes from its checkpoint.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.scd import with_end_as_text
 from tillbook.sources.queries import unpack_delivery
 from tillbook.sources.scratch import scratch_folder
-from tillbook.sources.tables import scan_source
-from tillbook.streaming.feeds import replay
+from tillbook.streaming.feeds import FeedJob, replay
 from tillbook.streaming.files import LandingStream
-from tillbook.streaming.job import StreamJob
 from tillbook.streaming.marts import EnrichedFacts, StoreDimUpdates, StoreWeekTotals
 from tillbook.streaming.monitors import FeedHealth, StoreSilences
-from tillbook.streaming.sales import SalesIngest, SalesUpsert, SalesVersions
+from tillbook.streaming.sales import SalesIngest, SalesUpsert
+from tillbook.streaming.versions import SalesVersions, StoreVersions
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
@@ -32,55 +29,48 @@ def stream_landing_files(spark: SparkSession, data_dir: str, waves: int = 2) ->
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sales feed to a staged table exactly once, despite redeliveries and restarts."""
-    return _replay(spark, data_dir, SalesIngest, ["sales_feed"])
+    return _replay(spark, data_dir, SalesIngest)
 
 
 def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the raw sales current by merging streamed new weeks and corrections into them."""
-    return _replay(spark, data_dir, SalesUpsert, ["sales_feed"], "raw_sales")
+    return _replay(spark, data_dir, SalesUpsert)
 
 
 def stream_sales_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a version history of weekly amounts, even when messages arrive out of order."""
-    return with_end_as_text(_replay(spark, data_dir, SalesVersions, ["sales_feed"]))
+    return with_end_as_text(_replay(spark, data_dir, SalesVersions))
+
+
+def stream_store_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a version history of each store's type and size from the store feed."""
+    return with_end_as_text(_replay(spark, data_dir, StoreVersions))
 
 
 def stream_store_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite types and sizes in the store dimension from a stream of store changes."""
-    return _replay(spark, data_dir, StoreDimUpdates, ["store_feed"], "mart_store_dim")
+    return _replay(spark, data_dir, StoreDimUpdates)
 
 
 def stream_store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live sales totals per store and week."""
-    return _replay(spark, data_dir, StoreWeekTotals, ["sales_feed"], "mart_store_dim")
+    return _replay(spark, data_dir, StoreWeekTotals)
 
 
 def stream_fact_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the sales and conditions feeds into enriched facts."""
-    return _replay(spark, data_dir, EnrichedFacts, ["sales_feed", "feature_feed"])
+    return _replay(spark, data_dir, EnrichedFacts)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the sales feed's volume, lateness and defects over sliding 24-hour periods."""
-    return _replay(spark, data_dir, FeedHealth, ["sales_feed"], "raw_stores")
+    return _replay(spark, data_dir, FeedHealth)
 
 
 def stream_store_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each store that stops sending sales for more than eight days."""
-    return _replay(spark, data_dir, StoreSilences, ["sales_feed"])
-
-
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    job_type: Callable[..., StreamJob],
-    feeds: list[str],
-    *tables: str,
-) -> DataFrame:
-    work = scratch_folder(spark, "stream")
-    static = [scan_source(spark, data_dir, name) for name in tables]
+    return _replay(spark, data_dir, StoreSilences)
 
-    def make_job(*streams: DataFrame) -> StreamJob:
-        return job_type(*streams, *static, output=work)
 
-    return replay(spark, data_dir, feeds, f"{work}/inbox", make_job).read()
+def _replay(spark: SparkSession, data_dir: str, job_type: type[FeedJob]) -> DataFrame:
+    return replay(spark, job_type, data_dir, scratch_folder(spark, "stream")).read()

@@ -1,20 +1,19 @@
-"""Jobs that turn the sales feed into tables: every message, the latest, or a version history."""
+"""Jobs that turn the sales feed into tables: one row per message, or the latest row per key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import moment
 from tillbook.functions.values import any_null
-from tillbook.operators.scd import END, OPEN_END, START
-from tillbook.operators.screening import NULL_KEY, latest_per_key, screen
+from tillbook.operators.screening import NULL_KEY, accepted, rejected, screen
 from tillbook.plans.staging import stage
 from tillbook.schemas import RAW_SALES, RAW_SALES_KEY
 from tillbook.session import cached
-from tillbook.streaming.feeds import MESSAGE_ORDER, first_deliveries, is_late, winning_messages
-from tillbook.streaming.job import StreamJob, each_batch, touched_rows
+from tillbook.sources.scratch import materialize
+from tillbook.streaming.feeds import FeedJob, first_deliveries, is_late, winning_messages
+from tillbook.streaming.job import Writers, each_batch
 
 
-class SalesIngest(StreamJob):
+class SalesIngest(FeedJob):
     """Appends each sales message to a staged table once, however often it is delivered.
 
     Messages with a null key go to `quarantine/sales_feed`.
@@ -26,7 +25,7 @@ class SalesIngest(StreamJob):
         self.quarantine = self.table("quarantine/sales_feed")
         self._messages = messages
 
-    def writers(self):
+    def writers(self) -> Writers:
         return {"ingest": each_batch(first_deliveries(self._messages), self._append)}
 
     def read(self) -> DataFrame:
@@ -40,13 +39,15 @@ class SalesIngest(StreamJob):
             self.quarantine.append(_keyless(batch), number)
 
 
-class SalesUpsert(StreamJob):
+class SalesUpsert(FeedJob):
     """Keeps a table of the latest sales row per key, merging in new weeks and corrections.
 
     The table starts as the screened `raw_sales`, and any message beats a starting row. Dropped
     rows and messages with a null key go to `quarantine/`.
     """
 
+    TABLES = ("raw_sales",)
+
     def __init__(self, messages: DataFrame, raw_sales: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
         self.sales = self.table("current_sales", RAW_SALES_KEY)
@@ -56,12 +57,13 @@ class SalesUpsert(StreamJob):
 
     def prepare(self) -> None:
         if not self.sales.exists():
-            screening = screen(self._raw_sales, RAW_SALES_KEY).materialized()
-            self.table("quarantine/raw_sales").replace(screening.rejected)
+            verdicts = materialize(screen(self._raw_sales, RAW_SALES_KEY))
+            dropped = rejected(self._raw_sales, RAW_SALES_KEY, verdicts)
+            self.table("quarantine/raw_sales").replace(dropped)
             untouched = F.lit(None).cast("bigint")
-            self.sales.replace(screening.accepted.withColumn("message_id", untouched))
+            self.sales.replace(accepted(verdicts).withColumn("message_id", untouched))
 
-    def writers(self):
+    def writers(self) -> Writers:
         winners = winning_messages(self._messages, RAW_SALES_KEY)
         return {
             "upsert": each_batch(winners, self._upsert, "update"),
@@ -76,54 +78,5 @@ class SalesUpsert(StreamJob):
         self.sales.upsert(winners.select(*RAW_SALES.names, "message_id"), number + 1)
 
 
-class SalesVersions(StreamJob):
-    """Keeps a Type 2 history of weekly amounts, dated by when the sender wrote them.
-
-    A late message can split a version, and can turn an earlier unchanged resend into a change. So
-    every message is logged, and a batch rebuilds the versions of just the keys that it touches.
-    """
-
-    def __init__(self, messages: DataFrame, output: str):
-        super().__init__(messages.sparkSession, output)
-        self.log = self.table("sales_messages")
-        self.history = self.table("sales_versions", RAW_SALES_KEY)
-        self._messages = messages
-
-    def writers(self):
-        keyed = self._messages.where(~any_null(RAW_SALES_KEY))
-        needed = keyed.select(*RAW_SALES_KEY, "weekly_sales", *MESSAGE_ORDER)
-        return {"versions": each_batch(needed, self._revise)}
-
-    def read(self) -> DataFrame:
-        return self.history.read()
-
-    def _revise(self, batch: DataFrame, number: int) -> None:
-        arrived = self.log.append(batch.distinct().sortWithinPartitions("date"), number)
-        messages = touched_rows(self.log, arrived, RAW_SALES_KEY, prune_by="date")
-        self.history.upsert(versions_from_messages(messages), number)
-
-
-def versions_from_messages(messages: DataFrame) -> DataFrame:
-    """The version history that all the messages of some sales keys give.
-
-    Of the messages written at one moment the highest id counts. A message opens a version if it is
-    its key's first, or changes the amount.
-    """
-    in_order = Window.partitionBy(*RAW_SALES_KEY).orderBy("updated_at")
-    amount = F.struct("weekly_sales")
-    return (
-        latest_per_key(messages, [*RAW_SALES_KEY, "updated_at"], ["message_id"])
-        .withColumn("opens", ~F.lag(amount).over(in_order).eqNullSafe(amount))
-        .where("opens")
-        .select(
-            *RAW_SALES_KEY,
-            "weekly_sales",
-            "message_id",
-            F.col("updated_at").alias(START),
-            F.coalesce(F.lead("updated_at").over(in_order), moment(OPEN_END)).alias(END),
-        )
-    )
-
-
 def _keyless(messages: DataFrame) -> DataFrame:
     return messages.where(any_null(RAW_SALES_KEY)).withColumn("reason", F.lit(NULL_KEY))
