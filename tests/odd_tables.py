@@ -33,7 +33,9 @@ RUNS = [
     datetime(2022, 9, 26, 5, 7, 24, 500000),
 ]
 OPEN = datetime(9999, 12, 31)
-ARRIVALS = [datetime(2023, 3, 4, 2, 30) + timedelta(hours=h) for h in (0, 3.5, 192, 384.5, 700, 900)]
+ARRIVALS = [
+    datetime(2023, 3, 4, 2, 30) + timedelta(hours=hours) for hours in (0, 3.5, 192, 384.5, 700, 900)
+]
 
 BAD_FIELDS = [" 1", "1 ", "+1", "1.", ".5", "1e3", "1.23456789", "١٢", '"1,204.50"', "na", "n/a"]
 BAD_FIELDS += ["9" * 19, "2023-02-30", "2023-1-6", "maybe", '1"', '"1', '"1"x', "1\n", "\r1"]

@@ -35,6 +35,9 @@ def test_a_clean_extract_passes_all_tests_and_is_exposed_to_sql(spark, out):
     assert {view: spark.table(view).count() for view in sizes} == sizes
     assert rows(Mart.read(spark, out).store_week()) == rows(spark.sql("SELECT * FROM store_week"))
 
+    with pytest.raises(ValueError, match="before that of the last build"):
+        refresh(Warehouse(spark, out), golden.extract(spark), FIRST_RUN - timedelta(seconds=1))
+
 
 def test_each_kind_of_change_reaches_the_right_table(spark, out):
     key = {"store_id": 1, "dept_id": 1, "date_id": 20121026}
@@ -52,8 +55,8 @@ def test_each_kind_of_change_reaches_the_right_table(spark, out):
     tables = {}
     for day, (edit, expected) in enumerate(steps):
         tables |= edit
-        run_time = FIRST_RUN + timedelta(days=day)
-        mart = Mart(**merge_tables(Warehouse(spark, out), golden.extract(spark, **tables), run_time))
+        extract, run_time = golden.extract(spark, **tables), FIRST_RUN + timedelta(days=day)
+        mart = Mart(**merge_tables(Warehouse(spark, out), extract, run_time))
         assert rows(scd_evidence(mart.fact_history, mart.store_dim, key)) == bag(expected)
 
 

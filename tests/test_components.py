@@ -8,7 +8,8 @@ from tillbook.operators.components import connected_components
 
 
 def labels(spark, edges) -> dict:
-    return dict(connected_components(frame(spark, "a bigint, b bigint", *edges), "a", "b").collect())
+    graph = frame(spark, "a bigint, b bigint", *edges)
+    return dict(connected_components(graph, "a", "b").collect())
 
 
 def test_components_match_merging_sets_one_edge_at_a_time(spark):

@@ -16,7 +16,8 @@ CALCULATIONS = {
     "rank": lambda groups, df: groups.rank(df, [F.desc_nulls_last("v"), "id"], "result"),
     "running_totals": lambda groups, df: groups.running_totals(df, ["id"], result=F.col("v")),
     "carry_forward": lambda groups, df: groups.carry_forward(df, ["id"], result=F.col("v")),
-    "previous": lambda groups, df: groups.previous(df, [F.desc("id")], result=F.col("v")),
+    "lag": lambda groups, df: groups.lag(df, "id", result=F.struct("v")),
+    "lead": lambda groups, df: groups.lead(df, "id", result=F.struct("v")),
     "median": lambda groups, df: groups.median(df.fillna({"v": 0.0}), "v", ["id"], "result"),
 }
 EAGER_SKEW_SPLITTING = {
@@ -41,10 +42,9 @@ def hot_rows(spark):
 @pytest.mark.parametrize("filled", [0.02, 0.9])
 def test_large_groups_give_what_window_functions_give(spark, calculation, filled):
     draw = random.Random(3)
-    records = [
-        (i, draw.choice([None, 1, 1, 1, 1, 2, i]), draw.randint(-9, 9) if draw.random() < filled else None)
-        for i in draw.sample(range(300), 300)
-    ]
+    values = [draw.randint(-9, 9) if draw.random() < filled else None for _ in range(300)]
+    records = [(i, draw.choice([None, 1, 1, 1, 1, 2, i]), value) for i, value in enumerate(values)]
+    draw.shuffle(records)
     df, calculate = frame(spark, "id int, g int, v double", *records), CALCULATIONS[calculation]
     assert rows(calculate(LargeGroups("g"), df)) == rows(calculate(SmallGroups("g"), df))
 
@@ -88,7 +88,8 @@ def test_a_salted_lookup_is_a_left_join(spark, max_broadcast_rows):
 def test_as_of_takes_the_latest_state_at_or_before_the_event(spark):
     events = frame(spark, "id int, k int, t int", (1, 1, 9), (2, 1, 10), (3, 1, 25), (4, None, 99))
     states = [(7, 1, 10, "low id"), (8, 1, 10, "high id"), (5, 1, 20, None), (9, None, 0, "no key")]
-    joined = as_of_join(events, frame(spark, "id int, k int, t int, v string", *states), ["k"], "t", "id")
+    states = frame(spark, "id int, k int, t int, v string", *states)
+    joined = as_of_join(events, states, ["k"], "t", "id")
     assert rows(joined, "id", "state.id", "state.v") == bag(
         (1, None, None), (2, 8, "high id"), (3, 5, None), (4, None, None)
     )

@@ -1,6 +1,7 @@
 """Fitted models are tested against direct calculations, held-out data and planted effects."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -103,7 +104,9 @@ def test_segments_are_tight_and_each_store_is_in_its_nearest(spark, request, tab
 def test_rare_profiles_get_segments_beside_a_very_common_one(spark, out, distinct):
     shape = F.when(F.col("id") < distinct, F.col("id") * 0.01).otherwise(0.0)
     profiles = spark.range(500).select(
-        F.col("id").alias("store_id"), F.lit(1).alias("weeks"), F.array_repeat(shape, 12).alias("profile")
+        F.col("id").alias("store_id"),
+        F.lit(1).alias("weeks"),
+        F.array_repeat(shape, 12).alias("profile"),
     )
     result = segment_stores(profiles, out).toPandas()
     assert result["segment"].nunique() == distinct
@@ -124,9 +127,10 @@ def test_similar_stores_are_the_truly_nearest(spark, request, tables):
 def test_suggestions_are_the_best_missing_departments_at_the_stores_own_scale(as_facts):
     strength, appeal = {1: 1.0, 2: 2.0, 3: 10.0, 4: 5.0}, {10: 50.0, 20: 400.0, 30: 100.0, 40: 7.0}
     missing = {(1, 20), (1, 30), (1, 40), (3, 30)}
-    sold = [(s, d, strength[s] * appeal[d]) for s in strength for d in appeal if (s, d) not in missing]
+    sold = [(s, d, strength[s] * appeal[d]) for s, d in set(product(strength, appeal)) - missing]
     # A department that one store has to itself, and one that store 3 has but has no amounts for.
-    table = pd.DataFrame([*sold, (4, 99, 1e6), (3, 30, None)], columns=[*PAIR_KEY, "store_weekly_sales"])
+    sold += [(4, 99, 1e6), (3, 30, None)]
+    table = pd.DataFrame(sold, columns=[*PAIR_KEY, "store_weekly_sales"])
     facts = as_facts(table.assign(store_date=date(2021, 1, 1)))
     result = recommend_departments(facts, n=2).orderBy("store_id", "suggestion_rank").toPandas()
     assert result[[*PAIR_KEY, "carrying_stores"]].values.tolist() == [[1, 20, 3], [1, 30, 2]]

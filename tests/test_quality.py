@@ -110,7 +110,8 @@ def test_column_profile_is_close_to_exact_counts(spark, request, tables):
 def test_active_pairs_are_close_to_exact_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     exact = run_sql(data_dir, specification("exact_active_pairs")).to_pylist()
-    estimates = {row.store_date: row for row in queries.approx_active_pairs(spark, data_dir).collect()}
+    result = queries.approx_active_pairs(spark, data_dir).collect()
+    estimates = {row.store_date: row for row in result}
     assert set(estimates) == {row["store_date"] for row in exact}
     for row in exact:
         for count in ("active_stores", "active_pairs"):

@@ -71,7 +71,8 @@ def golden_dir(spark, tmp_path_factory):
 
 def evaluate(spark, data_type, expression, inputs) -> dict:
     values = frame(spark, "given string", *([value] for value in inputs))
-    return dict(values.withColumn("x", F.col("given").cast(data_type)).select("given", expression).collect())
+    typed = values.withColumn("x", F.col("given").cast(data_type))
+    return dict(typed.select("given", expression).collect())
 
 
 @pytest.mark.parametrize("report", WORKED_BY_HAND)
@@ -90,13 +91,13 @@ def test_markdowns_count_once_per_store_week_and_gaps_stay_null(spark, golden_di
 
 
 def test_a_type_without_sales_is_shown_without_a_share(spark, golden_dir):
-    shares = {row.store_type: row.share for row in queries.store_type_share(spark, golden_dir).collect()}
-    assert shares == {"A": 25290.5 / 25530.5, "B": 240 / 25530.5, "C": None}
+    shares = queries.store_type_share(spark, golden_dir).select("store_type", "share")
+    assert dict(shares.collect()) == {"A": 25290.5 / 25530.5, "B": 240 / 25530.5, "C": None}
 
 
 def test_the_lower_department_wins_a_tie_for_the_top(spark):
-    report = finishing.top_departments(totals.sales_by_department(golden.mart(spark).fact_current()), 2)
-    assert rows(report, "dept_id", "dept_group") == bag(
+    report = totals.sales_by_department(golden.mart(spark).fact_current())
+    assert rows(finishing.top_departments(report, 2), "dept_id", "dept_group") == bag(
         (1, "Top 2 departments"), (2, "Top 2 departments"), (3, "Other departments")
     )
 

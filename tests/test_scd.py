@@ -76,6 +76,13 @@ def test_type_2_closes_all_current_versions_of_a_changed_key(spark):
     assert rows(count_outcomes(merged)) == bag((1, 1, 1, 0, 7))
 
 
+def test_a_corrected_rerun_replaces_its_own_version(spark):
+    history = frame(spark, HISTORY, (1, 4, 4, T0, T1, T0, T1), (1, 5, 5, T1, T1, T1, OPEN))
+    assert rows(snapshot(history, frame(spark, SOURCE, (1, 6, 6)), T1).drop(OUTCOME)) == bag(
+        (1, 4, 4, T0, T1, T0, T1), (1, 6, 6, T1, T1, T1, OPEN)
+    )
+
+
 def test_type_2_takes_one_shuffle(spark):
     history = frame(spark, HISTORY, (1, 5, 5, T0, T0, T0, OPEN), (2, 5, 5, T0, T0, T0, T1))
     merged = snapshot(history, frame(spark, SOURCE, (1, 6, 5)), T2)

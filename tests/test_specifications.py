@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import TINY_TASKS, assert_same_table, physical_plan, run_sql, settings
@@ -23,7 +25,10 @@ SORTED_REPORTS = {
 }
 SPLITTING_LARGE_GROUPS = [
     "allocate_markdowns",
+    "check_version_intervals",
+    "compact_history",
     "department_week_index",
+    "fact_change_log",
     "history_by_run",
     "pair_abc_classes",
     "sales_by_markdown_decile",
@@ -38,29 +43,41 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
-    expected = run_sql(data_dir, specification(name))
-    assert_same_table(result.toArrow(), expected, ordered=name in SORTED_REPORTS)
-
+    actual = result.toArrow()
+    if name in SPECIFIED:
+        expected = run_sql(data_dir, specification(name))
+        assert_same_table(actual, expected, ordered=name in SORTED_REPORTS)
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
 
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """Start the selected checks side by side, since on small tables each of them mostly waits."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            check, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
 
+class TestEveryQuery:
+    @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_runs_and_meets_its_specification(self, outcomes, name, tables):
+        outcomes[name, tables].result()
 
-@pytest.mark.parametrize("name", SPLITTING_LARGE_GROUPS)
-def test_when_groups_outgrow_a_task(spark, odd_dir, name):
-    with settings(spark, TINY_TASKS):
-        check(spark, name, odd_dir)
 
+class TestGroupsThatOutgrowATask:
+    @pytest.fixture(scope="class", autouse=True)
+    @classmethod
+    def tiny_tasks(cls, spark):
+        with settings(spark, TINY_TASKS):
+            yield
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in SPECIFIED:
-        check(spark, name, empty_dir)
-    else:
-        QUERIES[name](spark, empty_dir).collect()
+    @pytest.mark.parametrize("tables", ["odd_dir"])
+    @pytest.mark.parametrize("name", SPLITTING_LARGE_GROUPS)
+    def test_change_no_result(self, outcomes, name, tables):
+        outcomes[name, tables].result()

@@ -7,7 +7,7 @@ from tests.golden import FIRST_RUN, SALES, STORES, edited
 from tests.support import rows
 from tillbook.history import queries, upkeep
 from tillbook.operators.scd import current_versions
-from tillbook.plans.build import merge_tables
+from tillbook.plans.build import DIMENSIONS, merge_tables
 from tillbook.plans.staging import read_staged
 from tillbook.plans.star import Mart, read_history
 from tillbook.plans.warehouse import Warehouse
@@ -59,7 +59,7 @@ def test_retiring_keys_twice_changes_nothing_more(spark, odd_dir, out):
 
 def test_no_orphans_remain_after_their_repair(spark, odd_dir, out):
     assert not queries.repair_fact_orphans(spark, odd_dir, out).isEmpty()
-    dimensions = (scan_source(spark, out, n, verify=True) for n in ("mart_date_dim", "mart_store_dim"))
+    dimensions = (scan_source(spark, out, f"mart_{name}", verify=True) for name in DIMENSIONS)
     assert check_fact_orphans(Mart(*dimensions, read_history(spark, odd_dir))).isEmpty()
 
 

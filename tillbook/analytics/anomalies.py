@@ -32,7 +32,8 @@ def sales_outliers(raw_sales: DataFrame) -> DataFrame:
 
     Medians are used because the spikes being sought would drag a mean towards themselves.
     """
-    return by_group_size(raw_sales.select(*RAW_SALES_KEY, "weekly_sales").dropna(), SERIES, _far_out)
+    complete = raw_sales.select(*RAW_SALES_KEY, "weekly_sales").dropna()
+    return by_group_size(complete, SERIES, _far_out)
 
 
 def _far_out(sales: DataFrame, series: Groups) -> DataFrame:

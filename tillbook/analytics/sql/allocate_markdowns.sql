@@ -1,7 +1,8 @@
 WITH sellers AS (
     SELECT store_id, dept_id, store_date, c.weekly_sales AS dept_sales,
            (dept_sales * 100)::HUGEINT AS weight,
-           (list_sum([markdown1, markdown2, markdown3, markdown4, markdown5]) * 100)::HUGEINT AS spend
+           (list_sum([markdown1, markdown2, markdown3, markdown4, markdown5]) * 100)::HUGEINT
+               AS spend
     FROM ${cells} c JOIN ${store_week} w USING (store_id, store_date)
     WHERE dept_sales > 0 AND spend IS NOT NULL
 ),

@@ -6,7 +6,9 @@ current_side AS (
     FROM weeks w LEFT JOIN weeks p ON p.store_id = w.store_id AND p.store_date = w.store_date - 364
     GROUP BY w.store_date
 ),
-prior_side AS (SELECT store_date + 364 AS store_date, sum(weekly_sales) AS earlier FROM weeks GROUP BY 1)
+prior_side AS (
+    SELECT store_date + 364 AS store_date, sum(weekly_sales) AS earlier FROM weeks GROUP BY 1
+)
 SELECT store_date, comparable_stores, earlier::DECIMAL(28, 2) AS prior_sales,
        (comparable_now - comparable_before)::DECIMAL(28, 2) AS comparable_change,
        (total - comparable_now)::DECIMAL(28, 2) AS entering_sales,

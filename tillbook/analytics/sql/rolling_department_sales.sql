@@ -1,5 +1,6 @@
 SELECT store_id, dept_id, store_date, weekly_sales,
-       max(weekly_sales) OVER (series RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING) AS prior_week_sales,
+       max(weekly_sales) OVER (series RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)
+           AS prior_week_sales,
        (avg(weekly_sales) OVER (series RANGE 27 PRECEDING))::DOUBLE AS avg_4_weeks,
        (sum(weekly_sales) OVER (series RANGE 90 PRECEDING))::DECIMAL(28, 2) AS sum_13_weeks,
        (sum(weekly_sales) OVER (

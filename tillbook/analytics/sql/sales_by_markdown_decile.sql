@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT store_type, weekly_sales,
            list_sum([markdown1, markdown2, markdown3, markdown4, markdown5]) AS spend,
-           row_number() OVER (PARTITION BY store_type ORDER BY spend, store_id, store_date) - 1 AS r,
+           row_number() OVER (PARTITION BY store_type ORDER BY spend, store_id, store_date) - 1
+               AS r,
            count(*) OVER (PARTITION BY store_type) AS n
     FROM ${store_week}
     WHERE weekly_sales IS NOT NULL AND spend IS NOT NULL

@@ -6,8 +6,9 @@ WITH departments AS (
     GROUP BY store_id, sales_year, dept_id
 )
 SELECT store_id, sales_year,
-       (row_number() OVER (PARTITION BY store_id, sales_year ORDER BY total_sales DESC, dept_id))::INT
-           AS dept_rank,
+       (row_number() OVER (
+           PARTITION BY store_id, sales_year ORDER BY total_sales DESC, dept_id
+       ))::INT AS dept_rank,
        dept_id, total_sales, if(store_sales > 0, total_sales::DOUBLE / store_sales, NULL) AS share
 FROM departments
 QUALIFY dept_rank <= 5

@@ -18,6 +18,7 @@ def all_queries() -> dict[str, Query]:
         module = import_module(f"tillbook.{package}.queries")
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and not name.startswith("_") and member.__annotations__["return"] is DataFrame:
+            is_public = is_own and not name.startswith("_")
+            if is_public and inspect.signature(member).return_annotation is DataFrame:
                 found[name] = member
     return found

@@ -61,7 +61,7 @@ def segment_stores(profiles: DataFrame, output: str, segments: int = SEGMENTS) -
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+        return profiles.withColumn("segment", F.lit(None).cast("int"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     k_means = partial(KMeans, k=segments, predictionCol="segment", maxIter=100, tol=1e-6)
     fits = [partial(k_means(seed=seed).fit, points) for seed in SEEDS]

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import sum_recorded
@@ -21,7 +21,6 @@ from tillbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# The most rows that one group may bring to a single task, and the setting that changes it.
 MAX_GROUP_ROWS = 200_000
 MAX_GROUP_ROWS_SETTING = "spark.tillbook.maxGroupRows"
 
@@ -65,6 +64,14 @@ class Groups(ABC):
     def median(self, df: DataFrame, value: str, ties: Order, name: str) -> DataFrame:
         """Give each row the exact median of its group's `value`, which must be a filled double."""
 
+    @abstractmethod
+    def lag(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
+        """Give each row the values, which must not be null, of the row before it in `by` order."""
+
+    @abstractmethod
+    def lead(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
+        """Give each row the values, which must not be null, of the row after it in `by` order."""
+
     def rank(self, df: DataFrame, order: Order, name: str) -> DataFrame:
         """Number each group's rows from 1."""
         return self.running_totals(df, order, **{name: F.lit(1)})
@@ -77,10 +84,6 @@ class Groups(ABC):
         """Give each row the last non-null values at or before it."""
         return self._scan(df, order, values, _LAST)
 
-    def previous(self, df: DataFrame, order: Order, **values: Column) -> DataFrame:
-        """Give each row the last non-null values before it."""
-        return self._scan(df, order, values, _LAST._replace(last_row=-1))
-
     @abstractmethod
     def _scan(self, df: DataFrame, order: Order, values: dict, scan: _Scan) -> DataFrame: ...
 
@@ -95,6 +98,14 @@ class SmallGroups(Groups):
     def median(self, df: DataFrame, value: str, ties: Order, name: str) -> DataFrame:
         return self.totals(df, **{name: F.median(value)})
 
+    def lag(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
+        in_order = Window.partitionBy(*self.keys).orderBy(by)
+        return df.withColumns({name: F.lag(v).over(in_order) for name, v in values.items()})
+
+    def lead(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
+        in_order = Window.partitionBy(*self.keys).orderBy(by)
+        return df.withColumns({name: F.lead(v).over(in_order) for name, v in values.items()})
+
     def _scan(self, df: DataFrame, order: Order, values: dict, scan: _Scan) -> DataFrame:
         so_far = _rows_up_to(self.keys, order, scan.last_row)
         return df.withColumns({name: scan.aggregate(v).over(so_far) for name, v in values.items()})
@@ -115,6 +126,12 @@ class LargeGroups(Groups):
         medians = ranked.where(in_middle).groupBy(*self.keys).agg(F.avg(value).alias(name))
         return join_null_safe(df, splittable(medians), self.keys)
 
+    def lag(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
+        return self._scan(df, [F.asc(by)], values, _LAST._replace(last_row=-1))
+
+    def lead(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
+        return self._scan(df, [F.desc(by)], values, _LAST._replace(last_row=-1))
+
     def _scan(self, df: DataFrame, order: Order, values: dict, scan: _Scan) -> DataFrame:
         # Range boundaries come from a sample. Writing the slices fixes them for both readers.
         rows = materialize(
@@ -133,7 +150,7 @@ class LargeGroups(Groups):
             .select(
                 *stretch,
                 F.count("*").over(earlier).alias("_earlier_slices"),
-                *(scan.aggregate(F.col(name)).over(earlier).alias(carried[name]) for name in values),
+                *(scan.aggregate(F.col(n)).over(earlier).alias(carried[n]) for n in values),
             )
             .where(F.col("_earlier_slices") > 0)
         )
@@ -150,9 +167,14 @@ class LargeGroups(Groups):
         )
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows that one group may bring to a single task in this session."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+
+
 def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit a task, partitioned by group, and of the others if any."""
-    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    limit = max_group_rows(df.sparkSession)
     large = df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
     if large.isEmpty():
         return df.repartition(*keys), None

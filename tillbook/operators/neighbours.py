@@ -74,8 +74,8 @@ def _nearest_points(points: DataFrame, k: int, slack: float, cell_size: int) ->
 
     kth_distance = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
     reaches = at_home.groupBy("point").agg((kth_distance / (1 + slack)).alias("reach"))
-    travellers = housed.select("point", "vector", F.col("cell").alias("home")).join(reaches, "point")
-    visits = _route(travellers, tree).where("cell != home")
+    homes = housed.select("point", "vector", F.col("cell").alias("home"))
+    visits = _route(homes.join(reaches, "point"), tree).where("cell != home")
     return at_home.unionByName(_search(visits, housed, k))
 
 

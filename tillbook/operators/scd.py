@@ -155,8 +155,11 @@ def scd2_snapshot(
     )
     closing = ~incoming & (outcome == "changed")
     speaks_for_key = incoming | (~closing & (F.col(START) == F.col("_first_start")))
+    not_needed = incoming & (outcome == "unchanged")
+    # A corrected rerun at the same run time replaces its own version, so that starts stay unique.
+    replaced = closing & (F.col(START) == moment(run_time))
     merged = (
-        compared.where(~incoming | (outcome != "unchanged"))
+        compared.where(~not_needed & ~replaced)
         .withColumns(
             {
                 END: F.when(closing, moment(run_time)).otherwise(F.col(END)),

@@ -48,14 +48,16 @@ def fact_source(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 
 def fact_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current facts with their week and store attributes; also the SQL view `fact_current`."""
-    register_views({"fact_current": read_facts(spark, data_dir)})
-    return spark.table("fact_current")
+    facts = read_facts(spark, data_dir)
+    register_views({"fact_current": facts})
+    return facts
 
 
 def store_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current facts rolled up to store and week; also the SQL view `store_week`."""
-    register_views({"store_week": read_store_weeks(spark, data_dir)})
-    return spark.table("store_week")
+    weeks = read_store_weeks(spark, data_dir)
+    register_views({"store_week": weeks})
+    return weeks
 
 
 def date_dim_merge(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.values import tidy_code
-from tillbook.schemas import CELL_KEY, STORE_WEEK_KEY
+from tillbook.schemas import CELL_KEY, STORE_KEY, STORE_WEEK_KEY
 from tillbook.sources.tables import scan_source
 
 STAGED_NAMES = {
@@ -17,7 +17,7 @@ STAGED_NAMES = {
     "temperature": "store_temperature",
     "isholiday": "is_holiday",
 }
-STAGED_KEYS = {"stores": ("store_id",), "sales": CELL_KEY, "features": STORE_WEEK_KEY}
+STAGED_KEYS = {"stores": STORE_KEY, "sales": CELL_KEY, "features": STORE_WEEK_KEY}
 
 
 def stage(raw: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import all_of, is_constant, sum_or_zero
+from tillbook.operators.groups import Groups
 from tillbook.operators.joins import stack
 from tillbook.operators.scd import END, START, current_versions, is_current
-from tillbook.operators.versions import in_version_order
+from tillbook.operators.versions import over_versions
 from tillbook.plans.star import Mart
 from tillbook.schemas import ANY_FACT_VALUE, CONDITIONS, FACT_KEY, PAIR_KEY, STORE_WEEK_KEY
 from tillbook.sources.scratch import materialize
@@ -30,8 +31,12 @@ def check_version_intervals(history: DataFrame, keys: Sequence[str]) -> DataFram
         F.when(end <= F.col(START), "not_positive"),
         F.when(end < next_start, "gap").when(end > next_start, "overlap"),
     )
+
+    def with_next_start(versions: DataFrame, per_key: Groups) -> DataFrame:
+        return per_key.lead(versions, START, next_start=F.col(START))
+
     return (
-        history.withColumn("next_start", F.lead(START).over(in_version_order(keys)))
+        over_versions(history.select(*keys, START, END), keys, with_next_start)
         .select(*keys, START, F.explode(problems).alias("problem"), next_start)
         .where(F.col("problem").isNotNull())
     )

@@ -70,16 +70,16 @@ def export_reports(mart: Mart, output: str) -> DataFrame:
 
 def report_suite(mart: Mart) -> Suite:
     """Tests that each report has rows and numbers, and that none loses or repeats any sales."""
-    facts = mart.fact_current()
-    all_sales = facts.agg(F.sum("store_weekly_sales")).first()[0]
+    all_sales = mart.fact_current().agg(F.sum("store_weekly_sales")).first()[0]
+    in_facts = F.lit(all_sales).alias("in_facts")
     models = []
     for report, dataset in _compute_reports(mart).items():
         tests = ModelTests(report.name)
         tests.expect_none("not_empty", check_not_empty(dataset))
         tests.expect_none("has_numbers", check_has_numbers(dataset, report.measures))
         if report.covers_all_sales:
-            total = dataset.agg(F.sum("total_sales").alias("total"), F.lit(all_sales).alias("facts"))
-            tests.expect_none("all_sales", check_expression(total, F.expr("total <=> facts")))
+            both = dataset.agg(F.sum("total_sales").alias("in_report"), in_facts)
+            tests.expect_none("all_sales", check_expression(both, F.expr("in_report <=> in_facts")))
         models.append(tests)
     return Suite(*models)
 

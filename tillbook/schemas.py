@@ -30,6 +30,7 @@ FACT_VALUES = ("store_size", "store_weekly_sales", *CONDITIONS)
 RAW_STORE_KEY = ("store",)
 RAW_SALES_KEY = ("store", "dept", "date")
 RAW_FEATURE_KEY = ("store", "date")
+STORE_KEY = ("store_id",)
 PAIR_KEY = ("store_id", "dept_id")
 FACT_KEY = ("store_id", "dept_id", "date_id")
 CELL_KEY = ("store_id", "dept_id", "store_date")

@@ -16,5 +16,6 @@ SELECT * EXCLUDE (f) FROM (
     FROM ${landed_fields} WHERE kind = 'features' AND len(f) = 12
 )
 WHERE list_count(f) = list_count([store::TEXT, date::TEXT, isholiday::TEXT]) + list_count([
-    temperature, fuel_price, markdown1, markdown2, markdown3, markdown4, markdown5, cpi, unemployment
+    temperature, fuel_price, markdown1, markdown2, markdown3, markdown4, markdown5,
+    cpi, unemployment
 ])

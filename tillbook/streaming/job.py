@@ -8,6 +8,7 @@ carries its batch number, so a batch that is replayed after a failure replaces i
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ STREAM_SETTINGS = {
     # Merge sessions before the shuffle, so that a busy store's messages do not meet in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -51,12 +53,13 @@ class StreamJob(ABC):
         """Run a batch at an interval such as "1 minute", or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         self.prepare()
-        with _defaults(self.spark, STREAM_SETTINGS):
+        writers = self.writers()
+        with _STARTING, _defaults(self.spark, STREAM_SETTINGS):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                 .trigger(**trigger)
                 .start()
-                for name, writer in self.writers().items()
+                for name, writer in writers.items()
             ]
 
     def catch_up(self) -> None:
@@ -85,7 +88,8 @@ def touched_rows(
     """
     weeks = None
     if prune_by:
-        weeks = F.col(prune_by).isin([row[0] for row in batch.select(prune_by).distinct().collect()])
+        dates = [row[0] for row in batch.select(prune_by).distinct().collect()]
+        weeks = F.col(prune_by).isin(dates)
     return table.read(weeks).join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
