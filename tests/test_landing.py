@@ -87,7 +87,7 @@ def test_windows_compressed_and_multi_part_files_load(spark, landing, out):
     assert loader.quarantine.read().isEmpty()
 
 
-def test_a_file_split_among_tasks_is_judged_by_its_first_line(spark, landing, out):
+def test_a_file_split_among_tasks_stands_or_falls_by_its_first_line(spark, landing, out):
     (landing / "sales_good.csv").write_text("\n".join([HEADER, *map(sale, range(500))]))
     (landing / "sales_bad.csv").write_text("\n".join([sale(0), *[HEADER] * 500]))
     loader = FileLoader(spark, str(landing), out, "sales")

@@ -29,6 +29,7 @@ SPLITTING_LARGE_GROUPS = [
     "compact_history",
     "department_week_index",
     "fact_change_log",
+    "fact_snapshot",
     "history_by_run",
     "pair_abc_classes",
     "sales_by_markdown_decile",

@@ -14,13 +14,9 @@ DAYS_IN_52_WEEKS = 364
 
 
 def cells(facts: DataFrame, **aggregates: Column) -> DataFrame:
-    """The `weekly_sales` of every cell with an amount, and any further aggregates of its facts.
-
-    The result is partitioned by pair, so work on each pair's series needs no second shuffle.
-    """
+    """The `weekly_sales` of every cell with an amount, and any further aggregates of its facts."""
     return (
         facts.where(F.col("store_weekly_sales").isNotNull())
-        .repartition(*PAIR_KEY)
         .groupBy(*CELL_KEY)
         .agg(
             F.sum("store_weekly_sales").alias("weekly_sales"),

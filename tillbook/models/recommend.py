@@ -60,8 +60,7 @@ def _pair_levels(facts: DataFrame) -> DataFrame:
     """Every pair with its `level`, the log of its mean week; null unless that is positive."""
     sold_on = F.when(F.isnotnull("store_weekly_sales"), F.col("store_date"))
     mean_week = ratio(F.sum("store_weekly_sales"), F.count_distinct(sold_on))
-    by_pair = facts.repartition(*PAIR_KEY).groupBy(*PAIR_KEY, "store_type")
-    return by_pair.agg(F.log(mean_week).alias("level"))
+    return facts.groupBy(*PAIR_KEY, "store_type").agg(F.log(mean_week).alias("level"))
 
 
 def _in_shared_departments(pairs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ def price_regions(raw_features: DataFrame) -> DataFrame:
     Stores that share a reading are each linked to the lowest among them, which connects them all
     with one link apiece instead of one for every two.
     """
-    readings = raw_features.select("store", "date", "cpi").dropna()
+    readings = raw_features.select("store", "date", "cpi").dropna().distinct()
     anchored = LargeGroups("date", "cpi").totals(readings, anchor=F.min("store"))
     linked = connected_components(anchored, "store", "anchor")
     regions = (

@@ -46,7 +46,8 @@ def seasonal_profiles(weeks: DataFrame) -> DataFrame:
 def segment_stores(profiles: DataFrame, output: str, segments: int = SEGMENTS) -> DataFrame:
     """Give each store a `segment` and its `distance` from that segment's mean profile.
 
-    The mean profiles and sizes of the segments are written to `<output>/segments`.
+    Segments are numbered by their busiest month, so that a refit keeps their numbers. Their mean
+    profiles and sizes are written to `<output>/segments`.
     """
     assigned = _cluster(materialize(profiles), segments)
     mean_profile = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS))
@@ -63,9 +64,11 @@ def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(None).cast("int"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = partial(KMeans, k=segments, predictionCol="segment", maxIter=100, tol=1e-6)
-    fits = [partial(k_means(seed=seed).fit, points) for seed in SEEDS]
-    return min(in_parallel(profiles.sparkSession, *fits), key=_shortcomings).transform(points)
+    fits = [partial(KMeans(k=segments, seed=s, maxIter=100, tol=1e-6).fit, points) for s in SEEDS]
+    best = min(in_parallel(profiles.sparkSession, *fits), key=_shortcomings)
+    peaks = [(centre.argmax(), centre.max(), i) for i, centre in enumerate(best.clusterCenters())]
+    numbers = [sorted(peaks).index(peak) for peak in peaks]
+    return best.transform(points).withColumn("segment", F.get(F.lit(numbers), "prediction"))
 
 
 def _shortcomings(model: KMeansModel) -> tuple[int, float]:

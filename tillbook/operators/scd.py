@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import moment, timestamp_text
 from tillbook.functions.values import all_of
+from tillbook.operators.groups import Groups, SmallGroups, by_group_size, max_group_rows
 from tillbook.operators.joins import join_null_safe
 
 START, END = "vrsn_start_date", "vrsn_end_date"
@@ -39,6 +40,14 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.where(is_current())
 
 
+def has_small_keys(history: DataFrame) -> bool:
+    """Whether every key's versions are sure to fit a task, without counting them key by key.
+
+    A key has at most one version per start time, and batch runs leave few start times.
+    """
+    return history.select(START).distinct().count() <= max_group_rows(history.sparkSession)
+
+
 def has_stale_audit() -> Column:
     """True for a closed version whose `update_date` does not show that it was closed."""
     return (F.col(END) < moment(OPEN_END)) & (F.col("update_date") < F.col(END))
@@ -128,45 +137,41 @@ def scd2_snapshot(
     through. `cluster`, a function of the keys, says which keys to keep together in that shuffle
     and so in the written files.
     """
-
-    def clustered(rows: DataFrame) -> DataFrame:
-        together = F.hash(*keys) if cluster is None else cluster
-        rows = rows.withColumn("_cluster", together).repartition("_cluster")
-        return rows.sortWithinPartitions("_cluster", *keys)
-
     opened = scd2_initial(source, run_time)
     if history is None:
-        return clustered(opened).drop("_cluster").withColumn(OUTCOME, F.lit("inserted"))
+        first_load = _clustered(opened, keys, cluster).drop("_cluster")
+        return first_load.withColumn(OUTCOME, F.lit("inserted"))
+
+    incoming, outcome, values = F.col("_incoming"), F.col(OUTCOME), F.struct(*tracked)
+
+    def compare(rows: DataFrame, per_key: Groups) -> DataFrame:
+        compared = per_key.totals(
+            rows,
+            _first_start=F.min(F.when(~incoming, F.col(START))),
+            _in_source=F.max(incoming),
+            _least=F.min(values),
+            _greatest=F.max(values),
+        )
+        is_same = F.col("_least") == F.col("_greatest")
+        verdict = _outcome(F.isnotnull("_first_start"), F.col("_in_source"), is_same)
+        return compared.withColumn(OUTCOME, verdict)
 
-    incoming, outcome = F.col("_incoming"), F.col(OUTCOME)
-    key = Window.partitionBy("_cluster", *keys)
-    values = F.struct(*tracked)
     current = current_versions(history).withColumn("_incoming", F.lit(False))
-    both = clustered(current.unionByName(opened.withColumn("_incoming", F.lit(True))))
-    compared = both.withColumns(
-        {
-            OUTCOME: _outcome(
-                is_stored=~F.min(incoming).over(key),
-                in_source=F.max(incoming).over(key),
-                is_same=F.min(values).over(key) == F.max(values).over(key),
-            ),
-            "_first_start": F.min(F.when(~incoming, F.col(START))).over(key),
-        }
-    )
+    both = current.unionByName(opened.withColumn("_incoming", F.lit(True)))
+    if has_small_keys(history):
+        decided = compare(_clustered(both, keys, cluster), SmallGroups("_cluster", *keys))
+    else:
+        decided = by_group_size(both, keys, compare)
+
     closing = ~incoming & (outcome == "changed")
     speaks_for_key = incoming | (~closing & (F.col(START) == F.col("_first_start")))
     not_needed = incoming & (outcome == "unchanged")
     # A corrected rerun at the same run time replaces its own version, so that starts stay unique.
     replaced = closing & (F.col(START) == moment(run_time))
     merged = (
-        compared.where(~not_needed & ~replaced)
-        .withColumns(
-            {
-                END: F.when(closing, moment(run_time)).otherwise(F.col(END)),
-                OUTCOME: F.when(speaks_for_key, outcome),
-            }
-        )
-        .drop("_cluster", "_incoming", "_first_start")
+        decided.where(~not_needed & ~replaced)
+        .withColumn(END, F.when(closing, moment(run_time)).otherwise(F.col(END)))
+        .select(*opened.columns, F.when(speaks_for_key, outcome).alias(OUTCOME))
     )
     closed_before = history.where(~is_current())
     return scd2_close_audit(merged.unionByName(closed_before, allowMissingColumns=True))
@@ -178,6 +183,11 @@ def scd2_close_audit(history: DataFrame) -> DataFrame:
     return history.withColumn("update_date", repaired)
 
 
+def _clustered(rows: DataFrame, keys: Sequence[str], cluster: Column | None) -> DataFrame:
+    rows = rows.withColumn("_cluster", F.hash(*keys) if cluster is None else cluster)
+    return rows.repartition("_cluster").sortWithinPartitions("_cluster", *keys)
+
+
 def _outcome(is_stored: Column, in_source: Column, is_same: Column) -> Column:
     return (
         F.when(~is_stored, "inserted")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import all_of, any_null, is_constant
+from tillbook.sources.scratch import materialize
 
 NULL_KEY = "null_key"
 CONFLICTING_ROWS = "conflicting_rows"
@@ -39,7 +40,9 @@ def accepted(verdicts: DataFrame) -> DataFrame:
 def rejected(df: DataFrame, keys: Sequence[str], verdicts: DataFrame) -> DataFrame:
     """The rows of `df` that have a null key or a key whose rows differ, with that `reason`."""
     keyless = df.where(any_null(keys))
-    conflicting = df.join(verdicts.where(~F.col(_AGREED)), list(keys), "left_semi")
+    # Conflicts are usually few. Once Spark knows how few, it can spare `df` a second shuffle.
+    conflicts = materialize(verdicts.where(~F.col(_AGREED)).select(*keys))
+    conflicting = df.join(conflicts, list(keys), "left_semi")
     return keyless.withColumn("reason", F.lit(NULL_KEY)).unionByName(
         conflicting.withColumn("reason", F.lit(CONFLICTING_ROWS))
     )

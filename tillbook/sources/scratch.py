@@ -1,11 +1,11 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import is_local
 from tillbook.sources.files import Folder
 from tillbook.sources.parquet import write_parquet
 
@@ -27,10 +27,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.session import in_parallel
+from tillbook.operators.joins import splittable
+from tillbook.session import in_parallel, is_local
 from tillbook.sources.tables import Table
 
 Writers = Mapping[str, DataStreamWriter]
@@ -53,8 +54,12 @@ class StreamJob(ABC):
         """Run a batch at an interval such as "1 minute", or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         self.prepare()
-        writers = self.writers()
-        with _STARTING, _defaults(self.spark, STREAM_SETTINGS):
+        writers, settings = self.writers(), dict(STREAM_SETTINGS)
+        if is_local(self.spark):
+            # Nothing merges state partitions, and Spark's default of 200 swamps one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _STARTING, _defaults(self.spark, settings):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                 .trigger(**trigger)
@@ -90,7 +95,8 @@ def touched_rows(
     if prune_by:
         dates = [row[0] for row in batch.select(prune_by).distinct().collect()]
         weeks = F.col(prune_by).isin(dates)
-    return table.read(weeks).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    touched = splittable(batch.select(*keys).distinct())
+    return table.read(weeks).join(touched, list(keys), "left_semi")
 
 
 @contextmanager
