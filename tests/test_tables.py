@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, physical_plan, rows, write_tables
+from tillbook.sources.commits import CommitFolder
 from tillbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tillbook.sources.tables import SchemaDriftError, Table, scan_source, write_table
 
@@ -40,9 +41,21 @@ def test_writing_a_number_again_replaces_that_write(spark, out):
     assert rows(table.read()) == bag((1, "a"), (2, "second try"))
 
 
-@pytest.mark.parametrize("max_upserts", [1, 32])
-def test_upserts_replace_all_rows_of_a_key(spark, out, max_upserts):
-    table = Table(spark, out, ["k"], max_upserts=max_upserts)
+def test_a_writer_that_has_lost_count_cannot_replace_good_rows(spark, out):
+    table = Table(spark, out)
+    table.replace(pairs(spark, (1, "a")))
+    with pytest.raises(ValueError, match="past write 0"):
+        table.append(pairs(spark, (9, "lost")), 0)
+    table.append(pairs(spark, (2, "b")), 1)
+    table.append(pairs(spark, (3, "c")), 2)
+    with pytest.raises(ValueError, match="past write 1"):
+        table.append(pairs(spark, (9, "lost")), 1)
+    assert rows(table.read(), "k") == bag((1,), (2,), (3,))
+
+
+@pytest.mark.parametrize("max_writes", [2, 3, 32])
+def test_upserts_replace_all_rows_of_a_key(spark, out, max_writes):
+    table = Table(spark, out, ["k"], max_writes=max_writes)
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c"), (None, "d")))
     table.upsert(pairs(spark, (2, "x"), (2, "y"), (None, "e"), (4, "f")))
     table.upsert(pairs(spark, (4, "g")), delete_keys=pairs(spark, (1, None), (3, None)))
@@ -51,6 +64,25 @@ def test_upserts_replace_all_rows_of_a_key(spark, out, max_upserts):
     assert rows(Table(spark, out, ["k"]).read()) == expected
 
 
+def test_a_trickle_of_upserts_never_rewrites_a_large_table(spark, out):
+    table = Table(spark, out, ["k"], max_writes=3)
+    table.replace(spark.range(20_000).selectExpr("int(id) AS k", "sha1(string(id)) AS v"))
+    (large,) = CommitFolder(spark, out).live()
+    for step in range(1, 6):
+        table.upsert(pairs(spark, (0, f"step {step}")), delete_keys=pairs(spark, (step, None)))
+    live = CommitFolder(spark, out).live()
+    assert live[0] == large and len(live) <= 3
+    assert rows(table.read(F.col("k") <= 5)) == bag((0, "step 5"))
+    assert table.read().count() == 20_000 - 5
+
+
+def test_merging_small_appends_keeps_every_row_once_despite_replays(spark, out):
+    for number in (0, 1, 2, 3, 3, 4, 5, 5, 6):
+        Table(spark, out, max_writes=3).append(pairs(spark, (number, "x")), number)
+    assert len(CommitFolder(spark, out).live()) <= 3
+    assert rows(Table(spark, out).read(), "k") == bag(*((number,) for number in range(7)))
+
+
 def test_a_key_filter_reaches_every_scan(spark, out):
     table = Table(spark, out, ["k"])
     table.replace(pairs(spark, (1, "a"), (2, "b")))
@@ -67,9 +99,8 @@ def test_obsolete_paths_are_those_that_no_reader_needs(spark, out):
     table.draft(pairs(spark, (1, "abandoned")))
     table.replace(pairs(spark, (1, "live")))
     table.draft(pairs(spark, (1, "under way")))
-    assert rows(spark.read.parquet(*table.obsolete_paths()), "v") == bag(
-        ("replaced",), ("abandoned",)
-    )
+    obsolete = CommitFolder(spark, out).obsolete_paths()
+    assert rows(spark.read.parquet(*obsolete), "v") == bag(("replaced",), ("abandoned",))
 
 
 def test_a_writers_notes_are_hidden_from_readers(spark, out):

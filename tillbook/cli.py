@@ -17,8 +17,9 @@ from tillbook.plans.warehouse import Warehouse
 from tillbook.quality.suite import DataTestError
 from tillbook.reports.publish import export_reports
 from tillbook.session import build_session
+from tillbook.sources.commits import CommitFolder
 from tillbook.sources.landing import load_landing
-from tillbook.sources.tables import SchemaDriftError, Table, has_table
+from tillbook.sources.tables import SchemaDriftError, has_table
 from tillbook.streaming import marts, monitors, sales, versions
 from tillbook.streaming.files import LandingStream
 
@@ -114,7 +115,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a table's folders that no new reader needs. Nothing is removed."""
-    for path in Table(spark, args.table).obsolete_paths():
+    for path in CommitFolder(spark, args.table).obsolete_paths():
         print(path)
 
 

@@ -22,6 +22,11 @@ def distance(a: Column | str, b: Column | str) -> Column:
     return F.sqrt(dot(difference, difference))
 
 
+def vector_sum(vector: Column | str, length: int) -> Column:
+    """An aggregate: the entry-by-entry sum of vectors of this length."""
+    return F.array(*(F.sum(F.get(vector, i)) for i in range(length)))
+
+
 def cross_products(rows: Sequence[str], columns: Sequence[str]) -> Column:
     """An aggregate: the matrix of summed products, which is all that least squares needs."""
     return F.array(*(F.array(*(F.sum(F.col(a) * F.col(b)) for b in columns)) for a in rows))

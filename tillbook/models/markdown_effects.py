@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.series import cells
-from tillbook.functions.vectors import cross_products, dot
+from tillbook.functions.vectors import cross_products, dot, vector_sum
 from tillbook.operators.groups import LargeGroups
 from tillbook.operators.kernels import invert_moments
 from tillbook.plans.star import store_week
@@ -35,8 +35,8 @@ def markdown_effects(facts: DataFrame) -> DataFrame:
     An unrecorded markdown is not zero, so only weeks with all five recorded are studied.
     """
     observations = materialize(_observations(facts))
-    changes = materialize(_double_differences(observations))
-    fits = _fit(changes)
+    pairs = materialize(_pair_moments(_double_differences(observations)))
+    fits = materialize(_fit(pairs))
     # A coefficient is the rise in log sales per unit of intensity. This turns it into dollars.
     scales = observations.groupBy("dept_id").agg(
         F.array(*(F.sum(f"{name}_spend") for name in MARKDOWNS)).alias("spends"),
@@ -51,7 +51,7 @@ def markdown_effects(facts: DataFrame) -> DataFrame:
         facts.select("dept_id")
         .distinct()
         .join(scales, "dept_id", "left")
-        .join(fits.join(_variances(changes, fits), "dept_id"), "dept_id", "left")
+        .join(fits.join(_variances(pairs, fits), "dept_id"), "dept_id", "left")
         .select("*", F.posexplode(F.lit(list(MARKDOWNS))).alias("position", "markdown"))
         .select(
             "dept_id",
@@ -106,7 +106,16 @@ def _double_differences(observations: DataFrame) -> DataFrame:
     )
 
 
-def _fit(changes: DataFrame) -> DataFrame:
+def _pair_moments(changes: DataFrame) -> DataFrame:
+    """All that least squares needs to know of each pair."""
+    return changes.groupBy(*PAIR_KEY).agg(
+        F.count("*").alias("own_comparisons"),
+        cross_products(MARKDOWNS, MARKDOWNS).alias("own_moments"),
+        F.flatten(cross_products(MARKDOWNS, ["log_sales"])).alias("own_targets"),
+    )
+
+
+def _fit(pairs: DataFrame) -> DataFrame:
     """Each department's least-squares coefficients, from a 5 x 5 system per department."""
 
     @F.pandas_udf("array<array<double>>")
@@ -114,30 +123,27 @@ def _fit(changes: DataFrame) -> DataFrame:
         inverses = (invert_moments(np.stack(matrix)) for matrix in matrices)
         return pd.Series([None if inverse is None else inverse.tolist() for inverse in inverses])
 
-    stores = changes.groupBy("dept_id").agg(F.count_distinct("store_id").alias("stores"))
-    systems = changes.groupBy("dept_id").agg(
-        F.count("*").alias("comparisons"),
-        cross_products(MARKDOWNS, MARKDOWNS).alias("moments"),
-        F.flatten(cross_products(MARKDOWNS, ["log_sales"])).alias("targets"),
+    size = len(MARKDOWNS)
+    systems = pairs.groupBy("dept_id").agg(
+        F.count("*").alias("stores"),
+        F.sum("own_comparisons").alias("comparisons"),
+        F.array(*(vector_sum(F.get("own_moments", i), size) for i in range(size))).alias("moments"),
+        vector_sum("own_targets", size).alias("targets"),
     )
     inverse = F.when(F.col("stores") >= MIN_STORES, inverted("moments"))
-    solved = materialize(systems.join(stores, "dept_id").withColumn("inverse", inverse))
-    return solved.withColumn("coefficients", F.transform("inverse", lambda r: dot(r, "targets")))
+    coefficients = F.transform("inverse", lambda row: dot(row, "targets"))
+    return systems.withColumn("inverse", inverse).withColumn("coefficients", coefficients)
 
 
-def _variances(changes: DataFrame, fits: DataFrame) -> DataFrame:
+def _variances(pairs: DataFrame, fits: DataFrame) -> DataFrame:
     """The coefficients' variances, allowing for any correlation among one store's errors."""
-    per_store = changes.groupBy(*PAIR_KEY).agg(
-        cross_products(MARKDOWNS, MARKDOWNS).alias("own_moments"),
-        F.flatten(cross_products(MARKDOWNS, ["log_sales"])).alias("own_targets"),
-    )
     scores = F.zip_with("own_targets", "own_moments", lambda y, row: y - dot(row, "coefficients"))
-    correction = F.try_divide(F.count("*"), F.count("*") - 1)
-    variances = [correction * F.sum(F.col("influence")[i] ** 2) for i in range(len(MARKDOWNS))]
+    correction = F.try_divide("stores", F.col("stores") - 1)
+    shares = F.transform("inverse", lambda row: correction * dot(row, "scores") ** 2)
     return (
-        per_store.join(fits, "dept_id")
+        pairs.join(fits, "dept_id")
         .withColumn("scores", scores)
-        .withColumn("influence", F.transform("inverse", lambda row: dot(row, "scores")))
+        .withColumn("shares", shares)
         .groupBy("dept_id")
-        .agg(F.array(*variances).alias("variances"))
+        .agg(vector_sum("shares", len(MARKDOWNS)).alias("variances"))
     )

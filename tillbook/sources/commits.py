@@ -5,7 +5,6 @@ therefore never see half a write, a job can read a table while it replaces it, a
 overwritten or deleted. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,20 +16,21 @@ MARKER = "_COMMITTED"
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One write. A later attempt at the same number takes the place of the earlier ones."""
+    """One write. It takes the place of all earlier writes numbered from `first` to `number`."""
 
     number: int
     attempt: int
+    first: int
     kind: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:08d}-{self.attempt:02d}-{self.kind}"
+        return f"{self.first:08d}-{self.number:08d}-{self.attempt:02d}-{self.kind}"
 
     @classmethod
     def from_name(cls, name: str) -> "Commit":
-        number, attempt, kind = name.split("-")
-        return cls(int(number), int(attempt), kind)
+        first, number, attempt, kind = name.split("-")
+        return cls(int(number), int(attempt), int(first), kind)
 
 
 class CommitFolder:
@@ -39,38 +39,47 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def committed(self) -> list[Commit]:
-        """The last finished attempt at each number, oldest first."""
-        finished = sorted(map(Commit.from_name, self._folder.folders_holding(MARKER)))
-        return list({commit.number: commit for commit in finished}.values())
+    def live(self) -> list[Commit]:
+        """The finished commits that no other has replaced, oldest first."""
+        finished = map(Commit.from_name, self._folder.folders_holding(MARKER))
+        kept: list[Commit] = []
+        for commit in sorted(finished, reverse=True):
+            if not kept or commit.number < kept[-1].first:
+                kept.append(commit)
+        return kept[::-1]
 
     def next_number(self) -> int:
         """The number after the last commit; 0 in a new folder."""
-        return max((commit.number + 1 for commit in self.committed()), default=0)
+        return max((commit.number + 1 for commit in self.live()), default=0)
 
-    def begin(self, kind: str, number: int | None = None) -> Commit:
-        """Choose an unused sub-folder for a write. Pass `number` to repeat an earlier write."""
+    def begin(self, kind: str, number: int | None = None, first: int = 0) -> Commit:
+        """Choose an unused sub-folder for a write. By default it will replace all before it."""
         if number is None:
             number = self.next_number()
-        tried = map(Commit.from_name, self._folder.names(f"{number:08d}-*"))
-        return Commit(number, max((commit.attempt + 1 for commit in tried), default=0), kind)
+        tried = map(Commit.from_name, self._folder.names(f"*-{number:08d}-*-*"))
+        return Commit(number, max((commit.attempt + 1 for commit in tried), default=0), first, kind)
 
     def finish(self, commit: Commit) -> None:
         """Make a complete write visible to readers."""
         self._folder.touch(f"{commit.name}/{MARKER}")
 
+    def path(self, commit: Commit) -> str:
+        """Where a commit's files lie."""
+        return f"{self._folder.path}/{commit.name}"
+
+    def size(self, commit: Commit) -> int:
+        """The bytes that a commit holds."""
+        return self._folder.size(commit.name)
+
     def latest_path(self) -> str:
         """Where the files of the last commit lie."""
-        commits = self.committed()
-        if not commits:
+        live = self.live()
+        if not live:
             raise FileNotFoundError(f"nothing has been committed at {self._folder.path}")
-        return self.path(commits[-1])
+        return self.path(live[-1])
 
-    def paths_except(self, live: Sequence[Commit]) -> list[str]:
-        """The paths of all other writes before the last live one. Later ones may be under way."""
-        tried = map(Commit.from_name, self._folder.names("[0-9]*-*-*"))
-        return [self.path(c) for c in tried if live and c < max(live) and c not in live]
-
-    def path(self, commit: Commit) -> str:
-        """Where a commit's files lie."""
-        return f"{self._folder.path}/{commit.name}"
+    def obsolete_paths(self) -> list[str]:
+        """Replaced and abandoned writes, for a retention job. Any under way are not among them."""
+        live = self.live()
+        tried = map(Commit.from_name, self._folder.names("[0-9]*-*-*-*"))
+        return [self.path(c) for c in tried if live and c < live[-1] and c not in live]

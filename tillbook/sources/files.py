@@ -32,6 +32,10 @@ class Folder:
         """The sorted names of the sub-folders that hold a file of this name."""
         return sorted(path.getParent().getName() for path in self._glob(f"*/{file_name}"))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def depth(self) -> int:
         """The number of segments in the folder's absolute path."""
         return self._fs.makeQualified(self._root).depth()

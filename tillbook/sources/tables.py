@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.groups import LargeGroups
-from tillbook.operators.joins import join_null_safe, union_all
+from tillbook.operators.joins import join_null_safe, splittable, union_all
 from tillbook.schemas import KEYS, SCHEMAS
 from tillbook.sources.commits import Commit, CommitFolder
 from tillbook.sources.files import Folder
-from tillbook.sources.parquet import read_parquet
+from tillbook.sources.parquet import read_parquet, write_parquet
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_WHOLE, _APPEND, _UPSERT = "whole", "append", "upsert"
 _DELETED = "_deleted"
 
 
@@ -91,10 +91,9 @@ class Draft:
 class Table:
     """A Parquet table whose writes are atomic and can be repeated after a failure.
 
-    Parquet cannot be updated in place, so an upsert stores only the rows of the keys it touches
-    and readers lay those over the rest. After `max_upserts` upserts the table is rewritten in
-    one piece, which bounds the readers' work. Writing a `number` again replaces that write,
-    which makes a replayed micro-batch harmless.
+    Writing a `number` again replaces that write, which makes a replayed micro-batch harmless.
+    Parquet cannot be updated in place, so an upsert stores only the rows of the keys it touches,
+    and readers lay those over the rest. Once there are `max_writes`, the small ones are merged.
 
     Columns named `_...` are a writer's own notes. It gets them back; readers do not see them.
     """
@@ -105,18 +104,18 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         schema: StructType | None = None,
-        max_upserts: int = 32,
+        max_writes: int = 32,
     ):
         self._spark = spark
         self._path = path
         self._folder = CommitFolder(spark, path)
         self._keys = keys
         self._schema = schema
-        self._max_upserts = max_upserts
+        self._max_writes = max_writes
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._folder.committed())
+        return bool(self._folder.live())
 
     def next_number(self) -> int:
         """The number that the next new write gets."""
@@ -124,33 +123,30 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows. `where`, a condition on key columns, reaches every file scan."""
-        live = self._live_commits()
+        live = self._folder.live()
         if not live:
             raise FileNotFoundError(f"no table has been written at {self._path}")
-        whole = [commit for commit in live if commit.kind != _UPSERT]
+        plain = [commit for commit in live if commit.kind != _UPSERT]
         upserts = [commit for commit in live if commit.kind == _UPSERT]
-        parts = [self._scan(whole, self._schema, where)] if whole else []
+        parts = [self._scan(plain, self._schema, where)] if plain else []
         if upserts:
             newest = self._newest_upserts(upserts, where)
-            parts = [join_null_safe(part, newest, self._keys, "left_anti") for part in parts]
+            touched = splittable(newest.select(*self._keys).distinct())
+            parts = [join_null_safe(part, touched, self._keys, "left_anti") for part in parts]
             parts.append(newest.where(~F.col(_DELETED)))
         return union_all(map(_public, parts))
 
-    def obsolete_paths(self) -> list[str]:
-        """The folders of replaced and abandoned writes, for a retention job to remove."""
-        return self._folder.paths_except(self._live_commits())
-
     def draft(self, df: DataFrame) -> Draft:
         """Write a replacement for the whole table without showing it to readers yet."""
-        return self._write(df, _FULL, None)
+        return self._write(df, self._folder.begin(_WHOLE))
 
     def replace(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the whole table and return the rows as written."""
-        return self._write(df, _FULL, number).publish().written
+        return self._write(df, self._folder.begin(_WHOLE, number)).publish().written
 
     def append(self, df: DataFrame, number: int | None = None) -> DataFrame:
-        """Add rows and return them as written."""
-        return self._write(df, _APPEND, number).publish().written
+        """Add rows to a table that takes no upserts, and return them as written."""
+        return self._add(df, _APPEND, number)
 
     def upsert(
         self, df: DataFrame, number: int | None = None, delete_keys: DataFrame | None = None
@@ -161,29 +157,47 @@ class Table:
         """
         if not self._keys:
             raise ValueError(f"an upsert into {self._path} needs the table's keys")
-        live = self._live_commits()
-        crowded = sum(commit.kind == _UPSERT for commit in live) >= self._max_upserts
-        if crowded and live[-1].number != number:
-            self.replace(self.read(), live[-1].number)
         changes = df.withColumn(_DELETED, F.lit(False))
         if delete_keys is not None:
             deletions = delete_keys.select(*self._keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(changes, _UPSERT, number).publish().written
-        return written.where(~F.col(_DELETED)).drop(_DELETED)
-
-    def _write(self, df: DataFrame, kind: str, number: int | None) -> Draft:
-        commit = self._folder.begin(kind, number)
-        df.write.parquet(self._folder.path(commit))
+        return self._add(changes, _UPSERT, number).where(~F.col(_DELETED)).drop(_DELETED)
+
+    def _add(self, df: DataFrame, kind: str, number: int | None) -> DataFrame:
+        if number is None:
+            number = self.next_number()
+        live = self._folder.live()
+        if live and number <= live[-1].number:
+            # Only the last write is ever replayed. Anything else would silently replace good rows.
+            if (live[-1].first, live[-1].number, live[-1].kind) != (number, number, kind):
+                raise ValueError(f"{self._path} is past write {number}; is a checkpoint missing?")
+        elif len(live) >= self._max_writes:
+            self._merge_small_writes(live)
+        return self._write(df, self._folder.begin(kind, number, first=number)).publish().written
+
+    def _merge_small_writes(self, live: list[Commit]) -> None:
+        """Merge from the oldest write that those after it outweigh.
+
+        A row is thus rewritten only when its surroundings have doubled, and a trickle of changes
+        does not keep rewriting a large table.
+        """
+        sizes = [self._folder.size(commit) for commit in live]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
+        recent = live[start:]
+        first, number, kinds = recent[0].first, recent[-1].number, {c.kind for c in recent}
+        if kinds == {_APPEND}:
+            rows, kind = self._scan(recent, self._schema), _APPEND
+        elif kinds == {_UPSERT} and recent != live:
+            rows, kind = self._newest_upserts(recent), _UPSERT
+        else:
+            rows, kind, first = self.read(), _WHOLE, 0
+        self._write(rows, self._folder.begin(kind, number, first)).publish()
+
+    def _write(self, df: DataFrame, commit: Commit) -> Draft:
         self._schema = _public(df).schema
-        return Draft(self._scan([commit], df.schema), self._folder, commit)
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._folder.committed()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
+        return Draft(write_parquet(df, self._folder.path(commit)), self._folder, commit)
 
-    def _newest_upserts(self, upserts: list[Commit], where: Column | None) -> DataFrame:
+    def _newest_upserts(self, upserts: list[Commit], where: Column | None = None) -> DataFrame:
         schema = self._schema and StructType(list(self._schema)).add(_DELETED, "boolean")
         if len(upserts) == 1:
             return self._scan(upserts, schema, where)
@@ -192,7 +206,7 @@ class Table:
             for commit in upserts
         )
         dated = LargeGroups(*self._keys).totals(rows, _newest=F.max("_number"))
-        return dated.where(F.col("_number") == F.col("_newest"))
+        return dated.where(F.col("_number") == F.col("_newest")).drop("_number", "_newest")
 
     def _scan(
         self, commits: list[Commit], schema: StructType | None, where: Column | None = None
