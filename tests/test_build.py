@@ -11,8 +11,8 @@ from tests.support import TINY_TASKS, bag, frame, rows, settings, write_tables
 from tillbook.history.lookback import scd_evidence
 from tillbook.plans import queries
 from tillbook.plans.build import Checks, merge_tables, refresh
-from tillbook.plans.star import MART_TABLES, Mart
-from tillbook.plans.warehouse import DEPARTMENTS_PER_CLUSTER, Warehouse
+from tillbook.plans.star import DEPARTMENTS_PER_BLOCK, MART_TABLES, Mart
+from tillbook.plans.warehouse import Warehouse
 from tillbook.quality.suite import DataTestError
 from tillbook.sources.tables import Draft, SchemaDriftError, Table
 
@@ -143,7 +143,7 @@ def test_a_merge_inserts_everything_at_first_and_nothing_later(spark, tmp_path,
 
 
 def test_small_stores_stay_together_and_a_huge_one_spreads_out(spark, out):
-    departments = {1: 40 * DEPARTMENTS_PER_CLUSTER, 2: 90}
+    departments = {1: 40 * DEPARTMENTS_PER_BLOCK, 2: 90}
     sales = [(s, d, "2010-12-31", 1, True) for s, n in departments.items() for d in range(n)]
     with settings(spark, TINY_TASKS):
         tables = merge_tables(Warehouse(spark, out), golden.extract(spark, sales=sales), FIRST_RUN)

@@ -154,7 +154,7 @@ def test_a_report_reads_only_current_versions_and_the_columns_it_needs(spark, sm
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(queries.sales_by_cpi(spark, small_dir))
     assert "EqualTo(vrsn_end_date,9999-12-31T00:00)" in plan
-    assert "markdown1" not in plan and "store_type" not in plan
+    assert "markdown1" not in plan and "max(store_type" not in plan
 
 
 def test_a_blank_report_holds_back_the_whole_release(spark, out):

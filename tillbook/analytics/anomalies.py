@@ -1,6 +1,6 @@
 """Raw sales series that need a second look: weeks that are missing, amounts that are far out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import ratio
@@ -14,14 +14,20 @@ MIN_OBSERVATIONS = 8
 
 
 def sales_gaps(raw_sales: DataFrame) -> DataFrame:
-    """The stretches of one or more missing weeks between two reports of a pair."""
-    previous = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date"))
+    """The stretches of one or more missing weeks between two reports of a pair.
+
+    Each pair is reduced to its set of dates before the shuffle. The calendar bounds that set.
+    """
+    successive = F.arrays_zip(
+        F.col("dates").alias("last_before"),
+        F.slice("dates", 2, F.size("dates")).alias("first_after"),
+    )
     weeks_apart = F.floor(F.datediff("first_after", "last_before") / 7)
     return (
-        raw_sales.select(*RAW_SALES_KEY)
-        .dropna()
-        .distinct()
-        .select(*SERIES, previous.alias("last_before"), F.col("date").alias("first_after"))
+        raw_sales.dropna(subset=RAW_SALES_KEY)
+        .groupBy(*SERIES)
+        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
+        .select(*SERIES, F.inline(successive))
         .withColumn("missing_weeks", (weeks_apart - 1).cast("int"))
         .where(F.col("missing_weeks") > 0)
     )

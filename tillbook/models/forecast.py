@@ -3,7 +3,7 @@
 Sales are modelled as a product: the pair's usual level, times factors for the store's season, the
 department's season, its holidays, and the pair's recent drift. Each factor is fitted in turn to
 what the earlier ones leave unexplained. Fitting one is a grouped mean, and the model is a set of
-small tables, so training and prediction are aggregations and joins at any size.
+tables, so training and prediction are aggregations and joins at any size.
 """
 
 from dataclasses import dataclass

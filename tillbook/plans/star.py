@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import calendar_columns, date_id
 from tillbook.functions.values import yes_no
+from tillbook.operators.joins import splittable
 from tillbook.operators.scd import current_versions
 from tillbook.schemas import (
     CONDITIONS,
@@ -20,6 +21,16 @@ from tillbook.schemas import (
 from tillbook.sources.tables import scan_source
 
 MART_TABLES = ("date_dim", "store_dim", "fact_history")
+DEPARTMENTS_PER_BLOCK = 128
+
+
+def department_block() -> Column:
+    """The block of consecutive department ids that a row's `dept_id` falls in.
+
+    Facts are stored and shuffled by store and block. An ordinary store thus stays together, so its
+    weeks roll up before the next shuffle, while a store with very many departments is spread out.
+    """
+    return F.expr(f"dept_id DIV {DEPARTMENTS_PER_BLOCK}")
 
 
 def week_flags(sales: DataFrame, features: DataFrame) -> DataFrame:
@@ -76,11 +87,19 @@ def fact_current(history: DataFrame, dates: DataFrame, pairs: DataFrame) -> Data
 
     Facts missing from a dimension are left out. The type is the dimension's, so a change of type
     restates the past; the size is the fact's own.
+
+    The store dimension grows with the chain. Once it is too large to broadcast, a join by pair
+    would scatter each store-week over all tasks, so it is joined by `department_block` instead.
     """
+    block = department_block().alias("block")
+    departments = F.collect_set("dept_id").alias("departments")
+    blocks = splittable(pairs.groupBy("store_id", block, "store_type").agg(departments))
     return (
         current_versions(history)
+        .select("*", block)
+        .join(blocks, ["store_id", "block"])
+        .where(F.array_contains("departments", F.col("dept_id")))
         .join(dates.select("date_id", "store_date", "isholiday"), "date_id")
-        .join(pairs.select(*PAIR_KEY, "store_type"), list(PAIR_KEY))
         .select(
             *FACT_KEY,
             "store_date",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_id
 from tillbook.functions.values import any_null
-from tillbook.operators.joins import stack, union_all
+from tillbook.operators.joins import stack
 from tillbook.operators.screening import latest_per_key
 from tillbook.plans.staging import stage
 from tillbook.schemas import CELL_KEY, CONDITIONS, FACT_KEY, PAIR_KEY, STORE_WEEK_KEY
@@ -130,11 +130,10 @@ class EnrichedFacts(FeedJob):
         is_sale, amount = F.col("feed") == "sales", [*FACT_KEY, "store_weekly_sales"]
         changed = self.winners.upsert(winners.sortWithinPartitions("date_id"), number)
         nearby = materialize(touched_rows(self.winners, changed, _WEEK_KEY, prune_by="date_id"))
-        reconditioned = changed.where(~is_sale).select(*_WEEK_KEY)
-        sales = union_all(
-            rows.where(is_sale).select(*amount).join(reconditioned, list(_WEEK_KEY), how)
-            for rows, how in ((nearby, "left_semi"), (changed, "left_anti"))
-        )
+        new_conditions = changed.where(~is_sale)
+        whole_weeks = nearby.where(is_sale).join(new_conditions, list(_WEEK_KEY), "left_semi")
+        single_facts = changed.where(is_sale).join(new_conditions, list(_WEEK_KEY), "left_anti")
+        sales = whole_weeks.unionByName(single_facts).select(*amount)
         known = F.lit(True).alias("has_conditions")
         conditions = nearby.where(~is_sale).select(*_WEEK_KEY, known, *CONDITIONS)
         facts = sales.join(conditions, list(_WEEK_KEY), "left").fillna({"has_conditions": False})
