@@ -8,6 +8,7 @@ from tests.support import write_tables
 from tillbook.session import build_session
 
 TEST_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving shows up any timestamp that passes through it by mistake.

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tests import golden
 from tests.golden import FEATURES, FIRST_RUN, SALES, STORES, edited
 from tests.support import TINY_TASKS, bag, frame, rows, settings, write_tables
+from tillbook.errors import BackdatedRunError, DataTestError, SchemaDriftError
 from tillbook.history.lookback import scd_evidence
 from tillbook.plans import queries
 from tillbook.plans.build import Checks, merge_tables, refresh
 from tillbook.plans.star import DEPARTMENTS_PER_BLOCK, MART_TABLES, Mart
 from tillbook.plans.warehouse import Warehouse
-from tillbook.quality.suite import DataTestError
-from tillbook.sources.tables import Draft, SchemaDriftError, Table
+from tillbook.sources.tables import Draft, Table
 
 NEXT_DAY = FIRST_RUN + timedelta(days=1)
 
@@ -35,7 +35,7 @@ def test_a_clean_extract_passes_all_tests_and_is_exposed_to_sql(spark, out):
     assert {view: spark.table(view).count() for view in sizes} == sizes
     assert rows(Mart.read(spark, out).store_week()) == rows(spark.sql("SELECT * FROM store_week"))
 
-    with pytest.raises(ValueError, match="before that of the last build"):
+    with pytest.raises(BackdatedRunError):
         refresh(Warehouse(spark, out), golden.extract(spark), FIRST_RUN - timedelta(seconds=1))
 
 

@@ -33,10 +33,11 @@ def test_the_search_is_exact_however_space_is_cut(spark, vectors, cell_size):
     assert np.allclose(found["distance"], distances[found["key"], found["peer_id"]])
 
 
-def test_slack_bounds_how_much_farther_a_peer_can_be(spark, vectors):
+def test_slack_misses_few_peers_and_none_by_much(spark, vectors):
     found = search(spark, vectors, 5, cell_size=40, slack=0.5)
     true = np.sort(all_distances(vectors), axis=1)[:, :5].ravel()
     assert (found["distance"] <= 1.5 * true + 1e-12).all()
+    assert np.isclose(found["distance"], true).mean() > 0.98
 
 
 @pytest.mark.parametrize("count", [1, 3])

@@ -6,9 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, physical_plan, rows, write_tables
+from tillbook.errors import SchemaDriftError
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tillbook.sources.tables import SchemaDriftError, Table, scan_source, write_table
+from tillbook.sources.tables import Table, scan_source, write_table
 
 
 def pairs(spark, *records):

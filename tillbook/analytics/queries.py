@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.analytics import anomalies, assortment, conditions, markdowns, series
 from tillbook.functions.values import tidy_code
 from tillbook.operators.asof import as_of_join
-from tillbook.plans.star import read_facts, read_store_weeks
+from tillbook.plans.star import read_facts, read_facts_by_pair, read_store_weeks
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import scan_source, write_table
 
@@ -14,9 +14,8 @@ from tillbook.sources.tables import scan_source, write_table
 def sales_with_store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales message with the type and size that its store had when it was written."""
     message = ["message_id", "store", "weekly_sales", "updated_at"]
-    sales = scan_source(spark, data_dir, "sales_feed").select(*message).distinct()
+    sales = scan_source(spark, data_dir, "sales_feed").select(*message)
     stores = scan_source(spark, data_dir, "store_feed").withColumn("type", tidy_code("type"))
-    stores = stores.drop("received_at").distinct()
     return as_of_join(sales, stores, ["store"], "updated_at", "message_id").select(
         *message,
         F.col("state.message_id").alias("store_message_id"),
@@ -72,12 +71,12 @@ def returns_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department-week with its previous week, moving mean, quarter and year to date."""
-    return series.rolling_sales(read_facts(spark, data_dir))
+    return series.rolling_sales(read_facts_by_pair(spark, data_dir))
 
 
 def holiday_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each department sells in each holiday week, against the ordinary weeks around it."""
-    return series.holiday_lift(read_facts(spark, data_dir))
+    return series.holiday_lift(read_facts_by_pair(spark, data_dir))
 
 
 def top_departments_per_store(spark: SparkSession, data_dir: str) -> DataFrame:

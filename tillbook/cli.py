@@ -9,17 +9,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import all_queries
+from tillbook.errors import DataError
 from tillbook.plans.build import Checks, refresh
 from tillbook.plans.end_to_end import load_build_report
 from tillbook.plans.staging import Extract
 from tillbook.plans.star import Mart, register_views
 from tillbook.plans.warehouse import Warehouse
-from tillbook.quality.suite import DataTestError
 from tillbook.reports.publish import export_reports
 from tillbook.session import build_session
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.landing import load_landing
-from tillbook.sources.tables import SchemaDriftError, has_table
+from tillbook.sources.tables import has_table
 from tillbook.streaming import marts, monitors, sales, versions
 from tillbook.streaming.files import LandingStream
 
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return _list()
     try:
         return args.handler(build_session(args.master), args) or 0
-    except (DataTestError, SchemaDriftError) as error:
+    except DataError as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
 

@@ -6,7 +6,7 @@ from tillbook.models import forecast, recommend, regions, regression, smoothing,
 from tillbook.models.markdown_effects import markdown_effects
 from tillbook.models.segments import seasonal_profiles, segment_stores
 from tillbook.operators.neighbours import nearest_neighbours
-from tillbook.plans.star import read_facts, read_store_weeks
+from tillbook.plans.star import read_facts, read_facts_by_pair, read_store_weeks
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import scan_source
 
@@ -23,7 +23,7 @@ def department_week_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's sales for every pair, by exponential smoothing with a weight per series."""
-    return smoothing.smoothed_forecast(read_facts(spark, data_dir))
+    return smoothing.smoothed_forecast(read_facts_by_pair(spark, data_dir))
 
 
 def forecast_department_sales(
@@ -31,7 +31,7 @@ def forecast_department_sales(
 ) -> DataFrame:
     """Train and save a seasonal sales model, and backtest it on the last 13 weeks."""
     output = output or scratch_folder(spark, "forecast")
-    return forecast.backtest(read_facts(spark, data_dir), output)
+    return forecast.backtest(read_facts_by_pair(spark, data_dir), output)
 
 
 def sales_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +45,21 @@ def store_segments(spark: SparkSession, data_dir: str, output: str | None = None
     return segment_stores(profiles, output or scratch_folder(spark, "segments"))
 
 
-def similar_stores(spark: SparkSession, data_dir: str, peers: int = 5) -> DataFrame:
-    """For each store, the stores with the most similar seasonal pattern, as peers or controls."""
+def similar_stores(
+    spark: SparkSession, data_dir: str, peers: int = 5, slack: float = 0.5
+) -> DataFrame:
+    """For each store, the stores with the most similar seasonal pattern, as peers or controls.
+
+    Beyond some two thousand stores, the default `slack` saves up to two thirds of the search and
+    misses under 1% of the true peers. With 0 the search is exact at any size.
+    """
     profiles = seasonal_profiles(read_store_weeks(spark, data_dir))
-    return nearest_neighbours(profiles, "store_id", "profile", peers)
+    return nearest_neighbours(profiles, "store_id", "profile", peers, slack)
 
 
 def recommend_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five departments that each store could add, with the weekly sales to expect."""
-    return recommend.recommend_departments(read_facts(spark, data_dir))
+    return recommend.recommend_departments(read_facts_by_pair(spark, data_dir))
 
 
 def markdown_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

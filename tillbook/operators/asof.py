@@ -20,12 +20,12 @@ def as_of_join(
     """Add to each event, as the struct `name`, its key's latest state at or before its time.
 
     Both tables have the `keys`, `time` and `row_id` columns. Among states of equal time the
-    highest `row_id` wins. Null keys and null times match nothing.
+    highest `row_id` wins. Null keys and null times match nothing. Copies of a row count once.
 
     Events and states are merged into one timeline per key and the state is carried forward, so
     the work is linear however many of either a key has.
     """
-    position = [*keys, time, row_id]
+    position, order = [*keys, time, row_id], [time, "_is_event", row_id]
     timeline = (
         states.where(~any_null([*keys, time]))
         .select(*position, F.lit(False).alias("_is_event"), F.struct("*").alias("_state"))
@@ -33,7 +33,7 @@ def as_of_join(
     )
 
     def match(rows: DataFrame, groups: Groups) -> DataFrame:
-        carried = groups.carry_forward(rows, [time, "_is_event", row_id], **{name: F.col("_state")})
+        carried = groups.carry_forward(rows.distinct(), order, **{name: F.col("_state")})
         return carried.where("_is_event").select(*events.columns, name)
 
     return by_group_size(timeline, keys, match)

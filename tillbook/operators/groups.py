@@ -175,10 +175,9 @@ def max_group_rows(spark: SparkSession) -> int:
 def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit a task, partitioned by group, and of the others if any."""
     limit = max_group_rows(df.sparkSession)
-    large = df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    large = materialize(df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if large.isEmpty():
         return df.repartition(*keys), None
-    large = materialize(large)
     small_rows = join_null_safe(df, large, keys, "left_anti")
     return small_rows.repartition(*keys), join_null_safe(df, large, keys, "left_semi")
 

@@ -7,16 +7,25 @@ import sys
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most distances that are held in memory at once.
-_BLOCK_SIZE = 4_000_000
+# Distances are worked out this many at a time, so that they stay in the processor's cache.
+_BLOCK_SIZE = 100_000
+# A generous bound on the relative rounding error of a squared distance.
+_ROUNDING = 1e-9
 # Terms count as dependent when their correlation matrix has an eigenvalue below this.
 _RANK_TOLERANCE = 1e-10
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix, without a Python object per row."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
 def invert_moments(moments: np.ndarray) -> np.ndarray | None:
     """The inverse of a matrix of cross products, or None if its terms are not independent."""
     scale = np.sqrt(np.diag(moments))
@@ -106,14 +115,25 @@ def cells_within(
     return rows, nodes
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the numbers of its (up to) `k` nearest points and the distances to them."""
+def nearest_within(
+    queries: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query number, point number and distance, for each query's `k` nearest points in its reach."""
     k = min(k, len(points))
     centre = points.mean(axis=0)
-    centred = points - centre
-    lengths = (centred**2).sum(axis=1)
-    blocks = np.array_split(queries - centre, 1 + len(queries) * len(points) // _BLOCK_SIZE)
-    found = np.concatenate(
-        [np.argpartition(lengths - 2 * block @ centred.T, k - 1)[:, :k].copy() for block in blocks]
-    )
-    return found, np.linalg.norm(points[found] - queries[:, None], axis=2)
+    moved_queries, moved_points = queries - centre, points - centre
+    # |q - p|^2 - |q|^2 = |p|^2 - 2 q.p orders the points, and is one matrix product.
+    left = np.column_stack([moved_queries, np.ones(len(queries))])
+    right = np.vstack([-2 * moved_points.T, (moved_points**2).sum(axis=1)])
+    limits = reach**2 * (1 + _ROUNDING) - (moved_queries**2).sum(axis=1) * (1 - _ROUNDING)
+    asking, found = [], []
+    step = 1 + _BLOCK_SIZE // len(points)
+    for start in range(0, len(queries), step):
+        scores = left[start : start + step] @ right
+        in_reach = np.flatnonzero(scores.min(axis=1) <= limits[start : start + step])
+        asking.append(np.repeat(start + in_reach, k))
+        found.append(np.argpartition(scores[in_reach], k - 1)[:, :k].flatten())
+    asking, found = np.concatenate(asking), np.concatenate(found)
+    distances = np.linalg.norm(points[found] - queries[asking], axis=1)
+    keep = distances <= reach[asking]
+    return asking[keep], found[keep], distances[keep]

@@ -7,13 +7,20 @@ bounds how far its neighbours can be, and then only the other cells within that
 import math
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import splittable
-from tillbook.operators.kernels import CellTree, cells_within, fit_cell_tree, nearest
+from tillbook.operators.kernels import (
+    CellTree,
+    as_matrix,
+    cells_within,
+    fit_cell_tree,
+    nearest_within,
+)
 from tillbook.sources.scratch import materialize
 
 CELL_SIZE = 2048
@@ -21,6 +28,7 @@ CELL_SIZE = 2048
 # cells are meant for, the cells grow and the search stays exact.
 _MAX_DEPTH = 15
 _SAMPLE_PER_CELL = 32
+_MATCHES = pa.schema({"point": pa.int64(), "other": pa.int64(), "distance": pa.float64()})
 
 
 def nearest_neighbours(
@@ -68,44 +76,41 @@ def _nearest_points(points: DataFrame, k: int, slack: float, cell_size: int) ->
 
     depth = min(math.ceil(math.log2(count / cell_size)), _MAX_DEPTH)
     sample = points.sample(min(1.0, _SAMPLE_PER_CELL * 2**depth / count), seed=0).select("vector")
-    tree = fit_cell_tree(np.stack(sample.toArrow()["vector"].to_numpy()), depth)
+    tree = fit_cell_tree(as_matrix(sample.toArrow()["vector"]), depth)
     housed = materialize(_route(points.withColumn("reach", F.lit(0.0)), tree))
     at_home = materialize(_search(housed.withColumn("reach", F.lit(math.inf)), housed, k))
 
     kth_distance = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
-    reaches = at_home.groupBy("point").agg((kth_distance / (1 + slack)).alias("reach"))
+    reaches = at_home.groupBy("point").agg(kth_distance.alias("reach"))
     homes = housed.select("point", "vector", F.col("cell").alias("home"))
-    visits = _route(homes.join(reaches, "point"), tree).where("cell != home")
+    visits = _route(homes.join(reaches, "point"), tree, slack).where("cell != home")
     return at_home.unionByName(_search(visits, housed, k))
 
 
-def _route(points: DataFrame, tree: CellTree) -> DataFrame:
-    """Repeat each point for every `cell` within its `reach`."""
+def _route(points: DataFrame, tree: CellTree, slack: float = 0.0) -> DataFrame:
+    """Repeat each point for every `cell` within its `reach`, less those that `slack` lets go."""
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, cells = cells_within(tree, np.stack(batch["vector"]), batch["reach"].to_numpy())
-            yield batch.iloc[rows].assign(cell=cells)
+            reach = batch["reach"].to_numpy() / (1 + slack)
+            rows, cells = cells_within(tree, as_matrix(batch["vector"]), reach)
+            yield batch.take(rows).append_column("cell", pa.array(cells, pa.int32()))
 
-    return points.mapInPandas(route, points.withColumn("cell", F.lit(0)).schema)
+    return points.mapInArrow(route, StructType(list(points.schema)).add("cell", "integer"))
 
 
 def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
     """For each visitor to a cell, the cell's `k` nearest residents within its `reach`."""
 
-    def search(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or points.empty:
-            return pd.DataFrame()
-        points = points.sort_values("point")
-        found, distances = nearest(np.stack(queries["vector"]), np.stack(points["vector"]), k)
-        query, place = np.nonzero(distances <= queries[["reach"]].to_numpy())
-        return pd.DataFrame(
-            {
-                "point": queries["point"].to_numpy()[query],
-                "other": points["point"].to_numpy()[found[query, place]],
-                "distance": distances[query, place],
-            }
+    def search(queries: pa.Table, points: pa.Table) -> pa.Table:
+        if not len(queries) or not len(points):
+            return _MATCHES.empty_table()
+        points, reach = points.sort_by("point"), queries["reach"].to_numpy()
+        asking, found, distances = nearest_within(
+            as_matrix(queries["vector"]), reach, as_matrix(points["vector"]), k
         )
+        ends = queries["point"].take(asking), points["point"].take(found)
+        return pa.table([*ends, distances], schema=_MATCHES)
 
     def by_cell(df: DataFrame, *columns: str):
         return df.select(*(F.col(c).alias(c) for c in ("cell", *columns))).groupBy("cell")
@@ -113,5 +118,5 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
     return (
         by_cell(visitors, "point", "vector", "reach")
         .cogroup(by_cell(residents, "point", "vector"))
-        .applyInPandas(search, "point bigint, other bigint, distance double")
+        .applyInArrow(search, from_arrow_schema(_MATCHES))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import calendar_columns, date_id
 from tillbook.functions.values import yes_no
 from tillbook.operators.joins import splittable
-from tillbook.operators.scd import current_versions
+from tillbook.operators.scd import current_versions, has_small_keys
 from tillbook.schemas import (
     CONDITIONS,
     FACT_KEY,
@@ -71,11 +71,12 @@ def fact_source(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Dat
     """Each sales row with its store's size and its week's conditions, null where unknown.
 
     `features` and `stores` hold one row per key, so no sales row is lost or multiplied. Both grow
-    with the chain, so Spark chooses each join from their measured size and splits hot keys.
+    with the chain, so Spark chooses each join from their measured size and splits hot keys. The
+    conditions come last, so that the rows are still narrow in both shuffles.
     """
     return (
-        sales.join(features.select(*STORE_WEEK_KEY, *CONDITIONS), list(STORE_WEEK_KEY), "left")
-        .join(stores.select("store_id", "store_size"), "store_id", "left")
+        sales.join(stores.select("store_id", "store_size"), "store_id", "left")
+        .join(features.select(*STORE_WEEK_KEY, *CONDITIONS), list(STORE_WEEK_KEY), "left")
         .withColumn("date_id", date_id("store_date"))
         .withColumnRenamed("weekly_sales", "store_weekly_sales")
         .select(*FACT_KEY, *FACT_VALUES)
@@ -169,6 +170,16 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     return Mart.read(spark, folder).fact_current()
 
 
+def read_facts_by_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """The current facts, arranged so that all work on each pair's series shares one shuffle.
+
+    That shuffle comes before any aggregation, so it is left out if some key might be hot.
+    """
+    mart = Mart.read(spark, folder)
+    facts = mart.fact_current()
+    return facts.repartition(*PAIR_KEY) if has_small_keys(mart.fact_history) else facts
+
+
 def read_store_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """The store-weeks of the mart stored in a folder."""
     return Mart.read(spark, folder).store_week()

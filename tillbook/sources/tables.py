@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.errors import SchemaDriftError
 from tillbook.operators.groups import LargeGroups
 from tillbook.operators.joins import join_null_safe, splittable, union_all
 from tillbook.schemas import KEYS, SCHEMAS
@@ -18,10 +19,6 @@ _WHOLE, _APPEND, _UPSERT = "whole", "append", "upsert"
 _DELETED = "_deleted"
 
 
-class SchemaDriftError(RuntimeError):
-    """A stored table's column names or types are not the declared ones."""
-
-
 def scan_source(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
     """Read a table by name, with its declared schema.
 
