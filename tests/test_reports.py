@@ -11,7 +11,8 @@ from tillbook.functions.values import means_holiday, tidy_code
 from tillbook.plans.staging import stage
 from tillbook.plans.star import MART_TABLES
 from tillbook.reports import finishing, queries, totals
-from tillbook.reports.publish import REPORTS, export_reports, read_report, report_suite
+from tillbook.reports.publish import export_reports, read_report, report_suite
+from tillbook.reports.standard import REPORTS
 from tillbook.sources.tables import write_table
 
 _ = None
@@ -164,10 +165,8 @@ def test_a_blank_report_holds_back_the_whole_release(spark, out):
 
     assert rows(export_reports(golden.mart(spark), out), "published") == {(True,): 10}
     for report in REPORTS:
-        types = dict(read_report(spark, out, report.name).dtypes)
-        assert {types[measure] for measure in report.measures} == {"double"}
-    by_date = read_report(spark, out, "sales_by_date")
-    assert rows(by_date) == bag(*WORKED_BY_HAND[queries.sales_by_date])
+        expected = WORKED_BY_HAND[getattr(queries, report.name)]
+        assert rows(read_report(spark, out, report.name)) == bag(*expected)
 
 
 def test_report_tests_name_the_empty_report(spark, out):

@@ -1,7 +1,5 @@
 """Publish the ten reports together, or not at all."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +10,7 @@ from tillbook.operators.joins import union_all
 from tillbook.plans.star import Mart, store_week
 from tillbook.quality.checks import check_expression, check_has_numbers, check_not_empty, has_number
 from tillbook.quality.suite import ModelTests, Suite
-from tillbook.reports import totals
-from tillbook.reports.finishing import normalize_result
-from tillbook.schemas import MARKDOWNS
+from tillbook.reports.standard import REPORTS, Report
 from tillbook.session import in_parallel, literal_rows
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.parquet import read_parquet
@@ -23,35 +19,6 @@ from tillbook.sources.scratch import materialize
 _MANIFEST = "report_no int, row_count bigint, control_total double, published boolean"
 
 
-@dataclass(frozen=True)
-class Report:
-    """A published dataset: how it is computed, from which view, and which columns it measures."""
-
-    number: int
-    compute: Callable[[DataFrame], DataFrame]
-    measures: tuple[str, ...] = ("total_sales",)
-    view: str = "store_week"
-    covers_all_sales: bool = True
-
-    @property
-    def name(self) -> str:
-        return self.compute.__name__
-
-
-REPORTS = (
-    Report(1, totals.sales_by_store_holiday),
-    Report(2, totals.sales_by_temperature_year, covers_all_sales=False),
-    Report(3, totals.sales_by_store_size),
-    Report(4, totals.sales_by_type_month),
-    Report(5, totals.markdowns_by_year_store, MARKDOWNS, covers_all_sales=False),
-    Report(6, totals.sales_by_store_type),
-    Report(7, totals.fuel_price_by_year, ("avg_fuel_price",), covers_all_sales=False),
-    Report(8, totals.sales_by_date),
-    Report(9, totals.sales_by_cpi, covers_all_sales=False),
-    Report(10, totals.sales_by_department, view="fact_current"),
-)
-
-
 def export_reports(mart: Mart, output: str) -> DataFrame:
     """Compute all reports and publish them as one release under `output`.
 
@@ -63,7 +30,7 @@ def export_reports(mart: Mart, output: str) -> DataFrame:
     controls = union_all(_control_row(*item) for item in datasets.items()).collect()
     publishable = all(row.rows_with_numbers > 0 for row in controls)
     if publishable:
-        _release(spark, {report.name: df for report, df in datasets.items()}, output)
+        _release(spark, datasets, output)
     manifest = [(row.report_no, row.row_count, row.control_total, publishable) for row in controls]
     return literal_rows(spark, manifest, _MANIFEST)
 
@@ -106,12 +73,12 @@ def _control_row(report: Report, dataset: DataFrame) -> DataFrame:
     )
 
 
-def _release(spark: SparkSession, datasets: dict[str, DataFrame], output: str) -> None:
+def _release(spark: SparkSession, figures: dict[Report, DataFrame], output: str) -> None:
     releases = CommitFolder(spark, output)
     release = releases.begin("release")
-    writes = [
-        partial(normalize_result(df).write.parquet, f"{releases.path(release)}/{name}")
-        for name, df in datasets.items()
-    ]
-    in_parallel(spark, *writes)
+
+    def write(report: Report) -> None:
+        report.present(figures[report]).write.parquet(f"{releases.path(release)}/{report.name}")
+
+    in_parallel(spark, *(partial(write, report) for report in figures))
     releases.finish(release)

@@ -1,10 +1,9 @@
 """The reports on the mart in a data folder, with float measures and ready to chart."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.plans.star import Mart, read_facts, read_store_weeks
-from tillbook.reports import finishing, totals
+from tillbook.reports import finishing, standard, totals
 from tillbook.reports.finishing import normalize_result
 from tillbook.reports.publish import export_reports, report_suite
 from tillbook.sources.scratch import materialize, scratch_folder
@@ -12,38 +11,34 @@ from tillbook.sources.scratch import materialize, scratch_folder
 
 def sales_by_store_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 1: each store's sales in holiday weeks and in other weeks."""
-    report = totals.sales_by_store_holiday(read_facts(spark, data_dir))
-    return _sorted(finishing.sales_by_week_type(report), "store_id", "isholiday")
+    return standard.BY_STORE_HOLIDAY.build(read_facts(spark, data_dir))
 
 
 def sales_by_temperature_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2: sales per year and ten-degree temperature step."""
-    report = totals.sales_by_temperature_year(read_store_weeks(spark, data_dir))
-    return _sorted(report, "sales_year", "temp_band")
+    return standard.BY_TEMPERATURE_YEAR.build(read_store_weeks(spark, data_dir))
 
 
 def sales_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2 in labelled bands, the coldest and the hottest being open-ended."""
     report = totals.sales_by_temperature_year(read_store_weeks(spark, data_dir))
-    return _sorted(finishing.sales_by_temperature_band(report), "sales_year", "band_key")
+    bands = finishing.sales_by_temperature_band(report)
+    return normalize_result(bands).orderBy("sales_year", "band_key")
 
 
 def sales_by_store_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 3: each store's sales against its size."""
-    report = totals.sales_by_store_size(read_store_weeks(spark, data_dir))
-    return _sorted(report, "store_size", "store_id", "store_type")
+    return standard.BY_STORE_SIZE.build(read_store_weeks(spark, data_dir))
 
 
 def sales_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 4: sales per store type and calendar month, all years together."""
-    report = totals.sales_by_type_month(read_store_weeks(spark, data_dir))
-    return _sorted(finishing.sales_by_type_month_named(report), "store_type", "sales_month")
+    return standard.BY_TYPE_MONTH.build(read_store_weeks(spark, data_dir))
 
 
 def markdowns_by_year_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 5: yearly totals of the five markdowns per store."""
-    report = totals.markdowns_by_year_store(read_store_weeks(spark, data_dir))
-    return _sorted(report, "sales_year", "store_id")
+    return standard.MARKDOWNS_BY_YEAR_STORE.build(read_store_weeks(spark, data_dir))
 
 
 def markdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +54,7 @@ def markdown_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 6: every store's sales and its rank within its type."""
-    report = totals.sales_by_store_type(read_store_weeks(spark, data_dir))
-    return _sorted(finishing.stores_ranked_in_type(report), "store_type", "rank_in_type")
+    return standard.BY_STORE_TYPE.build(read_store_weeks(spark, data_dir))
 
 
 def store_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +65,12 @@ def store_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 7: the mean, lowest and highest fuel price of each year."""
-    report = totals.fuel_price_by_year(read_store_weeks(spark, data_dir))
-    return _sorted(finishing.fuel_price_labelled(report), "sales_year")
+    return standard.FUEL_PRICE_BY_YEAR.build(read_store_weeks(spark, data_dir))
 
 
 def sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 8: the chain's sales in each week."""
-    return _sorted(totals.sales_by_date(read_facts(spark, data_dir)), "store_date")
+    return standard.BY_DATE.build(read_facts(spark, data_dir))
 
 
 def sales_by_calendar_part(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +81,12 @@ def sales_by_calendar_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 9: sales at each value of the consumer price index."""
-    report = totals.sales_by_cpi(read_store_weeks(spark, data_dir))
-    return normalize_result(report, keep_exact=["cpi"]).orderBy("cpi")
+    return standard.BY_CPI.build(read_store_weeks(spark, data_dir))
 
 
 def sales_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 10: every department's sales, with the top five marked and labelled."""
-    report = totals.sales_by_department(read_facts(spark, data_dir))
-    return _sorted(finishing.top_departments(report), "dept_id")
+    return standard.BY_DEPARTMENT.build(read_facts(spark, data_dir))
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -106,7 +97,3 @@ def publish_reports(spark: SparkSession, data_dir: str, output: str | None = Non
 def report_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test all ten reports without publishing them, to see which one would hold a release up."""
     return report_suite(Mart.read(spark, data_dir)).run(output or scratch_folder(spark, "tests"))
-
-
-def _sorted(report: DataFrame, *keys: str) -> DataFrame:
-    return normalize_result(report).orderBy(*map(F.asc_nulls_last, keys))
