@@ -70,16 +70,17 @@ def test_splitting_the_dimension_also_writes_the_departments(spark, odd_dir, out
 
 
 def test_refreshed_store_weeks_equal_a_rebuild(spark, odd_dir, out):
-    history = read_history(spark, odd_dir)
-    upkeep.refresh_store_weeks(history.where("store_id != 1"), out)
+    history, table = read_history(spark, odd_dir), upkeep.store_week_table(spark, out)
+    upkeep.refresh_store_weeks(table, history.where("store_id != 1"))
     facts = current_versions(history).where("store_id != 2")
-    changes = upkeep.refresh_store_weeks(facts, out)
+    changes = upkeep.refresh_store_weeks(table, facts)
     assert {row.action for row in changes.collect()} == {"insert", "update", "delete"}
-
-    keys = upkeep.STORE_WEEK_TABLE_KEY
-    table = Table(spark, f"{out}/store_weeks", keys)
-    rebuilt = facts.groupBy(*keys).agg(F.count("*"), F.sum("store_weekly_sales"))
+    rebuilt = facts.groupBy("store_id", "date_id").agg(F.count("*"), F.sum("store_weekly_sales"))
     assert rows(table.read()) == rows(rebuilt)
-    writes = table.next_number()
-    assert upkeep.refresh_store_weeks(facts, out).isEmpty()
-    assert table.next_number() == writes
+
+
+def test_a_second_store_week_refresh_writes_nothing(spark, odd_dir, out):
+    assert not queries.store_week_refresh(spark, odd_dir, out).isEmpty()
+    writes = upkeep.store_week_table(spark, out).next_number()
+    assert queries.store_week_refresh(spark, odd_dir, out).isEmpty()
+    assert upkeep.store_week_table(spark, out).next_number() == writes

@@ -98,10 +98,12 @@ def store_week_refresh(
     output: str | None = None,
     since: datetime = datetime(2022, 8, 15),
 ) -> DataFrame:
-    """Build a store-week table as of a past moment, refresh it, and return what that changed."""
-    history, output = read_history(spark, data_dir), _output(spark, output)
-    upkeep.refresh_store_weeks(history.where(versions.valid_at(since)), output)
-    return upkeep.refresh_store_weeks(current_versions(history), output)
+    """Refresh a store-week table and return what changed. A new one starts out as of `since`."""
+    history = read_history(spark, data_dir)
+    table = upkeep.store_week_table(spark, _output(spark, output))
+    if not table.exists():
+        upkeep.refresh_store_weeks(table, history.where(versions.valid_at(since)))
+    return upkeep.refresh_store_weeks(table, current_versions(history))
 
 
 def _output(spark: SparkSession, output: str | None) -> str:

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_id, date_of_id
@@ -11,13 +11,11 @@ from tillbook.operators import versions
 from tillbook.operators.joins import stack
 from tillbook.operators.scd import START, has_stale_audit, is_current, scd2_close_audit, with_audit
 from tillbook.plans.star import Mart
-from tillbook.schemas import FACT_KEY, FACT_VALUES, PAIR_KEY
+from tillbook.schemas import FACT_KEY, FACT_VALUES, PAIR_KEY, STORE_WEEK_ID_KEY
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table, write_table
 
-STORE_WEEK_TABLE_KEY = ("store_id", "date_id")
-
 
 def repair_close_audit(history: DataFrame, output: str) -> DataFrame:
     """Write the history with stale `update_date`s raised, and list the repaired versions."""
@@ -130,13 +128,17 @@ def split_store_dim(store_dim: DataFrame, output: str) -> tuple[DataFrame, DataF
     return tuple(written)
 
 
-def refresh_store_weeks(facts: DataFrame, output: str) -> DataFrame:
-    """Bring the `store_weeks` table up to the given fact versions, writing only what differs.
+def store_week_table(spark: SparkSession, output: str) -> Table:
+    """The stored table of fact rows and sales per store and week."""
+    return Table(spark, f"{output}/store_weeks", STORE_WEEK_ID_KEY)
+
+
+def refresh_store_weeks(table: Table, facts: DataFrame) -> DataFrame:
+    """Bring a `store_week_table` up to the given fact versions, writing only what differs.
 
     Returns the inserted, updated and deleted store-weeks, with their old and new figures.
     """
-    keys = list(STORE_WEEK_TABLE_KEY)
-    table = Table(facts.sparkSession, f"{output}/store_weeks", keys)
+    keys = list(STORE_WEEK_ID_KEY)
     wanted = facts.groupBy(*keys).agg(
         F.count("*").alias("fact_rows"), F.sum("store_weekly_sales").alias("weekly_sales")
     )
@@ -153,7 +155,7 @@ def refresh_store_weeks(facts: DataFrame, output: str) -> DataFrame:
 
 
 def _store_week_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    keys = list(STORE_WEEK_TABLE_KEY)
+    keys = list(STORE_WEEK_ID_KEY)
     old, new = ["old_rows", "old_sales"], ["new_rows", "new_sales"]
     action = (
         F.when(F.isnull("old_rows"), "insert")

@@ -35,6 +35,7 @@ PAIR_KEY = ("store_id", "dept_id")
 FACT_KEY = ("store_id", "dept_id", "date_id")
 CELL_KEY = ("store_id", "dept_id", "store_date")
 STORE_WEEK_KEY = ("store_id", "store_date")
+STORE_WEEK_ID_KEY = ("store_id", "date_id")
 
 
 def struct(**columns: DataType) -> StructType:

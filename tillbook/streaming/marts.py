@@ -8,13 +8,19 @@ from tillbook.functions.values import any_null
 from tillbook.operators.joins import stack
 from tillbook.operators.screening import latest_per_key
 from tillbook.plans.staging import stage
-from tillbook.schemas import CELL_KEY, CONDITIONS, FACT_KEY, PAIR_KEY, STORE_WEEK_KEY
+from tillbook.schemas import (
+    CELL_KEY,
+    CONDITIONS,
+    FACT_KEY,
+    PAIR_KEY,
+    STORE_KEY,
+    STORE_WEEK_ID_KEY,
+    STORE_WEEK_KEY,
+)
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.feeds import MESSAGE_ORDER, FeedJob, winning_messages
 from tillbook.streaming.job import Writers, each_batch, touched_rows
 
-_WEEK_KEY = ("store_id", "date_id")
-
 
 class StoreDimUpdates(FeedJob):
     """Overwrites types and sizes in a copy of the store dimension as store messages arrive.
@@ -27,7 +33,7 @@ class StoreDimUpdates(FeedJob):
 
     def __init__(self, messages: DataFrame, store_dim: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
-        self.stores = self.table("latest_stores", ["store_id"])
+        self.stores = self.table("latest_stores", STORE_KEY)
         self.dimension = self.table("live_store_dim", PAIR_KEY)
         self._messages = messages
         self._store_dim = store_dim
@@ -38,7 +44,7 @@ class StoreDimUpdates(FeedJob):
             self.dimension.replace(self._store_dim.drop("update_date").select("*", untouched))
 
     def writers(self) -> Writers:
-        winners = winning_messages(stage(self._messages), ["store_id"])
+        winners = winning_messages(stage(self._messages), STORE_KEY)
         return {"store_dim": each_batch(winners, self._overwrite, "update")}
 
     def read(self) -> DataFrame:
@@ -128,13 +134,14 @@ class EnrichedFacts(FeedJob):
 
     def _enrich(self, winners: DataFrame, number: int) -> None:
         is_sale, amount = F.col("feed") == "sales", [*FACT_KEY, "store_weekly_sales"]
+        week = list(STORE_WEEK_ID_KEY)
         changed = self.winners.upsert(winners.sortWithinPartitions("date_id"), number)
-        nearby = materialize(touched_rows(self.winners, changed, _WEEK_KEY, prune_by="date_id"))
+        nearby = materialize(touched_rows(self.winners, changed, week, prune_by="date_id"))
         new_conditions = changed.where(~is_sale)
-        whole_weeks = nearby.where(is_sale).join(new_conditions, list(_WEEK_KEY), "left_semi")
-        single_facts = changed.where(is_sale).join(new_conditions, list(_WEEK_KEY), "left_anti")
+        whole_weeks = nearby.where(is_sale).join(new_conditions, week, "left_semi")
+        single_facts = changed.where(is_sale).join(new_conditions, week, "left_anti")
         sales = whole_weeks.unionByName(single_facts).select(*amount)
         known = F.lit(True).alias("has_conditions")
-        conditions = nearby.where(~is_sale).select(*_WEEK_KEY, known, *CONDITIONS)
-        facts = sales.join(conditions, list(_WEEK_KEY), "left").fillna({"has_conditions": False})
+        conditions = nearby.where(~is_sale).select(*week, known, *CONDITIONS)
+        facts = sales.join(conditions, week, "left").fillna({"has_conditions": False})
         self.facts.upsert(facts.select(*amount, "has_conditions", *CONDITIONS), number)
