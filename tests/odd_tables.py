@@ -128,7 +128,8 @@ class _Draw:
         for kind, make_row in makers.items():
             header = ",".join(SCHEMAS[f"raw_{kind}"].names)
             first_lines = dict.fromkeys(ODD_NAMES, header.title())
-            first_lines |= {"wide.csv": f"{header},x", "null.csv": None, "bom.csv": f"﻿{header}"}
+            first_lines |= {"wide.csv": f"{header},x", "null.csv": None}
+            first_lines["marked.csv"] = "\N{BYTE ORDER MARK}" + header
             for name, first_line in first_lines.items():
                 body = [self._line(make_row()) for _ in range(2 if kind == "stores" else 30)]
                 texts = [first_line, *body, header, "", None]
@@ -136,7 +137,7 @@ class _Draw:
             lines.append((f"{kind}_header_only.csv", 1, header))
             lines.append((f"{kind}_no_first_line.csv", 2, header))
             lines.append((f"{kind}_no_first_line.csv", 9, self._line(make_row())))
-        return lines
+        return self._random.sample(lines, len(lines))
 
     def _conditions(self) -> tuple:
         others = self(PRICES), self(TEMPERATURES), self(PRICES), self(INDEXES)

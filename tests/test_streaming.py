@@ -37,7 +37,8 @@ JOBS = {
 
 def deliver(inbox: Path, feed: str, messages) -> None:
     (inbox / feed).mkdir(parents=True, exist_ok=True)
-    pq.write_table(messages, inbox / feed / f"{uuid4().hex}.parquet")
+    pq.write_table(messages, inbox / "arriving")
+    (inbox / "arriving").rename(inbox / feed / f"{uuid4().hex}.parquet")
 
 
 def sales_message(message_id: int, day: int, amount="1.00", store=1) -> tuple:
@@ -106,6 +107,22 @@ def test_a_batch_writes_only_the_keys_that_it_touches(spark, send, out):
     assert rows(spark.read.parquet(last_write), "store", "weekly_sales") == bag((3, "2.00"))
 
 
+def test_a_running_job_picks_up_a_correction(spark, tmp_path, empty_dir, out):
+    (tmp_path / "sales_feed").mkdir()
+    job = StoreWeekTotals.from_folders(spark, str(tmp_path), empty_dir, out)
+    (query,) = job.start(every="100 milliseconds")
+    try:
+        for day, amount in ((7, "1.00"), (8, "5.00")):
+            messages = to_arrow([sales_message(day, day, amount)], SCHEMAS["sales_feed"])
+            deliver(tmp_path, "sales_feed", messages)
+            # The first wait can end with a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(job.read(), "departments", "weekly_sales") == bag((1, amount))
+    finally:
+        query.stop()
+
+
 def test_a_late_message_turns_a_resend_into_a_change(send):
     job = send(SalesVersions, sales_message(1, 7), sales_message(3, 9))
     assert rows(job.read(), "message_id") == bag((1,))

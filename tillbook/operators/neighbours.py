@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,8 +36,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest other rows of each row, as `key`, `peer_rank`, `peer_id` and `distance`.
 
-    The distance is Euclidean and the search is exact. A positive `slack` visits fewer cells, and
-    may then return a peer up to `1 + slack` times as far as the true one of that rank.
+    `key` is a unique bigint and `vector` an array of doubles. The distance is Euclidean and the
+    search is exact. A positive `slack` visits fewer cells, and may then return a peer up to
+    `1 + slack` times as far as the true one of that rank.
     """
     rows = materialize(df.select(F.col(key).alias("id"), F.col(vector).alias("vector")))
     points = materialize(_distinct_points(rows, k + 1))
@@ -112,7 +113,8 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         ends = queries["point"].take(asking), points["point"].take(found)
         return pa.table([*ends, distances], schema=_MATCHES)
 
-    def by_cell(df: DataFrame, *columns: str):
+    def by_cell(df: DataFrame, *columns: str) -> GroupedData:
+        # Both sides may stem from one table. Aliases give each side columns of its own.
         return df.select(*(F.col(c).alias(c) for c in ("cell", *columns))).groupBy("cell")
 
     return (

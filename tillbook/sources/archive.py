@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import any_of
@@ -11,33 +11,37 @@ from tillbook.sources.files import Folder
 _PARTITION = "name="
 
 
-class UnpackedDelivery:
-    """The files of an archived delivery, written under `folder` and waiting to be landed.
+def unpack(lines: DataFrame, folder: str) -> "UnpackedDelivery":
+    """Write rows of `file_name`, `line_no` from 1 and `line_text` as files in a new folder.
 
-    `lines` has `file_name`, `line_no` from 1, and `line_text`. The lines are spread over tasks by
-    range, so a large file is written as several parts by several tasks.
+    The lines are spread over tasks by range, so several tasks write a large file, in parts.
     """
+    # A file that lost its first line must not get its second one promoted to header.
+    lost_headers = (
+        lines.groupBy("file_name")
+        .agg(F.bool_or(F.col("line_no") == 1).alias("has_first"))
+        .where(~F.col("has_first"))
+        .select("file_name", F.lit(1).alias("line_no"))
+    )
+    order = ["name", F.col("line_no") != 1, "line_no"]
+    (
+        lines.unionByName(lost_headers, allowMissingColumns=True)
+        .withColumn("name", _safe_name(F.col("file_name")))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("name", _single_line(F.col("line_text")).alias("value"))
+        .write.partitionBy("name")
+        .text(folder)
+    )
+    return UnpackedDelivery(lines.sparkSession, folder)
+
+
+class UnpackedDelivery:
+    """Files that `unpack` has written, waiting to be moved into a landing folder."""
 
-    def __init__(self, lines: DataFrame, folder: str):
-        self._spark = lines.sparkSession
-        self._folder = Folder(self._spark, folder)
-        # A file that lost its first line must not get its second one promoted to header.
-        lost_headers = (
-            lines.groupBy("file_name")
-            .agg(F.bool_or(F.col("line_no") == 1).alias("has_first"))
-            .where(~F.col("has_first"))
-            .select("file_name", F.lit(1).alias("line_no"))
-        )
-        order = ["name", F.col("line_no") != 1, "line_no"]
-        (
-            lines.unionByName(lost_headers, allowMissingColumns=True)
-            .withColumn("name", _safe_name(F.col("file_name")))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .select("name", _single_line(F.col("line_text")).alias("value"))
-            .write.partitionBy("name")
-            .text(folder)
-        )
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = Folder(spark, folder)
 
     def waiting(self) -> list[str]:
         """The names of the files that have not been landed yet."""
@@ -74,5 +78,5 @@ def _single_line(text: Column) -> Column:
     with its breaks spelled out, behind a stray quote, so that it reaches the quarantine whole.
     """
     spelled_out = F.regexp_replace(F.regexp_replace(text, "\r", r"\\r"), "\n", r"\\n")
-    damaged = text.rlike(r"[\r\n]|\A﻿")
+    damaged = text.rlike(r"[\r\n]|\A\x{FEFF}")
     return F.coalesce(F.when(damaged, F.concat(F.lit('damaged"'), spelled_out)), text, F.lit(""))

@@ -2,6 +2,7 @@
 
 A file's name starts with its kind: `stores_`, `sales_` or `features_`. A large file may arrive as
 a folder of that name, moved into place when complete, whose parts follow each other in name order.
+A file of no bytes is taken to be still on its way, and stays pending.
 """
 
 from collections.abc import Callable

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import union_all
-from tillbook.sources.archive import UnpackedDelivery, archived_name, of_kinds
+from tillbook.sources.archive import UnpackedDelivery, archived_name, of_kinds, unpack
 from tillbook.sources.landing import KINDS, FileLoader, load_landing
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import scan_source
@@ -17,7 +17,7 @@ def unpack_delivery(
 ) -> UnpackedDelivery:
     """Write the files held in the folder's `landing_lines` table under `work`."""
     lines = of_kinds(scan_source(spark, data_dir, "landing_lines"), kinds)
-    return UnpackedDelivery(lines, f"{work}/unpacked")
+    return unpack(lines, f"{work}/unpacked")
 
 
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from tillbook.sources.files import Folder
 from tillbook.sources.parquet import read_parquet, write_parquet
 
 _WHOLE, _APPEND, _UPSERT = "whole", "append", "upsert"
-_DELETED = "_deleted"
+_DELETED, _NUMBER = "_deleted", "_number"
+_UPSERT_NOTES = StructType().add(_DELETED, "boolean").add(_NUMBER, "integer")
 
 
 def scan_source(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
@@ -158,11 +159,13 @@ class Table:
         if delete_keys is not None:
             deletions = delete_keys.select(*self._keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        return self._add(changes, _UPSERT, number).where(~F.col(_DELETED)).drop(_DELETED)
+        return self._add(changes, _UPSERT, number).where(~F.col(_DELETED)).drop(_DELETED, _NUMBER)
 
     def _add(self, df: DataFrame, kind: str, number: int | None) -> DataFrame:
         if number is None:
             number = self.next_number()
+        if kind == _UPSERT:
+            df = df.withColumn(_NUMBER, F.lit(number))
         live = self._folder.live()
         if live and number <= live[-1].number:
             # Only the last write is ever replayed. Anything else would silently replace good rows.
@@ -195,15 +198,13 @@ class Table:
         return Draft(write_parquet(df, self._folder.path(commit)), self._folder, commit)
 
     def _newest_upserts(self, upserts: list[Commit], where: Column | None = None) -> DataFrame:
-        schema = self._schema and StructType(list(self._schema)).add(_DELETED, "boolean")
+        """The rows of each key's last upsert, deletions included."""
+        schema = self._schema and StructType([*self._schema, *_UPSERT_NOTES])
+        rows = self._scan(upserts, schema, where)
         if len(upserts) == 1:
-            return self._scan(upserts, schema, where)
-        rows = union_all(
-            self._scan([commit], schema, where).withColumn("_number", F.lit(commit.number))
-            for commit in upserts
-        )
-        dated = LargeGroups(*self._keys).totals(rows, _newest=F.max("_number"))
-        return dated.where(F.col("_number") == F.col("_newest")).drop("_number", "_newest")
+            return rows
+        dated = LargeGroups(*self._keys).totals(rows, _newest=F.max(_NUMBER))
+        return dated.where(F.col(_NUMBER) == F.col("_newest")).drop("_newest")
 
     def _scan(
         self, commits: list[Commit], schema: StructType | None, where: Column | None = None

@@ -7,10 +7,8 @@ from tillbook.schemas import MONEY_TOTAL
 from tillbook.session import literal_rows
 from tillbook.sources.files import literal_path
 from tillbook.sources.landing import FileLoader, located_lines
-from tillbook.streaming.job import StreamJob, Writers, each_batch
+from tillbook.streaming.job import StreamJob, Writers, each_batch, file_stream
 
-# By default Spark ignores a file that is a week older than the newest. A resent file may well be.
-_ANY_FILE_AGE = "36500d"
 _CONTROL_TOTALS = "date date, files bigint, row_count bigint, total_sales decimal(28,2)"
 
 
@@ -24,8 +22,8 @@ class LandingStream(StreamJob):
         self._files = f"{literal_path(landing)}/{self.loader.pattern}"
 
     def writers(self) -> Writers:
-        reader = self.spark.readStream.schema("value string").option("maxFileAge", _ANY_FILE_AGE)
-        return {"sales_files": each_batch(located_lines(reader.text(self._files)), self._load)}
+        text = file_stream(self.spark, "value string").text(self._files)
+        return {"sales_files": each_batch(located_lines(text), self._load)}
 
     def read(self) -> DataFrame:
         """The files, rows and sales loaded for each date, to be agreed with the sender's."""

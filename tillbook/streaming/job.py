@@ -12,7 +12,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import splittable
 from tillbook.session import in_parallel, is_local
@@ -76,6 +77,11 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.output}/{name}", keys)
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one a week older than the rest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def each_batch(
     stream: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:
