@@ -3,13 +3,16 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import all_of
+from tillbook.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 32
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 500
 _MORE_THAN_ANY_JOB_HAS = 1_000_000
 
 
@@ -68,6 +71,34 @@ def lookup_salted(
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def join_salted(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that counts the keys of `df` and splits hot ones.
+
+    Each of the `MAX_HOT_KEYS` most frequent keys is spread over one task per `ROWS_PER_SALT` rows,
+    at most over all tasks, by a hash of `spread_by`; only its rows of `lookup` are repeated. Any
+    other key holds less than one row in `MAX_HOT_KEYS`. The keys of `df` are read twice.
+    """
+    key = F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys))
+    hot = F.broadcast(
+        df.groupBy(key.alias("_hot_key"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+    )
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(shuffle_partitions(df.sparkSession)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    spread = salted(df, F.pmod(F.xxhash64(spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def densify(df: DataFrame, domain: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per row of `domain`: gaps in `df` become nulls, and keys outside it drop out."""
     return domain.join(df, list(keys), "left")
