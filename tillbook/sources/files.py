@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that they work on every file system that Spark reads."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,6 +45,12 @@ class Folder:
         """Create an empty file; fail if it exists."""
         self._fs.create(self._child(name), False).close()
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create a small file and return its path; fail if it exists."""
+        with closing(self._fs.create(self._child(name), False)) as stream:
+            stream.write(content)
+        return f"{self.path}/{name}"
+
     def move_in(self, source: str, name: str) -> None:
         """Move a file or folder here under `name`, never over something that exists."""
         self._fs.mkdirs(self._root)
