@@ -6,22 +6,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.tasks import one_off_job
 from tillbook.sources.scratch import materialize
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
 def settle(df: DataFrame) -> DataFrame:
     """Write `df` to the shared scratch folder, and free the shuffle files that led to it."""
-    settings = df.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with one_off_job(df.sparkSession):
         return materialize(df)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
 
 
 def long_array(values: Iterable[int]) -> Column:

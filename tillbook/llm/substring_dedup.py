@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.frames import settle, unwrap, wrap
 from tillbook.llm.sorted_runs import MAX_STRING_BYTES, front_code, merge
 from tillbook.llm.suffixes import Spans, SuffixScheme, drop_copies, segment_hash
-from tillbook.llm.tasks import Batches, map_blocks, utf8
+from tillbook.llm.tasks import Batches, map_blocks, text_function, utf8
 from tillbook.llm.words import mix
 
 _Split = Callable[[Iterable[bytes]], pa.RecordBatch]
@@ -62,11 +62,9 @@ def remove_repeats(
     spans = _repeated_spans(texts, SuffixScheme(length), run_suffixes, fan_out)
     found = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     by_text = settle(spans.groupBy("document", "variant").agg(found))
-    cut = F.arrow_udf(
-        _cut, "removed array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
-    )
+    schema = "removed array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
     joined = rows.join(by_text, ["document", "variant"], "left").select(
-        "row", cut.asNondeterministic()(utf8("row.text"), "spans").alias("cut")
+        "row", text_function(_cut, schema, "row.text", "spans").alias("cut")
     )
     results = ("removed", "kept_bytes", "kept_text")
     return unwrap(joined, **{name: F.col("cut")[name] for name in results})

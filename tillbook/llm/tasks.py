@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -22,6 +23,10 @@ Batches = Iterator[pa.RecordBatch]
 BLOCK_BYTES = 1 << 18
 _SLAB_ENTRIES = 1 << 12
 _PARTITIONS_PER_SUM = 16
+_ONE_OFF_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to = WeakSet()
 
@@ -39,6 +44,19 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+@contextmanager
+def one_off_job(spark: SparkSession) -> Iterator[None]:
+    """Run the actions in a block with small Arrow batches, and free their shuffle files."""
+    before = {key: spark.conf.get(key) for key in _ONE_OFF_SETTINGS}
+    try:
+        for key, value in _ONE_OFF_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes; null has none. Tasks get bytes so that invalid UTF-8 cannot stop them."""
     column = F.col(text) if isinstance(text, str) else text
@@ -79,15 +97,20 @@ def map_blocks(df: DataFrame, step: Callable[[Batches], Batches], schema: str) -
     return df.mapInArrow(lambda batches: step(blocks(batches)), schema)
 
 
-def text_function(step: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
-    """The column that `step` computes from blocks of `utf8(text)`, one value per text."""
+def text_function(
+    step: Callable[..., pa.Array], returns: str, text: Column | str, *others: str
+) -> Column:
+    """The column that `step` computes from blocks of `utf8(text)` and of any other columns."""
     ship_package(SparkSession.active())
 
-    def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([step(texts[rows]) for rows in _text_slices(texts)])
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if others else (batch,)
+            for rows in _text_slices(columns[0]):
+                yield step(*(column[rows] for column in columns))
 
     # The mark only keeps the optimizer from repeating the call in a later filter.
-    return F.arrow_udf(by_block, returns).asNondeterministic()(utf8(text))
+    return F.arrow_udf(by_block, returns).asNondeterministic()(utf8(text), *others)
 
 
 def sum_over_blocks(
@@ -123,4 +146,5 @@ def sum_over_blocks(
     tasks = max(cores, shuffle_partitions(spark) // _PARTITIONS_PER_SUM)
     parts = map_blocks(df.coalesce(tasks), partial, schema).repartition("start")
     totals = parts.mapInArrow(lambda batches: slabs(summed(batches)), schema)
-    return summed(totals.toArrow().to_batches()).reshape(shape)
+    with one_off_job(spark):
+        return summed(totals.toArrow().to_batches()).reshape(shape)
