@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import sum_recorded
-from tillbook.operators.joins import join_null_safe, splittable
+from tillbook.operators.joins import MAX_BROADCAST_ROWS, join_null_safe, join_salted
 from tillbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -118,13 +118,13 @@ class LargeGroups(Groups):
         if not self.keys:
             return df.withColumns({name: df.agg(v).scalar() for name, v in aggregates.items()})
         summary = df.groupBy(*self.keys).agg(*(v.alias(name) for name, v in aggregates.items()))
-        return join_null_safe(df, splittable(summary), self.keys)
+        return self._attach(df, summary)
 
     def median(self, df: DataFrame, value: str, ties: Order, name: str) -> DataFrame:
         ranked = self.totals(self.rank(df, [value, *ties], "_rank"), _rows=F.count("*"))
         in_middle = (2 * F.col("_rank") - F.col("_rows")).between(0, 2)
         medians = ranked.where(in_middle).groupBy(*self.keys).agg(F.avg(value).alias(name))
-        return join_null_safe(df, splittable(medians), self.keys)
+        return self._attach(df, medians)
 
     def lag(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
         return self._scan(df, [F.asc(by)], values, _LAST._replace(last_row=-1))
@@ -132,6 +132,9 @@ class LargeGroups(Groups):
     def lead(self, df: DataFrame, by: str, **values: Column) -> DataFrame:
         return self._scan(df, [F.desc(by)], values, _LAST._replace(last_row=-1))
 
+    def _attach(self, df: DataFrame, per_group: DataFrame) -> DataFrame:
+        return join_salted(df, per_group, self.keys, F.struct(*df.columns), null_safe=True)
+
     def _scan(self, df: DataFrame, order: Order, values: dict, scan: _Scan) -> DataFrame:
         # Range boundaries come from a sample. Writing the slices fixes them for both readers.
         rows = materialize(
@@ -172,12 +175,20 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
 
 
+def groups_fit_tasks(df: DataFrame, *keys: Column | str) -> bool:
+    """Whether no group has more rows than a single task may take."""
+    sizes = df.groupBy(*keys).count()
+    return sizes.where(F.col("count") > max_group_rows(df.sparkSession)).isEmpty()
+
+
 def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit a task, partitioned by group, and of the others if any."""
     limit = max_group_rows(df.sparkSession)
     large = materialize(df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    if large.isEmpty():
+    if not (count := large.count()):
         return df.repartition(*keys), None
+    if count <= MAX_BROADCAST_ROWS:
+        large = F.broadcast(large)
     small_rows = join_null_safe(df, large, keys, "left_anti")
     return small_rows.repartition(*keys), join_null_safe(df, large, keys, "left_semi")
 

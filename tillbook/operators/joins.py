@@ -72,17 +72,28 @@ def lookup_salted(
 
 
 def join_salted(
-    df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    how: str = "inner",
+    null_safe: bool = False,
+    keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that counts the keys of `df` and splits hot ones.
 
     Each of the `MAX_HOT_KEYS` most frequent keys is spread over one task per `ROWS_PER_SALT` rows,
     at most over all tasks, by a hash of `spread_by`; only its rows of `lookup` are repeated. Any
-    other key holds less than one row in `MAX_HOT_KEYS`. The keys of `df` are read twice.
+    other key holds less than one row in `MAX_HOT_KEYS`. The keys are counted in `keys_of`, if that
+    is a cheaper way to them, and not at all if Spark broadcasts `lookup` and shuffles nothing.
     """
+    join = join_null_safe if null_safe else type(df).join
+    if _is_broadcast(lookup):
+        return join(df, lookup, list(keys), how)
     key = F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys))
     hot = F.broadcast(
-        df.groupBy(key.alias("_hot_key"))
+        (df if keys_of is None else keys_of)
+        .groupBy(key.alias("_hot_key"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hot_key")
@@ -96,9 +107,15 @@ def join_salted(
 
     spread = salted(df, F.pmod(F.xxhash64(spread_by), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join(spread, splittable(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def densify(df: DataFrame, domain: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per row of `domain`: gaps in `df` become nulls, and keys outside it drop out."""
     return domain.join(df, list(keys), "left")
+
+
+def _is_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within the session's limit for broadcast joins."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
