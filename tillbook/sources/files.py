@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that they work on every file system that Spark reads."""
 
 import re
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +26,10 @@ class Folder:
         """Whether there is anything at the folder's path."""
         return self._fs.exists(self._root)
 
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern. No name is fetched."""
+        return bool(self._statuses(pattern))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(path.getName() for path in self._glob(pattern))
@@ -69,9 +74,17 @@ class Folder:
         self._fs.deleteOnExit(child)
         return f"{self.path}/{name}"
 
+    def remove_temporary(self, name: str) -> None:
+        """Remove a sub-folder now, but only one that this application made by `make_temporary`."""
+        child = self._child(name)
+        if self._fs.cancelDeleteOnExit(child):
+            self._fs.delete(child, True)
+
     def _child(self, name: str) -> JavaObject:
         return self._as_path(f"{self.path}/{name}")
 
+    def _statuses(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._as_path(f"{literal_path(self.path)}/{pattern}")) or ()
+
     def _glob(self, pattern: str) -> list[JavaObject]:
-        found = self._fs.globStatus(self._as_path(f"{literal_path(self.path)}/{pattern}"))
-        return [status.getPath() for status in found or ()]
+        return [status.getPath() for status in self._statuses(pattern)]

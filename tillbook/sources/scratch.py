@@ -1,6 +1,9 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +14,20 @@ from tillbook.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"tillbook-{purpose}-{uuid4().hex}")
+    return Folder(spark, _shared_root(spark)).make_temporary(_new_name(purpose))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of a block what `materialize` wrote in it, as an endless job must."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,7 +36,15 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage, fixes the rows for every later reader, and gives the optimizer their
     true size to choose joins by.
     """
-    return write_parquet(df, f"{scratch_folder(df.sparkSession, 'step')}/rows")
+    root, name = Folder(df.sparkSession, _shared_root(df.sparkSession)), _new_name("step")
+    folder = root.make_temporary(name)
+    if removals := _scope.get():
+        removals.callback(root.remove_temporary, name)
+    return write_parquet(df, f"{folder}/rows")
+
+
+def _new_name(purpose: str) -> str:
+    return f"tillbook-{purpose}-{uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
