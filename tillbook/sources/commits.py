@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from tillbook.sources.files import Folder
 
 MARKER = "_COMMITTED"
+# The column by which a commit may be laid out in sub-folders.
+PART = "part"
 
 
 @dataclass(frozen=True, order=True)
@@ -67,6 +69,12 @@ class CommitFolder:
         """Where a commit's files lie."""
         return f"{self._folder.path}/{commit.name}"
 
+    def parts(self, commit: Commit) -> dict[int | None, str]:
+        """The folder of each of a commit's parts. A commit without parts has its own under None."""
+        names = self._folder.names(f"{commit.name}/{PART}=*")
+        found = {int(name.partition("=")[2]): f"{self.path(commit)}/{name}" for name in names}
+        return found or {None: self.path(commit)}
+
     def size(self, commit: Commit) -> int:
         """The bytes that a commit holds."""
         return self._folder.size(commit.name)

@@ -1,6 +1,6 @@
 """Parquet tables: reading them by name, and replacing, appending to or upserting into them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import SchemaDriftError
-from tillbook.operators.groups import LargeGroups
-from tillbook.operators.joins import join_null_safe, splittable, union_all
+from tillbook.functions.values import all_of
+from tillbook.operators.joins import join_salted, union_all
 from tillbook.schemas import KEYS, SCHEMAS
-from tillbook.sources.commits import Commit, CommitFolder
+from tillbook.sources.commits import PART, Commit, CommitFolder
 from tillbook.sources.files import Folder
 from tillbook.sources.parquet import read_parquet, write_parquet
 
@@ -62,9 +62,9 @@ def schema_drift(stored: StructType, declared: StructType) -> list[str]:
     ]
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, part: Column | None = None) -> DataFrame:
     """Make `df` the whole content of the table at `path` and return what was written."""
-    return Table(df.sparkSession, path).replace(df)
+    return Table(df.sparkSession, path, part=part).replace(df)
 
 
 @dataclass(frozen=True)
@@ -72,20 +72,38 @@ class Draft:
     """A finished write that readers cannot see yet, so that it can be tested first."""
 
     written: DataFrame
-    _folder: CommitFolder
+    _table: "Table"
     _commit: Commit
 
     @property
     def rows(self) -> DataFrame:
-        """The rows as readers will see them."""
-        return _public(self.written)
+        """The whole table as readers will see it."""
+        if self._commit.kind == _WHOLE:
+            return _public(self.written)
+        return self._table._rows([*self._table._live(self._commit.number), self._commit])
 
     def publish(self) -> "Draft":
         """Commit the write."""
-        self._folder.finish(self._commit)
+        self._table._folder.finish(self._commit)
         return self
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Some of a table's rows, stated so that the others need not be read or merged.
+
+    `where` is a condition on key columns, `parts` are values of the table's part, and `among`
+    holds the wanted values of some key columns.
+    """
+
+    where: Column | None = None
+    parts: Collection[int] | None = None
+    among: DataFrame | None = None
+
+
+_EVERYTHING = Selection()
+
+
 class Table:
     """A Parquet table whose writes are atomic and can be repeated after a failure.
 
@@ -93,6 +111,9 @@ class Table:
     Parquet cannot be updated in place, so an upsert stores only the rows of the keys it touches,
     and readers lay those over the rest. Once there are `max_writes`, the small ones are merged.
 
+    `part`, a whole number that follows from the keys, lays every write out in sub-folders. Readers
+    can then ask for some parts only, and parts without upserts are read without any merging.
+
     Columns named `_...` are a writer's own notes. It gets them back; readers do not see them.
     """
 
@@ -103,7 +124,9 @@ class Table:
         keys: Sequence[str] = (),
         schema: StructType | None = None,
         max_writes: int = 32,
+        part: Column | None = None,
     ):
+        self.part = part
         self._spark = spark
         self._path = path
         self._folder = CommitFolder(spark, path)
@@ -111,40 +134,47 @@ class Table:
         self._schema = schema
         self._max_writes = max_writes
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._folder.live())
+    def exists(self, before: int | None = None) -> bool:
+        """Whether anything has been committed, or had been before the write of some number."""
+        return bool(self._live(before))
 
     def next_number(self) -> int:
         """The number that the next new write gets."""
         return self._folder.next_number()
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table's rows. `where`, a condition on key columns, reaches every file scan."""
-        live = self._folder.live()
-        if not live:
+    def read(self, only: Column | Selection = _EVERYTHING, before: int | None = None) -> DataFrame:
+        """The table's rows, or `only` some. A bare condition stands for a selection's `where`.
+
+        `before` leaves out the last write if it has that number, so that a replayed micro-batch
+        sees what it saw the first time.
+        """
+        if not (live := self._live(before)):
             raise FileNotFoundError(f"no table has been written at {self._path}")
-        plain = [commit for commit in live if commit.kind != _UPSERT]
-        upserts = [commit for commit in live if commit.kind == _UPSERT]
-        parts = [self._scan(plain, self._schema, where)] if plain else []
-        if upserts:
-            newest = self._newest_upserts(upserts, where)
-            touched = splittable(newest.select(*self._keys).distinct())
-            parts = [join_null_safe(part, touched, self._keys, "left_anti") for part in parts]
-            parts.append(newest.where(~F.col(_DELETED)))
-        return union_all(map(_public, parts))
+        return self._rows(live, Selection(only) if isinstance(only, Column) else only)
 
     def draft(self, df: DataFrame) -> Draft:
         """Write a replacement for the whole table without showing it to readers yet."""
         return self._write(df, self._folder.begin(_WHOLE))
 
+    def draft_upsert(
+        self, df: DataFrame, number: int | None = None, delete_keys: DataFrame | None = None
+    ) -> Draft:
+        """Write an `upsert` without showing it to readers yet."""
+        if not self._keys:
+            raise ValueError(f"an upsert into {self._path} needs the table's keys")
+        changes = df.withColumn(_DELETED, F.lit(False))
+        if delete_keys is not None:
+            deletions = delete_keys.select(*self._keys, F.lit(True).alias(_DELETED))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        return self._add(changes, _UPSERT, number)
+
     def replace(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the whole table and return the rows as written."""
         return self._write(df, self._folder.begin(_WHOLE, number)).publish().written
 
     def append(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows to a table that takes no upserts, and return them as written."""
-        return self._add(df, _APPEND, number)
+        return self._add(df, _APPEND, number).publish().written
 
     def upsert(
         self, df: DataFrame, number: int | None = None, delete_keys: DataFrame | None = None
@@ -153,27 +183,25 @@ class Table:
 
         Returns the rows of `df` as written.
         """
-        if not self._keys:
-            raise ValueError(f"an upsert into {self._path} needs the table's keys")
-        changes = df.withColumn(_DELETED, F.lit(False))
-        if delete_keys is not None:
-            deletions = delete_keys.select(*self._keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        return self._add(changes, _UPSERT, number).where(~F.col(_DELETED)).drop(_DELETED, _NUMBER)
+        written = self.draft_upsert(df, number, delete_keys).publish().written
+        return written.where(~F.col(_DELETED)).drop(_DELETED, _NUMBER)
+
+    def _live(self, before: int | None = None) -> list[Commit]:
+        return [c for c in self._folder.live() if before is None or c.number < before]
 
-    def _add(self, df: DataFrame, kind: str, number: int | None) -> DataFrame:
+    def _add(self, df: DataFrame, kind: str, number: int | None) -> Draft:
         if number is None:
             number = self.next_number()
         if kind == _UPSERT:
             df = df.withColumn(_NUMBER, F.lit(number))
-        live = self._folder.live()
+        live = self._live()
         if live and number <= live[-1].number:
             # Only the last write is ever replayed. Anything else would silently replace good rows.
             if (live[-1].first, live[-1].number, live[-1].kind) != (number, number, kind):
                 raise ValueError(f"{self._path} is past write {number}; is a checkpoint missing?")
         elif len(live) >= self._max_writes:
             self._merge_small_writes(live)
-        return self._write(df, self._folder.begin(kind, number, first=number)).publish().written
+        return self._write(df, self._folder.begin(kind, number, first=number))
 
     def _merge_small_writes(self, live: list[Commit]) -> None:
         """Merge from the oldest write that those after it outweigh.
@@ -186,7 +214,7 @@ class Table:
         recent = live[start:]
         first, number, kinds = recent[0].first, recent[-1].number, {c.kind for c in recent}
         if kinds == {_APPEND}:
-            rows, kind = self._scan(recent, self._schema), _APPEND
+            rows, kind = self._scan(self._folders(recent), self._schema), _APPEND
         elif kinds == {_UPSERT} and recent != live:
             rows, kind = self._newest_upserts(recent), _UPSERT
         else:
@@ -194,23 +222,92 @@ class Table:
         self._write(rows, self._folder.begin(kind, number, first)).publish()
 
     def _write(self, df: DataFrame, commit: Commit) -> Draft:
-        self._schema = _public(df).schema
-        return Draft(write_parquet(df, self._folder.path(commit)), self._folder, commit)
-
-    def _newest_upserts(self, upserts: list[Commit], where: Column | None = None) -> DataFrame:
+        self._schema, path = _public(df).schema, self._folder.path(commit)
+        if self.part is None:
+            return Draft(write_parquet(df, path), self, commit)
+        parted = df.withColumn(PART, F.coalesce(self.part, F.lit(0)))
+        parted.sortWithinPartitions(PART, *self._keys).write.partitionBy(PART).parquet(path)
+        if None in self._folder.parts(commit):
+            # Without rows there is no file yet, and readers need one for the schema.
+            df.limit(0).write.parquet(f"{path}/{PART}=0")
+        return Draft(self._scan(self._folders([commit]), df.schema), self, commit)
+
+    def _rows(self, commits: list[Commit], only: Selection = _EVERYTHING) -> DataFrame:
+        upserts = [commit for commit in commits if commit.kind == _UPSERT]
+        plain = self._folders([commit for commit in commits if commit.kind != _UPSERT], only)
+        revised = set(self._folders(upserts, only).values())
+        overlaid = [
+            folder
+            for folder, part in plain.items()
+            if revised and (part in revised or None in (part, *revised))
+        ]
+        found = []
+        if untouched := sorted(plain.keys() - overlaid):
+            found.append(self._scan(untouched, self._schema, only))
+        if upserts:
+            newest = self._newest_upserts(upserts, only)
+            if overlaid:
+                stored = self._scan(overlaid, self._schema, only)
+                found.append(self._join(stored, newest.select(*self._keys).distinct(), "left_anti"))
+            found.append(newest.where(~F.col(_DELETED)))
+        return union_all(map(_public, found))
+
+    def _newest_upserts(self, upserts: list[Commit], only: Selection = _EVERYTHING) -> DataFrame:
         """The rows of each key's last upsert, deletions included."""
         schema = self._schema and StructType([*self._schema, *_UPSERT_NOTES])
-        rows = self._scan(upserts, schema, where)
+        rows = self._scan(self._folders(upserts, only), schema, only)
         if len(upserts) == 1:
             return rows
-        dated = LargeGroups(*self._keys).totals(rows, _newest=F.max(_NUMBER))
+        dated = self._join(rows, rows.groupBy(*self._keys).agg(F.max(_NUMBER).alias("_newest")))
         return dated.where(F.col(_NUMBER) == F.col("_newest")).drop("_newest")
 
+    def _join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        return join_salted(rows, per_key, self._keys, F.struct(*rows.columns), how, null_safe=True)
+
+    def _folders(
+        self, commits: list[Commit], only: Selection = _EVERYTHING
+    ) -> dict[str, int | None]:
+        """The folders to read, with their parts. If none is wanted, one stays for its schema."""
+        found = [(path, part) for c in commits for part, path in self._folder.parts(c).items()]
+        if only.parts is None:
+            return dict(found)
+        return dict([entry for entry in found if entry[1] in (None, *only.parts)] or found[:1])
+
     def _scan(
-        self, commits: list[Commit], schema: StructType | None, where: Column | None = None
+        self, folders: Iterable[str], schema: StructType | None, only: Selection = _EVERYTHING
     ) -> DataFrame:
-        rows = read_parquet(self._spark, *map(self._folder.path, commits), schema=schema)
-        return rows if where is None else rows.where(where)
+        rows = read_parquet(self._spark, *folders, schema=schema)
+        if only.where is not None:
+            rows = rows.where(only.where)
+        if only.parts is not None:
+            rows = rows.where(self.part.isin(*only.parts))
+        if only.among is None:
+            return rows
+        wanted = join_salted(rows, only.among, only.among.columns, F.struct("*"), "left_semi")
+        return wanted.select(*rows.columns)
+
+
+def touched_rows(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    before: int | None = None,
+    in_all_parts: bool = False,
+) -> DataFrame:
+    """The stored rows that share their `keys` with some row of a batch.
+
+    Only the batch's parts are opened, unless its keys can lie `in_all_parts`. The range of each
+    key is pushed into the scans, and other keys are dropped before any upserts are merged.
+    """
+    is_pruned = table.part is not None and not in_all_parts
+    ends = (end(key) for key in keys for end in (F.min, F.max))
+    own_parts = F.collect_set(table.part) if is_pruned else F.lit(None)
+    parts, *bounds = batch.agg(own_parts, *ends).first()
+    in_range = all_of(
+        F.col(key).between(F.lit(low), F.lit(high))
+        for key, low, high in zip(keys, bounds[::2], bounds[1::2], strict=True)
+    )
+    return table.read(Selection(in_range, parts, batch.select(*keys).distinct()), before)
 
 
 def _public(df: DataFrame) -> DataFrame:
