@@ -1,6 +1,7 @@
 import json
 from bisect import bisect_left, bisect_right
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,32 @@ def test_quantiles_are_the_groups_own_amounts_at_about_the_right_rank(spark):
         wanted, tolerance = len(own) * row.pct / 100, len(own) / 200 + 1
         assert row.row_count == len(own)
         assert first <= last and first - tolerance <= wanted <= last + tolerance
+
+
+def violations(spark, folder: str, model: str, test: str, *columns: str):
+    written = Table(spark, f"{folder}/violations/{model}").read().where(F.col("test") == test)
+    found = ((json.loads(row.violation), row.failures) for row in written.collect())
+    return bag(*((*(record[name] for name in columns), weight) for record, weight in found))
+
+
+def test_the_source_suite_writes_each_offending_sales_row_or_key(spark, out):
+    strangers = [(9, 1, "2010-12-31", "1.00", True), (9, 2, "2010-12-31", "2.00", True)]
+    tables = {"sales": [*SALES, SALES[2], *strangers], "features": [*FEATURES, FEATURES[3]]}
+    source_suite(golden.extract(spark, **tables)).run(out)
+    unknown = violations(spark, out, "stg_sales", "known_store", "dept_id", "weekly_sales")
+    assert unknown == bag((1, 1.0, 1), (2, 2.0, 1))
+    key = "store_id", "dept_id", "store_date"
+    repeated, multiplied = (2, 1, "2010-12-31", 1), (2, 3, "2012-10-26", 1)
+    assert violations(spark, out, "fact_source", "unique", *key) == bag(repeated, multiplied)
+    assert violations(spark, out, "fact_source", "row_count", *key) == bag(multiplied)
+
+
+def test_the_mart_suite_writes_each_orphaned_version(spark, out):
+    mart, extract = golden.mart(spark), golden.extract(spark)
+    dates, pairs = mart.date_dim.where("date_id > 20101231"), mart.store_dim.where("dept_id != 2")
+    holed = replace(mart, date_dim=dates, store_dim=pairs)
+    mart_suite(holed, extract.stores.where("store_id = 1"), extract.sales).run(out)
+    orphans = partial(violations, spark, out, "fact_history")
+    assert orphans("known_pair", "store_weekly_sales") == bag((-10, 1), (200, 1))
+    assert orphans("known_date", "store_weekly_sales") == bag((100, 1), (-10, 1), (50, 1))
+    assert violations(spark, out, "store_dim", "known_store", "dept_id") == bag((1, 1), (3, 1))

@@ -11,7 +11,7 @@ from tillbook.sources.scratch import materialize
 NULL_KEY = "null_key"
 CONFLICTING_ROWS = "conflicting_rows"
 
-_AGREED = "_agreed"
+_AGREED, _ROWS = "_agreed", "_rows"
 
 
 def screen(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,14 +27,20 @@ def screen(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(
             all_of(is_constant(name) for name in values).alias(_AGREED),
             *(F.max(name).alias(name) for name in values),
+            F.count("*").alias(_ROWS),
         )
-        .select(*df.columns, _AGREED)
+        .select(*df.columns, _AGREED, _ROWS)
     )
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
     """The row of each key whose rows are equal. Of rows that differ, none is known to be right."""
-    return verdicts.where(_AGREED).drop(_AGREED)
+    return verdicts.where(_AGREED).drop(_AGREED, _ROWS)
+
+
+def repeated(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The complete keys that came more than once, with their `row_count`."""
+    return verdicts.where(F.col(_ROWS) > 1).select(*keys, F.col(_ROWS).alias("row_count"))
 
 
 def rejected(df: DataFrame, keys: Sequence[str], verdicts: DataFrame) -> DataFrame:
