@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tests import golden
 from tests.golden import FEATURES, FIRST_RUN, SALES, STORES, edited
-from tests.support import TINY_TASKS, bag, frame, rows, settings, write_tables
+from tests.support import TINY_TASKS, bag, frame, physical_plan, rows, settings, write_tables
 from tillbook.errors import BackdatedRunError, DataTestError, SchemaDriftError
 from tillbook.history.lookback import scd_evidence
 from tillbook.plans import queries
 from tillbook.plans.build import Checks, merge_tables, refresh
 from tillbook.plans.star import DEPARTMENTS_PER_BLOCK, MART_TABLES, Mart
 from tillbook.plans.warehouse import Warehouse
+from tillbook.reports.publish import read_report
+from tillbook.sources.commits import CommitFolder
 from tillbook.sources.tables import Draft, Table
 
 NEXT_DAY = FIRST_RUN + timedelta(days=1)
@@ -150,3 +152,75 @@ def test_small_stores_stay_together_and_a_huge_one_spreads_out(spark, out):
     located = tables["fact_history"].select("store_id", F.input_file_name()).distinct()
     files = dict(located.groupBy("store_id").count().collect())
     assert files[1] > 1 and files[2] == 1
+
+
+def test_a_build_writes_only_the_versions_that_differ(spark, out):
+    def history_files() -> set[Path]:
+        commits = CommitFolder(spark, f"{out}/mart_fact_history")
+        return {file for c in commits.live() for file in Path(commits.path(c)).rglob("*.parquet")}
+
+    merge_tables(Warehouse(spark, out), golden.extract(spark), FIRST_RUN)
+    first = history_files()
+    assert {file.parent.name for file in first} == {"part=20104", "part=20124"}
+
+    corrected = golden.extract(spark, sales=edited(SALES, 3, 3, "1.00"))
+    build = refresh(Warehouse(spark, out), corrected, NEXT_DAY, Checks.SKIP)
+    assert ("fact_history", 0, 1, 5, 0, 7) in rows(build.changes)
+    second = history_files()
+    assert first < second and {file.parent.name for file in second - first} == {"part=20124"}
+    added = spark.read.parquet(*map(str, second - first))
+    assert rows(added, "store_weekly_sales") == bag(("25000.50",), ("1.00",))
+
+    idle = refresh(Warehouse(spark, out), corrected, NEXT_DAY + timedelta(days=1), Checks.SKIP)
+    assert ("fact_history", 0, 0, 6, 0, 7) in rows(idle.changes)
+    assert history_files() == second
+
+
+def test_many_builds_merge_their_writes_and_lose_no_version(spark, out):
+    for day in range(11):
+        extract = golden.extract(spark, sales=edited(SALES, 3 * (day % 2), 3, day))
+        run_time = FIRST_RUN + timedelta(days=day)
+        merge_tables(Warehouse(spark, out), extract, run_time, ["fact_history"])
+    history = Warehouse(spark, out).stored("fact_history")
+    assert (history.count(), history.where("year(vrsn_end_date) = 9999").count()) == (26, 6)
+    assert len(CommitFolder(spark, f"{out}/mart_fact_history").live()) <= 8
+
+
+@pytest.mark.parametrize("build", [queries.incremental_build, queries.fact_snapshot])
+def test_a_run_dated_before_a_seeded_history_is_refused(spark, small_dir, out, build):
+    with pytest.raises(BackdatedRunError):
+        build(spark, small_dir, out, datetime(2022, 1, 1))
+    assert not list(Path(out).glob("mart_*"))
+
+
+def test_the_rehearsed_restart_interrupts_a_real_build(spark, odd_dir, out):
+    with patch.object(queries, "scratch_folder", return_value=out):
+        queries.incremental_build_restart(spark, odd_dir)
+    assert Table(spark, f"{out}/tests/source/results").next_number() == 3
+    log = Table(spark, f"{out}/build_log").read()
+    assert log.count() == 6
+    wrote = log.where("inserted + changed > 0")
+    assert rows(wrote, "table_name", "run_time") == bag(("fact_history", str(FIRST_RUN)))
+
+
+def test_facts_are_rolled_up_to_store_weeks_without_sorting(spark, small_dir):
+    steps = physical_plan(queries.store_week(spark, small_dir)).splitlines()
+    over_facts = [step for step in steps if "partial_sum(weekly_sales" in step][-1]
+    assert "HashAggregate" in over_facts
+
+
+def test_a_delivery_is_tested_and_published_and_changes_nothing_twice(spark, small_dir, out):
+    states = []
+    for run_time in (FIRST_RUN, NEXT_DAY):
+        queries.delivery_to_mart(spark, small_dir, out, run_time)
+        warehouse = Warehouse(spark, out)
+        writes = [warehouse.table(name).next_number() for name in MART_TABLES]
+        states.append((stored_rows(warehouse), writes))
+    assert states[0] == states[1]
+    before, after = (Mart.read(spark, folder) for folder in (small_dir, out))
+    kept = ["store_id", "dept_id", "insert_date"]
+    assert rows(before.store_dim, *kept) <= rows(after.store_dim, *kept)
+    assert rows(before.fact_history, *kept) < rows(after.fact_history, *kept)
+    assert Table(spark, f"{out}/tests/mart/results").read().count() == 26
+    weeks = read_report(spark, f"{out}/reports", "sales_by_date")
+    assert rows(weeks, "store_date") == rows(after.fact_current().select("store_date").distinct())

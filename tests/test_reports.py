@@ -11,7 +11,7 @@ from tillbook.functions.values import means_holiday, tidy_code
 from tillbook.plans.staging import stage
 from tillbook.plans.star import MART_TABLES
 from tillbook.reports import finishing, queries, totals
-from tillbook.reports.publish import export_reports, read_report, report_suite
+from tillbook.reports.publish import export_reports, read_release, read_report, report_suite
 from tillbook.reports.standard import REPORTS
 from tillbook.sources.tables import write_table
 
@@ -169,6 +169,14 @@ def test_a_blank_report_holds_back_the_whole_release(spark, out):
         assert rows(read_report(spark, out, report.name)) == bag(*expected)
 
 
+def test_a_release_holds_the_finished_datasets_too(spark, small_dir, out):
+    manifest = queries.publish_finished_reports(spark, small_dir, out)
+    names = [row.dataset for row in manifest.collect()]
+    assert len(names) == 5
+    for name, released in read_release(spark, out, *names, "sales_by_date").items():
+        assert rows(released) == rows(getattr(queries, name)(spark, small_dir))
+
+
 def test_report_tests_name_the_empty_report(spark, out):
     results = report_suite(golden.mart(spark, features=WITHOUT_CPI)).run(out)
     assert rows(results.where("NOT passed"), "model", "test") == bag(

@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 
 from tests.support import bag, frame, physical_plan, rows
 from tillbook.operators.scd import (
+    DIFFERS,
     OUTCOME,
-    count_outcomes,
+    outcome_counts,
     scd1_changes,
     scd1_merge,
     scd2_snapshot,
@@ -20,6 +21,7 @@ DIMENSION = f"{SOURCE}, insert_date timestamp_ntz, update_date timestamp_ntz"
 HISTORY = f"{DIMENSION}, vrsn_start_date timestamp_ntz, vrsn_end_date timestamp_ntz"
 T0, T1, T2 = (f"2024-01-0{day} 00:00:00" for day in (1, 2, 3))
 OPEN = "9999-12-31 00:00:00"
+NOTES = OUTCOME, DIFFERS
 
 
 def snapshot(history, source, at):
@@ -45,10 +47,10 @@ def test_type_1_transitions(spark):
     source = frame(spark, SOURCE, (1, 5, None), (2, None, 5), (4, None, None))
     merged = scd1_merge(target, source, ["k"], ["a", "b"], datetime.fromisoformat(T2))
     assert rows(merged) == bag(
-        (1, 5, None, T0, T0, "unchanged"),
-        (2, None, 5, T0, T2, "changed"),
-        (3, 5, 5, T0, T1, "kept"),
-        (4, None, None, T2, T2, "inserted"),
+        (1, 5, None, T0, T0, "unchanged", False),
+        (2, None, 5, T0, T2, "changed", True),
+        (3, 5, 5, T0, T1, "kept", False),
+        (4, None, None, T2, T2, "inserted", True),
     )
     assert rows(scd1_changes(target, source, ["k"], ["a", "b"]), "k") == bag((2,), (4,))
 
@@ -64,7 +66,7 @@ def test_type_2_closes_all_current_versions_of_a_changed_key(spark):
         (3, 5, 5, T0, T0, T0, T1),
     )
     merged = snapshot(history, frame(spark, SOURCE, (1, 6, 5), (2, 5, 5), (3, 5, 5)), T2)
-    assert rows(merged.drop(OUTCOME)) == bag(
+    assert rows(merged.drop(*NOTES)) == bag(
         (1, 5, 5, T0, T2, T0, T2),
         (1, 6, 5, T1, T2, T1, T2),
         (1, 6, 5, T2, T2, T2, OPEN),
@@ -73,12 +75,13 @@ def test_type_2_closes_all_current_versions_of_a_changed_key(spark):
         (3, 5, 5, T0, T1, T0, T1),
         (3, 5, 5, T2, T2, T2, OPEN),
     )
-    assert rows(count_outcomes(merged)) == bag((1, 1, 1, 0, 7))
+    assert rows(merged.agg(*outcome_counts())) == bag((1, 1, 1, 0, 7))
+    assert rows(merged.where(DIFFERS).drop(*NOTES)) == rows(merged.drop(*NOTES)) - rows(history)
 
 
 def test_a_corrected_rerun_replaces_its_own_version(spark):
     history = frame(spark, HISTORY, (1, 4, 4, T0, T1, T0, T1), (1, 5, 5, T1, T1, T1, OPEN))
-    assert rows(snapshot(history, frame(spark, SOURCE, (1, 6, 6)), T1).drop(OUTCOME)) == bag(
+    assert rows(snapshot(history, frame(spark, SOURCE, (1, 6, 6)), T1).drop(*NOTES)) == bag(
         (1, 4, 4, T0, T1, T0, T1), (1, 6, 6, T1, T1, T1, OPEN)
     )
 
@@ -106,7 +109,7 @@ def test_type_2_agrees_with_a_row_by_row_model(spark, loads):
                 if old:
                     expected[expected.index(old)] = (*old[:4], at, old[5], at)
         source = frame(spark, SOURCE, *((key, *tracked) for key, tracked in load.items()))
-        written = rows(snapshot(history, source, at).drop(OUTCOME))
+        written = rows(snapshot(history, source, at).drop(*NOTES))
         assert written == bag(*expected)
         history = frame(spark, HISTORY, *written)
 

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CALENDAR_COLUMNS = ("sales_year", "sales_month", "week_of_year")
+
 
 def moment(when: datetime) -> Column:
     """A zone-less timestamp literal. `F.lit` would shift it by the local time zone."""
@@ -35,8 +37,5 @@ def date_of_id(key: str) -> Column:
 
 def calendar_columns(date: str) -> list[Column]:
     """Calendar year and month, and the ISO week: 2021-01-01 is year 2021 but week 53."""
-    return [
-        F.year(date).alias("sales_year"),
-        F.month(date).alias("sales_month"),
-        F.weekofyear(date).alias("week_of_year"),
-    ]
+    parts = F.year, F.month, F.weekofyear
+    return [part(date).alias(name) for part, name in zip(parts, CALENDAR_COLUMNS, strict=True)]

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import moment, timestamp_text
 from tillbook.functions.values import all_of
-from tillbook.operators.groups import Groups, SmallGroups, by_group_size, max_group_rows
+from tillbook.operators.groups import (
+    Groups,
+    SmallGroups,
+    by_group_size,
+    groups_fit_tasks,
+    max_group_rows,
+)
 from tillbook.operators.joins import join_null_safe
 
 START, END = "vrsn_start_date", "vrsn_end_date"
@@ -23,6 +29,8 @@ OPEN_END = datetime(9999, 12, 31)
 # Merges say what became of each key in this column, on exactly one of the key's rows.
 OUTCOME = "_outcome"
 OUTCOMES = ("inserted", "changed", "unchanged", "kept")
+# True on the rows of a merge result that the stored table does not hold as they are.
+DIFFERS = "_differs"
 
 
 def with_audit(df: DataFrame, run_time: datetime) -> DataFrame:
@@ -58,10 +66,10 @@ def with_end_as_text(history: DataFrame) -> DataFrame:
     return history.withColumn(END, timestamp_text(END))
 
 
-def count_outcomes(merged: DataFrame) -> DataFrame:
-    """One row: the keys of a merge result by outcome, and its rows as `rows_after`."""
+def outcome_counts() -> list[Column]:
+    """Aggregates over a merge result: its keys by outcome, and its rows as `rows_after`."""
     counts = [F.count_if(F.col(OUTCOME) == name).alias(name) for name in OUTCOMES]
-    return merged.agg(*counts, F.count("*").alias("rows_after"))
+    return [*counts, F.count("*").alias("rows_after")]
 
 
 def scd1_changes(
@@ -78,13 +86,13 @@ def scd1_merge(
     tracked: Sequence[str],
     run_time: datetime,
 ) -> DataFrame:
-    """Upsert `source` into a dimension and return all its rows, with their `OUTCOME`.
+    """Upsert `source` into a dimension and return all its rows, with `OUTCOME` and `DIFFERS`.
 
     A changed row takes the source's values and the run time as `update_date`, and keeps its
     `insert_date`. Without a target every row is inserted.
     """
     if target is None:
-        return with_audit(source, run_time).withColumn(OUTCOME, F.lit("inserted"))
+        return _all_inserted(with_audit(source, run_time))
 
     values = [name for name in source.columns if name not in keys]
     stored = target.withColumn("_stored", F.lit(True))
@@ -110,6 +118,7 @@ def scd1_merge(
             taking("insert_date", inserted, now),
             taking("update_date", written, now),
             OUTCOME,
+            written.alias(DIFFERS),
         )
     )
 
@@ -128,19 +137,19 @@ def scd2_snapshot(
     run_time: datetime,
     cluster: Column | None = None,
 ) -> DataFrame:
-    """Snapshot `source` into a history and return all its versions, with each key's `OUTCOME`.
+    """Snapshot `source` into a history and return all its versions, with `OUTCOME` and `DIFFERS`.
 
     A source row opens a version unless its key has current versions that all equal it. Opening
     one closes all the key's current versions, which also heals a key that had several.
 
     Current versions and source rows meet in a single shuffle, and closed versions pass straight
     through. `cluster`, a function of the keys, says which keys to keep together in that shuffle
-    and so in the written files.
+    and so in the written files. If a cluster is too large for a task, keys go by themselves.
     """
     opened = scd2_initial(source, run_time)
+    cluster = F.xxhash64(*keys) if cluster is None else cluster
     if history is None:
-        first_load = _clustered(opened, keys, cluster).drop("_cluster")
-        return first_load.withColumn(OUTCOME, F.lit("inserted"))
+        return _all_inserted(_clustered(opened, cluster).drop("_cluster"))
 
     incoming, outcome, values = F.col("_incoming"), F.col(OUTCOME), F.struct(*tracked)
 
@@ -158,8 +167,8 @@ def scd2_snapshot(
 
     current = current_versions(history).withColumn("_incoming", F.lit(False))
     both = current.unionByName(opened.withColumn("_incoming", F.lit(True)))
-    if has_small_keys(history):
-        decided = compare(_clustered(both, keys, cluster), SmallGroups("_cluster", *keys))
+    if groups_fit_tasks(current, cluster):
+        decided = compare(_clustered(both, cluster), SmallGroups("_cluster", *keys))
     else:
         decided = by_group_size(both, keys, compare)
 
@@ -171,9 +180,10 @@ def scd2_snapshot(
     merged = (
         decided.where(~not_needed & ~replaced)
         .withColumn(END, F.when(closing, moment(run_time)).otherwise(F.col(END)))
-        .select(*opened.columns, F.when(speaks_for_key, outcome).alias(OUTCOME))
+        .withColumns({OUTCOME: F.when(speaks_for_key, outcome), DIFFERS: incoming | closing})
+        .select(*opened.columns, OUTCOME, DIFFERS)
     )
-    closed_before = history.where(~is_current())
+    closed_before = history.where(~is_current()).withColumn(DIFFERS, has_stale_audit())
     return scd2_close_audit(merged.unionByName(closed_before, allowMissingColumns=True))
 
 
@@ -183,9 +193,12 @@ def scd2_close_audit(history: DataFrame) -> DataFrame:
     return history.withColumn("update_date", repaired)
 
 
-def _clustered(rows: DataFrame, keys: Sequence[str], cluster: Column | None) -> DataFrame:
-    rows = rows.withColumn("_cluster", F.hash(*keys) if cluster is None else cluster)
-    return rows.repartition("_cluster").sortWithinPartitions("_cluster", *keys)
+def _all_inserted(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({OUTCOME: F.lit("inserted"), DIFFERS: F.lit(True)})
+
+
+def _clustered(rows: DataFrame, cluster: Column) -> DataFrame:
+    return rows.withColumn("_cluster", cluster).repartition("_cluster")
 
 
 def _outcome(is_stored: Column, in_source: Column, is_same: Column) -> Column:

@@ -1,20 +1,68 @@
 """The whole way in one call: landed CSV files, raw tables, star schema, report."""
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import date_id
 from tillbook.functions.values import sum_recorded
+from tillbook.operators.scd import current_versions
 from tillbook.plans.build import Checks, refresh
+from tillbook.plans.corrections import plan_corrections
 from tillbook.plans.staging import Extract
-from tillbook.plans.warehouse import Warehouse
+from tillbook.plans.star import MART_TABLES, Mart, date_dim
+from tillbook.plans.warehouse import TRACKED, Warehouse
+from tillbook.quality.suites import mart_suite, source_suite
 from tillbook.reports.finishing import normalize_result
-from tillbook.schemas import MARKDOWNS
+from tillbook.reports.publish import export_reports
+from tillbook.schemas import FACT_KEY, MARKDOWNS, PAIR_KEY
+from tillbook.session import in_parallel
 from tillbook.sources.landing import load_landing
 from tillbook.sources.tables import write_table
 
 
+def apply_delivery(warehouse: Warehouse, landing: str, run_time: datetime) -> Mart:
+    """Apply the CSV files of one partial delivery to a stored mart, test it and republish reports.
+
+    The files are loaded under `deliveries/<run time>`, the tests are recorded in `tests/` without
+    stopping the run, and the reports go to `reports/`. Applying a delivery again changes no row,
+    so a run that stopped anywhere is finished by repeating it.
+    """
+    spark, root = warehouse.spark, warehouse.root
+    tables = [warehouse.stored(name) for name in MART_TABLES]
+    if any(table is None for table in tables):
+        raise FileNotFoundError(f"a partial delivery needs a whole mart at {root} or its seed")
+    stored = Mart(*tables)
+    warehouse.check_run_time(run_time)
+    loaded = f"{root}/deliveries/{run_time:%Y%m%dT%H%M%S}"
+    load = partial(load_landing, spark, landing, loaded)
+    in_parallel(spark, load, partial(warehouse.start_from, stored))
+    delivered = Extract.read(spark, loaded)
+    screened = warehouse.screen_extract(delivered)
+
+    weeks = date_dim(screened.sales, screened.features)
+    changes = plan_corrections(warehouse, screened, screened, weeks, run_time)
+    writes = (partial(warehouse.table(name).draft_upsert, rows) for name, rows in changes.items())
+    for draft in in_parallel(spark, *writes):
+        if not draft.written.isEmpty():
+            draft.publish()
+
+    mart = Mart.read(spark, root)
+    stores = _with_stored_stores(delivered.stores, stored.store_dim)
+    new_keys = screened.sales.select(*PAIR_KEY, date_id("store_date"))
+    all_keys = current_versions(stored.fact_history).select(*FACT_KEY).union(new_keys).distinct()
+    in_parallel(
+        spark,
+        lambda: source_suite(replace(delivered, stores=stores)).run(f"{root}/tests/source"),
+        lambda: mart_suite(mart, stores, all_keys).run(f"{root}/tests/mart"),
+        partial(export_reports, mart, f"{root}/reports"),
+    )
+    return mart
+
+
 def load_build_report(
     spark: SparkSession,
     landing: str,
@@ -41,3 +89,10 @@ def store_summary(weeks: DataFrame) -> DataFrame:
         F.sum("weekly_sales").alias("total_sales"),
         F.sum(sum_recorded(MARKDOWNS)).alias("total_markdown"),
     )
+
+
+def _with_stored_stores(delivered: DataFrame, store_dim: DataFrame) -> DataFrame:
+    """The store list that a full extract would have brought."""
+    attributes = (F.max(name).alias(name) for name in TRACKED["store_dim"])
+    stored = store_dim.groupBy("store_id").agg(*attributes)
+    return delivered.unionByName(stored.join(delivered, "store_id", "left_anti"))

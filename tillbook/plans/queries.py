@@ -3,20 +3,28 @@
 The folder itself is never written to. Builds and merges go to `output`, or to scratch space.
 """
 
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.scd import is_current, scd1_changes, with_audit, with_end_as_text
+from tillbook.operators.scd import (
+    START,
+    current_versions,
+    is_current,
+    scd1_changes,
+    with_audit,
+    with_end_as_text,
+)
 from tillbook.operators.screening import accepted, screen
 from tillbook.plans import star
-from tillbook.plans.build import DIMENSIONS, merge_tables, refresh
-from tillbook.plans.end_to_end import load_build_report
+from tillbook.plans.build import merge_tables, refresh
+from tillbook.plans.end_to_end import apply_delivery, load_build_report
 from tillbook.plans.staging import STAGED_KEYS, Extract, read_staged
 from tillbook.plans.star import read_facts, read_history, read_store_weeks, register_views
-from tillbook.plans.warehouse import TRACKED, Warehouse
-from tillbook.schemas import PAIR_KEY
+from tillbook.plans.warehouse import TRACKED, Merge, Warehouse
+from tillbook.schemas import FACT_KEY, FACT_VALUES, PAIR_KEY
 from tillbook.sources.queries import unpack_delivery
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import scan_source
@@ -65,7 +73,7 @@ def date_dim_merge(
 ) -> DataFrame:
     """Upsert every date of the extract into the week dimension and return all of it."""
     sales, features = (read_staged(spark, data_dir, kind) for kind in ("sales", "features"))
-    warehouse = _warehouse(spark, output, seed=data_dir)
+    warehouse = _warehouse(spark, output, run_time, data_dir)
     return warehouse.merge("date_dim", star.date_dim(sales, features), run_time)
 
 
@@ -73,7 +81,7 @@ def store_dim_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Upsert every pair of the extract into the store dimension and return all of it."""
-    warehouse = _warehouse(spark, output, seed=data_dir)
+    warehouse = _warehouse(spark, output, run_time, data_dir)
     warehouse.verify(["store_dim"])
     verdicts = _verdicts(spark, data_dir, "stores")
     warehouse.quarantine("stores", stg_stores(spark, data_dir), verdicts)
@@ -93,7 +101,7 @@ def fact_snapshot(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Snapshot the extract into the fact history and return every version."""
-    warehouse = _warehouse(spark, output, seed=data_dir)
+    warehouse = _warehouse(spark, output, run_time, data_dir)
     screened = warehouse.screen_extract(Extract.read(spark, data_dir, verify=True))
     merged = merge_tables(warehouse, screened, run_time, ["fact_history"])
     return with_end_as_text(merged["fact_history"])
@@ -104,7 +112,7 @@ def first_build(
 ) -> DataFrame:
     """Build and test a new mart from the extract, and return its current facts."""
     extract = Extract.read(spark, data_dir, verify=True)
-    return refresh(_warehouse(spark, output), extract, run_time).mart.fact_current()
+    return refresh(_warehouse(spark, output, run_time), extract, run_time).mart.fact_current()
 
 
 def incremental_build(
@@ -112,7 +120,7 @@ def incremental_build(
 ) -> DataFrame:
     """Bring the stored mart up to the extract, test it, and count what changed in each table."""
     extract = Extract.read(spark, data_dir, verify=True)
-    return refresh(_warehouse(spark, output, seed=data_dir), extract, run_time).changes
+    return refresh(_warehouse(spark, output, run_time, data_dir), extract, run_time).changes
 
 
 def incremental_build_restart(
@@ -120,18 +128,22 @@ def incremental_build_restart(
 ) -> DataFrame:
     """Rehearse an interrupted build, and return each store's versions and sales after it.
 
-    The first build stops once the dimensions are written, the second finishes it, and the third
-    comes a day later with nothing to do. They share nothing but the stored tables.
+    The first build dies once the dimensions are published, the second finishes it, and the third
+    comes a day later with nothing to do. Each reads and tests the extract for itself, and they
+    share nothing but the stored tables.
     """
     root = scratch_folder(spark, "warehouse")
-    interrupted = Warehouse(spark, root, seed=data_dir)
-    screened = interrupted.screen_extract(Extract.read(spark, data_dir, verify=True))
-    merge_tables(interrupted, screened, run_time, DIMENSIONS)
 
-    for moment in (run_time, run_time + timedelta(days=1)):
-        restarted = Warehouse(spark, root, seed=data_dir)
-        tables = merge_tables(restarted, restarted.last_screened(), moment)
-    return _growth_per_store(read_history(spark, data_dir), tables["fact_history"])
+    def build(kind: type[Warehouse], when: datetime) -> DataFrame:
+        warehouse = kind(spark, root, seed=data_dir, trial=run_time is RUN_TIME)
+        extract = Extract.read(spark, data_dir, verify=True)
+        return refresh(warehouse, extract, when).mart.fact_history
+
+    with suppress(_Interruption):
+        build(_DyingWarehouse, run_time)
+    build(Warehouse, run_time)
+    history = build(Warehouse, run_time + timedelta(days=1))
+    return _growth_per_store(read_history(spark, data_dir), history)
 
 
 def files_to_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -141,8 +153,34 @@ def files_to_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     return load_build_report(spark, landing, f"{work}/warehouse", run_time)
 
 
-def _warehouse(spark: SparkSession, output: str | None, seed: str | None = None) -> Warehouse:
-    return Warehouse(spark, output or scratch_folder(spark, "warehouse"), seed)
+def delivery_to_mart(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Apply the archived partial delivery to the stored mart, and return its current versions."""
+    work = scratch_folder(spark, "delivery")
+    landing = unpack_delivery(spark, data_dir, work).land(f"{work}/landing")
+    mart = apply_delivery(_warehouse(spark, output, run_time, data_dir), landing, run_time)
+    return current_versions(mart.fact_history).select(*FACT_KEY, *FACT_VALUES, START)
+
+
+class _Interruption(Exception):
+    """The rehearsed failure of a build."""
+
+
+class _DyingWarehouse(Warehouse):
+    """A warehouse that fails when the history, fully drafted, is about to be published."""
+
+    def publish(self, name: str, merge: Merge) -> DataFrame:
+        if name == "fact_history":
+            raise _Interruption
+        return super().publish(name, merge)
+
+
+def _warehouse(
+    spark: SparkSession, output: str | None, run_time: datetime, seed: str | None = None
+) -> Warehouse:
+    trial = output is None and run_time is RUN_TIME
+    return Warehouse(spark, output or scratch_folder(spark, "warehouse"), seed, trial)
 
 
 def _verdicts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

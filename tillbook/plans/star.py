@@ -1,20 +1,23 @@
 """The star schema: what each stored table should hold, and the two views that reports read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import calendar_columns, date_id
 from tillbook.functions.values import yes_no
-from tillbook.operators.joins import splittable
-from tillbook.operators.scd import current_versions, has_small_keys
+from tillbook.operators.groups import groups_fit_tasks
+from tillbook.operators.joins import join_salted
+from tillbook.operators.scd import START, current_versions
 from tillbook.schemas import (
     CONDITIONS,
     FACT_KEY,
     FACT_VALUES,
     MARKDOWNS,
+    MONEY_TOTAL,
     PAIR_KEY,
     STORE_WEEK_KEY,
 )
@@ -22,6 +25,8 @@ from tillbook.sources.tables import scan_source
 
 MART_TABLES = ("date_dim", "store_dim", "fact_history")
 DEPARTMENTS_PER_BLOCK = 128
+WEEK_LABELS = ("isholiday", "store_type")
+_NAMING = RLock()
 
 
 def department_block() -> Column:
@@ -33,6 +38,11 @@ def department_block() -> Column:
     return F.expr(f"dept_id DIV {DEPARTMENTS_PER_BLOCK}")
 
 
+def quarter() -> Column:
+    """The quarter of a row's `date_id`, as YYYYQ. The fact history is stored by quarter."""
+    return F.expr("date_id DIV 10000 * 10 + (date_id DIV 100 % 100 + 2) DIV 3")
+
+
 def week_flags(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Each date of either table, null included, with its rows counted by holiday flag."""
     flag = F.col("is_holiday")
@@ -64,19 +74,20 @@ def date_dim(sales: DataFrame, features: DataFrame) -> DataFrame:
 def store_dim(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per store-department pair with sales. `stores` holds one row per store."""
     pairs = sales.select(*PAIR_KEY).dropna().distinct()
-    return pairs.join(stores, "store_id", "left")
+    return join_salted(pairs, stores, ["store_id"], F.col("dept_id"), "left")
 
 
 def fact_source(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """Each sales row with its store's size and its week's conditions, null where unknown.
 
-    `features` and `stores` hold one row per key, so no sales row is lost or multiplied. Both grow
-    with the chain, so Spark chooses each join from their measured size and splits hot keys. The
-    conditions come last, so that the rows are still narrow in both shuffles.
+    `features` and `stores` hold one row per key, so no sales row is lost or multiplied. Once either
+    is too large to broadcast, a big store's rows are spread over tasks. The conditions come last,
+    so that the rows are still narrow in both shuffles.
     """
+    row, conditions = F.struct(*sales.columns), features.select(*STORE_WEEK_KEY, *CONDITIONS)
+    sized = join_salted(sales, stores.select("store_id", "store_size"), ["store_id"], row, "left")
     return (
-        sales.join(stores.select("store_id", "store_size"), "store_id", "left")
-        .join(features.select(*STORE_WEEK_KEY, *CONDITIONS), list(STORE_WEEK_KEY), "left")
+        join_salted(sized, conditions, STORE_WEEK_KEY, row, "left", keys_of=sales)
         .withColumn("date_id", date_id("store_date"))
         .withColumnRenamed("weekly_sales", "store_weekly_sales")
         .select(*FACT_KEY, *FACT_VALUES)
@@ -90,17 +101,17 @@ def fact_current(history: DataFrame, dates: DataFrame, pairs: DataFrame) -> Data
     restates the past; the size is the fact's own.
 
     The store dimension grows with the chain. Once it is too large to broadcast, a join by pair
-    would scatter each store-week over all tasks, so it is joined by `department_block` instead.
+    would scatter each store-week over all tasks, so it is joined by `department_block` instead. The
+    fullest blocks are spread by week and version. The calendar bounds the date dimension.
     """
     block = department_block().alias("block")
     departments = F.collect_set("dept_id").alias("departments")
-    blocks = splittable(pairs.groupBy("store_id", block, "store_type").agg(departments))
+    blocks = pairs.groupBy("store_id", block, "store_type").agg(departments)
+    current = current_versions(history).select("*", block)
     return (
-        current_versions(history)
-        .select("*", block)
-        .join(blocks, ["store_id", "block"])
+        join_salted(current, blocks, ["store_id", "block"], F.struct("date_id", START))
         .where(F.array_contains("departments", F.col("dept_id")))
-        .join(dates.select("date_id", "store_date", "isholiday"), "date_id")
+        .join(F.broadcast(dates.select("date_id", "store_date", "isholiday")), "date_id")
         .select(
             *FACT_KEY,
             "store_date",
@@ -115,26 +126,38 @@ def fact_current(history: DataFrame, dates: DataFrame, pairs: DataFrame) -> Data
 def store_week(facts: DataFrame) -> DataFrame:
     """Current facts per store and week: sales are summed and everything else is taken once.
 
-    Where departments disagree the largest value is taken, so the result is repeatable.
+    Where departments disagree the largest value is taken, so the result is repeatable. The
+    largest of some texts can only be found by sorting, so the facts are first rolled up by their
+    `WEEK_LABELS` too. Facts without those columns skip the second step.
     """
 
-    def once(*names: str):
-        return [F.max(name).alias(name) for name in names]
+    def roll_up(rows: DataFrame, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+        once = [F.max(name).alias(name) for name in (*labels, "store_size", *conditions)]
+        return rows.groupBy(*keys).agg(F.sum("weekly_sales").alias("weekly_sales"), *once)
 
-    rolled_up = facts.groupBy(*STORE_WEEK_KEY).agg(
-        *once("isholiday", "store_type", "store_size"),
-        F.sum("store_weekly_sales").alias("weekly_sales"),
-        F.max("store_temperature").alias("temperature"),
-        *once("fuel_price", "cpi", "unemployment", *MARKDOWNS),
-    )
-    measures = rolled_up.columns[len(STORE_WEEK_KEY) :]
-    return rolled_up.select(*STORE_WEEK_KEY, *calendar_columns("store_date"), *measures)
+    conditions = ("temperature", "fuel_price", "cpi", "unemployment", *MARKDOWNS)
+    labels = [name for name in WEEK_LABELS if name in facts.columns]
+    names = {"store_weekly_sales": "weekly_sales", "store_temperature": "temperature"}
+    weeks = roll_up(facts.withColumnsRenamed(names), [*STORE_WEEK_KEY, *labels])
+    if labels:
+        weeks = roll_up(weeks, STORE_WEEK_KEY, labels)
+    sales = F.col("weekly_sales").cast(MONEY_TOTAL)
+    calendar = calendar_columns("store_date")
+    return weeks.select(*STORE_WEEK_KEY, *calendar, *labels, "store_size", sales, *conditions)
 
 
 def register_views(views: Mapping[str, DataFrame]) -> None:
     """Make tables available to `spark.sql` under the given names."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    with _NAMING:
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+
+
+def query_views(spark: SparkSession, views: Mapping[str, DataFrame], statement: str) -> DataFrame:
+    """Run SQL over these very tables, even while other threads register views of their own."""
+    with _NAMING:
+        register_views(views)
+        return spark.sql(statement)
 
 
 @dataclass(frozen=True)
@@ -173,16 +196,18 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
 def read_facts_by_pair(spark: SparkSession, folder: str) -> DataFrame:
     """The current facts, arranged so that all work on each pair's series shares one shuffle.
 
-    That shuffle comes before any aggregation, so it is left out if some key might be hot.
+    That shuffle comes before any aggregation, so it is left out if a pair is too large for a task.
     """
     mart = Mart.read(spark, folder)
     facts = mart.fact_current()
-    return facts.repartition(*PAIR_KEY) if has_small_keys(mart.fact_history) else facts
+    is_even = groups_fit_tasks(current_versions(mart.fact_history), *PAIR_KEY)
+    return facts.repartition(*PAIR_KEY) if is_even else facts
 
 
-def read_store_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    """The store-weeks of the mart stored in a folder."""
-    return Mart.read(spark, folder).store_week()
+def read_store_weeks(spark: SparkSession, folder: str, labels: bool = True) -> DataFrame:
+    """The store-weeks of the mart stored in a folder. Leaving out the labels saves a shuffle."""
+    facts = read_facts(spark, folder)
+    return store_week(facts if labels else facts.drop(*WEEK_LABELS))
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

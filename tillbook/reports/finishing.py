@@ -27,8 +27,8 @@ def normalize_result(df: DataFrame, keep_exact: Sequence[str] = ()) -> DataFrame
     columns = []
     for field in df.schema:
         as_float = isinstance(field.dataType, DecimalType) and field.name not in keep_exact
-        column = df[field.name].cast("double") if as_float else df[field.name]
-        columns.append(column.alias(field.name.lower()))
+        column = df["`{}`".format(field.name.replace("`", "``"))]
+        columns.append((column.cast("double") if as_float else column).alias(field.name.lower()))
     return df.select(*columns)
 
 

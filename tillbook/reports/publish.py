@@ -1,38 +1,77 @@
-"""Publish the ten reports together, or not at all."""
+"""Publish the ten reports and their five finished chart datasets together, or not at all."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.values import sum_recorded
+from tillbook.functions.values import sum_or_zero, sum_recorded
 from tillbook.operators.joins import union_all
-from tillbook.plans.star import Mart, store_week
+from tillbook.plans.star import Mart, query_views, store_week
 from tillbook.quality.checks import check_expression, check_has_numbers, check_not_empty, has_number
 from tillbook.quality.suite import ModelTests, Suite
+from tillbook.reports import finishing, standard
 from tillbook.reports.standard import REPORTS, Report
 from tillbook.session import in_parallel, literal_rows
 from tillbook.sources.commits import CommitFolder
-from tillbook.sources.parquet import read_parquet
+from tillbook.sources.parquet import read_parquet, write_parquet
 from tillbook.sources.scratch import materialize
 
-_MANIFEST = "report_no int, row_count bigint, control_total double, published boolean"
+_CONTROLS = "row_count bigint, control_total double, published boolean"
 
 
-def export_reports(mart: Mart, output: str) -> DataFrame:
-    """Compute all reports and publish them as one release under `output`.
+@dataclass(frozen=True)
+class Release:
+    """The size and control total of each report and each finished dataset of one release."""
+
+    reports: DataFrame
+    finished: DataFrame
+
+
+@dataclass(frozen=True)
+class _Dataset:
+    """Exact figures, the measures that must hold a number, and what is written for readers."""
+
+    figures: DataFrame
+    measures: tuple[str, ...]
+    control_total: Column
+    shown: DataFrame
+
 
-    If any report is empty or holds no finite number, nothing is written there and the previous
-    release stays in force. Returns a row per report with its size and control total.
+def export_release(mart: Mart, output: str) -> Release:
+    """Compute all fifteen datasets from one state of the mart, and publish them under `output`.
+
+    If any is empty or holds no finite number, nothing is written there and the previous release
+    stays in force.
     """
     spark = mart.fact_history.sparkSession
-    datasets = _compute_reports(mart)
-    controls = union_all(_control_row(*item) for item in datasets.items()).collect()
-    publishable = all(row.rows_with_numbers > 0 for row in controls)
-    if publishable:
-        _release(spark, datasets, output)
-    manifest = [(row.report_no, row.row_count, row.control_total, publishable) for row in controls]
-    return literal_rows(spark, manifest, _MANIFEST)
+    weeks, figures = _compute_reports(mart)
+    reports = {report.name: _report_dataset(report, rows) for report, rows in figures.items()}
+    finished = _finished_datasets(weeks, figures)
+    datasets = reports | finished
+    rows = union_all(_control_row(*item) for item in datasets.items()).collect()
+    if publishable := all(row.rows_with_numbers > 0 for row in rows):
+        _write_release(spark, datasets, output)
+    controls = {row.dataset: (row.row_count, row.control_total, publishable) for row in rows}
+    numbered = [(report.number, *controls[report.name]) for report in REPORTS]
+    named = [(name, *controls[name]) for name in finished]
+    return Release(
+        literal_rows(spark, numbered, f"report_no int, {_CONTROLS}"),
+        literal_rows(spark, named, f"dataset string, {_CONTROLS}"),
+    )
+
+
+def export_reports(mart: Mart, output: str) -> DataFrame:
+    """Publish a release, and return a row per report with its size and control total."""
+    return export_release(mart, output).reports
+
+
+def export_sql(mart: Mart, statement: str, output: str) -> DataFrame:
+    """Save the whole result of a query over the mart's views, ready to chart, and return it."""
+    result = query_views(mart.fact_history.sparkSession, mart.views(), statement)
+    return write_parquet(finishing.normalize_result(result), output)
 
 
 def report_suite(mart: Mart) -> Suite:
@@ -40,7 +79,7 @@ def report_suite(mart: Mart) -> Suite:
     all_sales = mart.fact_current().agg(F.sum("store_weekly_sales")).first()[0]
     in_facts = F.lit(all_sales).alias("in_facts")
     models = []
-    for report, dataset in _compute_reports(mart).items():
+    for report, dataset in _compute_reports(mart)[1].items():
         tests = ModelTests(report.name)
         tests.expect_none("not_empty", check_not_empty(dataset))
         tests.expect_none("has_numbers", check_has_numbers(dataset, report.measures))
@@ -53,32 +92,66 @@ def report_suite(mart: Mart) -> Suite:
 
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     """One dataset of the latest release under `output`."""
-    return read_parquet(spark, f"{CommitFolder(spark, output).latest_path()}/{name}")
+    return read_release(spark, output, name)[name]
+
+
+def read_release(spark: SparkSession, output: str, *names: str) -> dict[str, DataFrame]:
+    """Several datasets, all of the same release even if another is published meanwhile."""
+    release = CommitFolder(spark, output).latest_path()
+    return {name: read_parquet(spark, f"{release}/{name}") for name in names}
 
 
-def _compute_reports(mart: Mart) -> dict[Report, DataFrame]:
+def _compute_reports(mart: Mart) -> tuple[DataFrame, dict[Report, DataFrame]]:
+    """The store-weeks, and the figures of each report."""
     facts = mart.fact_current()
     # Nine reports read the store-week view, so the facts are rolled up once for all of them.
-    views = {"fact_current": facts, "store_week": materialize(store_week(facts))}
+    weeks = materialize(store_week(facts))
+    views = {"fact_current": facts, "store_week": weeks}
     steps = [partial(materialize, report.compute(views[report.view])) for report in REPORTS]
-    return dict(zip(REPORTS, in_parallel(facts.sparkSession, *steps), strict=True))
+    return weeks, dict(zip(REPORTS, in_parallel(facts.sparkSession, *steps), strict=True))
+
+
+def _report_dataset(report: Report, figures: DataFrame) -> _Dataset:
+    total = sum_recorded(map(F.sum, report.measures))
+    return _Dataset(figures, report.measures, total, report.present(figures))
+
 
+def _finished_datasets(
+    weeks: DataFrame, figures: Mapping[Report, DataFrame]
+) -> dict[str, _Dataset]:
+    """The chart datasets. Where one shows its figures twice over, the control total takes one."""
 
-def _control_row(report: Report, dataset: DataFrame) -> DataFrame:
-    return dataset.agg(
-        F.lit(report.number).alias("report_no"),
+    def dataset(rows: DataFrame, measure: str, counted: str = "true") -> _Dataset:
+        total = F.sum(F.when(F.expr(counted), F.col(measure)))
+        return _Dataset(rows, (measure,), total, finishing.normalize_result(rows))
+
+    bands = finishing.sales_by_temperature_band(figures[standard.BY_TEMPERATURE_YEAR])
+    series = finishing.markdown_series(figures[standard.MARKDOWNS_BY_YEAR_STORE])
+    shares = finishing.store_type_share(figures[standard.BY_STORE_TYPE])
+    parts = finishing.sales_by_calendar_part(figures[standard.BY_DATE])
+    coverage = dataset(finishing.markdown_coverage(weeks), "recorded_weeks")
+    return {
+        "sales_by_temperature_band": dataset(bands.sort("sales_year", "band_key"), "total_sales"),
+        "markdown_series": dataset(series, "total", "selection = 'All stores'"),
+        "markdown_coverage": replace(coverage, control_total=sum_or_zero("recorded_weeks")),
+        "store_type_share": dataset(shares, "total_sales"),
+        "sales_by_calendar_part": dataset(parts, "total_sales", "grain = 'year'"),
+    }
+
+
+def _control_row(name: str, dataset: _Dataset) -> DataFrame:
+    return dataset.figures.agg(
+        F.lit(name).alias("dataset"),
         F.count("*").alias("row_count"),
-        F.count_if(has_number(report.measures)).alias("rows_with_numbers"),
-        sum_recorded(map(F.sum, report.measures)).cast("double").alias("control_total"),
+        F.count_if(has_number(dataset.measures)).alias("rows_with_numbers"),
+        dataset.control_total.cast("double").alias("control_total"),
     )
 
 
-def _release(spark: SparkSession, figures: dict[Report, DataFrame], output: str) -> None:
+def _write_release(spark: SparkSession, datasets: Mapping[str, _Dataset], output: str) -> None:
     releases = CommitFolder(spark, output)
     release = releases.begin("release")
-
-    def write(report: Report) -> None:
-        report.present(figures[report]).write.parquet(f"{releases.path(release)}/{report.name}")
-
-    in_parallel(spark, *(partial(write, report) for report in figures))
+    folder = releases.path(release)
+    writes = (partial(d.shown.write.parquet, f"{folder}/{name}") for name, d in datasets.items())
+    in_parallel(spark, *writes)
     releases.finish(release)

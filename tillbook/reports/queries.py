@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.star import Mart, read_facts, read_store_weeks
 from tillbook.reports import finishing, standard, totals
 from tillbook.reports.finishing import normalize_result
-from tillbook.reports.publish import export_reports, report_suite
+from tillbook.reports.publish import export_release, export_reports, export_sql, report_suite
 from tillbook.sources.scratch import materialize, scratch_folder
 
+FACTS_BESIDE_THEIR_WEEK = """
+    SELECT STORE_ID, F.DEPT_ID, STORE_DATE, F.ISHOLIDAY, F.STORE_WEEKLY_SALES, F.MARKDOWN1,
+           W.STORE_TYPE, W.WEEKLY_SALES
+    FROM FACT_CURRENT F JOIN STORE_WEEK W USING (STORE_ID, STORE_DATE)
+"""
+
 
 def sales_by_store_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 1: each store's sales in holiday weeks and in other weeks."""
@@ -16,12 +22,12 @@ def sales_by_store_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_temperature_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2: sales per year and ten-degree temperature step."""
-    return standard.BY_TEMPERATURE_YEAR.build(read_store_weeks(spark, data_dir))
+    return standard.BY_TEMPERATURE_YEAR.build(read_store_weeks(spark, data_dir, labels=False))
 
 
 def sales_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2 in labelled bands, the coldest and the hottest being open-ended."""
-    report = totals.sales_by_temperature_year(read_store_weeks(spark, data_dir))
+    report = totals.sales_by_temperature_year(read_store_weeks(spark, data_dir, labels=False))
     bands = finishing.sales_by_temperature_band(report)
     return normalize_result(bands).orderBy("sales_year", "band_key")
 
@@ -38,18 +44,18 @@ def sales_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markdowns_by_year_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 5: yearly totals of the five markdowns per store."""
-    return standard.MARKDOWNS_BY_YEAR_STORE.build(read_store_weeks(spark, data_dir))
+    return standard.MARKDOWNS_BY_YEAR_STORE.build(read_store_weeks(spark, data_dir, labels=False))
 
 
 def markdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 5 as a complete labelled series, for the chain and for each store."""
-    report = totals.markdowns_by_year_store(read_store_weeks(spark, data_dir))
+    report = totals.markdowns_by_year_store(read_store_weeks(spark, data_dir, labels=False))
     return normalize_result(finishing.markdown_series(materialize(report)))
 
 
 def markdown_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which markdowns were recorded at all, so that no gap is read as zero."""
-    return finishing.markdown_coverage(read_store_weeks(spark, data_dir))
+    return finishing.markdown_coverage(read_store_weeks(spark, data_dir, labels=False))
 
 
 def sales_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ def store_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 7: the mean, lowest and highest fuel price of each year."""
-    return standard.FUEL_PRICE_BY_YEAR.build(read_store_weeks(spark, data_dir))
+    return standard.FUEL_PRICE_BY_YEAR.build(read_store_weeks(spark, data_dir, labels=False))
 
 
 def sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def sales_by_calendar_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 9: sales at each value of the consumer price index."""
-    return standard.BY_CPI.build(read_store_weeks(spark, data_dir))
+    return standard.BY_CPI.build(read_store_weeks(spark, data_dir, labels=False))
 
 
 def sales_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +100,25 @@ def publish_reports(spark: SparkSession, data_dir: str, output: str | None = Non
     return export_reports(Mart.read(spark, data_dir), output or scratch_folder(spark, "reports"))
 
 
+def publish_finished_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the same release, and return the control totals of its five chart datasets."""
+    mart = Mart.read(spark, data_dir)
+    return export_release(mart, output or scratch_folder(spark, "reports")).finished
+
+
+def export_sql_result(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = FACTS_BESIDE_THEIR_WEEK,
+    output: str | None = None,
+) -> DataFrame:
+    """Save the whole result of a SQL query over the reporting views, and return what was saved."""
+    folder = output or f"{scratch_folder(spark, 'export')}/result"
+    return export_sql(Mart.read(spark, data_dir), statement, folder)
+
+
 def report_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test all ten reports without publishing them, to see which one would hold a release up."""
     return report_suite(Mart.read(spark, data_dir)).run(output or scratch_folder(spark, "tests"))
