@@ -1,10 +1,12 @@
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
 from tests.golden import FIRST_RUN, SALES, STORES, edited
-from tests.support import rows
+from tests.support import rows, write_tables
 from tillbook.history import queries, upkeep
 from tillbook.operators.scd import current_versions
 from tillbook.plans.build import DIMENSIONS, merge_tables
@@ -42,6 +44,33 @@ def test_a_rollback_restores_the_history_before_the_last_build(spark, out):
     assert rows(Table(spark, f"{out}/rolled_back").read(), "store_id") == {(2,): 2, (3,): 1}
 
 
+def test_every_rollback_keeps_its_removed_versions_once(spark, odd_dir, out):
+    queries.rollback_last_run(spark, odd_dir, out)
+    with patch.object(Table, "replace", side_effect=OSError), pytest.raises(OSError):
+        queries.rollback_last_run(spark, out, out)
+    queries.rollback_last_run(spark, out, out)
+    removed, key = Table(spark, f"{out}/rolled_back").read(), [*FACT_KEY, "vrsn_start_date"]
+    assert len(rows(removed, "vrsn_start_date")) == 2
+    remaining = rows(read_history(spark, out), *key)
+    assert remaining + rows(removed, *key) == rows(read_history(spark, odd_dir), *key)
+
+
+def test_a_retired_pair_keeps_its_date_until_it_returns(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_sales=SALES[:-1])
+    merge_tables(Warehouse(spark, folder), golden.extract(spark), FIRST_RUN)
+
+    def retire(day: int):
+        result = queries.retire_vanished_keys(spark, folder, folder, datetime(2024, 2, day))
+        return rows(result.where("dept_id = 3"), "is_deleted", "update_date", "facts_closed")
+
+    assert retire(1) == {(True, "2024-02-01 00:00:00", 1): 1}
+    history = rows(read_history(spark, folder))
+    assert retire(2) == {(True, "2024-02-01 00:00:00", 0): 1}
+    assert rows(read_history(spark, folder)) == history and len(history) == len(SALES)
+    write_tables(tmp_path, raw_sales=SALES)
+    assert retire(3) == {(False, "2024-02-03 00:00:00", 0): 1}
+
+
 def test_retiring_keys_twice_changes_nothing_more(spark, odd_dir, out):
     sales = read_staged(spark, odd_dir, "sales").where("dept_id != 5")
     tables = scan_source(spark, odd_dir, "mart_store_dim"), read_history(spark, odd_dir)

@@ -13,6 +13,7 @@ from tillbook.operators.scd import END, START, current_versions, with_end_as_tex
 from tillbook.plans.queries import RUN_TIME
 from tillbook.plans.staging import read_staged
 from tillbook.plans.star import Mart, read_history
+from tillbook.plans.warehouse import Warehouse, require_not_backdated
 from tillbook.schemas import ANY_FACT_VALUE, FACT_KEY, FACT_VALUES
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import scan_source
@@ -71,10 +72,17 @@ def rollback_last_run(spark: SparkSession, data_dir: str, output: str | None = N
 def retire_vanished_keys(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Soft-delete the pairs and close the facts that have left the extract."""
+    """Soft-delete the pairs and close the facts that have left the extract.
+
+    A history that is already stored under `output` is carried on in place.
+    """
     pairs = scan_source(spark, data_dir, "mart_store_dim")
-    history, sales = read_history(spark, data_dir), read_staged(spark, data_dir, "sales")
-    return upkeep.retire_vanished_keys(pairs, history, sales, _output(spark, output), run_time)
+    sales, folder = read_staged(spark, data_dir, "sales"), _output(spark, output)
+    in_place = Warehouse(spark, folder).table("fact_history").exists()
+    history = read_history(spark, folder if in_place else data_dir)
+    if output or run_time is not RUN_TIME:
+        require_not_backdated(history, run_time)
+    return upkeep.retire_vanished_keys(pairs, history, sales, folder, run_time, in_place)
 
 
 def repair_fact_orphans(

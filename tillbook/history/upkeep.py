@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_id, date_of_id
@@ -11,6 +11,7 @@ from tillbook.operators import versions
 from tillbook.operators.joins import stack
 from tillbook.operators.scd import START, has_stale_audit, is_current, scd2_close_audit, with_audit
 from tillbook.plans.star import Mart
+from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import FACT_KEY, FACT_VALUES, PAIR_KEY, STORE_WEEK_ID_KEY
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize
@@ -22,7 +23,7 @@ def repair_close_audit(history: DataFrame, output: str) -> DataFrame:
     stale_date = F.when(has_stale_audit(), F.col("update_date"))
     repaired = scd2_close_audit(history.withColumn("_stale_date", stale_date))
     return (
-        write_table(repaired, f"{output}/mart_fact_history")
+        _write_history(repaired, output)
         .where(F.col("_stale_date").isNotNull())
         .select(*FACT_KEY, START, F.col("_stale_date").alias("old_update_date"), "update_date")
     )
@@ -30,38 +31,49 @@ def repair_close_audit(history: DataFrame, output: str) -> DataFrame:
 
 def compact_history(history: DataFrame, output: str) -> DataFrame:
     """Write the history without versions that change nothing; return it with `merged_versions`."""
-    written = write_table(
-        versions.compact(history, FACT_KEY, FACT_VALUES), f"{output}/mart_fact_history"
-    )
+    written = _write_history(versions.compact(history, FACT_KEY, FACT_VALUES), output)
     return written.withColumnRenamed("_merged_versions", "merged_versions")
 
 
 def roll_back_last_run(history: DataFrame, output: str) -> DataFrame:
     """Write the history as it was before its latest run; return it with a `reopened` flag.
 
-    The removed versions are saved first, to `rolled_back`, so that a failure cannot lose them.
+    The removed versions are first added to `rolled_back`, so that a failure cannot lose them.
+    Those that it already holds are left out, so a retry doubles nothing.
     """
     restored, removed = versions.roll_back(history)
-    write_table(removed, f"{output}/rolled_back")
-    written = write_table(restored, f"{output}/mart_fact_history")
-    return written.withColumnRenamed("_reopened", "reopened")
+    side_table = Table(history.sparkSession, f"{output}/rolled_back")
+    side_table.append(removed.subtract(side_table.read()) if side_table.exists() else removed)
+    return _write_history(restored, output).withColumnRenamed("_reopened", "reopened")
 
 
 def retire_vanished_keys(
-    store_dim: DataFrame, history: DataFrame, sales: DataFrame, output: str, run_time: datetime
+    store_dim: DataFrame,
+    history: DataFrame,
+    sales: DataFrame,
+    output: str,
+    run_time: datetime,
+    in_place: bool = False,
 ) -> DataFrame:
     """Flag the pairs and close the facts that the staged `sales` no longer hold.
 
     Builds keep vanished keys, because an incomplete extract must not empty the reports. This job
     is for an extract known to be complete. Returns what was retired, per pair.
+
+    The flags are kept in `store_dim_flagged`, as builds refuse a dimension with another column.
+    A later run starts from them, so `update_date` moves only when a flag does. `in_place` says that
+    `history` is the one stored under `output`; only the closed versions are then written.
     """
+    flags = Table(history.sparkSession, f"{output}/store_dim_flagged")
+    if flags.exists():
+        store_dim = _with_stored_flags(store_dim, flags.read())
     source = sales.withColumn("date_id", date_id("store_date"))
     flagged = versions.flag_vanished(store_dim, source, PAIR_KEY, run_time)
     closed = versions.close_vanished(history, source, FACT_KEY, run_time)
     pairs, facts = in_parallel(
         history.sparkSession,
-        partial(write_table, flagged, f"{output}/store_dim_flagged"),
-        partial(write_table, closed, f"{output}/mart_fact_history"),
+        partial(flags.replace, flagged),
+        partial(_write_history, closed, output, F.col("_retired") if in_place else None),
     )
     retired = (
         facts.where("_retired")
@@ -154,6 +166,24 @@ def refresh_store_weeks(table: Table, facts: DataFrame) -> DataFrame:
     return changes
 
 
+def _write_history(history: DataFrame, output: str, changed: Column | None = None) -> DataFrame:
+    """Write all versions, or just the `changed` ones over the stored rest, and return those."""
+    table = Warehouse(history.sparkSession, output).table("fact_history")
+    return table.replace(history) if changed is None else table.upsert(history.where(changed))
+
+
+def _with_stored_flags(store_dim: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The dimension with its pairs' earlier flags. A build since then may have updated a pair."""
+    earlier = flagged.select(*PAIR_KEY, "is_deleted", F.col("update_date").alias("flagged_at"))
+    return (
+        store_dim.drop("is_deleted")
+        .join(earlier, list(PAIR_KEY), "left")
+        .withColumn("update_date", F.greatest("update_date", "flagged_at"))
+        .drop("flagged_at")
+        .fillna({"is_deleted": False})
+    )
+
+
 def _store_week_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     keys = list(STORE_WEEK_ID_KEY)
     old, new = ["old_rows", "old_sales"], ["new_rows", "new_sales"]
