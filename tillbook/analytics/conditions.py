@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.schemas import CONDITIONS, RAW_FEATURE_KEY
+from tillbook.operators.joins import join_salted
+from tillbook.schemas import CONDITIONS, RAW_FEATURE_KEY, STORE_WEEK_KEY
+from tillbook.sources.scratch import materialize
 
 INDICATORS = ("cpi", "unemployment")
 
@@ -35,15 +37,17 @@ def sales_correlations(facts: DataFrame, conditions: Sequence[str] = CONDITIONS)
     """Pearson's correlation of each department's sales with each condition, where both are known.
 
     It is null if either never varies. That is decided from the least and greatest value, because
-    the floating-point variance of equal values need not come out as zero.
+    the floating-point variance of equal values need not come out as zero. Each department's least
+    value is subtracted while the values are still exact, so nearly constant ones keep their digits.
     """
     sales, value = F.col("sales"), F.col("value")
+    facts, measures = facts.withColumnRenamed("store_weekly_sales", "sales"), ["sales", *conditions]
+    least = F.struct(*(F.min(name).alias(name) for name in measures)).alias("least")
+    offsets = materialize(facts.groupBy("dept_id").agg(least))
+    shifted = ((F.col(name) - F.col("least")[name]).cast("double").alias(name) for name in measures)
     observed = (
-        facts.select(
-            "dept_id",
-            F.col("store_weekly_sales").cast("double").alias("sales"),
-            *(F.col(name).cast("double") for name in conditions),
-        )
+        join_salted(facts, offsets, ["dept_id"], F.struct(*STORE_WEEK_KEY))
+        .select("dept_id", *shifted)
         .unpivot(["dept_id", "sales"], list(conditions), "condition_name", "value")
         .withColumns(
             {"sales": F.when(value.isNotNull(), sales), "value": F.when(sales.isNotNull(), value)}

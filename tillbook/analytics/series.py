@@ -47,21 +47,29 @@ def rolling_sales(facts: DataFrame) -> DataFrame:
 
 
 def holiday_lift(facts: DataFrame, baseline_days: int = 28) -> DataFrame:
-    """Per department and holiday week, sales against the same stores' ordinary weeks nearby."""
+    """Per department and holiday week, sales against the same stores' ordinary weeks nearby.
+
+    Baselines are summed exactly per number of weeks behind them and only then divided, in
+    decimals, so that baselines which cancel out give zero and no lift.
+    """
     sales, ordinary = F.col("weekly_sales"), ~F.col("is_holiday")
     nearby_sales, nearby_weeks = (
         _sum_of_days(F.when(ordinary, value), _by_date(*PAIR_KEY), -baseline_days, baseline_days)
         for value in (sales, F.lit(1))
     )
+    # The quotients get 16 decimal places. Rounding their sum to 13 drops what dividing left over.
+    baselines = F.sum("nearby").cast("decimal(24,2)") / F.col("weeks").cast("decimal(13,0)")
     return (
         cells_with_holidays(facts)
-        .withColumn("baseline", ratio(nearby_sales, nearby_weeks))
-        .where(~ordinary & F.col("baseline").isNotNull())
+        .withColumns({"nearby": nearby_sales, "weeks": nearby_weeks})
+        .where(~ordinary & (F.col("weeks") > 0))
+        .groupBy("dept_id", "store_date", "weeks")
+        .agg(F.count("*").alias("cells"), F.sum(sales).alias("sales"), baselines.alias("baselines"))
         .groupBy("dept_id", "store_date")
         .agg(
-            F.count("*").alias("stores"),
-            F.sum(sales).cast(MONEY_TOTAL).alias("holiday_sales"),
-            F.sum("baseline").alias("baseline_sales"),
+            F.sum("cells").alias("stores"),
+            F.sum("sales").cast(MONEY_TOTAL).alias("holiday_sales"),
+            F.round(F.sum("baselines"), 13).cast("double").alias("baseline_sales"),
         )
         .withColumn("lift", ratio_to_positive(F.col("holiday_sales"), F.col("baseline_sales")))
     )
