@@ -25,7 +25,7 @@ def vectors():
     return draw.permutation(np.vstack([*clusters, np.full((1, 12), 500.0), np.zeros((150, 12))]))
 
 
-@pytest.mark.parametrize("cell_size", [3, 40, 10_000])
+@pytest.mark.parametrize("cell_size", [1, 3, 40, None, 10_000])
 def test_the_search_is_exact_however_space_is_cut(spark, vectors, cell_size):
     found, distances = search(spark, vectors, 5, cell_size=cell_size), all_distances(vectors)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :5]

@@ -41,19 +41,18 @@ def sales_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Four groups of stores whose sales take a similar course over the year."""
-    profiles = seasonal_profiles(read_store_weeks(spark, data_dir))
+    profiles = seasonal_profiles(read_store_weeks(spark, data_dir, labels=False))
     return segment_stores(profiles, output or scratch_folder(spark, "segments"))
 
 
 def similar_stores(
-    spark: SparkSession, data_dir: str, peers: int = 5, slack: float = 0.5
+    spark: SparkSession, data_dir: str, peers: int = 5, slack: float = 0.0
 ) -> DataFrame:
     """For each store, the stores with the most similar seasonal pattern, as peers or controls.
 
-    Beyond some two thousand stores, the default `slack` saves up to two thirds of the search and
-    misses under 1% of the true peers. With 0 the search is exact at any size.
+    The search is exact at every size, unless a positive `slack` trades that for fewer comparisons.
     """
-    profiles = seasonal_profiles(read_store_weeks(spark, data_dir))
+    profiles = seasonal_profiles(read_store_weeks(spark, data_dir, labels=False))
     return nearest_neighbours(profiles, "store_id", "profile", peers, slack)
 
 

@@ -26,15 +26,18 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def invert_moments(moments: np.ndarray) -> np.ndarray | None:
-    """The inverse of a matrix of cross products, or None if its terms are not independent."""
+def invert_moments(moments: np.ndarray, wanted: int | None = None) -> np.ndarray | None:
+    """An inverse of a matrix of cross products, or None unless it fixes the `wanted` first terms.
+
+    By default all terms are wanted. The others may be constant or depend on each other.
+    """
     scale = np.sqrt(np.diag(moments))
-    if not scale.all():
-        return None
-    units = np.outer(scale, scale)
-    if np.linalg.eigvalsh(moments / units)[0] < _RANK_TOLERANCE:
+    units = np.outer(*[np.where(scale > 0, scale, 1)] * 2)
+    values, vectors = np.linalg.eigh(moments / units)
+    free = values < _RANK_TOLERANCE
+    if (vectors[:wanted, free] ** 2).sum() > _RANK_TOLERANCE:
         return None
-    return np.linalg.inv(moments / units) / units
+    return (vectors[:, ~free] / values[~free]) @ vectors[:, ~free].T / units
 
 
 def smooth(
@@ -74,32 +77,42 @@ class CellTree(NamedTuple):
     Node `i` has the children `2i` and `2i + 1`. The root is 1, and the leaves are the cells.
     """
 
+    origin: np.ndarray
     rotation: np.ndarray
     axes: np.ndarray
     cuts: np.ndarray
-    depth: int
+
+    @property
+    def depth(self) -> int:
+        return len(self.axes).bit_length() - 1
+
+    def rotate(self, points: np.ndarray) -> np.ndarray:
+        """The points along the tree's axes, rounded alike however many come at once."""
+        return np.einsum("ij,jk->ik", points - self.origin, self.rotation)
 
 
 def fit_cell_tree(sample: np.ndarray, depth: int) -> CellTree:
     """Cut each node along the axis on which its part of the sample is most spread out."""
-    rotation = np.linalg.eigh(np.atleast_2d(np.cov(sample.T)))[1]
-    axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-    held = {1: sample @ rotation}
+    rotation = np.linalg.eigh(np.atleast_2d(np.cov((sample - sample[0]).T)))[1]
+    tree = CellTree(sample[0], rotation, np.zeros(2**depth, dtype=int), np.zeros(2**depth))
+    held = {1: tree.rotate(sample)}
     for node in range(1, 2**depth):
         points = held.pop(node)
         if len(points):
-            axes[node] = points.var(axis=0).argmax()
-            cuts[node] = np.median(points[:, axes[node]])
-        above = points[:, axes[node]] > cuts[node]
+            tree.axes[node] = points.var(axis=0).argmax()
+            # Cutting between distinct values leaves points on both sides, however many tie.
+            values = np.unique(points[:, tree.axes[node]])
+            tree.cuts[node] = values[[len(values) // 2 - 1, len(values) // 2]].mean()
+        above = points[:, tree.axes[node]] > tree.cuts[node]
         held[2 * node], held[2 * node + 1] = points[~above], points[above]
-    return CellTree(rotation, axes, cuts, depth)
+    return tree
 
 
 def cells_within(
     tree: CellTree, points: np.ndarray, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of point number and cell: each point's own cell, and those nearer than its reach."""
-    rotated = np.einsum("ij,jk->ik", points, tree.rotation)
+    rotated = tree.rotate(points)
     rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
     gaps = np.zeros_like(rotated)
     for _ in range(tree.depth):
@@ -108,7 +121,7 @@ def cells_within(
         near = 2 * nodes + (offset > 0)
         far_gaps = gaps.copy()
         far_gaps[np.arange(len(rows)), axis] = offset
-        crosses = np.linalg.norm(far_gaps, axis=1) < reach[rows]
+        crosses = np.linalg.norm(far_gaps, axis=1) < reach[rows] * (1 + _ROUNDING)
         rows = np.concatenate([rows, rows[crosses]])
         nodes = np.concatenate([near, near[crosses] ^ 1])
         gaps = np.concatenate([gaps, far_gaps[crosses]])

@@ -1,19 +1,20 @@
 """Nearest neighbours of every row, without comparing all pairs.
 
-Space is cut into cells of about equally many points. A point first searches its own cell, which
-bounds how far its neighbours can be, and then only the other cells within that distance.
+Space is cut into cells of about equally many points: every cell with too many is cut again, on
+the executors, until none is left. A point first searches its own cell, which bounds how far its
+neighbours can be, and then only the other cells within that distance.
 """
 
 import math
-from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import splittable
+from tillbook.operators.joins import join_salted, splittable
 from tillbook.operators.kernels import (
     CellTree,
     as_matrix,
@@ -23,22 +24,27 @@ from tillbook.operators.kernels import (
 )
 from tillbook.sources.scratch import materialize
 
-CELL_SIZE = 2048
-# The cuts are placed from a sample of at most 2^15 cells x 32 points. With more points than these
-# cells are meant for, the cells grow and the search stays exact.
-_MAX_DEPTH = 15
+MIN_CELL_SIZE, MAX_CELL_SIZE = 4, 2048
+# A cell is cut into at most 2^8 at a time, by a sample of 32 points for each.
+_CUTS_PER_LEVEL = 8
 _SAMPLE_PER_CELL = 32
+# A task takes at most about this many points through one cell's cuts.
+_POINTS_PER_LANE = 20_000
+_TREES = (
+    "cell long, lanes long, origin array<double>, rotation array<array<double>>, "
+    "axes array<long>, cuts array<double>"
+)
 _MATCHES = pa.schema({"point": pa.int64(), "other": pa.int64(), "distance": pa.float64()})
 
 
 def nearest_neighbours(
-    df: DataFrame, key: str, vector: str, k: int, slack: float = 0.0, cell_size: int = CELL_SIZE
+    df: DataFrame, key: str, vector: str, k: int, slack: float = 0.0, cell_size: int | None = None
 ) -> DataFrame:
     """The `k` nearest other rows of each row, as `key`, `peer_rank`, `peer_id` and `distance`.
 
-    `key` is a unique bigint and `vector` an array of doubles. The distance is Euclidean and the
-    search is exact. A positive `slack` visits fewer cells, and may then return a peer up to
-    `1 + slack` times as far as the true one of that rank.
+    `key` is a unique bigint and `vector` an array of finite doubles. The distance is Euclidean and
+    the search is exact, whatever the `cell_size`. A positive `slack` visits fewer cells, and may
+    then return a peer up to `1 + slack` times as far as the true one of that rank.
     """
     rows = materialize(df.select(F.col(key).alias("id"), F.col(vector).alias("vector")))
     points = materialize(_distinct_points(rows, k + 1))
@@ -68,36 +74,79 @@ def _closest(pairs: DataFrame, owner: str, count: int) -> DataFrame:
     return pairs.withColumn("peer_rank", rank).where(F.col("peer_rank") <= count)
 
 
-def _nearest_points(points: DataFrame, k: int, slack: float, cell_size: int) -> DataFrame:
+def _nearest_points(points: DataFrame, k: int, slack: float, cell_size: int | None) -> DataFrame:
     """Rows of `point`, `other` and `distance` that include each point's `k` nearest, itself too."""
-    count = points.count()
-    if count <= cell_size:
-        housed = points.withColumn("cell", F.lit(1))
-        return _search(housed.withColumn("reach", F.lit(math.inf)), housed, k)
-
-    depth = min(math.ceil(math.log2(count / cell_size)), _MAX_DEPTH)
-    sample = points.sample(min(1.0, _SAMPLE_PER_CELL * 2**depth / count), seed=0).select("vector")
-    tree = fit_cell_tree(as_matrix(sample.toArrow()["vector"]), depth)
-    housed = materialize(_route(points.withColumn("reach", F.lit(0.0)), tree))
+    if cell_size is None:
+        cell_size = min(max(2 * math.isqrt(points.count()), MIN_CELL_SIZE), MAX_CELL_SIZE)
+    uncut = materialize(points.withColumn("cell", F.lit(0).cast("long")))
+    housed, levels = uncut.withColumn("reach", F.lit(0.0)), []
+    while not (trees := materialize(_cut_crowded_cells(housed, cell_size))).isEmpty():
+        levels.append(trees)
+        housed = materialize(_descend(housed, trees))
     at_home = materialize(_search(housed.withColumn("reach", F.lit(math.inf)), housed, k))
 
     kth_distance = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
     reaches = at_home.groupBy("point").agg(kth_distance.alias("reach"))
-    homes = housed.select("point", "vector", F.col("cell").alias("home"))
-    visits = _route(homes.join(reaches, "point"), tree, slack).where("cell != home")
-    return at_home.unionByName(_search(visits, housed, k))
-
-
-def _route(points: DataFrame, tree: CellTree, slack: float = 0.0) -> DataFrame:
-    """Repeat each point for every `cell` within its `reach`, less those that `slack` lets go."""
+    homes = uncut.join(housed.select("point", F.col("cell").alias("home")), "point")
+    visits = reduce(
+        lambda rows, trees: _descend(rows, trees, slack), levels, homes.join(reaches, "point")
+    )
+    return at_home.unionByName(_search(visits.where("cell != home"), housed, k))
+
+
+def _cut_crowded_cells(housed: DataFrame, cell_size: int) -> DataFrame:
+    """A tree of cuts for each cell with too many points, from a bounded sample of them."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = as_matrix(sample.sort_by("point")["vector"])
+        if not np.isfinite(points).all():
+            raise ValueError("vectors must be finite")
+        tree = fit_cell_tree(points, sample["depth"][0].as_py())
+        fields = {name: [value.tolist()] for name, value in tree._asdict().items()}
+        return pa.table({"cell": sample["cell"][:1], "lanes": sample["lanes"][:1], **fields})
+
+    count = F.col("count")
+    # Cuts from a sample are not quite even, so they aim below the limit.
+    depth = F.least(F.ceil(F.log2(1.5 * count / cell_size)), F.lit(_CUTS_PER_LEVEL))
+    plan = {"depth": depth, "lanes": F.ceil(count / _POINTS_PER_LANE)}
+    crowded = materialize(housed.groupBy("cell").count().where(count > cell_size).withColumns(plan))
+    is_drawn = F.pmod(F.xxhash64("point", "cell"), count) < _SAMPLE_PER_CELL * F.pow(2, "depth")
+    sample = join_salted(housed, crowded, ["cell"], F.col("point")).where(is_drawn)
+    return sample.groupBy("cell").applyInArrow(fit, _TREES)
+
+
+def _descend(points: DataFrame, trees: DataFrame, slack: float = 0.0) -> DataFrame:
+    """Repeat each point of a cut cell for every part in its `reach`, less what `slack` skips."""
+
+    def descend(own: pa.Table, cut: pa.Table) -> pa.Table:
+        own = own.drop_columns("lane")
+        if not len(own) or not len(cut):
+            return own
+        tree = CellTree(*(np.array(cut[name][0].as_py()) for name in CellTree._fields))
+        reach = own["reach"].to_numpy() / (1 + slack)
+        rows, leaves = cells_within(tree, as_matrix(own["vector"]), reach)
+        return own.take(rows).drop_columns("leaf").append_column("leaf", pa.array(leaves))
+
+    lane = F.pmod(F.xxhash64("point"), F.coalesce("lanes", F.lit(1)))
+    dealt = (
+        join_salted(points, trees.select("cell", "lanes"), ["cell"], F.col("point"), "left")
+        .withColumns({"lane": lane, "leaf": F.lit(None).cast("long")})
+        .drop("lanes")
+    )
+    copies = trees.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    part = F.when(F.isnull("leaf"), F.col("cell")).otherwise(F.xxhash64("cell", "leaf"))
+    return (
+        _grouped(dealt, "cell", "lane")
+        .cogroup(_grouped(copies, "cell", "lane"))
+        .applyInArrow(descend, dealt.drop("lane").schema)
+        .withColumn("cell", part)
+        .drop("leaf")
+    )
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reach = batch["reach"].to_numpy() / (1 + slack)
-            rows, cells = cells_within(tree, as_matrix(batch["vector"]), reach)
-            yield batch.take(rows).append_column("cell", pa.array(cells, pa.int32()))
 
-    return points.mapInArrow(route, StructType(list(points.schema)).add("cell", "integer"))
+def _grouped(df: DataFrame, *keys: str) -> GroupedData:
+    # Both sides of a cogroup may stem from one table. Aliases give each columns of its own.
+    return df.select(*(F.col(name).alias(name) for name in df.columns)).groupBy(*keys)
 
 
 def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
@@ -113,12 +162,8 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         ends = queries["point"].take(asking), points["point"].take(found)
         return pa.table([*ends, distances], schema=_MATCHES)
 
-    def by_cell(df: DataFrame, *columns: str) -> GroupedData:
-        # Both sides may stem from one table. Aliases give each side columns of its own.
-        return df.select(*(F.col(c).alias(c) for c in ("cell", *columns))).groupBy("cell")
-
     return (
-        by_cell(visitors, "point", "vector", "reach")
-        .cogroup(by_cell(residents, "point", "vector"))
+        _grouped(visitors.select("cell", "point", "vector", "reach"), "cell")
+        .cogroup(_grouped(residents.select("cell", "point", "vector"), "cell"))
         .applyInArrow(search, from_arrow_schema(_MATCHES))
     )
