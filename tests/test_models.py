@@ -137,8 +137,19 @@ def test_suggestions_are_the_best_missing_departments_at_the_stores_own_scale(as
     assert result["expected_weekly_sales"].tolist() == pytest.approx([400, 100], rel=0.02)
 
 
-def test_suggestions_predict_the_sales_of_hidden_pairs(spark, medium_dir):
-    facts = read_facts(spark, medium_dir)
+def test_a_store_that_shares_no_department_is_rated_by_its_size(as_facts):
+    sold = [(s, d, 1000 * s, float(s * d)) for s in (1, 2, 4) for d in (10, 20)]
+    columns = [*PAIR_KEY, "store_size", "store_weekly_sales"]
+    table = pd.DataFrame([*sold, (3, 99, 3000, 1.0)], columns=columns)
+    result = recommend_departments(as_facts(table.assign(store_date=date(2021, 1, 1))))
+    expected = {(row.store_id, row.dept_id): row.expected_weekly_sales for row in result.collect()}
+    assert expected == pytest.approx({(3, 10): 30, (3, 20): 60})
+
+
+# With more stores, the department's median is itself a better guess and so harder to beat.
+@pytest.mark.parametrize("scale, bar", [("sf0.01", 0.8), ("sf0.1", 0.85)])
+def test_suggestions_predict_the_sales_of_hidden_pairs(spark, data_root, scale, bar):
+    facts = read_facts(spark, str(data_root / scale))
     is_hidden = F.pmod(F.hash(*PAIR_KEY), F.lit(6)) == 0
     pairs = facts.groupBy(*PAIR_KEY, is_hidden.alias("hidden"))
     truth = pairs.agg(F.avg("store_weekly_sales").cast("double").alias("actual")).toPandas()
@@ -150,16 +161,17 @@ def test_suggestions_predict_the_sales_of_hidden_pairs(spark, medium_dir):
     def error(column: str) -> float:
         return np.abs(np.log(scored[column] / scored["actual"])).mean()
 
-    assert error("expected_weekly_sales") < 0.8 * error("typical")
+    assert error("expected_weekly_sales") < bar * error("typical")
 
 
-def test_planted_markdown_effects_are_found_despite_busy_weeks_and_big_stores(as_facts):
+@pytest.mark.parametrize("unrecorded", [0.03, 0.5])
+def test_planted_markdown_effects_are_found_despite_busy_weeks_and_big_stores(as_facts, unrecorded):
     draw, stores, weeks = np.random.default_rng(6), 60, 40
     planted = np.array([0.8, 0.0, -0.3, 0.0, 0.4])
     # Spending and sales both rise with the store's size and with the week's demand.
     usual = 1e5 * np.outer(draw.uniform(0.5, 3, stores), draw.uniform(0.9, 1.1, weeks)).ravel()
     spend = usual[:, None] * draw.uniform(0, 0.03, (len(usual), 5))
-    table = pd.DataFrame(spend, columns=MARKDOWNS).mask(draw.random(spend.shape) < 0.03)
+    table = pd.DataFrame(spend, columns=MARKDOWNS).mask(draw.random(spend.shape) < unrecorded)
     table["store_id"] = np.repeat(range(stores), weeks)
     table["store_date"] = [date(2021, 1, 1) + timedelta(weeks=w) for w in range(weeks)] * stores
     table["store_weekly_sales"] = usual * draw.normal(1, 0.005, len(usual)) + spend @ planted
@@ -168,7 +180,8 @@ def test_planted_markdown_effects_are_found_despite_busy_weeks_and_big_stores(as
 
     result = markdown_effects(facts).orderBy("dept_id", "markdown").toPandas()
     found, lone = result[result["dept_id"] == 1], result[result["dept_id"] == 2]
-    assert found["standard_error"].between(0.005, 0.03).all()
+    assert (found["comparisons"] == stores * (weeks - 1)).all()
+    assert found["standard_error"].between(0.005, 0.03 if unrecorded < 0.5 else 0.05).all()
     assert (np.abs(found["sales_per_dollar"] - planted) < 4 * found["standard_error"]).all()
     assert np.allclose(found["extra_sales"], found["spend"] * found["sales_per_dollar"])
     assert len(lone) == 5 and lone["sales_per_dollar"].isna().all()

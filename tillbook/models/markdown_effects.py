@@ -16,12 +16,14 @@ from tillbook.analytics.series import cells
 from tillbook.functions.vectors import cross_products, dot, vector_sum
 from tillbook.operators.groups import LargeGroups
 from tillbook.operators.kernels import invert_moments
-from tillbook.plans.star import store_week
+from tillbook.plans.star import WEEK_LABELS, store_week
 from tillbook.schemas import MARKDOWNS, PAIR_KEY, STORE_WEEK_KEY
 from tillbook.sources.scratch import materialize
 
 # Standard errors are clustered by store, and mean little unless stores outnumber the coefficients.
 MIN_STORES = len(MARKDOWNS) + 1
+# Each markdown's intensity where it is recorded, then whether it is not.
+_TERMS = (*MARKDOWNS, *(f"{name}_unrecorded" for name in MARKDOWNS))
 
 
 def markdown_effects(facts: DataFrame) -> DataFrame:
@@ -29,10 +31,11 @@ def markdown_effects(facts: DataFrame) -> DataFrame:
 
     - `sales_per_dollar`, `standard_error`: the department's extra sales per dollar that its store
       spends on the markdown. Null where too few stores can be compared.
-    - `spend`, `extra_sales`: what those stores spent in the weeks studied, and what it brought.
+    - `spend`, `extra_sales`: those stores' recorded spending, and what it brought.
     - `stores`, `comparisons`: how much evidence there is.
 
-    An unrecorded markdown is not zero, so only weeks with all five recorded are studied.
+    An unrecorded markdown is not zero. It gets a term of its own, which stands for whatever is
+    usually spent in such weeks, so every week still speaks for the markdowns that it does record.
     """
     observations = materialize(_observations(facts))
     pairs = materialize(_pair_moments(_double_differences(observations)))
@@ -70,15 +73,16 @@ def _observations(facts: DataFrame) -> DataFrame:
     """Positive cells with each markdown's intensity: its spend over the store's usual sales."""
     usual_sales = F.avg(F.col("weekly_sales").cast("double")).over(Window.partitionBy("store_id"))
     spending = (
-        store_week(facts)
+        store_week(facts.drop(*WEEK_LABELS))
         .withColumn("usual_sales", usual_sales)
         .where(F.col("usual_sales") > 0)
-        .dropna(subset=MARKDOWNS)
         .select(
             *STORE_WEEK_KEY,
             *(F.col(name).cast("double").alias(f"{name}_spend") for name in MARKDOWNS),
             *(F.try_divide(name, "usual_sales").alias(name) for name in MARKDOWNS),
+            *(F.isnull(name).cast("double").alias(f"{name}_unrecorded") for name in MARKDOWNS),
         )
+        .fillna(0.0, MARKDOWNS)
     )
     sold = cells(facts).withColumn("sales", F.col("weekly_sales").cast("double"))
     return sold.where(F.col("sales") > 0).drop("weekly_sales").join(spending, list(STORE_WEEK_KEY))
@@ -86,7 +90,7 @@ def _observations(facts: DataFrame) -> DataFrame:
 
 def _double_differences(observations: DataFrame) -> DataFrame:
     """Each pair's changes since its last observation, less the mean change of comparable pairs."""
-    variables = [*MARKDOWNS, "log_sales"]
+    variables = [*_TERMS, "log_sales"]
     series = Window.partitionBy(*PAIR_KEY).orderBy("store_date")
     changes = (
         observations.withColumn("log_sales", F.log("sales"))
@@ -110,20 +114,20 @@ def _pair_moments(changes: DataFrame) -> DataFrame:
     """All that least squares needs to know of each pair."""
     return changes.groupBy(*PAIR_KEY).agg(
         F.count("*").alias("own_comparisons"),
-        cross_products(MARKDOWNS, MARKDOWNS).alias("own_moments"),
-        F.flatten(cross_products(MARKDOWNS, ["log_sales"])).alias("own_targets"),
+        cross_products(_TERMS, _TERMS).alias("own_moments"),
+        F.flatten(cross_products(_TERMS, ["log_sales"])).alias("own_targets"),
     )
 
 
 def _fit(pairs: DataFrame) -> DataFrame:
-    """Each department's least-squares coefficients, from a 5 x 5 system per department."""
+    """Each department's least-squares coefficients, from one small system per department."""
 
     @F.pandas_udf("array<array<double>>")
     def inverted(matrices: pd.Series) -> pd.Series:
-        inverses = (invert_moments(np.stack(matrix)) for matrix in matrices)
+        inverses = (invert_moments(np.stack(matrix), len(MARKDOWNS)) for matrix in matrices)
         return pd.Series([None if inverse is None else inverse.tolist() for inverse in inverses])
 
-    size = len(MARKDOWNS)
+    size = len(_TERMS)
     systems = pairs.groupBy("dept_id").agg(
         F.count("*").alias("stores"),
         F.sum("own_comparisons").alias("comparisons"),

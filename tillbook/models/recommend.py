@@ -2,7 +2,8 @@
 
 A pair's mean weekly sales are modelled as the store's strength times the department's appeal. The
 two are fitted together, so a department that only strong stores carry is not mistaken for a strong
-department. Appeal is then adjusted to the store's type, as far as there is evidence for it.
+department. A strength that rests on few departments is drawn towards what the store's size
+suggests, and appeal is adjusted to the store's type, each as far as there is evidence for it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,15 +28,15 @@ def recommend_departments(facts: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
     """For each store, the `n` most promising departments that it has no facts for.
 
     Returns `suggestion_rank`, `dept_id`, `expected_weekly_sales`, and `carrying_stores`, the number
-    of stores that the estimate rests on. A store that shares no department with another cannot be
-    compared, and gets no suggestions.
+    of stores that the estimate rests on. A store that shares no department with another is rated
+    by its size alone.
 
     All stores of a type rank departments alike. A store that carries `c` departments therefore
     finds its best `n` missing ones among its type's first `c + n`, and no others are scored.
     """
     pairs = materialize(_pair_levels(facts))
     selling = materialize(_in_shared_departments(pairs.where(F.col("level").isNotNull())))
-    stores = materialize(_store_strengths(pairs, selling))
+    stores = _store_strengths(pairs, selling)
     appeals = _department_appeals(selling, stores)
     ranked = rank_in_group(appeals, ["peer_type"], "appeal", "dept_id", "place")
 
@@ -60,7 +61,9 @@ def _pair_levels(facts: DataFrame) -> DataFrame:
     """Every pair with its `level`, the log of its mean week; null unless that is positive."""
     sold_on = F.when(F.isnotnull("store_weekly_sales"), F.col("store_date"))
     mean_week = ratio(F.sum("store_weekly_sales"), F.count_distinct(sold_on))
-    return facts.groupBy(*PAIR_KEY, "store_type").agg(F.log(mean_week).alias("level"))
+    return facts.groupBy(*PAIR_KEY, "store_type").agg(
+        F.log(mean_week).alias("level"), F.log(F.max("store_size")).alias("log_size")
+    )
 
 
 def _in_shared_departments(pairs: DataFrame) -> DataFrame:
@@ -78,8 +81,29 @@ def _store_strengths(pairs: DataFrame, selling: DataFrame) -> DataFrame:
         strengths = by_store.agg(F.avg(_level_beyond("appeal")).alias("strength"))
     known_type = F.max(F.when(F.col("store_type").isin(*STORE_TYPES), F.col("store_type")))
     peer_type = F.coalesce(known_type, F.lit(_OTHER_TYPE)).alias("peer_type")
-    stores = pairs.groupBy("store_id").agg(peer_type, F.count("*").alias("carried"))
-    return stores.join(strengths, "store_id")
+    stores = pairs.groupBy("store_id").agg(
+        peer_type, F.count("*").alias("carried"), F.max("log_size").alias("log_size")
+    )
+    shown = _level_beyond("appeal")
+    evidence = by_store.agg(
+        F.avg(shown).alias("strength"),
+        F.var_samp(shown).alias("noise"),
+        F.count("*").alias("pairs"),
+    )
+    return _drawn_towards_size(materialize(stores.join(evidence, "store_id", "left")))
+
+
+def _drawn_towards_size(stores: DataFrame) -> DataFrame:
+    """Blend each strength with that of stores of its size, by their variances (empirical Bayes)."""
+    rated = stores.where(F.isnotnull("strength"))
+    trend = F.regr_slope("strength", "log_size")
+    moments = F.avg("strength"), F.avg("log_size"), trend, F.avg("noise")
+    mean, mean_size, slope, noise = (value or 0.0 for value in rated.agg(*moments).first())
+    usual = mean + F.coalesce(slope * (F.col("log_size") - mean_size), F.lit(0.0))
+    surplus, doubt = F.col("strength") - usual, noise / F.col("pairs")
+    spread = max(rated.agg(F.avg(surplus**2 - doubt)).first()[0] or 0.0, 0.0)
+    trusted = F.coalesce(surplus * F.try_divide(F.lit(spread), spread + doubt), F.lit(0.0))
+    return stores.select("store_id", "peer_type", "carried", (usual + trusted).alias("strength"))
 
 
 def _department_appeals(selling: DataFrame, stores: DataFrame) -> DataFrame:
