@@ -5,16 +5,16 @@ a folder of that name, moved into place when complete, whose parts follow each o
 A file of no bytes is taken to be still on its way, and stays pending.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import join_salted, union_all
 from tillbook.schemas import KEYS, SCHEMAS
-from tillbook.session import cached, in_parallel, literal_rows
-from tillbook.sources.csv_format import HEADER_LINE, is_header, parse_lines
+from tillbook.session import cached, in_parallel
+from tillbook.sources.csv_format import HEADER_LINE, parse_lines
 from tillbook.sources.files import Folder, literal_path
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
@@ -58,20 +58,27 @@ class FileLoader:
 
     def load_pending(self) -> int:
         """Load every file that the ledger lacks, and return how many there were."""
-        pending = self.pending_files()
-        for start in range(0, len(pending), FILES_PER_BATCH):
-            self.load_files(pending[start : start + FILES_PER_BATCH])
-        if not pending and not self.ledger.exists():
+        loaded = 0
+        for names in self.pending_batches():
+            self.load_files(names)
+            loaded += len(names)
+        if not self.ledger.exists():
             self.load_files([])
-        return len(pending)
-
-    def pending_files(self) -> list[str]:
-        """The names in the landing folder that the ledger lacks, in order."""
-        names = self._landing.names(self.pattern)
-        if not names or not self.ledger.exists():
-            return names
-        listed = literal_rows(self._spark, [[name] for name in names], "file_name string")
-        return sorted(row.file_name for row in self._not_in_ledger(listed).collect())
+        return loaded
+
+    def pending_batches(self) -> Iterator[list[str]]:
+        """The names that the ledger lacks, in order. Spark lists them, and hands over a batch."""
+        if not self._landing.has(self.pattern):
+            return
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(f"{literal_path(self._landing.path)}/{self.pattern}")
+        name = self._name_in_landing(F.col("_metadata.file_path")).alias("file_name")
+        pending = self._not_in_ledger(files.select(name).distinct())
+        while names := [row[0] for row in pending.orderBy("file_name").take(FILES_PER_BATCH)]:
+            yield names
+            if len(names) < FILES_PER_BATCH:
+                return
+            pending = pending.where(F.col("file_name") > names[-1])
 
     def load_files(self, names: list[str]) -> None:
         """Load pending files as one batch. With no names, this only creates the empty tables."""
@@ -87,16 +94,19 @@ class FileLoader:
         file's name in `_file_name`, and the batch number.
         """
         number = self.ledger.next_number()
-        parts = materialize(self._not_in_ledger(self._describe_parts(lines)))
-        checked = parse_lines(lines.join(parts, "path"), "line_text", self._schema)
-        reason = F.when(F.col("accepted"), F.col("defect")).otherwise(WRONG_HEADER)
-        checked = checked.withColumn("reason", reason).select(
-            *self._schema.names,
-            F.col("file_name").alias("_file_name"),
-            "reason",
-            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
-        )
-        with cached(checked):
+        position = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
+        parsed = parse_lines(lines.withColumn("position", position), "line_text", self._schema)
+        # The files are read and parsed once, for their headers, their rows and their rejects.
+        kept = parsed.select(*self._schema.names, "path", "position", "defect", "line_text")
+        with cached(kept):
+            parts = materialize(self._not_in_ledger(self._describe_parts(kept)))
+            reason = F.when(F.col("accepted"), F.col("defect")).otherwise(WRONG_HEADER)
+            checked = join_salted(kept, parts, ["path"], F.col("line_text")).select(
+                *self._schema.names,
+                F.col("file_name").alias("_file_name"),
+                reason.alias("reason"),
+                "line_text",
+            )
             good = checked.where(F.isnull("reason")).drop("reason", "line_text")
             added, _ = in_parallel(
                 self._spark,
@@ -118,16 +128,13 @@ class FileLoader:
         Large files are split among tasks. The first line is the first row that is read from the
         split at offset 0, so finding it takes no sort and sends no file through a single task.
         """
-        position = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
+        has_header = F.min_by(F.col("defect").eqNullSafe(HEADER_LINE), "position")
         in_part_order = Window.partitionBy("file_name").orderBy("path")
         return (
-            lines.withColumn("position", position)
-            .groupBy("path")
-            .agg(F.min_by("line_text", "position").alias("first"), F.count("*").alias("lines"))
+            lines.groupBy("path")
+            .agg(has_header.alias("accepted"), F.count("*").alias("lines"))
             .withColumn("file_name", self._name_in_landing(F.col("path")))
-            .withColumn("header", F.first("first").over(in_part_order))
-            .withColumn("accepted", is_header(F.col("header"), self._schema))
-            .drop("first", "header")
+            .withColumn("accepted", F.first("accepted").over(in_part_order))
         )
 
     def _name_in_landing(self, uri: Column) -> Column:

@@ -44,7 +44,7 @@ def load_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "load")
     landing = unpack_delivery(spark, data_dir, work).land(f"{work}/landing")
     interrupted = FileLoader(spark, landing, work, "sales")
-    pending = interrupted.pending_files()
+    pending = next(interrupted.pending_batches(), [])
     interrupted.load_files(pending[: len(pending) // 2])
     load_landing(spark, landing, work)
     ledger = load_landing(spark, landing, work)
