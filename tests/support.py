@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -111,3 +111,34 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def physical_plan(df: DataFrame) -> str:
     """The plan as text. After an action it is the plan that adaptive execution settled on."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's record of each stage that an action ran."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def marker_stage() -> int:
+        spark.range(0, 1, 1, 1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    first = marker_stage()
+    action()
+    known = filter(tracker.getStageInfo, range(first + 1, marker_stage()))
+    return list(map(context.statusStore().lastStageAttempt, known))
+
+
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many records an action reads from files."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, action))
+
+
+def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The largest number of rows that any one task of an action takes from a shuffle."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages_run(spark, action):
+        if stage.shuffleReadRecords() > most:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            most = max(most, *(own.shuffleReadMetrics().recordsRead() for own in metrics))
+    return most

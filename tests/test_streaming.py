@@ -9,14 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, bag, rows, run_sql, to_arrow
+from tests.support import assert_same_table, bag, records_read, rows, run_sql, to_arrow
 from tillbook.operators.scd import END, with_end_as_text
 from tillbook.schemas import SCHEMAS
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.landing import FileLoader
+from tillbook.sources.scratch import scratch_folder
 from tillbook.specs import specification
 from tillbook.streaming.files import LandingStream
 from tillbook.streaming.job import STREAM_SETTINGS
+from tillbook.streaming.live_mart import LiveMart
 from tillbook.streaming.marts import EnrichedFacts, StoreDimUpdates, StoreWeekTotals
 from tillbook.streaming.monitors import FeedHealth, StoreSilences
 from tillbook.streaming.sales import SalesIngest, SalesUpsert
@@ -30,6 +32,7 @@ JOBS = {
     "stream_store_dim": StoreDimUpdates,
     "stream_store_week_totals": StoreWeekTotals,
     "stream_fact_source": EnrichedFacts,
+    "stream_feeds_to_mart": LiveMart,
     "stream_feed_health": FeedHealth,
     "stream_store_silences": StoreSilences,
 }
@@ -107,6 +110,17 @@ def test_a_batch_writes_only_the_keys_that_it_touches(spark, send, out):
     assert rows(spark.read.parquet(last_write), "store", "weekly_sales") == bag((3, "2.00"))
 
 
+@pytest.mark.parametrize("job_type", [SalesVersions, StoreWeekTotals, StoreSilences])
+def test_a_small_batch_reads_little_and_leaves_no_scratch(spark, send, job_type):
+    stores = 20_000
+    send(job_type, *(sales_message(store, 7, store=store) for store in range(stores)))
+    scratch = Path(scratch_folder(spark, "test")).parent
+    before = set(scratch.glob("tillbook-step-*"))
+    one_message = sales_message(stores, 8, "2.00", store=3)
+    assert records_read(spark, lambda: send(job_type, one_message)) < stores / 4
+    assert set(scratch.glob("tillbook-step-*")) == before
+
+
 def test_a_running_job_picks_up_a_correction(spark, tmp_path, empty_dir, out):
     (tmp_path / "sales_feed").mkdir()
     job = StoreWeekTotals.from_folders(spark, str(tmp_path), empty_dir, out)

@@ -1,8 +1,9 @@
 """What all streaming jobs share: checkpoints, triggers and restarts.
 
 Corrections arrive weeks late and must still count, so no job sets a watermark. State is instead
-kept on disk in RocksDB, and a micro-batch costs in proportion to the keys it touches. Every write
-carries its batch number, so a batch that is replayed after a failure replaces itself.
+kept on disk in RocksDB. A micro-batch writes only the keys that it touches, and reads back only
+the buckets of its stores. Every write carries its batch number, so a batch that is replayed after
+a failure replaces itself.
 """
 
 from abc import ABC, abstractmethod
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import splittable
 from tillbook.session import in_parallel, is_local
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import Table
 
 Writers = Mapping[str, DataStreamWriter]
@@ -27,9 +28,11 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merge sessions before the shuffle, so that a busy store's messages do not meet in one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A backlog is worked off in batches of this size, which bounds the work that a failure can undo.
+MAX_BATCH_BYTES = 100 * 2**30
+# Tables that batches read back are laid out in this many buckets of stores.
+STORE_BUCKETS = 16
 _STARTING = Lock()
 
 
@@ -72,37 +75,28 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         in_parallel(self.spark, *(query.awaitTermination for query in self.start()))
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> Table:
-        """One of the job's tables."""
-        return Table(self.spark, f"{self.output}/{name}", keys)
+    def table(self, name: str, keys: Sequence[str] = (), store: str | None = None) -> Table:
+        """One of the job's tables, in buckets of the `store` column if one is named."""
+        bucket = F.pmod(F.xxhash64(store), F.lit(STORE_BUCKETS)) if store else None
+        return Table(self.spark, f"{self.output}/{name}", keys, part=bucket)
 
 
 def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one a week older than the rest."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def each_batch(
     stream: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands every micro-batch and its number to `write`."""
-    return stream.writeStream.outputMode(mode).foreachBatch(write)
-
-
-def touched_rows(
-    table: Table, batch: DataFrame, keys: Sequence[str], prune_by: str | None = None
-) -> DataFrame:
-    """The stored rows that share their `keys` with some row of a batch.
-
-    `prune_by` names a date among the keys. The batch's dates, which the calendar bounds, are then
-    pushed into the scans, so that stretches of files holding only other weeks are skipped.
-    """
-    weeks = None
-    if prune_by:
-        dates = [row[0] for row in batch.select(prune_by).distinct().collect()]
-        weeks = F.col(prune_by).isin(dates)
-    touched = splittable(batch.select(*keys).distinct())
-    return table.read(weeks).join(touched, list(keys), "left_semi")
+    """A writer that hands every micro-batch and its number to `write`, then frees its scratch."""
+
+    def write_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            write(batch, number)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy)
 
 
 @contextmanager

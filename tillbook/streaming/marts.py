@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_id
 from tillbook.functions.values import any_null
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import join_salted, stack
 from tillbook.operators.screening import latest_per_key
 from tillbook.plans.staging import stage
 from tillbook.schemas import (
@@ -18,8 +18,9 @@ from tillbook.schemas import (
     STORE_WEEK_KEY,
 )
 from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import touched_rows
 from tillbook.streaming.feeds import MESSAGE_ORDER, FeedJob, winning_messages
-from tillbook.streaming.job import Writers, each_batch, touched_rows
+from tillbook.streaming.job import Writers, each_batch
 
 
 class StoreDimUpdates(FeedJob):
@@ -34,7 +35,7 @@ class StoreDimUpdates(FeedJob):
     def __init__(self, messages: DataFrame, store_dim: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
         self.stores = self.table("latest_stores", STORE_KEY)
-        self.dimension = self.table("live_store_dim", PAIR_KEY)
+        self.dimension = self.table("live_store_dim", PAIR_KEY, store="store_id")
         self._messages = messages
         self._store_dim = store_dim
 
@@ -52,14 +53,12 @@ class StoreDimUpdates(FeedJob):
 
     def _overwrite(self, winners: DataFrame, number: int) -> None:
         stores = self.stores.upsert(winners, number)
-        stored = self.dimension.read()
-        updated = (
-            stored.select(*PAIR_KEY, "insert_date")
-            .join(stores.withColumnRenamed("updated_at", "source_updated_at"), "store_id")
-            .select(*stored.columns)
-        )
+        stored = touched_rows(self.dimension, stores, STORE_KEY)
+        pairs = stored.select(*PAIR_KEY, "insert_date")
+        news = stores.withColumnRenamed("updated_at", "source_updated_at")
+        updated = join_salted(pairs, news, STORE_KEY, F.col("dept_id"))
         # The starting rows are write number 0.
-        self.dimension.upsert(updated, number + 1)
+        self.dimension.upsert(updated.select(*stored.columns), number + 1)
 
 
 class StoreWeekTotals(FeedJob):
@@ -73,10 +72,15 @@ class StoreWeekTotals(FeedJob):
 
     def __init__(self, messages: DataFrame, store_dim: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
-        self.amounts = self.table("latest_amounts", CELL_KEY)
+        self.amounts = self.table("latest_amounts", ["store_date", *PAIR_KEY], store="store_id")
         self.totals = self.table("store_week_totals", STORE_WEEK_KEY)
+        self.types = self.table("store_types", STORE_KEY, store="store_id")
         self._messages = messages
-        self._types = store_dim.groupBy("store_id").agg(F.max("store_type").alias("store_type"))
+        self._store_dim = store_dim
+
+    def prepare(self) -> None:
+        store_type = F.max("store_type").alias("store_type")
+        self.types.replace(self._store_dim.groupBy("store_id").agg(store_type))
 
     def writers(self) -> Writers:
         winners = winning_messages(stage(self._messages).drop("is_holiday"), CELL_KEY)
@@ -86,13 +90,12 @@ class StoreWeekTotals(FeedJob):
         return self.totals.read()
 
     def _add_up(self, winners: DataFrame, number: int) -> None:
-        amounts = winners.select(*CELL_KEY, "weekly_sales").sortWithinPartitions("store_date")
-        changed = self.amounts.upsert(amounts, number)
+        changed = self.amounts.upsert(winners.select(*CELL_KEY, "weekly_sales"), number)
         totals = (
-            touched_rows(self.amounts, changed, STORE_WEEK_KEY, prune_by="store_date")
+            touched_rows(self.amounts, changed, STORE_WEEK_KEY)
             .groupBy(*STORE_WEEK_KEY)
             .agg(F.count("*").alias("departments"), F.sum("weekly_sales").alias("weekly_sales"))
-            .join(self._types, "store_id", "left")
+            .join(touched_rows(self.types, changed, STORE_KEY), "store_id", "left")
             .select(*STORE_WEEK_KEY, "store_type", "departments", "weekly_sales")
         )
         self.totals.upsert(totals, number)
@@ -110,7 +113,7 @@ class EnrichedFacts(FeedJob):
 
     def __init__(self, sales: DataFrame, features: DataFrame, output: str):
         super().__init__(sales.sparkSession, output)
-        self.winners = self.table("latest_messages", ["feed", *FACT_KEY])
+        self.winners = self.table("latest_messages", ["date_id", "feed", *PAIR_KEY], "store_id")
         self.facts = self.table("enriched_facts", FACT_KEY)
         self._feeds = {
             "sales": stage(sales).where(~any_null(CELL_KEY)),
@@ -135,8 +138,8 @@ class EnrichedFacts(FeedJob):
     def _enrich(self, winners: DataFrame, number: int) -> None:
         is_sale, amount = F.col("feed") == "sales", [*FACT_KEY, "store_weekly_sales"]
         week = list(STORE_WEEK_ID_KEY)
-        changed = self.winners.upsert(winners.sortWithinPartitions("date_id"), number)
-        nearby = materialize(touched_rows(self.winners, changed, week, prune_by="date_id"))
+        changed = self.winners.upsert(winners, number)
+        nearby = materialize(touched_rows(self.winners, changed, week))
         new_conditions = changed.where(~is_sale)
         whole_weeks = nearby.where(is_sale).join(new_conditions, week, "left_semi")
         single_facts = changed.where(is_sale).join(new_conditions, week, "left_anti")

@@ -1,18 +1,24 @@
 """Jobs that watch the sales feed itself."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import hours
+from tillbook.functions.dates import hours, moment
 from tillbook.functions.values import any_null
 from tillbook.operators.joins import lookup_salted
 from tillbook.schemas import RAW_SALES_KEY
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import touched_rows
 from tillbook.streaming.feeds import FeedJob, first_deliveries, is_late
 from tillbook.streaming.job import Writers, each_batch
 
 PERIOD, PERIOD_STEP = "24 hours", "6 hours"
 # Stores report weekly, so a silence is a week and a day without a message.
 SILENCE_HOURS = 192
+# The day leads the key because Spark skips Parquet data by dates, but not by zoneless timestamps.
+_STRETCH_KEY = ["last_day", "last_heard", "store"]
 
 
 class FeedHealth(FeedJob):
@@ -62,33 +68,64 @@ class FeedHealth(FeedJob):
 class StoreSilences(FeedJob):
     """Keeps an alert for every stretch in which a store sent nothing for more than eight days.
 
-    State is one session per stretch of activity, so it grows with the alerts and not the messages.
-    A late message that bridges two sessions merges them, which withdraws the alert between them.
+    Each store's stretches of activity are stored, so state grows with the alerts and not the
+    messages. A batch revises the stretches of the stores it hears from, and raises the alerts that
+    its time makes due. A late message that bridges two stretches withdraws the alert between them.
     """
 
     def __init__(self, messages: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
-        self.sessions = self.table("store_activity")
-        self.alerts = self.table("store_silences")
+        self.clock = self.table("feed_time")
+        self.stretches = self.table("store_activity", _STRETCH_KEY, store="store")
+        self.alerts = self.table("store_silences", ["store", "last_heard"])
         self._messages = messages
 
     def writers(self) -> Writers:
-        session = F.session_window("received_at", f"{SILENCE_HOURS} hours")
-        sessions = self._messages.groupBy("store", session).agg(
-            F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard")
-        )
-        return {"silences": each_batch(sessions, self._raise_alerts, "complete")}
+        return {"silences": each_batch(self._messages, self._raise_alerts)}
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _raise_alerts(self, batch: DataFrame, number: int) -> None:
-        sessions = self.sessions.replace(batch.drop("session_window"), number)
-        feed_time = sessions.agg(F.max("last_heard")).scalar()
-        resumed_at = F.lead("first_heard").over(Window.partitionBy("store").orderBy("first_heard"))
-        alerts = (
-            sessions.where(F.isnotnull("store"))
-            .select("store", "last_heard", resumed_at.alias("resumed_at"))
-            .where(feed_time > F.col("last_heard") + hours(SILENCE_HOURS))
+        # A day is shorter than a silence, so a store's messages of one day are one stretch.
+        days = batch.groupBy("store", F.to_date("received_at").alias("day")).agg(
+            F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard")
         )
-        self.alerts.replace(alerts, number)
+        heard = materialize(days.drop("day"))
+        self.clock.append(heard.agg(F.max("last_heard").alias("feed_time")), number)
+        earlier, now = self._due_until(number), self._due_until(number + 1)
+        was_due, is_due = (F.col("last_heard") < limit for limit in (earlier, now))
+
+        heard = heard.where(F.isnotnull("store"))
+        old = _stretches(heard).limit(0)
+        if self.stretches.exists(before=number):
+            old = materialize(touched_rows(self.stretches, heard, ["store"], before=number))
+        new = materialize(_stretches(heard.unionByName(old.select(*heard.columns))))
+        gone = old.join(new, _STRETCH_KEY, "left_anti")
+        revised = self.stretches.upsert(new.subtract(old), number, gone)
+        in_days = F.col("last_day").between(F.to_date(earlier), F.to_date(now))
+        fallen_due = self.stretches.read(in_days & is_due & ~was_due)
+        alerts = revised.where(was_due).unionByName(fallen_due).drop("first_heard", "last_day")
+        self.alerts.upsert(alerts, number, gone.where(was_due))
+
+    def _due_until(self, number: int) -> Column:
+        """The batches before this one show a silence after every stretch that ended earlier."""
+        feed_time = None
+        if self.clock.exists(before=number):
+            feed_time = self.clock.read(before=number).agg(F.max("feed_time")).first()[0]
+        return moment(feed_time) - hours(SILENCE_HOURS) if feed_time else moment(datetime.min)
+
+
+def _stretches(heard: DataFrame) -> DataFrame:
+    """Join each store's periods that no silence parts, and add when it was next heard from."""
+    in_order = Window.partitionBy("store").orderBy("first_heard", "last_heard")
+    heard_until = F.max("last_heard").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        heard.withColumn("resumes", F.col("first_heard") > heard_until + hours(SILENCE_HOURS))
+        .withColumn("stretch", F.count_if("resumes").over(in_order))
+        .groupBy("store", "stretch")
+        .agg(F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
+        .withColumn("resumed_at", F.lead("first_heard").over(in_order))
+        .withColumn("last_day", F.to_date("last_heard"))
+        .drop("stretch")
+    )

@@ -10,6 +10,7 @@ from tillbook.sources.queries import unpack_delivery
 from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming.feeds import FeedJob, replay
 from tillbook.streaming.files import LandingStream
+from tillbook.streaming.live_mart import LiveMart
 from tillbook.streaming.marts import EnrichedFacts, StoreDimUpdates, StoreWeekTotals
 from tillbook.streaming.monitors import FeedHealth, StoreSilences
 from tillbook.streaming.sales import SalesIngest, SalesUpsert
@@ -62,6 +63,11 @@ def stream_fact_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, EnrichedFacts)
 
 
+def stream_feeds_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the whole stored mart live from all three feeds, and return its current facts."""
+    return _replay(spark, data_dir, LiveMart)
+
+
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the sales feed's volume, lateness and defects over sliding 24-hour periods."""
     return _replay(spark, data_dir, FeedHealth)

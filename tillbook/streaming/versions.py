@@ -6,12 +6,13 @@ from tillbook.functions.values import any_null
 from tillbook.operators.versions import versions_from_changes
 from tillbook.plans.staging import stage
 from tillbook.schemas import RAW_SALES_KEY
+from tillbook.sources.tables import touched_rows
 from tillbook.streaming.feeds import MESSAGE_ORDER, FeedJob
-from tillbook.streaming.job import Writers, each_batch, touched_rows
+from tillbook.streaming.job import Writers, each_batch
 
 
 class _FeedHistory(FeedJob):
-    """A history of the `TRACKED` columns for each value of `KEYS`.
+    """A history of the `TRACKED` columns for each value of `KEYS`, the first being the store.
 
     A late message can split a version, and can turn an earlier unchanged resend into a change. So
     every message is logged, and a batch rebuilds the versions of just the keys that it touches.
@@ -19,11 +20,10 @@ class _FeedHistory(FeedJob):
 
     KEYS: tuple[str, ...]
     TRACKED: tuple[str, ...]
-    DATE_KEY: str | None = None
 
     def __init__(self, messages: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
-        self.log = self.table("messages")
+        self.log = self.table("messages", self.KEYS[::-1], store=self.KEYS[0])
         self.history = self.table("versions", self.KEYS)
         self._messages = messages
 
@@ -36,8 +36,8 @@ class _FeedHistory(FeedJob):
         return self.history.read()
 
     def _revise(self, batch: DataFrame, number: int) -> None:
-        arrived = self.log.append(batch.distinct().sortWithinPartitions(self.KEYS[-1]), number)
-        messages = touched_rows(self.log, arrived, self.KEYS, prune_by=self.DATE_KEY)
+        arrived = self.log.append(batch.distinct(), number)
+        messages = touched_rows(self.log, arrived, self.KEYS)
         versions = versions_from_changes(messages, self.KEYS, self.TRACKED, *MESSAGE_ORDER)
         self.history.upsert(versions, number)
 
@@ -47,7 +47,6 @@ class SalesVersions(_FeedHistory):
 
     KEYS = RAW_SALES_KEY
     TRACKED = ("weekly_sales",)
-    DATE_KEY = "date"
 
 
 class StoreVersions(_FeedHistory):
