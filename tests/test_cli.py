@@ -37,6 +37,14 @@ def test_from_landed_files_to_published_reports(spark, tmp_path, out, capsys):
     assert "25530.50" in capsys.readouterr().out
 
 
+def test_the_whole_result_of_a_statement_can_be_saved(spark, small_dir, out):
+    statement = "SELECT Store_Id, store_weekly_sales * 0.5 AS `HALF.Sales` FROM fact_current"
+    assert main(["sql", small_dir, statement, "--save", out]) == 0
+    saved = spark.read.parquet(out)
+    assert saved.dtypes == [("store_id", "bigint"), ("half.sales", "double")]
+    assert saved.count() == spark.table("fact_current").count() > 50
+
+
 def test_failed_data_tests_give_a_message_and_an_exit_code(odd_dir, out, capsys):
     assert main(["build", odd_dir, out, "--checks", "strict"]) == 1
     assert "stg_sales.unique" in capsys.readouterr().err

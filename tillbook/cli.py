@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.catalog import all_queries
 from tillbook.errors import DataError
 from tillbook.plans.build import Checks, refresh
-from tillbook.plans.end_to_end import load_build_report
+from tillbook.plans.end_to_end import apply_delivery, load_build_report
 from tillbook.plans.staging import Extract
-from tillbook.plans.star import Mart, register_views
+from tillbook.plans.star import Mart, query_views
 from tillbook.plans.warehouse import Warehouse
+from tillbook.reports.finishing import normalize_result
 from tillbook.reports.publish import export_reports
 from tillbook.session import build_session
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.landing import load_landing
 from tillbook.sources.tables import has_table
-from tillbook.streaming import marts, monitors, sales, versions
+from tillbook.streaming import live_mart, marts, monitors, sales, versions
 from tillbook.streaming.files import LandingStream
 
 FEED_JOBS = {
@@ -31,9 +32,16 @@ FEED_JOBS = {
     "store-dim": marts.StoreDimUpdates,
     "store-week-totals": marts.StoreWeekTotals,
     "enriched-facts": marts.EnrichedFacts,
+    "live-mart": live_mart.LiveMart,
     "feed-health": monitors.FeedHealth,
     "store-silences": monitors.StoreSilences,
 }
+# By default Spark's text formats trim white space or leave out nulls.
+_SAVE_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"ignoreNullFields": False},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -73,8 +81,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(load_build_report(spark, args.landing, args.warehouse, args.run_time, checks))
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a partial delivery of CSV files to the mart, test it and republish the reports."""
+    apply_delivery(Warehouse(spark, args.warehouse, args.seed), args.landing, args.run_time)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Publish the ten reports, unless one of them is blank."""
+    """Publish the ten reports and five chart datasets, unless one of them is blank."""
     manifest = export_reports(Mart.read(spark, args.warehouse), args.output)
     _show(manifest.orderBy("report_no"))
     return 0 if manifest.first().published else 1
@@ -99,18 +112,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a ready-made query, or save all of them."""
     result = all_queries()[args.name](spark, args.data)
     if args.save:
-        result.write.format(args.format).option("header", True).save(args.save)
+        _save(result, args)
     else:
         _show(result)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL on the staged tables, the mart and the reporting views of a folder."""
+    """Run SQL on a folder's staged tables, mart and views; show some rows, or save all to chart."""
+    views = {}
     if has_table(spark, args.data, "raw_sales"):
-        register_views(Extract.read(spark, args.data).views())
+        views |= Extract.read(spark, args.data).views()
     if has_table(spark, args.data, "mart_fact_history"):
-        register_views(Mart.read(spark, args.data).views())
-    _show(spark.sql(args.statement))
+        views |= Mart.read(spark, args.data).views()
+    result = query_views(spark, views, args.statement)
+    if args.save:
+        _save(normalize_result(result), args)
+    else:
+        _show(result)
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,6 +141,10 @@ def _show(df: DataFrame) -> None:
     df.show(50, truncate=False)
 
 
+def _save(df: DataFrame, args: argparse.Namespace) -> None:
+    df.write.format(args.format).options(**_SAVE_OPTIONS[args.format]).save(args.save)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
@@ -139,18 +161,20 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     command(_load, "landing", "warehouse")
     build = command(_build, "extract", "warehouse")
-    build.add_argument("--seed", help="folder with an existing mart to start from")
+    run, deliver = (command(handler, "landing", "warehouse") for handler in (_run, _deliver))
     now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    for sub in (build, command(_run, "landing", "warehouse")):
+    for sub in (build, run, deliver):
         sub.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="now, in UTC")
+    for sub in (build, deliver):
+        sub.add_argument("--seed", help="folder with an existing mart to start from")
+    for sub in (build, run):
         sub.add_argument("--checks", choices=[mode.value for mode in Checks], default="record")
     command(_publish, "warehouse", "output")
     stream = command(_stream, "job", "inbox", "output")
     stream.add_argument("--tables", help="folder with the tables that the job starts from")
     stream.add_argument("--every", help='keep running, with a batch interval such as "1 minute"')
-    query = command(_query, "name", "data")
-    query.add_argument("--save", help="folder to write the whole result to; must not exist")
-    query.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
-    command(_sql, "data", "statement")
+    for sub in (command(_query, "name", "data"), command(_sql, "data", "statement")):
+        sub.add_argument("--save", help="folder to write the whole result to; must not exist")
+        sub.add_argument("--format", choices=list(_SAVE_OPTIONS), default="parquet")
     command(_obsolete, "table")
     return parser
