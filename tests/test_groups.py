@@ -4,11 +4,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TINY_TASKS, bag, frame, physical_plan, rows, settings
+from tests.support import (
+    TINY_TASKS,
+    bag,
+    frame,
+    most_rows_shuffled_to_a_task,
+    physical_plan,
+    rows,
+    settings,
+)
 from tillbook.operators.allocation import allocate
 from tillbook.operators.asof import as_of_join
 from tillbook.operators.groups import LargeGroups, SmallGroups, split_by_group_size
-from tillbook.operators.joins import lookup_salted
+from tillbook.operators.joins import join_null_safe, join_salted, lookup_salted
 from tillbook.operators.ranking import top_n, top_n_per_group
 
 CALCULATIONS = {
@@ -58,10 +66,10 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark):
 
 
 def test_a_hot_group_is_split_when_it_meets_its_totals(spark):
-    with settings(spark, EAGER_SKEW_SPLITTING):
+    with settings(spark, EAGER_SKEW_SPLITTING | {"spark.sql.shuffle.partitions": "16"}):
         totalled = LargeGroups("g").totals(hot_rows(spark), size=F.count("*"))
+        assert 0 < most_rows_shuffled_to_a_task(spark, totalled.collect) < 36_000 / 2
         assert max(row.size for row in totalled.collect()) == 36_000
-        assert "skew=true" in physical_plan(totalled)
 
 
 def test_groups_are_split_by_size_without_losing_a_row(spark):
@@ -110,3 +118,14 @@ def test_allocation_neither_loses_nor_invents_a_cent(spark, amount, weights, sha
     allocated = allocate(df, SmallGroups("g"), "amount", "weight", "id", "share")
     assert rows(allocated, "id", "share") == bag(*enumerate(shares))
     assert sum(map(Decimal, shares)) == Decimal(amount)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result(spark, how, null_safe):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END")
+    df = spark.range(3600).select(key.alias("k"), "id")
+    lookup = frame(spark, "k int, v string", (0, "a"), (0, "b"), (1, "c"), (None, "d"), (99, "e"))
+    plain = join_null_safe(df, lookup, ["k"], how) if null_safe else df.join(lookup, "k", how)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows(join_salted(df, lookup, ["k"], F.col("id"), how, null_safe)) == rows(plain)

@@ -13,6 +13,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 32
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 500
+# Salts reach tasks by a hash, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
 _MORE_THAN_ANY_JOB_HAS = 1_000_000
 
 
@@ -99,7 +101,8 @@ def join_salted(
         .orderBy(F.desc("_salts"), "_hot_key")
         .limit(MAX_HOT_KEYS)
     )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(shuffle_partitions(df.sparkSession)))
+    most_salts = _SALTS_PER_TASK * shuffle_partitions(df.sparkSession)
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, key == F.col("_hot_key"), "left")
