@@ -79,6 +79,12 @@ def test_reworded_and_halved_items_are_found(spark):
     assert sum(doc < 100 for doc, _ in found) >= 95 and sum(doc >= 100 for doc, _ in found) >= 95
 
 
+def test_a_stretch_of_a_very_long_item_is_found(spark):
+    item = prose(1, 20_000)
+    stretch = edited(" ".join(item.split()[9_000:9_300]), range(0, 300, 9))
+    assert leaks_of(spark, [inside(stretch, 1), prose(2, 2_000)], [(7, item)]) == {(0, 7)}
+
+
 def test_the_answer_settles_a_loose_paraphrase_but_shuffled_words_are_no_leak(spark):
     words = prose(1, 32).split()
     reordered = " ".join(words[16:26] + words[:8] + words[26:] + words[8:16])

@@ -30,21 +30,26 @@ _LEAKS = pa.schema(
     }
 )
 _SCORES_AT_ONCE = 1 << 18
+# A shorter item fills so little of a passage that even a true copy has a low cosine.
+_SHORT_ITEM_WORDS = 20
+_ALIGNED_WORDS = 5 * PASSAGE_WORDS
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a stretch of a document counts as a benchmark item.
 
-    Its passage must reach `min_cosine`, which is lowered for items shorter than a passage. The
-    overlap is the share of the item's word weight in the common subsequence. A leak has
+    Its passage must reach `min_cosine`, which is lowered for short items, and hold `min_shared` of
+    the weight of the item's passage. The overlap is the share of the item's word weight in the
+    common subsequence; a very long item is judged 160 words at a time. A leak has
     `min_overlap`, or `min_overlap_with_answer` and the item's answer, or `excerpt_words` of the
     item in a row. It always shares `min_words` words, or is a whole shorter item word for word.
     Items below `min_item_words` cannot be told from chance and match nothing. The last
     `closing_words` stand in for the answer of an item that has none.
     """
 
-    min_cosine: float = 0.45
+    min_cosine: float = 0.35
+    min_shared: float = 0.3
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     excerpt_words: int = 13
@@ -140,8 +145,9 @@ class _Index:
         wanted = lengths >= rules.min_item_words
         self._items = item[wanted]
         self._starts = (first - strips.bounds[item])[wanted] * STRIP_WORDS
-        filled = np.minimum(lengths[wanted] / PASSAGE_WORDS, 1)
+        filled = np.minimum(lengths[wanted] / _SHORT_ITEM_WORDS, 1)
         self._thresholds = (rules.min_cosine * np.sqrt(filled)).astype(np.float32)
+        self._terms = strips.passage_terms(first[wanted], last[wanted])
         if wanted.any():
             self._vectors = space.embed(strips.terms, first[wanted], last[wanted]).T.copy()
 
@@ -150,10 +156,11 @@ class _Index:
         for block in blocks:
             strips = Strips.of(decoded(block["text"]))
             bounds, best = strips.words.bounds, {}
-            for row, item, start, cosine in self._candidates(strips):
+            for row, start, passage, cosine in self._candidates(strips):
+                item = self._items[passage]
                 if best.get((row, item), (0,))[0] < 1:
                     words = strips.hashes[bounds[row] : bounds[row + 1]]
-                    if leak := self._verify(item, words, start):
+                    if leak := self._verify(words, start, passage):
                         best[row, item] = max(best.get((row, item), ()), (*leak, cosine))
             ids = block["doc_id"].to_pylist()
             leaks = [
@@ -164,7 +171,7 @@ class _Index:
                 yield pa.record_batch(list(zip(*leaks)), schema=_LEAKS)
 
     def _candidates(self, strips: Strips) -> Iterator[tuple[int, int, int, float]]:
-        """For each close pair of passages: row, item, the word it would start at, and cosine."""
+        """For each close passage: its row and first word, the benchmark's passage, their cosine."""
         if not len(self._items):
             return
         firsts, lasts = strips.passages()
@@ -175,15 +182,20 @@ class _Index:
             part = slice(at, at + step)
             cosines = self._space.embed(strips.terms, firsts[part], lasts[part]) @ self._vectors
             own, other = np.divmod(np.flatnonzero(cosines >= self._thresholds), len(self._items))
-            start = starts[part][own] - self._starts[other]
-            columns = rows[part][own], self._items[other], start, cosines[own, other]
-            yield from zip(*(column.tolist() for column in columns))
-
-    def _verify(self, item: int, text: np.ndarray, start: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if the item leaks around word `start`."""
-        rules, words = self._rules, self._words[item]
+            terms = strips.passage_terms(firsts[at + own], lasts[at + own])
+            holds = self._space.shared_weight(self._terms[other], terms) >= self._rules.min_shared
+            columns = rows[at + own], starts[at + own], other, cosines[own, other]
+            yield from zip(*(column[holds].tolist() for column in columns))
+
+    def _verify(self, text: np.ndarray, start: int, passage: int) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is there, if an item leaks around word `start`."""
+        rules, item, offset = self._rules, self._items[passage], self._starts[passage]
+        words, answer = self._words[item], self._answers[item]
+        if not len(answer):
+            answer = words[-rules.closing_words :]
+        skipped = max(min(offset - 2 * PASSAGE_WORDS, len(words) - _ALIGNED_WORDS), 0)
+        words, start = words[skipped : skipped + _ALIGNED_WORDS], start - offset + skipped
         reach = PASSAGE_WORDS + len(words) // 4
-        answer = self._answers[item] if len(self._answers[item]) else words[-rules.closing_words :]
         region = text[max(start - reach, 0) : start + len(words) + len(answer) + reach]
         equal = words[:, None] == region
         present = equal.any(axis=1)

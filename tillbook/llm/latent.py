@@ -54,6 +54,11 @@ class Strips(NamedTuple):
         wanted = (last > first) | run_starts(text)
         return first[wanted], last[wanted]
 
+    def passage_terms(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The terms of some passages, in rows of `PASSAGE_WORDS`."""
+        second = np.where((last > first)[:, None], self.terms[last], _BLANK)
+        return np.hstack([self.terms[first], second]).astype(np.uint16)
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -67,6 +72,15 @@ class LatentSpace:
         """The inverse document frequency of each word."""
         return self.idf[top_bits(hashes, _TERM_BITS)]
 
+    def shared_weight(self, terms: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each row of terms, the share of its weight that is also in that row of `others`."""
+        own = np.ascontiguousarray(terms.T)
+        is_shared = np.zeros(own.shape, bool)
+        for column in np.ascontiguousarray(others.T):
+            is_shared |= own == column
+        weights = self.idf.take(own)
+        return (weights * is_shared).sum(axis=0) / weights.sum(axis=0)
+
     def embed(self, terms: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The unit vectors of some passages, given in ascending order."""
         strips = _sum_rows(self.vectors, terms[first[0] : last[-1] + 1])
