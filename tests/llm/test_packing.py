@@ -17,6 +17,8 @@ from tillbook.llm.pieces import TOKEN_ID, Encoder, read_tokenizer, token_pieces
 from tillbook.llm.queries import PACKING_TOKENIZER
 from tillbook.session import literal_rows
 
+AWKWARD = [*" \n\x1c\x85\xa0", "'ll", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def definition():
@@ -56,7 +58,7 @@ def pieces_of(spark, lengths):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text(max_size=6) | st.sampled_from([*" \n\x1c\x85\xa0", "'ll", "<|endoftext|>"])))
+@given(st.lists(st.text(max_size=6) | st.sampled_from(AWKWARD)))
 def test_the_encoder_gives_the_ids_of_the_tokenizers_library(encoder, library_ids, parts):
     assert encoder.encode("".join(parts)).tolist() == library_ids("".join(parts))
 

@@ -21,7 +21,9 @@ TOKEN_ID = np.dtype("<u4")
 # The pattern by which byte-level BPE tokenizers split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
-# Longer texts could hold runs that are too long for tiktoken's backtracking splitter.
+# The pattern always splits before a space that follows a letter, so a long text can be cut there.
+_STRETCHES = re.compile(r".{50000,}?[a-z](?= )|.+", re.DOTALL)
+# Longer stretches could hold runs that are too long for tiktoken's backtracking splitter.
 _MAX_RANKED_CHARACTERS = 200_000
 _PIECES = pa.schema(
     {
@@ -86,16 +88,19 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if self._ranked and self._is_ordinary(text):
+        if not self._ranked or any(special in text for special in self._special):
+            return self._by_library(text)
+        stretches = _STRETCHES.findall(text) if len(text) > _MAX_RANKED_CHARACTERS else [text]
+        return np.concatenate([self._by_ranks(stretch) for stretch in stretches])
+
+    def _by_ranks(self, text: str) -> np.ndarray:
+        is_settled = text.isascii() or all(map(_has_settled_class, _BEYOND_LATIN.findall(text)))
+        if is_settled and len(text) <= _MAX_RANKED_CHARACTERS:
             return self._ranked.encode_to_numpy(text, disallowed_special=())
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+        return self._by_library(text)
 
-    def _is_ordinary(self, text: str) -> bool:
-        return (
-            len(text) <= _MAX_RANKED_CHARACTERS
-            and not any(special in text for special in self._special)
-            and (text.isascii() or all(map(_has_settled_class, set(_BEYOND_LATIN.findall(text)))))
-        )
+    def _by_library(self, text: str) -> np.ndarray:
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, TOKEN_ID)
 
 
 @lru_cache(maxsize=1)
