@@ -53,7 +53,7 @@ def test_repetition_alone_reveals_the_boilerplate(spark, slice_bytes):
 
 def test_only_pages_of_one_host_are_compared(spark):
     texts = extract(spark, [unmarked_page(article(n)) for n in range(10, 13)], "host{}.example")
-    assert all(text.startswith("Home\nOld news\n") for text in texts)
+    assert all(text.startswith(prose(-1, 120, "de")) for text in texts)
 
 
 def test_copied_articles_and_quoted_passages_stay(spark):
@@ -62,6 +62,13 @@ def test_copied_articles_and_quoted_passages_stay(spark):
     assert extract(spark, list(map(unmarked_page, articles))) == list(map("\n".join, articles))
 
 
+def test_unmarked_comments_outside_the_body_go_and_the_title_stays(spark):
+    title, *paragraphs = article(10)
+    page = f"<div><h1>{title}</h1></div><div class=a><p>{'<p>'.join(paragraphs)}</div>"
+    page += f"<div class=b><p>{prose(5, 25)}</div>"
+    assert extract(spark, [page]) == ["\n".join(article(10))]
+
+
 def test_a_notice_inside_every_article_goes(spark):
     articles = [article(n) for n in range(10, 18)]
     pages = [f"<article><p>{'<p>'.join([*blocks, prose(5, 12)])}</article>" for blocks in articles]
@@ -81,9 +88,10 @@ def test_markup_decides_on_a_lone_page(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"'&! x\n", "p", "li", "script", "--", "&#0;"])).map("".join))
-def test_any_markup_gives_tidy_blocks(page):
-    assert all(block.text == " ".join(block.text.split()) != "" for block in read_blocks(page))
+@given(st.lists(st.sampled_from([*"<>/=\"'&! x\n", "p", "li", "script", "--", "&#0;"])))
+def test_any_markup_gives_tidy_blocks(parts):
+    blocks = read_blocks("".join(parts))
+    assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)
 
 
 def test_odd_rows_and_empty_tables(spark):

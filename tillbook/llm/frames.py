@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tasks import one_off_job
+from tillbook.operators.joins import MAX_BROADCAST_ROWS, join_salted
 from tillbook.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -19,6 +20,13 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def look_up(docs: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """A left join to a narrow table that spares the texts a shuffle if its rows are few."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return docs.join(F.broadcast(table), key, "left")
+    return join_salted(docs, table, [key], spread_by, "left")
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant, non-empty array, handed to Spark in one call instead of one per entry."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

@@ -54,21 +54,36 @@ class Zone(IntEnum):
     UNMARKED, ARTICLE, ARTICLE_HEADER, CHROME, HIDDEN = range(5)
 
 
+class Kind(IntEnum):
+    """What a block's own element is for."""
+
+    CONTAINER, PROSE, TITLE = range(3)
+
+
+_KINDS = {"h1": Kind.TITLE} | dict.fromkeys(_CONTAINER_TAGS, Kind.CONTAINER)
+
+
 class Block(NamedTuple):
-    """Text with single spaces. `path` is a hash of the block elements and classes around it."""
+    """Text with single spaces.
+
+    `path` is a hash of the block elements and classes around it, and `parent` the same without the
+    innermost one.
+    """
 
     text: str
     path: int
+    parent: int
     zone: Zone
-    is_prose: bool
+    kind: Kind
     is_links: bool
 
 
 class _Element(NamedTuple):
     tag: str
     path: int
+    parent: int
     zone: Zone
-    is_prose: bool
+    kind: Kind
     in_link: bool
 
 
@@ -95,7 +110,7 @@ def read_blocks(page: str) -> list[Block]:
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, Zone.UNMARKED, False, False)]
+        self._stack = [_Element("", 0, 0, Zone.UNMARKED, Kind.CONTAINER, False)]
         self._open = Counter()
         self._pieces: list[tuple[str, _Element]] = []
 
@@ -113,11 +128,11 @@ class _Reader:
             self.close(self._stack[-1].tag)
         if tag in _VOID_TAGS or (tag in _HIDDEN_TAGS and attributes.endswith("/")):
             return
-        _, path, zone, is_prose, in_link = self._stack[-1]
+        _, path, parent, zone, kind, in_link = self._stack[-1]
         name, zone = _describe(tag, attributes, zone)
         if is_block:
-            path, is_prose = crc32(name, path), tag not in _CONTAINER_TAGS
-        self._stack.append(_Element(tag, path, zone, is_prose, in_link or tag == "a"))
+            path, parent, kind = crc32(name, path), path, _KINDS.get(tag, Kind.PROSE)
+        self._stack.append(_Element(tag, path, parent, zone, kind, in_link or tag == "a"))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -135,8 +150,8 @@ class _Reader:
         pieces, self._pieces = self._pieces, []
         if text := " ".join("".join([piece for piece, _ in pieces]).split()):
             linked = sum([len(piece.strip()) for piece, element in pieces if element.in_link])
-            _, path, zone, is_prose, _ = pieces[0][1]
-            self.blocks.append(Block(text, path, zone, is_prose, 2 * linked > len(text)))
+            _, path, parent, zone, kind, _ = pieces[0][1]
+            self.blocks.append(Block(text, path, parent, zone, kind, 2 * linked > len(text)))
 
 
 @lru_cache(maxsize=4096)

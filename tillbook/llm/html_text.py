@@ -4,9 +4,10 @@ A host's pages are concatenated into a token stream, and its suffix array shows
 that many distinct pages have. Blocks that such runs cover are boilerplate. Markup decides what
 repetition cannot show: reader comments, changing adverts, and hosts with a single page.
 
-A large host is dealt into slices with a suffix array each. A run on some share of the host's pages
-is on that share of at least one slice, so the slices nominate runs, all slices count the nominees,
-and every page is judged by the counts of its whole host.
+A large host is dealt into slices with a suffix array each. A slice nominates the runs that reach
+half the wanted share there, so a run with that share of the host gets at least half its pages
+from nominations. Only such runs, whose number does not grow with the host, are then counted in
+all slices, and every page is judged by the counts of its whole host.
 """
 
 from collections.abc import Callable
@@ -17,24 +18,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import settle
+from tillbook.llm.frames import look_up, settle
 from tillbook.llm.html_blocks import read_blocks
 from tillbook.llm.page_streams import PageStream, pack_blocks
 from tillbook.llm.tasks import Batches, decoded, map_blocks, utf8
-from tillbook.operators.joins import lookup_salted
 
-_PARSED = "page_id long, url binary, host long, slices int, slice int, text string, marks binary"
-_RUNS = "host long, slices int, run long, pages long"
+_PARSED = (
+    "page_id long, url binary, host long, host_pages long, slices int, slice int, "
+    "text string, marks binary"
+)
+_RUNS = "host long, host_pages long, slices int, run long, pages long"
 
 
 def extract_main_text(
-    pages: DataFrame, run_tokens: int = 5, min_share: float = 0.05, slice_bytes: int = 2_000_000
+    pages: DataFrame, run_tokens: int = 5, min_share: float = 0.01, slice_bytes: int = 2_000_000
 ) -> DataFrame:
     """The `page_id`, `url` and main `text` of every row's `html`.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line ends. A run of `run_tokens` is repeated if it is on `min_share` of its host's
-    pages, and on two of one slice; a slice has about `slice_bytes` of HTML.
+    pages, and on two at least. A slice has about `slice_bytes` of HTML, and nominates no run that
+    it sees on a single page.
 
     Null or empty HTML gives an empty text. A page whose URL is null or has no host is a host of
     its own. Every row gives one row, repeated ones too, and other columns are ignored.
@@ -46,12 +50,14 @@ def extract_main_text(
         utf8("html").alias("text"),
     )
     needed = F.ceil(F.sum(F.length("text") + 64) / slice_bytes).cast("int").alias("slices")
-    large_hosts = settle(rows.groupBy("host").agg(needed).where(F.col("slices") > 1))
+    hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), needed)
+    large_hosts = settle(hosts.where(F.col("slices") > 1))
     slices = F.coalesce("slices", F.lit(1))
-    dealt = lookup_salted(rows, large_hosts, ["host"], "page_id").select(
+    dealt = look_up(rows, large_hosts, "host", F.struct("page_id", "url")).select(
         "page_id",
         "url",
         "host",
+        "host_pages",
         slices.alias("slices"),
         F.pmod(F.hash("page_id", "url"), slices).alias("slice"),
         "text",
@@ -65,11 +71,12 @@ def extract_main_text(
         return both.applyInArrow(lambda own, found: step(run_tokens, own, found), schema)
 
     # All three passes read the same shuffle of the parsed pages.
-    nominees = parsed.groupBy("host", "slice").applyInArrow(
-        lambda own: _nominate(run_tokens, min_share, own), _RUNS
+    nominations = parsed.groupBy("host", "slice").applyInArrow(
+        lambda own: _nominate(run_tokens, min_share / 2, own), _RUNS
     )
-    counts = beside(nominees.distinct(), _count, _RUNS).groupBy("host", "slices", "run")
-    totals = counts.agg(F.sum("pages").alias("pages"))
+    enough = min_share / 2 * F.coalesce("host_pages", F.lit(0))
+    nominees = _per_host(nominations).where(F.col("pages") >= enough)
+    totals = _per_host(beside(nominees, _count, _RUNS))
     texts = beside(totals, partial(_extract, min_share), "page_id long, url binary, text binary")
     return texts.select("page_id", F.col("url").cast("string"), F.col("text").cast("string"))
 
@@ -87,31 +94,35 @@ def _parse(blocks: Batches) -> Batches:
         yield parsed.append_column("marks", pa.array(marks))
 
 
-def _of_host(own: pa.Table, runs: pa.Array, pages: np.ndarray) -> pa.Table:
-    keys = {name: pa.repeat(own[name][0], len(runs)) for name in ("host", "slices")}
+def _per_host(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("host", "host_pages", "slices", "run").agg(F.sum("pages").alias("pages"))
+
+
+def _of_host(own: pa.Table, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
+    keys = {name: pa.repeat(own[name][0], len(runs)) for name in ("host", "host_pages", "slices")}
     return pa.table({**keys, "run": runs, "pages": pages})
 
 
-def _nominate(run_tokens: int, min_share: float, own: pa.Table) -> pa.Table:
-    runs = PageStream(own, run_tokens).repeated_runs(max(2, min_share * len(own)))
-    return _of_host(own, pa.array(runs), np.zeros(len(runs), np.int64))
+def _nominate(run_tokens: int, share: float, own: pa.Table) -> pa.Table:
+    return _of_host(own, *PageStream(own, run_tokens).repeated_runs(max(2, share * len(own))))
 
 
 def _count(run_tokens: int, own: pa.Table, nominees: pa.Table) -> pa.Table:
-    """The slice's pages per nominee, and under a null run the number of all its pages."""
+    """The slice's pages per nominee. A host of one slice has nominated with its full counts."""
+    nominees = nominees.drop_columns("slice")
     if not len(own):
-        return nominees.drop_columns("slice")
+        return nominees[:0]
+    if own["slices"][0].as_py() == 1:
+        return nominees
     runs = np.sort(nominees["run"].to_numpy())
-    pages = PageStream(own, run_tokens).count_pages(runs)
-    return _of_host(own, pa.array([*runs.tolist(), None], pa.int64()), np.append(pages, len(own)))
+    return _of_host(own, runs, PageStream(own, run_tokens).count_pages(runs))
 
 
 def _extract(min_share: float, run_tokens: int, own: pa.Table, totals: pa.Table) -> pa.Table:
     texts = []
     if len(own):
-        host_pages = totals["pages"].to_numpy().max()
-        counted = totals.drop_null().sort_by("run")
-        runs, pages = counted["run"].to_numpy(), counted["pages"].to_numpy()
-        repeated = pages >= max(2, min_share * host_pages)
+        host_pages, totals = own["host_pages"][0].as_py() or len(own), totals.sort_by("run")
+        runs, pages = totals["run"].to_numpy(), totals["pages"].to_numpy()
+        repeated = pages >= min_share * host_pages
         texts = PageStream(own, run_tokens).main_texts(runs[repeated], pages[repeated], host_pages)
     return own.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.binary()))

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.html_blocks import Block, Zone
+from tillbook.llm.html_blocks import Block, Kind, Zone
 from tillbook.llm.tasks import BLOCK_BYTES, cut_by_size
 from tillbook.llm.words import gram_hashes, mix, offsets, owners, run_starts, span_hashes
 
-_MARKS = np.dtype([("path", "<u4"), ("zone", "u1"), ("is_prose", "?"), ("is_links", "?")])
+_MARKS = np.dtype(list(zip(Block._fields[1:], ("<u4", "<u4", "u1", "u1", "?"))))
 # Text in the run of the article is boilerplate only if it is on this many and this share of pages.
 _SITEWIDE_PAGES, _SITEWIDE_SHARE = 5, 0.9
 # A block counts as repeated as often as this share of its words is.
@@ -63,13 +63,14 @@ class PageStream:
         self._is_run = np.zeros(len(self._tokens), bool)
         self._is_run[:count] = self._pages[:count] == self._pages[length - 1 :]
 
-    def repeated_runs(self, min_pages: float) -> np.ndarray:
-        """The runs that the suffix array shows on at least so many distinct pages."""
+    def repeated_runs(self, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The runs that the suffix array shows on at least so many pages, and on how many."""
         order, differs = suffix_array(self._tokens, self._length)
         is_run = self._is_run[order]
         groups, order = np.cumsum(differs)[is_run], order[is_run]
         pages = np.bincount(groups[run_starts(groups) | run_starts(self._pages[order])])
-        return self._runs[order[run_starts(groups) & (pages[groups] >= min_pages)]]
+        chosen = run_starts(groups) & (pages[groups] >= min_pages)
+        return self._runs[order[chosen]], pages[groups[chosen]]
 
     def count_pages(self, runs: np.ndarray) -> np.ndarray:
         """On how many pages each of some sorted runs occurs."""
@@ -122,23 +123,28 @@ def _main_blocks(blocks: list[Block], spread: list[int], sitewide: float) -> lis
 
     The body is the path with the most text of its own. A block is boilerplate only if it is more
     widespread than the body, so an article keeps its text when the host serves copies of it. In
-    the run of the article it must also be sitewide, so a passage that articles quote stays.
+    the run of the article it must also be sitewide, so a passage that articles quote stays. Where
+    no markup delimits the article, that run is the title and the element that holds the body.
     """
     is_marked = any(block.zone == Zone.ARTICLE for block in blocks)
     zone = Zone.ARTICLE if is_marked else Zone.UNMARKED
     eligible = [(block, pages) for block, pages in zip(blocks, spread) if block.zone == zone]
     weights = Counter()
     for block, pages in eligible:
-        weights[block.path] += (not block.is_links) * len(block.text) / max(pages, 1) ** 2
+        own_text = (not block.is_links) * len(block.text) / max(pages, 1) ** 2
+        weights[block.path, block.parent] += own_text
     if not weights:
         return []
-    body = max(weights, key=weights.get)
+    (body, holder), weight = weights.most_common(1)[0]
     in_body = sorted(pages for block, pages in eligible if block.path == body)
     copies = in_body[(len(in_body) - 1) // 2]
+    held = [at for at, (block, _) in enumerate(eligible) if holder in (block.path, block.parent)]
+    run = range(len(eligible)) if is_marked else range(held[0], held[-1] + 1)
 
-    def is_content(block: Block, pages: int) -> bool:
-        if (block.path == body and weights[body]) or (is_marked and block.is_prose):
+    def is_content(at: int, block: Block, pages: int) -> bool:
+        is_prose = block.path == body or block.kind != Kind.CONTAINER
+        if at in run and is_prose and (is_marked or weight):
             return pages <= copies or pages < sitewide
-        return pages <= copies and not block.is_links
+        return (at in run or block.kind == Kind.TITLE) and pages <= copies and not block.is_links
 
-    return [block.text for block, pages in eligible if is_content(block, pages)]
+    return [entry[0].text for at, entry in enumerate(eligible) if is_content(at, *entry)]
