@@ -15,7 +15,7 @@ SYLLABLES = {
     "fi": "ka ssa kk uu ää lla inen ko ty pi va mme ja oi ksi ry".split(),
 }
 # Names that the operators use for their own working and result columns.
-CLASHING = "row size key item position group node digest host document cut spans label found".split()
+CLASHING = "row size key item position group node digest host document cut spans label".split()
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:

@@ -28,8 +28,8 @@ def test_held_out_labels_change_no_score(spark, small_dir, out):
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     labels = queries.read_table(spark, small_dir, "labels").withColumn("quality", flipped)
     labels.write.parquet(f"{out}/labels.parquet")
-    one, other = (sorted(queries.quality_scores(spark, path).collect()) for path in (small_dir, out))
-    assert one == other
+    one, other = (queries.quality_scores(spark, path).collect() for path in (small_dir, out))
+    assert sorted(one) == sorted(other)
 
 
 def test_dual_coordinate_descent_finds_the_widest_margin():

@@ -12,7 +12,8 @@ from tillbook.llm.pieces import read_tokenizer
 from tillbook.llm.token_counts import count_tokens, token_count
 from tillbook.llm.transducer import CountingTransducer
 
-AWKWARD = [*"'''srevmltd \n!7İΣßé\x1c\x85\xa0", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "</w>"]
+AWKWARD = [*"'''srevmltd \n!7İΣßé\x1c\x85\xa0", "\N{COMBINING ACUTE ACCENT}"]
+AWKWARD += ["<|endoftext|>", "</w>"]
 
 
 @pytest.fixture(scope="module")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.frames import look_up, settle
 from tillbook.llm.tasks import Batches, decoded, sum_over_blocks, text_function, utf8
 from tillbook.llm.words import (
     Words,
@@ -24,7 +25,6 @@ from tillbook.llm.words import (
     span_hashes,
     top_bits,
 )
-from tillbook.operators.joins import lookup_salted
 
 _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
@@ -64,7 +64,7 @@ def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
         .where(F.col("label") == F.col("highest"))
         .drop("highest")
     )
-    labelled = lookup_salted(docs.select("doc_id", "text"), agreed, ["doc_id"], "text")
+    labelled = look_up(docs.select("doc_id", "text"), settle(agreed), "doc_id", F.col("text"))
     return labelled.where(F.col("label").isin(0, 1))
 
 
