@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import drop_contaminated, find_leaks
-from tillbook.llm.frames import settle
 from tillbook.llm.language import fit_language_model
 from tillbook.llm.near_dedup import NearDuplicates
 from tillbook.llm.packing import pack
 from tillbook.llm.queries import REPEAT_BYTES, SEQUENCE_TOKENS, document_pieces, read_table
 from tillbook.llm.substring_dedup import remove_repeats
+from tillbook.llm.tasks import one_off_job
+from tillbook.sources.parquet import write_parquet
+from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.25
@@ -72,9 +74,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, and return the last one's result.
+
+    Each result is written as Parquet under its stage's name, in `output` or in scratch space, and
+    read from there by the next stage.
+    """
+    folder = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(), one_off_job(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
