@@ -21,8 +21,8 @@ TOKEN_ID = np.dtype("<u4")
 # The pattern by which byte-level BPE tokenizers split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
-# The pattern always splits before a space that follows a letter, so a long text can be cut there.
-_STRETCHES = re.compile(r".{50000,}?[a-z](?= )|.+", re.DOTALL)
+# The pattern always splits where white space follows a word, so a long text can be cut there.
+_STRETCHES = re.compile(r".{50000,}?\w(?=[ \n])|.+", re.DOTALL)
 # Longer stretches could hold runs that are too long for tiktoken's backtracking splitter.
 _MAX_RANKED_CHARACTERS = 200_000
 _PIECES = pa.schema(

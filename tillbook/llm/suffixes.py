@@ -17,7 +17,7 @@ from zlib import crc32
 import numpy as np
 
 from tillbook.llm.tasks import BLOCK_BYTES
-from tillbook.llm.words import offsets, owners, run_starts, span_hashes
+from tillbook.llm.words import offsets, owners, run_starts, window_hashes
 
 # Big-endian, so that origins compare as bytes: document, its variant, and start in it.
 _ORIGIN = np.dtype([("document", ">u8"), ("variant", ">u4"), ("start", ">u4")])
@@ -112,10 +112,8 @@ class SuffixScheme:
 
     def _anchors(self, stretch: bytes) -> np.ndarray:
         """The place of each window's anchor, by a sliding minimum that doubles its reach."""
-        count = len(stretch) - self.anchor_bytes + 1
-        values = np.frombuffer(stretch, np.uint8)
-        hashes = span_hashes(values, slice(count), slice(self.anchor_bytes, None))
-        lowest = hashes & ~_PLACE | np.arange(count, dtype=np.uint64)
+        hashes = window_hashes(np.frombuffer(stretch, np.uint8), self.anchor_bytes)
+        lowest = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
         reach, choices = 1, self.length - self.anchor_bytes + 1
         while reach < choices:
             step = min(reach, choices - reach)

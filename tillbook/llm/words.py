@@ -15,6 +15,7 @@ WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LAP = 2 * BLOCK_BYTES
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -70,25 +71,43 @@ def folding(pattern: str) -> np.ndarray:
     return table * character_class(pattern)
 
 
-def _powers(count: int) -> tuple[np.ndarray, ...]:
-    bases = int(GOLDEN), pow(int(GOLDEN), -1, 1 << 64)
-    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
+@cache
+def _powers() -> tuple[np.ndarray, ...]:
+    """The powers of the hashes' base for one lap, and their inverses."""
+    return tuple(np.cumprod(np.full(_LAP, _power(step))) for step in (1, -1))
 
 
-@cache
-def _block_powers() -> tuple[np.ndarray, ...]:
-    return _powers(2 * BLOCK_BYTES)
-
-
-def span_hashes(
-    values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
-) -> np.ndarray:
-    """A polynomial hash of each `values[start:end]`, whatever its place, from one running sum."""
-    count = len(values)
-    rising, falling = _block_powers() if count < 2 * BLOCK_BYTES else _powers(count + 1)
-    sums = np.zeros(count + 1, np.uint64)
-    np.cumsum(values * rising[:count], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * falling[starts])
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(GOLDEN), exponent, 1 << 64))
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers()[0][: len(values)], out=sums[1:])
+    return sums
+
+
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every `width` consecutive values of one block."""
+    sums = _running_sums(values)
+    return mix((sums[width:] - sums[:-width]) * _powers()[1][: len(sums) - width])
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each `values[start:end]`, whatever its place. Spans are in order.
+
+    It is a difference of running sums, which are taken one lap of the values at a time.
+    """
+    hashes, scales = np.zeros((2, len(starts)), np.uint64)
+    carried = np.zeros(1, np.uint64)
+    for lap in range(0, len(values) + 1, _LAP):
+        sums, lift = _running_sums(values[lap : lap + _LAP]), _power(lap)
+        opening, closing = (slice(*np.searchsorted(at, [lap, lap + _LAP])) for at in (starts, ends))
+        hashes[opening] -= sums[starts[opening] - lap] * lift + carried
+        hashes[closing] += sums[ends[closing] - lap] * lift + carried
+        scales[opening] = _powers()[1][starts[opening] - lap] * _power(-lap)
+        carried += sums[-1:] * lift
+    return mix(hashes * scales)
 
 
 def gram_hashes(values: np.ndarray, n: int) -> np.ndarray:
