@@ -9,7 +9,7 @@ from tests.support import bag, frame, physical_plan, rows, write_tables
 from tillbook.errors import SchemaDriftError
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tillbook.sources.tables import Table, scan_source, write_table
+from tillbook.sources.tables import Table, scan_source, touched_rows, write_table
 
 
 def pairs(spark, *records):
@@ -153,3 +153,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_readers_open_only_the_parts_that_they_need(spark, out):
+    table = Table(spark, out, ["k"], part=F.col("k") % 3)
+    assert table.upsert(pairs(spark)).isEmpty()
+    table.replace(pairs(spark, *((k, "old") for k in range(6))))
+    table.upsert(pairs(spark, (1, "new")), delete_keys=pairs(spark, (4, None)))
+    assert rows(table.read().where("k != 1"), "v") == {("old",): 4}
+    assert rows(table.read(before=2), "v") == {("old",): 6}
+
+    found = touched_rows(table, pairs(spark, (1, None), (4, None)), ["k"])
+    assert rows(found) == bag((1, "new"))
+    assert all("/part=1/" in path for path in found.inputFiles())
+    assert touched_rows(table, pairs(spark), ["k"]).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.errors import SchemaDriftError
 from tillbook.functions.values import all_of
-from tillbook.operators.joins import join_salted, union_all
+from tillbook.operators.joins import join_null_safe, join_salted, union_all
 from tillbook.schemas import KEYS, SCHEMAS
 from tillbook.sources.commits import PART, Commit, CommitFolder
 from tillbook.sources.files import Folder
@@ -113,6 +113,7 @@ class Table:
 
     `part`, a whole number that follows from the keys, lays every write out in sub-folders. Readers
     can then ask for some parts only, and parts without upserts are read without any merging.
+    `has_hot_keys` says that one key may have very many rows, so that merging must spread them.
 
     Columns named `_...` are a writer's own notes. It gets them back; readers do not see them.
     """
@@ -125,6 +126,7 @@ class Table:
         schema: StructType | None = None,
         max_writes: int = 32,
         part: Column | None = None,
+        has_hot_keys: bool = False,
     ):
         self.part = part
         self._spark = spark
@@ -133,6 +135,7 @@ class Table:
         self._keys = keys
         self._schema = schema
         self._max_writes = max_writes
+        self._has_hot_keys = has_hot_keys
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been committed, or had been before the write of some number."""
@@ -262,6 +265,8 @@ class Table:
         return dated.where(F.col(_NUMBER) == F.col("_newest")).drop("_newest")
 
     def _join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        if not self._has_hot_keys:
+            return join_null_safe(rows, per_key, self._keys, how)
         return join_salted(rows, per_key, self._keys, F.struct(*rows.columns), how, null_safe=True)
 
     def _folders(

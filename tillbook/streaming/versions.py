@@ -6,7 +6,7 @@ from tillbook.functions.values import any_null
 from tillbook.operators.versions import versions_from_changes
 from tillbook.plans.staging import stage
 from tillbook.schemas import RAW_SALES_KEY
-from tillbook.sources.tables import touched_rows
+from tillbook.sources.tables import Table, touched_rows
 from tillbook.streaming.feeds import MESSAGE_ORDER, FeedJob
 from tillbook.streaming.job import Writers, each_batch
 
@@ -24,7 +24,7 @@ class _FeedHistory(FeedJob):
     def __init__(self, messages: DataFrame, output: str):
         super().__init__(messages.sparkSession, output)
         self.log = self.table("messages", self.KEYS[::-1], store=self.KEYS[0])
-        self.history = self.table("versions", self.KEYS)
+        self.history = Table(self.spark, f"{output}/versions", self.KEYS, has_hot_keys=True)
         self._messages = messages
 
     def writers(self) -> Writers:
