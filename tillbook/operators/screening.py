@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.values import all_of, any_null, is_constant
+from tillbook.operators.joins import join_salted
 from tillbook.sources.scratch import materialize
 
 NULL_KEY = "null_key"
@@ -45,13 +46,11 @@ def repeated(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rejected(df: DataFrame, keys: Sequence[str], verdicts: DataFrame) -> DataFrame:
     """The rows of `df` that have a null key or a key whose rows differ, with that `reason`."""
-    keyless = df.where(any_null(keys))
     # Conflicts are usually few. Once Spark knows how few, it can spare `df` a second shuffle.
-    conflicts = materialize(verdicts.where(~F.col(_AGREED)).select(*keys))
-    conflicting = df.join(conflicts, list(keys), "left_semi")
-    return keyless.withColumn("reason", F.lit(NULL_KEY)).unionByName(
-        conflicting.withColumn("reason", F.lit(CONFLICTING_ROWS))
-    )
+    conflicts = materialize(verdicts.where(~F.col(_AGREED)).select(*keys, _ROWS))
+    marked = join_salted(df, conflicts, keys, F.struct(*df.columns), "left")
+    reason = F.when(any_null(keys), NULL_KEY).when(F.isnotnull(_ROWS), CONFLICTING_ROWS)
+    return marked.select(*df.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
