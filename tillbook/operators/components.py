@@ -8,7 +8,7 @@ logarithm of a component's size, even for long chains.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import splittable
+from tillbook.operators.joins import join_salted
 from tillbook.sources.scratch import materialize
 
 
@@ -24,22 +24,23 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     return links.toDF("node", "component")
 
 
-def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
-    return splittable(links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("lowest")))
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Each link with the `lowest` of the lower neighbours of one of its ends."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_salted(links, lowest, [end], F.struct("high", "low"), "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest one."""
-    return links.join(_lowest_neighbours(links, "low"), "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
+    handed_on = F.coalesce("lowest", "low").alias("low")
+    return _with_lowest_neighbour(links, "low").select("high", handed_on)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node attaches itself and its lower neighbours to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_lowest_neighbours(links, "high"), "high")
+        _with_lowest_neighbour(links, "high")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

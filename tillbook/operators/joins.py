@@ -81,13 +81,15 @@ def join_salted(
     how: str = "inner",
     null_safe: bool = False,
     keys_of: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that counts the keys of `df` and splits hot ones.
 
     Each of the `MAX_HOT_KEYS` most frequent keys is spread over one task per `ROWS_PER_SALT` rows,
     at most over all tasks, by a hash of `spread_by`; only its rows of `lookup` are repeated. Any
     other key holds less than one row in `MAX_HOT_KEYS`. The keys are counted in `keys_of`, if that
-    is a cheaper way to them, and not at all if Spark broadcasts `lookup` and shuffles nothing.
+    is a cheaper way to them, where a row may stand for `weight` rows. They are not counted at all
+    if Spark broadcasts `lookup` and shuffles nothing.
     """
     join = join_null_safe if null_safe else type(df).join
     if _is_broadcast(lookup):
@@ -96,7 +98,7 @@ def join_salted(
     hot = F.broadcast(
         (df if keys_of is None else keys_of)
         .groupBy(key.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .agg(F.ceil(F.sum(weight or F.lit(1)) / ROWS_PER_SALT).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hot_key")
         .limit(MAX_HOT_KEYS)
