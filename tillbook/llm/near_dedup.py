@@ -24,7 +24,7 @@ from tillbook.llm.probminhash import Shingles, probability_jaccard
 from tillbook.llm.tasks import Batches, decoded, map_blocks, utf8
 from tillbook.llm.words import owners
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import join_salted, splittable, union_all
+from tillbook.operators.joins import join_salted, union_all
 
 # Similarities are sums of floats; one that is exactly the threshold must pass.
 _ROUNDING = 1e-9
@@ -100,8 +100,7 @@ class NearDuplicates:
 
     def _components(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         banded = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-        pivots = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-        members = settle(banded.join(splittable(pivots.where("n > 1").drop("n")), "bucket"))
+        members = settle(_in_groups(banded, "bucket", F.count("*") > 1, pivot=F.min("node")))
         wanted = nodes.join(members.select("node").distinct(), "node").select(
             "node", _row_key("doc_id", "digest").alias("key")
         )
@@ -109,7 +108,7 @@ class NearDuplicates:
         bodies = settle(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
 
         components = connected_components(self._links(self._stars(members), bodies), "one", "other")
-        undecided = settle(_in_mixed_buckets(_labelled(members.drop("pivot"), components)))
+        undecided = settle(_in_mixed(_labelled(members.drop("pivot"), components), "bucket"))
         rest = settle(self._links(self._tiles(self._hopeful(undecided, bodies)), bodies))
         if rest.isEmpty():
             return components
@@ -118,15 +117,14 @@ class NearDuplicates:
     def _stars(self, members: DataFrame) -> DataFrame:
         """Tiles of one pivot against a block of the nodes that share a bucket with it."""
         followers = settle(members.where("node != pivot").drop("bucket").distinct())
-        blocks = splittable(followers.groupBy("pivot").agg(self._blocks().alias("blocks")))
-        probing = blocks.withColumn("block", _each_below("blocks"))
-        probed = followers.join(blocks, "pivot").withColumn("block", _own_of("blocks"))
-        seats = [
-            probing.withColumns({"node": F.col("pivot"), "probes": F.lit(True)}),
-            probed.withColumn("probes", F.lit(False)).drop("size"),
-        ]
+        # Every text counts as a hundredth of a tile at least, which bounds a tile's rows too.
+        load = F.greatest("size", F.lit(self.tile_shingles // 100))
+        blocked = _in_groups(followers, "pivot", blocks=self._blocks(F.sum(load)))
+        probed = settle(blocked.select("pivot", _own_of("blocks").alias("block"), "node"))
+        probing = probed.withColumn("node", F.col("pivot")).distinct()
         tile = F.xxhash64("pivot", "block").alias("tile")
-        return union_all(seats).select(tile, "node", F.col("node").alias("component"), "probes")
+        roles = F.col("node").alias("component"), (F.col("node") == F.col("pivot")).alias("probes")
+        return probed.union(probing).select(tile, "node", *roles)
 
     def _hopeful(self, undecided: DataFrame, bodies: DataFrame) -> DataFrame:
         """The members of mixed buckets that could still be similar to another class.
@@ -145,13 +143,13 @@ class NearDuplicates:
         texts = bodies.join(undecided.select("node", "component").distinct(), "node")
         schema = "node long, component long, shingle long, weight double"
         shingles = settle(map_blocks(texts, spell_out, schema))
-        shared = shingles.join(_mixed(shingles, "shingle"), "shingle", "left_semi")
+        shared = _in_mixed(shingles, "shingle")
         allowed = 1 / (self.threshold - 2 * _ROUNDING) - 1
         odds = shared.groupBy("node").agg((1 / F.sum("weight") - 1).alias("odds"))
         rated = settle(undecided.join(odds.where(F.col("odds") <= allowed), "node"))
-        lowest = splittable(rated.groupBy("bucket").agg(F.min("odds").alias("lowest")))
-        close = rated.join(lowest, "bucket").where(F.col("odds") + F.col("lowest") <= allowed)
-        return settle(_in_mixed_buckets(close.drop("odds", "lowest")))
+        compared = _in_groups(rated, "bucket", lowest=F.min("odds"))
+        close = compared.where(F.col("odds") + F.col("lowest") <= allowed)
+        return settle(close.drop("odds", "lowest"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Tiles that set each bucket's smaller classes against all of the bucket, block by block.
@@ -166,13 +164,14 @@ class NearDuplicates:
             .agg(
                 F.bit_xor("roster").alias("roster"),
                 F.max(F.struct("size", "component"))["component"].alias("largest"),
-                self._blocks().alias("columns"),
-                F.ceil((F.sum("size") - F.max("size")) / self.tile_shingles).alias("rows"),
+                self._blocks(F.sum("size")).alias("columns"),
+                self._blocks(F.sum("size") - F.max("size")).alias("rows"),
             )
+            .where(F.col("rows") > 0)
             .groupBy("roster", "largest", "columns", "rows")
             .agg(F.min("bucket").alias("bucket"))
         )
-        planned = members.join(plans, "bucket")
+        planned = join_salted(members, settle(plans), ["bucket"], F.col("node"))
         probing = planned.where("component != largest").withColumn("column", _each_below("columns"))
         probed = planned.withColumn("row", _each_below("rows"))
         seats = [
@@ -181,17 +180,17 @@ class NearDuplicates:
         ]
         tile = F.xxhash64("bucket", "row", "column").alias("tile")
         seated = union_all(seats).groupBy(tile, "node", "component")
-        return seated.agg(F.bool_or("probes").alias("probes"))
+        return settle(seated.agg(F.bool_or("probes").alias("probes")))
 
-    def _blocks(self) -> Column:
-        return F.ceil(F.sum("size") / self.tile_shingles)
+    def _blocks(self, shingles: Column) -> Column:
+        return F.ceil(shingles / self.tile_shingles)
 
     def _links(self, seats: DataFrame, bodies: DataFrame) -> DataFrame:
         def verify(tile: pa.Table) -> pa.Table:
             pairs = np.array(list(self._similar_pairs(tile)), np.int64).reshape(-1, 2)
             return pa.table(list(tile["node"].to_numpy()[pairs.T]), ["one", "other"])
 
-        tiles = seats.join(bodies, "node").groupBy("tile")
+        tiles = join_salted(seats, bodies, ["node"], F.col("tile")).groupBy("tile")
         return tiles.applyInArrow(verify, "one long, other long")
 
     def _similar_pairs(self, tile: pa.Table) -> Iterator[tuple[int, int]]:
@@ -246,11 +245,20 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _mixed(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that occur in more than one component."""
-    differ = (F.min("component") != F.max("component")).alias("differ")
-    return splittable(rows.groupBy(key).agg(differ).where("differ").select(key))
+def _in_groups(
+    rows: DataFrame, key: str, having: Column | None = None, **aggregates: Column
+) -> DataFrame:
+    """The rows of the groups that meet a condition, with aggregates of their group."""
+    groups = rows.groupBy(key).agg(
+        F.count("*").alias("group_rows"),
+        (F.lit(True) if having is None else having).alias("is_wanted"),
+        *(value.alias(name) for name, value in aggregates.items()),
+    )
+    wanted = settle(groups.where("is_wanted"))
+    values = wanted.select(key, *aggregates)
+    return join_salted(rows, values, [key], F.col("node"), keys_of=wanted, weight="group_rows")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    return members.join(_mixed(members, "bucket"), "bucket", "left_semi")
+def _in_mixed(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in more than one component."""
+    return _in_groups(rows, key, F.min("component") != F.max("component"))
