@@ -72,13 +72,13 @@ def test_each_piece_takes_the_tightest_gap_that_no_longer_piece_took(spark):
 
 
 @pytest.mark.parametrize("shortest, longest", [(1, 256), (20, 130), (1, 1)])
-def test_packing_is_within_a_hundredth_of_sequential_best_fit(spark, shortest, longest):
+def test_packing_is_about_as_tight_as_sequential_best_fit(spark, shortest, longest):
     pick = random.Random(longest)
     lengths = [pick.randint(shortest, longest) for _ in range(3000)] + [longest] * 1500
     with session_settings(spark, TINY_TASKS):
         found = pack(pieces_of(spark, lengths), 256).collect()
     assert Counter(row.length for row in found) == Counter(lengths)
-    assert count_sequences(found, 256) <= 1.01 * best_fit_decreasing(lengths, 256)
+    assert count_sequences(found, 256) <= 1.002 * best_fit_decreasing(lengths, 256)
 
 
 def test_documents_come_back_out_of_the_sequences(spark, definition, library_ids):

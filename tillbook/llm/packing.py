@@ -7,7 +7,7 @@ row's position and the counts per size, so all rows find their partners at once.
 updated, and the pieces that found none wait for the next round.
 
 Only counts per size are collected. New sequences are opened when those counts prove that the open
-gaps cannot hold the waiting pieces, and no more of them than the proof demands.
+gaps cannot hold the longest waiting pieces, and no more of them than the proof demands.
 """
 
 import numpy as np
@@ -87,8 +87,14 @@ def _at_least(per_size: np.ndarray) -> np.ndarray:
 
 
 def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
-    """A lower bound on new sequences, by the volume and the number of pieces from any size up."""
+    """A lower bound on new sequences, by the volume and the number of the longest pieces.
+
+    Those are the pieces that fit a sequence about as often as the very longest. Opening sequences
+    for shorter ones this early would scatter pieces that could still fill gaps.
+    """
     capacity = len(gaps) - 1
+    fits = capacity // np.flatnonzero(waiting)[-1]
+    waiting = waiting * (np.arange(capacity + 1) > capacity // (fits + 1 + fits // 3))
     excess = _at_least((waiting - gaps) * np.arange(capacity + 1)).max()
     pieces, roomy = _at_least(waiting), _at_least(gaps)
     by_number = (
