@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import settle
+from tillbook.llm.frames import settle, unwrap, wrap
 from tillbook.llm.latent import PASSAGE_WORDS, STRIP_WORDS, LatentSpace, Strips, fit_latent_space
 from tillbook.llm.tasks import Batches, decoded, map_blocks, utf8
 from tillbook.llm.words import gram_hashes, owners
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import join_salted, union_all
 
 _LEAKS = pa.schema(
     {
@@ -94,25 +94,20 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
     Rows that share an id, null included, share the verdict. Of equal matches the lowest item wins.
     """
-    best = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(
-        F.min(F.struct((-F.col("overlap")).alias("order"), "item_id", "overlap")).alias("best")
-    )
-    return (
-        docs.select("doc_id")
-        .join(best, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
-        .select(
-            "doc_id",
-            F.col("best").isNotNull().alias("contaminated"),
-            "best.item_id",
-            F.coalesce("best.overlap", F.lit(0.0)).alias("overlap"),
-        )
+    match = F.struct((-F.col("overlap")).alias("order"), "item_id", "overlap")
+    best = leaks.groupBy("doc_id").agg(F.min(match).alias("best"))
+    return _by_id(docs.select("doc_id"), best, "left").select(
+        "doc_id",
+        F.col("best").isNotNull().alias("contaminated"),
+        "best.item_id",
+        F.coalesce("best.overlap", F.lit(0.0)).alias("overlap"),
     )
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of `docs` whose id, null included, has no leak."""
-    leaking = leaks.select(F.col("doc_id").alias("leaking"))
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking"]), "left_anti")
+    rows = wrap(docs, doc_id=F.col("doc_id"))
+    return unwrap(_by_id(rows, leaks.select("doc_id").distinct(), "left_anti"))
 
 
 def common_subsequence(equal: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
@@ -213,6 +208,10 @@ class _Index:
         return (overlap, has_answer) if is_leak else None
 
 
+def _by_id(docs: DataFrame, per_id: DataFrame, how: str) -> DataFrame:
+    return join_salted(docs, per_id, ["doc_id"], F.spark_partition_id(), how, null_safe=True)
+
+
 def _search(texts: DataFrame, index: _Index) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
     schema = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"

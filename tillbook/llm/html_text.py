@@ -53,13 +53,13 @@ def extract_main_text(
     hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), needed)
     large_hosts = settle(hosts.where(F.col("slices") > 1))
     slices = F.coalesce("slices", F.lit(1))
-    dealt = look_up(rows, large_hosts, "host", F.struct("page_id", "url")).select(
+    dealt = look_up(rows, large_hosts, "host", F.spark_partition_id()).select(
         "page_id",
         "url",
         "host",
         "host_pages",
         slices.alias("slices"),
-        F.pmod(F.hash("page_id", "url"), slices).alias("slice"),
+        F.pmod(F.hash("page_id", "url", F.spark_partition_id()), slices).alias("slice"),
         "text",
     )
     parsed = map_blocks(dealt, _parse, _PARSED)

@@ -29,16 +29,17 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     if shards < 1:
         raise ValueError("there must be at least one shard")
     weight = F.greatest(size.cast("long"), F.lit(0))
-    sized = settle(wrap(rows, group=F.struct(group.alias("key")), size=weight))
+    key, serial = F.struct(group.alias("key")), F.monotonically_increasing_id()
+    sized = settle(wrap(rows, group=key, size=weight, serial=serial))
     totals = sized.groupBy("group").agg(F.sum("size").alias("size"))
     groups = numbered(totals, F.desc("size"), "group").withColumnRenamed("position", "rank")
     turns = F.filter("turns", lambda turn: turn["until"] > F.col("rank"))
     homes = join_salted(groups, _schedule(groups, shards), ["size"], F.col("rank")).select(
         "group", "rank", turns[0]["shard"].alias("shard")
     )
-    spread = F.xxhash64(F.col("row").cast("string"))
-    placed = join_salted(sized, homes, ["group"], spread).select("row", "shard", "rank")
-    ordered = numbered(placed.withColumn("tie", spread), "shard", "rank", "tie")
+    placed = join_salted(sized, homes, ["group"], F.col("serial")).drop("group", "size")
+    tied = placed.withColumn("tie", F.xxhash64(F.col("row").cast("string")))
+    ordered = numbered(tied, "shard", "rank", "tie", "serial")
     counts = dict(ordered.groupBy("shard").count().collect())
     starts = long_array(offsets([counts.get(shard, 0) for shard in range(shards)]))
     return unwrap(ordered, shard=F.col("shard"), slot=F.col("position") - starts[F.col("shard")])

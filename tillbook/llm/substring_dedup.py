@@ -24,6 +24,7 @@ from tillbook.llm.sorted_runs import MAX_STRING_BYTES, front_code, merge
 from tillbook.llm.suffixes import Spans, SuffixScheme, drop_copies, segment_hash
 from tillbook.llm.tasks import Batches, map_blocks, text_function, utf8
 from tillbook.llm.words import mix
+from tillbook.operators.joins import join_salted
 
 _Split = Callable[[Iterable[bytes]], pa.RecordBatch]
 
@@ -63,11 +64,11 @@ def remove_repeats(
     found = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     by_text = settle(spans.groupBy("document", "variant").agg(found))
     schema = "removed array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
-    joined = rows.join(by_text, ["document", "variant"], "left").select(
-        "row", text_function(_cut, schema, "row.text", "spans").alias("cut")
-    )
+    # Even rows that are equal in every column come from many partitions.
+    joined = join_salted(rows, by_text, ["document", "variant"], F.spark_partition_id(), "left")
+    cut = joined.select("row", text_function(_cut, schema, "row.text", "spans").alias("cut"))
     results = ("removed", "kept_bytes", "kept_text")
-    return unwrap(joined, **{name: F.col("cut")[name] for name in results})
+    return unwrap(cut, **{name: F.col("cut")[name] for name in results})
 
 
 def _repeated_spans(
