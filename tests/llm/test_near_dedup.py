@@ -55,8 +55,9 @@ def test_a_signature_does_not_depend_on_neighbouring_texts():
     assert Shingles.of(texts, 5).signatures(160).tolist() == apart
 
 
-@pytest.mark.parametrize("options", [{}, {"band_slots": 1, "bands": 12, "tile_shingles": 1500}])
-def test_classes_equal_those_of_comparing_all_pairs(spark, options):
+@pytest.fixture(scope="module")
+def borderline():
+    """Groups whose similarities lie on both sides of the threshold, and their true classes."""
     pick, base, passage = random.Random(0), prose(1, 120), prose(2, 80)
     texts = [edited(base, pick.sample(range(120), pick.randint(1, 5)), n) for n in range(60)]
     texts += [edited(text, [60], 99) for text in texts[:30]]
@@ -67,10 +68,22 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, options):
     pick.shuffle(texts)
     expected = plain_classes(texts)
     assert 30 < len(set(expected)) < 100
+    return texts, expected
+
+
+@pytest.mark.parametrize("options", [{}, {"band_slots": 1, "bands": 12, "tile_shingles": 1500}])
+def test_classes_equal_those_of_comparing_all_pairs(spark, borderline, options):
+    texts, expected = borderline
     assert classes_of(spark, texts, **options) == expected
 
 
-def test_a_pair_is_linked_although_a_shorter_text_leads_all_its_buckets(spark):
+def test_pivots_alone_would_lose_links(spark, borderline, monkeypatch):
+    texts, expected = borderline
+    monkeypatch.setattr(NearDuplicates, "_hopeful", lambda self, members, bodies: members.limit(0))
+    assert len(set(classes_of(spark, texts, band_slots=1, bands=12))) > len(set(expected))
+
+
+def test_excerpts_share_buckets_with_a_text_but_not_its_class(spark):
     words = prose(1, 200).split()
     parts = [" ".join(words[start : start + 40]) for start in range(0, 170, 20)]
     texts = [" ".join(words), " ".join(words[:-1]), *parts]

@@ -4,8 +4,8 @@ Equal texts are one node. Nodes whose signatures agree in a band share a bucket,
 are the connected components of all pairs in a bucket that are similar enough. Those pairs are
 never listed:
 
-1. Every node is verified against the shortest text of each of its buckets. That links nearly all
-   copies, however large their group.
+1. Every node is verified against the pivot of each of its buckets: the member with most company
+   over all bands, and so nearest the middle of its group. That links nearly all copies.
 2. In buckets that still hold several classes, a node's shingles that no other class has put an
    upper bound on its similarity. That rules out texts which merely share a passage.
 3. What is left is compared exactly, in tiles of bounded size that emit only spanning links.
@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import numbered, settle, unwrap, wrap
+from tillbook.llm.frames import settle, unwrap, wrap
 from tillbook.llm.probminhash import Shingles, probability_jaccard
 from tillbook.llm.tasks import Batches, decoded, map_blocks, utf8
 from tillbook.llm.words import owners
@@ -66,9 +66,9 @@ class NearDuplicates:
         """
         keepers = self._keepers(docs, self._sign(docs)).where("is_kept")
         kept = settle(keepers.select(_row_key("class_id", "digest").alias("key")))
-        rows = wrap(docs, key=_row_key("doc_id", _digest()))
-        # A key occurs twice only for repeated rows. The join's partitioning serves to drop them.
-        return unwrap(rows.join(kept, "key", "left_semi").dropDuplicates(["key"]))
+        # Repeated rows collapse before the shuffle, which the join then shares.
+        rows = wrap(docs, key=_row_key("doc_id", _digest())).dropDuplicates(["key"])
+        return unwrap(rows.join(kept, "key", "left_semi"))
 
     def _sign(self, docs: DataFrame) -> DataFrame:
         """Each row's text digest, number of shingles, and bucket in every band."""
@@ -87,28 +87,30 @@ class NearDuplicates:
     def _keepers(self, docs: DataFrame, signed: DataFrame) -> DataFrame:
         """Per distinct text: `digest`, `class_id`, and whether it `is_kept` for its class."""
         distinct = signed.groupBy("digest", "size", "buckets").agg(F.min("doc_id").alias("doc_id"))
-        nodes = numbered(distinct, "size", "digest").withColumnRenamed("position", "node")
+        nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
         components = self._components(docs, nodes)
         labelled = settle(_labelled(nodes.select("node", "digest", "doc_id"), components))
-        order = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "node")
+        order = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "digest")
         firsts = labelled.groupBy("component").agg(F.min(order).alias("first"))
         return join_salted(labelled, firsts, ["component"], F.col("node")).select(
             "digest",
             F.col("first.doc_id").alias("class_id"),
-            (F.col("node") == F.col("first.node")).alias("is_kept"),
+            (F.col("digest") == F.col("first.digest")).alias("is_kept"),
         )
 
     def _components(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         banded = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-        members = settle(_in_groups(banded, "bucket", F.count("*") > 1, pivot=F.min("node")))
+        shared = _in_groups(banded, "bucket", F.count("*") > 1, company=F.count("*"))
+        over_bands = F.sum("company").over(Window.partitionBy("node"))
+        members = settle(shared.withColumn("company", over_bands))
         wanted = nodes.join(members.select("node").distinct(), "node").select(
             "node", _row_key("doc_id", "digest").alias("key")
         )
         texts = _texts(docs).select(_row_key("doc_id", "digest").alias("key"), "text")
-        bodies = settle(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
+        bodies = settle(texts.dropDuplicates(["key"]).join(wanted, "key").drop("key"))
 
         components = connected_components(self._links(self._stars(members), bodies), "one", "other")
-        undecided = settle(_in_mixed(_labelled(members.drop("pivot"), components), "bucket"))
+        undecided = settle(_in_mixed(_labelled(members.drop("company"), components), "bucket"))
         rest = settle(self._links(self._tiles(self._hopeful(undecided, bodies)), bodies))
         if rest.isEmpty():
             return components
@@ -116,7 +118,8 @@ class NearDuplicates:
 
     def _stars(self, members: DataFrame) -> DataFrame:
         """Tiles of one pivot against a block of the nodes that share a bucket with it."""
-        followers = settle(members.where("node != pivot").drop("bucket").distinct())
+        led = _in_groups(members, "bucket", pivot=F.max(F.struct("company", "node"))["node"])
+        followers = settle(led.where("node != pivot").select("pivot", "node", "size").distinct())
         # Every text counts as a hundredth of a tile at least, which bounds a tile's rows too.
         load = F.greatest("size", F.lit(self.tile_shingles // 100))
         blocked = _in_groups(followers, "pivot", blocks=self._blocks(F.sum(load)))
