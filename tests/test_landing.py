@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import bag, frame, rows, settings
+from tests.support import bag, frame, records_read, rows, settings
 from tillbook.schemas import RAW_SALES, RAW_STORES
 from tillbook.sources import landing as landing_module
 from tillbook.sources.csv_format import parse_lines
@@ -119,3 +119,10 @@ def test_rejects_by_reason_add_up_to_the_ledger(spark, odd_dir):
     expected = {row.file_name: row.rows_rejected + (row.status == "refused") for row in ledger}
     per_file = landing_rejects(spark, odd_dir).groupBy("file_name").sum("lines")
     assert dict(per_file.collect()) == {name: lines for name, lines in expected.items() if lines}
+
+
+def test_each_landed_file_is_read_once(spark, landing, out):
+    (landing / "sales_a.csv").write_text("\n".join([HEADER, *map(sale, range(5000))]))
+    read = records_read(spark, FileLoader(spark, str(landing), out, "sales").load_pending)
+    # The lines once, and the written rows once more for the ledger.
+    assert 10_000 <= read < 10_100

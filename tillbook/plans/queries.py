@@ -149,7 +149,7 @@ def incremental_build_restart(
 def files_to_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Take the archived delivery from CSV files to each store's sales by holiday flag."""
     work = scratch_folder(spark, "delivery")
-    landing = unpack_delivery(spark, data_dir, work).land(f"{work}/landing")
+    landing = unpack_delivery(spark, data_dir, work)
     return load_build_report(spark, landing, f"{work}/warehouse", run_time)
 
 
@@ -158,7 +158,7 @@ def delivery_to_mart(
 ) -> DataFrame:
     """Apply the archived partial delivery to the stored mart, and return its current versions."""
     work = scratch_folder(spark, "delivery")
-    landing = unpack_delivery(spark, data_dir, work).land(f"{work}/landing")
+    landing = unpack_delivery(spark, data_dir, work)
     mart = apply_delivery(_warehouse(spark, output, run_time, data_dir), landing, run_time)
     return current_versions(mart.fact_history).select(*FACT_KEY, *FACT_VALUES, START)
 

@@ -1,21 +1,16 @@
 """Restore a delivery that is kept as a table of lines to the CSV files it came in."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.values import any_of
-from tillbook.sources.files import Folder
-
-_PARTITION = "name="
-
 
-def unpack(lines: DataFrame, folder: str) -> "UnpackedDelivery":
-    """Write rows of `file_name`, `line_no` from 1 and `line_text` as files in a new folder.
+def unpack(lines: DataFrame, kind: str, landing: str) -> None:
+    """Land the files of one kind, from rows of `file_name`, `line_no` from 1 and `line_text`.
 
-    The lines are spread over tasks by range, so several tasks write a large file, in parts.
+    The lines are spread over tasks by range, so several tasks write a large file, in parts. Each
+    file is written straight to the folder `<kind>_=<name>`, which loaders take as it is.
     """
+    lines, name = lines.where(F.col("file_name").startswith(f"{kind}_")), f"{kind}_"
     # A file that lost its first line must not get its second one promoted to header.
     lost_headers = (
         lines.groupBy("file_name")
@@ -23,46 +18,22 @@ def unpack(lines: DataFrame, folder: str) -> "UnpackedDelivery":
         .where(~F.col("has_first"))
         .select("file_name", F.lit(1).alias("line_no"))
     )
-    order = ["name", F.col("line_no") != 1, "line_no"]
+    order = [name, F.col("line_no") != 1, "line_no"]
     (
         lines.unionByName(lost_headers, allowMissingColumns=True)
-        .withColumn("name", _safe_name(F.col("file_name")))
+        .withColumn(name, _safe_name(F.col("file_name")))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("name", _single_line(F.col("line_text")).alias("value"))
-        .write.partitionBy("name")
-        .text(folder)
+        .select(name, _single_line(F.col("line_text")).alias("value"))
+        .write.mode("append")
+        .partitionBy(name)
+        .text(landing)
     )
-    return UnpackedDelivery(lines.sparkSession, folder)
-
-
-class UnpackedDelivery:
-    """Files that `unpack` has written, waiting to be moved into a landing folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = Folder(spark, folder)
-
-    def waiting(self) -> list[str]:
-        """The names of the files that have not been landed yet."""
-        return [name.removeprefix(_PARTITION) for name in self._folder.names(f"{_PARTITION}*")]
-
-    def land(self, landing: str, names: Iterable[str] | None = None) -> str:
-        """Move the named files, or all that wait, into a landing folder and return that folder."""
-        target = Folder(self._spark, landing)
-        for name in self.waiting() if names is None else names:
-            target.move_in(f"{self._folder.path}/{_PARTITION}{name}", name)
-        return landing
-
-
-def of_kinds(lines: DataFrame, kinds: Iterable[str]) -> DataFrame:
-    """The lines of the files of the given kinds."""
-    return lines.where(any_of(F.col("file_name").startswith(f"{kind}_") for kind in kinds))
 
 
 def archived_name(landed_name: Column) -> Column:
     """The name that a landed file has in the archive."""
-    return F.url_decode(F.translate(landed_name, "~", "%"))
+    return F.url_decode(F.translate(F.substring_index(landed_name, "=", -1), "~", "%"))
 
 
 def _safe_name(file_name: Column) -> Column:

@@ -56,15 +56,6 @@ class Folder:
             stream.write(content)
         return f"{self.path}/{name}"
 
-    def move_in(self, source: str, name: str) -> None:
-        """Move a file or folder here under `name`, never over something that exists."""
-        self._fs.mkdirs(self._root)
-        target = self._child(name)
-        if self._fs.exists(target):
-            raise FileExistsError(f"{self.path}/{name}")
-        if not self._fs.rename(self._as_path(source), target):
-            raise OSError(f"cannot move {source} to {self.path}/{name}")
-
     def make_temporary(self, name: str) -> str:
         """Create a new sub-folder that is removed again when the application ends."""
         child = self._child(name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import union_all
-from tillbook.sources.archive import UnpackedDelivery, archived_name, of_kinds, unpack
+from tillbook.sources.archive import archived_name, unpack
 from tillbook.sources.landing import KINDS, FileLoader, load_landing
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import scan_source
@@ -14,10 +14,11 @@ from tillbook.sources.tables import scan_source
 
 def unpack_delivery(
     spark: SparkSession, data_dir: str, work: str, kinds: Iterable[str] = KINDS
-) -> UnpackedDelivery:
-    """Write the files held in the folder's `landing_lines` table under `work`."""
-    lines = of_kinds(scan_source(spark, data_dir, "landing_lines"), kinds)
-    return unpack(lines, f"{work}/unpacked")
+) -> str:
+    """Land the files held in the folder's `landing_lines` table under `work`, and say where."""
+    for kind in kinds:
+        unpack(scan_source(spark, data_dir, "landing_lines"), kind, f"{work}/landing")
+    return f"{work}/landing"
 
 
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def load_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     and the third finds nothing new.
     """
     work = scratch_folder(spark, "load")
-    landing = unpack_delivery(spark, data_dir, work).land(f"{work}/landing")
+    landing = unpack_delivery(spark, data_dir, work)
     interrupted = FileLoader(spark, landing, work, "sales")
     pending = next(interrupted.pending_batches(), [])
     interrupted.load_files(pending[: len(pending) // 2])
@@ -54,7 +55,7 @@ def load_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery, and count each file's rejected lines by reason, for the sender to fix."""
     work = scratch_folder(spark, "load")
-    landing = unpack_delivery(spark, data_dir, work).land(f"{work}/landing")
+    landing = unpack_delivery(spark, data_dir, work)
     load_landing(spark, landing, work)
     return (
         union_all(FileLoader(spark, landing, work, kind).quarantine.read() for kind in KINDS)
@@ -65,7 +66,7 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     work = scratch_folder(spark, "load")
-    landing = unpack_delivery(spark, data_dir, work, [kind]).land(f"{work}/landing")
+    landing = unpack_delivery(spark, data_dir, work, [kind])
     loader = FileLoader(spark, landing, work, kind)
     loader.load_pending()
     return loader.rows.read()

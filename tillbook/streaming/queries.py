@@ -4,10 +4,12 @@ The input arrives in waves, and the job stops after each and resumes from its ch
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.scd import with_end_as_text
-from tillbook.sources.queries import unpack_delivery
+from tillbook.sources.archive import unpack
 from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.tables import scan_source
 from tillbook.streaming.feeds import FeedJob, replay
 from tillbook.streaming.files import LandingStream
 from tillbook.streaming.live_mart import LiveMart
@@ -20,10 +22,10 @@ from tillbook.streaming.versions import SalesVersions, StoreVersions
 def stream_landing_files(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Load sales CSV files as they land, and return the control totals per week."""
     work = scratch_folder(spark, "stream")
-    delivery = unpack_delivery(spark, data_dir, work, ["sales"])
-    names = delivery.waiting()
+    lines, landing = scan_source(spark, data_dir, "landing_lines"), f"{work}/landing"
     for wave in range(waves):
-        job = LandingStream(spark, delivery.land(f"{work}/landing", names[wave::waves]), work)
+        unpack(lines.where(F.pmod(F.hash("file_name"), F.lit(waves)) == wave), "sales", landing)
+        job = LandingStream(spark, landing, work)
         job.catch_up()
     return job.read()
 
