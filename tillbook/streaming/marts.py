@@ -1,5 +1,7 @@
 """Jobs that keep parts of the mart live between builds."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +76,16 @@ class StoreWeekTotals(FeedJob):
         super().__init__(messages.sparkSession, output)
         self.amounts = self.table("latest_amounts", ["store_date", *PAIR_KEY], store="store_id")
         self.totals = self.table("store_week_totals", STORE_WEEK_KEY)
-        self.types = self.table("store_types", STORE_KEY, store="store_id")
         self._messages = messages
         self._store_dim = store_dim
 
-    def prepare(self) -> None:
-        store_type = F.max("store_type").alias("store_type")
-        self.types.replace(self._store_dim.groupBy("store_id").agg(store_type))
+    @cached_property
+    def types(self) -> Table:
+        """Each store's type, taken from the dimension once per start of the job."""
+        types = self.table("store_types", STORE_KEY, store="store_id")
+        largest = F.max("store_type").alias("store_type")
+        types.replace(self._store_dim.groupBy("store_id").agg(largest))
+        return types
 
     def writers(self) -> Writers:
         winners = winning_messages(stage(self._messages).drop("is_holiday"), CELL_KEY)
