@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tillbook.llm.frames import look_up, settle
 from tillbook.llm.html_blocks import read_blocks
 from tillbook.llm.page_streams import PageStream, pack_blocks
-from tillbook.llm.tasks import Batches, decoded, map_blocks, utf8
+from tillbook.llm.tasks import Batches, decoded, map_blocks, task_count, utf8
 
 _PARSED = (
     "page_id long, url binary, host long, host_pages long, slices int, slice int, "
     "text string, marks binary"
 )
 _RUNS = "host long, host_pages long, slices int, run long, pages long"
+_SLICES_PER_TASK = 3
 
 
 def extract_main_text(
@@ -49,9 +50,11 @@ def extract_main_text(
         _host_key().alias("host"),
         utf8("html").alias("text"),
     )
-    needed = F.ceil(F.sum(F.length("text") + 64) / slice_bytes).cast("int").alias("slices")
-    hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), needed)
-    large_hosts = settle(hosts.where(F.col("slices") > 1))
+    size = F.sum(F.length("text") + 64).alias("size")
+    hosts = settle(rows.groupBy("host").agg(F.count("*").alias("host_pages"), size))
+    needed = F.ceil(F.col("size") / slice_bytes).cast("int")
+    large_hosts = hosts.where(needed > 1).select("host", "host_pages", needed.alias("slices"))
+    total = hosts.agg(F.sum("size")).first()[0] or 0
     slices = F.coalesce("slices", F.lit(1))
     dealt = look_up(rows, large_hosts, "host", F.spark_partition_id()).select(
         "page_id",
@@ -62,7 +65,8 @@ def extract_main_text(
         F.pmod(F.hash("page_id", "url", F.spark_partition_id()), slices).alias("slice"),
         "text",
     )
-    parsed = map_blocks(dealt, _parse, _PARSED)
+    tasks = task_count(pages.sparkSession, total / (_SLICES_PER_TASK * slice_bytes))
+    parsed = map_blocks(dealt, _parse, _PARSED).repartition(tasks, "host", "slice")
 
     def beside(runs: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
         every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.frames import settle, unwrap, wrap
 from tillbook.llm.sorted_runs import MAX_STRING_BYTES, front_code, merge
 from tillbook.llm.suffixes import Spans, SuffixScheme, drop_copies, segment_hash
-from tillbook.llm.tasks import Batches, map_blocks, text_function, utf8
+from tillbook.llm.tasks import Batches, map_blocks, task_count, text_function, utf8
 from tillbook.llm.words import mix
 from tillbook.operators.joins import join_salted
 
@@ -34,8 +34,6 @@ _SPAN_COLUMNS = ["document", "variant", "start", "end"]
 # An anchor that would fill half a bucket is expected this often in the sample that looks for it.
 _HOT_SIGHTINGS = 50
 _MAX_HOT_ANCHORS = 1_000_000
-# Beyond this many buckets, a task merges several, one after the other.
-_MAX_TASKS = 200_000
 
 
 def remove_repeats(
@@ -94,8 +92,8 @@ def _repeated_spans(
 def _per_bucket(
     runs: DataFrame, buckets: int, step: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    grouped = runs.repartitionById(min(buckets, _MAX_TASKS), "bucket").groupBy("bucket")
-    return grouped.applyInArrow(lambda rows: step(rows), schema)
+    dealt = runs.repartitionById(task_count(runs.sparkSession, buckets), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(lambda rows: step(rows), schema)
 
 
 def _hot_anchors(texts: DataFrame, scheme: SuffixScheme, segments: float) -> frozenset[bytes]:

@@ -1,6 +1,7 @@
 """Running NumPy steps inside Spark tasks, on blocks of texts of bounded size."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 BLOCK_BYTES = 1 << 18
 _SLAB_ENTRIES = 1 << 12
 _PARTITIONS_PER_SUM = 16
+_MAX_TASKS = 200_000
 _ONE_OFF_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
@@ -57,6 +59,11 @@ def one_off_job(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession, wanted: float) -> int:
+    """The tasks for a shuffle: enough for all cores, and not more than Spark handles well."""
+    return min(max(math.ceil(wanted), spark.sparkContext.defaultParallelism), _MAX_TASKS)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes; null has none. Tasks get bytes so that invalid UTF-8 cannot stop them."""
     column = F.col(text) if isinstance(text, str) else text
