@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tests import golden
 from tests.golden import FEATURES, FIRST_RUN, SALES, STORES, edited
-from tests.support import TINY_TASKS, bag, frame, physical_plan, rows, settings, write_tables
+from tests.support import (
+    TINY_TASKS,
+    bag,
+    frame,
+    physical_plan,
+    records_read,
+    rows,
+    settings,
+    write_tables,
+)
 from tillbook.errors import BackdatedRunError, DataTestError, SchemaDriftError
 from tillbook.history.lookback import scd_evidence
 from tillbook.plans import queries
@@ -16,7 +25,7 @@ from tillbook.plans.star import DEPARTMENTS_PER_BLOCK, MART_TABLES, Mart
 from tillbook.plans.warehouse import Warehouse
 from tillbook.reports.publish import read_report
 from tillbook.sources.commits import CommitFolder
-from tillbook.sources.tables import Draft, Table
+from tillbook.sources.tables import Draft, Table, scan_source
 
 NEXT_DAY = FIRST_RUN + timedelta(days=1)
 
@@ -176,6 +185,12 @@ def test_a_build_writes_only_the_versions_that_differ(spark, out):
     assert history_files() == second
 
 
+def test_a_tested_build_passes_over_its_input_only_a_few_times(spark, small_dir):
+    tables = ("raw_sales", "raw_features", "mart_fact_history")
+    input_rows = sum(scan_source(spark, small_dir, name).count() for name in tables)
+    assert records_read(spark, lambda: queries.incremental_build(spark, small_dir)) < 7 * input_rows
+
+
 def test_many_builds_merge_their_writes_and_lose_no_version(spark, out):
     for day in range(11):
         extract = golden.extract(spark, sales=edited(SALES, 3 * (day % 2), 3, day))

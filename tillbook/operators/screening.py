@@ -7,47 +7,65 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.values import all_of, any_null, is_constant
 from tillbook.operators.joins import join_salted
+from tillbook.sources.parquet import read_parquet
 from tillbook.sources.scratch import materialize
 
 NULL_KEY = "null_key"
 CONFLICTING_ROWS = "conflicting_rows"
 
-_AGREED, _ROWS = "_agreed", "_rows"
+_AGREED, _ROWS, _REPEATED = "_agreed", "_rows", "_repeated"
 
 
 def screen(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per complete key, with a verdict on whether all the key's rows are equal.
+    """One row per key, with a verdict on whether the key is complete and all its rows are equal.
 
     `accepted` and `rejected` read the verdicts; store them first if both are needed. The work is
     one aggregation, so the copies of a hot key collapse before the shuffle.
     """
     values = [name for name in df.columns if name not in keys]
     return (
-        df.where(~any_null(keys))
-        .groupBy(*keys)
+        df.groupBy(*keys)
         .agg(
-            all_of(is_constant(name) for name in values).alias(_AGREED),
+            (~any_null(keys) & all_of(is_constant(name) for name in values)).alias(_AGREED),
             *(F.max(name).alias(name) for name in values),
             F.count("*").alias(_ROWS),
         )
-        .select(*df.columns, _AGREED, _ROWS)
+        .select(*df.columns, _AGREED, _ROWS, (F.col(_ROWS) > 1).alias(_REPEATED))
     )
 
 
+def store_verdicts(verdicts: DataFrame, path: str) -> DataFrame:
+    """Write verdicts with the repeated keys apart, so that finding those reads nothing else."""
+    verdicts.write.partitionBy(_REPEATED).parquet(path)
+    return read_parquet(verdicts.sparkSession, path, schema=verdicts.schema)
+
+
 def accepted(verdicts: DataFrame) -> DataFrame:
     """The row of each key whose rows are equal. Of rows that differ, none is known to be right."""
-    return verdicts.where(_AGREED).drop(_AGREED, _ROWS)
+    return verdicts.where(_AGREED).drop(_AGREED, _ROWS, _REPEATED)
 
 
 def repeated(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The complete keys that came more than once, with their `row_count`."""
-    return verdicts.where(F.col(_ROWS) > 1).select(*keys, F.col(_ROWS).alias("row_count"))
+    """The keys that came more than once, with their `row_count`. Nulls group together."""
+    return verdicts.where(_REPEATED).select(*keys, F.col(_ROWS).alias("row_count"))
+
+
+def outline(verdicts: DataFrame, *column_sets: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the accepted values of each set of columns, and the screened `row_count`.
+
+    A row for one set has nulls in the columns of the others.
+    """
+    sets = [[_AGREED, *columns] for columns in column_sets]
+    every = dict.fromkeys(name for columns in sets for name in columns)
+    summary = materialize(verdicts.groupingSets(sets, *every).agg(F.sum(_ROWS).alias(_ROWS)))
+    row_count = F.expr(f"sum({_ROWS}) DIV {len(sets)}").alias("row_count")
+    return accepted(summary), summary.agg(row_count)
 
 
 def rejected(df: DataFrame, keys: Sequence[str], verdicts: DataFrame) -> DataFrame:
     """The rows of `df` that have a null key or a key whose rows differ, with that `reason`."""
     # Conflicts are usually few. Once Spark knows how few, it can spare `df` a second shuffle.
-    conflicts = materialize(verdicts.where(~F.col(_AGREED)).select(*keys, _ROWS))
+    conflicts = materialize(verdicts.where(F.col(_REPEATED) & ~F.col(_AGREED)).select(*keys, _ROWS))
     marked = join_salted(df, conflicts, keys, F.struct(*df.columns), "left")
     reason = F.when(any_null(keys), NULL_KEY).when(F.isnotnull(_ROWS), CONFLICTING_ROWS)
     return marked.select(*df.columns, reason.alias("reason")).where(F.isnotnull("reason"))
