@@ -1,4 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
+Every operator reads whole texts, however long, and gives no rows for an empty table. Its docstring
+says what becomes of nulls, empty texts, ties, repeated rows and columns with clashing names.
+
 Nothing else in Tillbook depends on this package.
 """

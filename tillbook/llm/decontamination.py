@@ -72,6 +72,7 @@ def find_leaks(
     in counted blocks of about `block_bytes`, with one pass over the corpus for each. Case and
     punctuation are ignored. Null and empty texts match nothing. Every row is searched by itself,
     so null ids pass through and repeated rows repeat their leaks. Other columns are ignored.
+    Long texts are searched whole, and there are no leaks if either table is empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     items = benchmark.select(

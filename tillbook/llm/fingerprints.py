@@ -37,6 +37,7 @@ def fingerprint(text: Column | str) -> Column:
     """The digest of a whole text's UTF-8 bytes.
 
     Equal texts have equal digests. Null counts as empty, and texts of every length have one.
+    A digest depends on no other row or column, so repeated rows and empty tables need no care.
     """
     return text_function(_digests, "string", text)
 

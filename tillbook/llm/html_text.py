@@ -43,6 +43,7 @@ def extract_main_text(
 
     Null or empty HTML gives an empty text. A page whose URL is null or has no host is a host of
     its own. Every row gives one row, repeated ones too, and other columns are ignored.
+    Long pages are read whole, and an empty table gives no rows.
     """
     rows = pages.select(
         F.col("page_id").cast("long"),

@@ -48,7 +48,7 @@ class LanguageModel:
         by name. The score, from 0 to 1, is the main language's share, times the posterior of the
         selected languages, times the share of the text's n-grams that training has seen. A null
         text, one without a letter, and any text under a model without languages is `und` with
-        score 0.
+        score 0. No other row or column counts, so repeated rows get the same result.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         returns = "lang string, score double, mixture array<struct<lang: string, share: double>>"
@@ -105,8 +105,9 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every `text` that has a `lang`.
 
-    Rows whose language is null or `und`, and languages without a letter, teach nothing. More than
-    `MAX_LANGUAGES` languages are refused, which bounds the model.
+    Rows whose language is null or `und`, and languages without a letter, teach nothing. Repeated
+    rows count each time, other columns are ignored, and an empty table gives a model without
+    languages. More than `MAX_LANGUAGES` languages are refused, which bounds the model.
     """
     labelled = docs.select(F.col("lang").cast("string"), utf8("text").alias("text")).where(
         F.col("lang") != UNDETERMINED

@@ -39,7 +39,8 @@ class NearDuplicates:
     not affect the result.
 
     Null texts are empty. Texts without words match only equal texts, and texts shorter than a
-    shingle only those with the same words. Case and punctuation are ignored.
+    shingle only those with the same words. Case and punctuation are ignored. Long texts are
+    compared whole, no column name clashes, and an empty table gives no rows.
     """
 
     threshold: float = 0.8

@@ -24,6 +24,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     A sequence holds at most `capacity` of the pieces' `length`, without holes. A piece whose
     length is null, not positive or above `capacity` gets nulls. Repeated rows are placed apart,
     equal lengths go in the order they are stored in, and existing result columns are replaced.
+    An empty table gives no rows.
     """
     spark = pieces.sparkSession
     stored = settle(

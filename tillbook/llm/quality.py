@@ -45,7 +45,11 @@ class QualityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text has label 1. A null text is scored as an empty one."""
+        """The probability that a whole text, however long, has label 1.
+
+        Null and empty texts have no features and share one score. No other row or column counts,
+        so repeated rows score alike.
+        """
         shared = SparkSession.active().sparkContext.broadcast(self)
         return text_function(lambda block: shared.value._scores(block), "double", text)
 
@@ -76,7 +80,7 @@ def fit_quality_model(
     The log-count ratios come from all examples. The hinge-loss model is fitted on a sample, drawn
     by a hash of the text, of at most `max_rows` distinct examples and about `max_bytes` of text.
     Its margins become probabilities by a logistic curve that is fitted out of fold. Without
-    examples of both classes, every text gets the smoothed share of label 1.
+    examples of both classes, as in an empty table, every text gets the smoothed share of label 1.
     """
     examples = examples.where(F.col("label").isin(0, 1)).select(
         utf8("text").alias("text"), F.col("label").cast("int")

@@ -23,8 +23,8 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
 
     Rows with equal `group` share a shard and have consecutive slots; null is a group like any
     other. A null or negative `size` counts as 0. Repeated rows each get a slot. Ties go by group,
-    then by a hash of the row. Existing `shard` and `slot` columns are replaced. Every column
-    given travels through the sort, so leave out those that are not needed.
+    then by a hash of the row. Existing `shard` and `slot` columns are replaced. An empty table
+    gives no rows. Every column given travels through the sort, so leave out those not needed.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

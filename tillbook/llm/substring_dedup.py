@@ -46,9 +46,10 @@ def remove_repeats(
     `kept_text` also lacks any character that lost only some of its bytes. Columns with these
     three names are replaced.
 
-    A null text is empty, and a null id comes last. Rows with the same id and text are one
-    document; different texts under one id are ordered by their CRC-32. `run_suffixes` is how many
-    suffixes a task holds at once. Neither it nor `fan_out` affects the result.
+    A null text is empty, a long one is read whole, and a null id comes last. Rows with the same id
+    and text are one document; different texts under one id are ordered by their CRC-32. An empty
+    table gives no rows. `run_suffixes` is how many suffixes a task holds at once. Neither it nor
+    `fan_out` affects the result.
     """
     if not 1 <= length <= MAX_STRING_BYTES // 4 or fan_out < 2:
         raise ValueError(f"length must be 1 to {MAX_STRING_BYTES // 4}, and fan_out 2 or more")

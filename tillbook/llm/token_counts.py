@@ -29,7 +29,8 @@ def token_count(text: Column | str, tokenizer_json: str) -> Column:
     """The number of tokens that the tokenizers library gives for a whole text.
 
     No special tokens are added, and a special string inside a text is one token. Null, empty and
-    blank texts have 0. Raises `ValueError` for a kind of tokenizer that cannot be compiled.
+    blank texts have 0, and long ones are not truncated. No other row or column counts. Raises
+    `ValueError` for a kind of tokenizer that cannot be compiled.
     """
     require_compilable(json.loads(tokenizer_json))
     definition = SparkSession.active().sparkContext.broadcast(tokenizer_json)
