@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of `documents`. Null ids and texts, repeated rows and empty tables
-are treated as each stage's operator describes.
+but the last return the columns of `documents`; any other column is dropped. Long texts are read
+whole, and an empty table gives no rows. Nulls in `doc_id`, `source` and `n_chars` pass through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,8 @@ MIN_LANGUAGE_SCORE = 0.25
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no learned language, and fill in missing labels.
 
-    If no document has a language to learn from, none can be judged and all stay.
+    Null and empty texts go, and repeated rows share their fate. If no document has a language to
+    learn from, none can be judged and all stay.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     model = fit_language_model(docs)
@@ -40,12 +41,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Null and empty texts form one group.
+    """
     return NearDuplicates().keep_one(docs.select(DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs earlier, and drop documents that this leaves empty."""
+    """Cut out every passage that occurs earlier, and drop documents that this leaves empty.
+
+    A null text becomes an empty one and stays. Repeated rows are one document and all stay.
+    """
     return (
         remove_repeats(docs.select(DOCUMENT_COLUMNS), REPEAT_BYTES)
         .where((F.col("kept_text") != "") | (F.size("removed") == 0))
@@ -55,13 +62,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Rows that share an id share their fate.
+    """
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its sequence and its offset there."""
+    """The documents' token ids in pieces, each with its sequence and its offset there.
+
+    A null or empty text is one piece of the end id. Repeated rows are each packed.
+    """
     return pack(document_pieces(docs), SEQUENCE_TOKENS)
 
 
