@@ -28,6 +28,7 @@ from tillbook.operators.joins import join_salted, union_all
 
 # Similarities are sums of floats; one that is exactly the threshold must pass.
 _ROUNDING = 1e-9
+_MAX_BROADCAST_GROUPS = 250_000
 
 
 @dataclass(frozen=True)
@@ -260,6 +261,8 @@ def _in_groups(
     )
     wanted = settle(groups.where("is_wanted"))
     values = wanted.select(key, *aggregates)
+    if wanted.count() <= _MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(values), key)
     return join_salted(rows, values, [key], F.col("node"), keys_of=wanted, weight="group_rows")
 
 
