@@ -104,6 +104,7 @@ def test_odd_rows_and_empty_tables(spark):
         (None, None, None, ""),
         (4, "http://b.example", f"<p>{prose(4, 30)}", prose(4, 30)),
         (4, "http://b.example", f"<p>{prose(4, 30)}", prose(4, 30)),
+        (6, "http://d.example", f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
         (5, "http://c.example", "<div>" * 20_000 + long_text, long_text),
     ]
     pages = with_clashes(literal_rows(spark, [case[:3] for case in cases], PAGES))

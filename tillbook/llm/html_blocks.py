@@ -45,6 +45,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Python refuses to parse numbers with thousands of digits. No character has such a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -116,7 +118,9 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if self._stack[-1].zone != Zone.HIDDEN:
-            self._pieces.append((html.unescape(text), self._stack[-1]))
+            if "&" in text:
+                text = html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._pieces.append((text, self._stack[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
