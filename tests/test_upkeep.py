@@ -9,10 +9,10 @@ from tests.golden import FIRST_RUN, SALES, STORES, edited
 from tests.support import rows, write_tables
 from tillbook.history import queries, upkeep
 from tillbook.operators.scd import current_versions
-from tillbook.plans.build import DIMENSIONS, merge_tables
+from tillbook.plans.build import merge_tables
 from tillbook.plans.staging import read_staged
 from tillbook.plans.star import Mart, read_history
-from tillbook.plans.warehouse import Warehouse
+from tillbook.plans.warehouse import TRACKED, Warehouse
 from tillbook.quality.mart_audits import check_fact_orphans, check_version_intervals
 from tillbook.schemas import FACT_KEY
 from tillbook.sources.tables import Table, scan_source
@@ -88,7 +88,7 @@ def test_retiring_keys_twice_changes_nothing_more(spark, odd_dir, out):
 
 def test_no_orphans_remain_after_their_repair(spark, odd_dir, out):
     assert not queries.repair_fact_orphans(spark, odd_dir, out).isEmpty()
-    dimensions = (scan_source(spark, out, f"mart_{name}", verify=True) for name in DIMENSIONS)
+    dimensions = (scan_source(spark, out, f"mart_{name}", verify=True) for name in TRACKED)
     assert check_fact_orphans(Mart(*dimensions, read_history(spark, odd_dir))).isEmpty()
 
 
