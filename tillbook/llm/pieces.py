@@ -4,7 +4,7 @@ import json
 import os
 import re
 import unicodedata
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -79,9 +79,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        self._library = Tokenizer.from_str(tokenizer_json)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._json = tokenizer_json
         definition = json.loads(tokenizer_json)
         self._special = [token["content"] for token in definition["added_tokens"]]
         self._ranked = _as_ranks(definition)
@@ -93,6 +91,13 @@ class Encoder:
         stretches = _STRETCHES.findall(text) if len(text) > _MAX_RANKED_CHARACTERS else [text]
         return np.concatenate([self._by_ranks(stretch) for stretch in stretches])
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self._json)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def _by_ranks(self, text: str) -> np.ndarray:
         is_settled = text.isascii() or all(map(_has_settled_class, _BEYOND_LATIN.findall(text)))
         if is_settled and len(text) <= _MAX_RANKED_CHARACTERS:

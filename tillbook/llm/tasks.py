@@ -1,7 +1,9 @@
 """Running NumPy steps inside Spark tasks, on blocks of texts of bounded size."""
 
+import ctypes
 import io
 import math
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -101,7 +103,19 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
 def map_blocks(df: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply `step` to the blocks of each partition of `df`, which has a `text` column."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(lambda batches: step(blocks(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        _return_freed_memory()
+        return step(blocks(batches))
+
+    return df.mapInArrow(run, schema)
+
+
+def _return_freed_memory() -> None:
+    """Workers are reused, and their allocators would each keep the peak of an earlier task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_function(
@@ -111,6 +125,7 @@ def text_function(
     ship_package(SparkSession.active())
 
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _return_freed_memory()
         for batch in batches:
             columns = batch if others else (batch,)
             for rows in _text_slices(columns[0]):
