@@ -20,6 +20,7 @@ from tillbook.reports.finishing import normalize_result
 from tillbook.reports.publish import export_reports
 from tillbook.schemas import FACT_KEY, MARKDOWNS, PAIR_KEY
 from tillbook.session import in_parallel
+from tillbook.sizing import sized_for
 from tillbook.sources.landing import load_landing
 from tillbook.sources.tables import write_table
 
@@ -31,12 +32,18 @@ def apply_delivery(warehouse: Warehouse, landing: str, run_time: datetime) -> Ma
     stopping the run, and the reports go to `reports/`. Applying a delivery again changes no row,
     so a run that stopped anywhere is finished by repeating it.
     """
-    spark, root = warehouse.spark, warehouse.root
+    root = warehouse.root
     tables = [warehouse.stored(name) for name in MART_TABLES]
     if any(table is None for table in tables):
         raise FileNotFoundError(f"a partial delivery needs a whole mart at {root} or its seed")
     stored = Mart(*tables)
     warehouse.check_run_time(run_time)
+    with sized_for(*tables):
+        return _deliver(warehouse, stored, landing, run_time)
+
+
+def _deliver(warehouse: Warehouse, stored: Mart, landing: str, run_time: datetime) -> Mart:
+    spark, root = warehouse.spark, warehouse.root
     loaded = f"{root}/deliveries/{run_time:%Y%m%dT%H%M%S}"
     load = partial(load_landing, spark, landing, loaded)
     in_parallel(spark, load, partial(warehouse.start_from, stored))
