@@ -138,6 +138,11 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, action))
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes an action writes to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_run(spark, action))
+
+
 def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """The largest number of rows that any one task of an action takes from a shuffle."""
     store, most = spark.sparkContext._jsc.sc().statusStore(), 0

@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, rows, rows_shuffled, settings, write_tables
+from tests.support import bag, bytes_shuffled, frame, rows, rows_shuffled, settings, write_tables
 from tillbook.operators.joins import split_by_presence
+from tillbook.operators.scd import END, scd2_initial
+from tillbook.operators.versions import close_superseded
 from tillbook.plans.corrections import plan_corrections
 from tillbook.plans.staging import Extract
 from tillbook.plans.star import Mart, date_dim
@@ -76,3 +78,18 @@ def test_a_sized_block_frees_shuffles_and_gives_the_settings_back(spark):
         assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
         raise OSError
     assert spark.conf.getAll == own
+
+
+def wide_rows(spark, count: int):
+    return spark.range(count).selectExpr("id AS k", "sha2(string(id), 512) AS v")
+
+
+def test_closing_superseded_versions_shuffles_the_values_of_rivals_only(spark):
+    first = scd2_initial(wide_rows(spark, 4000), datetime(2024, 1, 1))
+    history = first.union(scd2_initial(wide_rows(spark, 3), datetime(2024, 1, 2)))
+
+    def close() -> None:
+        ends = [str(row[END]) for row in close_superseded(history, ["k"]).collect()]
+        assert bag(*ends) == {"9999-12-31 00:00:00": 4000, "2024-01-02 00:00:00": 3}
+
+    assert bytes_shuffled(spark, close) < 4000 * 40
