@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, bytes_shuffled, frame, rows, rows_shuffled, settings, write_tables
 from tillbook.operators.joins import split_by_presence
 from tillbook.operators.scd import END, scd2_initial
+from tillbook.operators.screening import accepted, screen
 from tillbook.operators.versions import close_superseded
 from tillbook.plans.corrections import plan_corrections
 from tillbook.plans.staging import Extract
@@ -93,3 +94,15 @@ def test_closing_superseded_versions_shuffles_the_values_of_rivals_only(spark):
         assert bag(*ends) == {"9999-12-31 00:00:00": 4000, "2024-01-02 00:00:00": 3}
 
     assert bytes_shuffled(spark, close) < 4000 * 40
+
+
+def test_screening_a_large_table_shuffles_the_values_of_repeated_keys_only(spark):
+    clean = wide_rows(spark, 4000)
+    odd = frame(spark, "k bigint, v string", (5, "other"), (None, "keyless"))
+    raw, expected = clean.union(wide_rows(spark, 3)).union(odd), rows(clean.where("k != 5"))
+
+    def judge() -> None:
+        assert rows(accepted(screen(raw, ["k"]))) == expected
+
+    with settings(spark, NO_BROADCASTS):
+        assert bytes_shuffled(spark, judge) < 4000 * 40
