@@ -8,21 +8,24 @@ from tillbook.plans.star import Mart, read_facts, read_history
 from tillbook.quality import checks, mart_audits, profiles, sketches, source_audits
 from tillbook.quality.suites import mart_suite, source_suite
 from tillbook.schemas import FACT_KEY, HOLIDAY_FLAGS, STORE_TYPES
+from tillbook.sizing import sized_for
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import scan_source
 
 
 def source_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the 19 tests of the extract, keep the violating rows, and return a row per test."""
-    suite = source_suite(Extract.read(spark, data_dir))
-    return suite.run(output or scratch_folder(spark, "tests"))
+    extract = Extract.read(spark, data_dir)
+    with sized_for(*extract.views().values()):
+        return source_suite(extract).run(output or scratch_folder(spark, "tests"))
 
 
 def mart_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the 26 tests of the stored mart, keep the violating rows, and return a row per test."""
     stores, sales = (read_staged(spark, data_dir, kind) for kind in ("stores", "sales"))
-    suite = mart_suite(Mart.read(spark, data_dir), stores, sales)
-    return suite.run(output or scratch_folder(spark, "tests"))
+    mart = Mart.read(spark, data_dir)
+    with sized_for(mart.fact_history, mart.store_dim):
+        return mart_suite(mart, stores, sales).run(output or scratch_folder(spark, "tests"))
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
