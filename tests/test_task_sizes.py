@@ -15,6 +15,7 @@ WEEKS = [date(2021, 1, 1) + timedelta(weeks=n) for n in range(30)]
 FACTS = len(STORES) * len(DEPARTMENTS) * len(WEEKS)
 SIZED_QUERIES = [
     "mart_test_suite",
+    "first_build",
 ]
 
 
