@@ -8,6 +8,9 @@ import pytest
 
 from tests.support import most_rows_shuffled_to_a_task, settings, write_tables
 from tillbook.catalog import all_queries
+from tillbook.plans.build import merge_tables
+from tillbook.plans.staging import Extract
+from tillbook.plans.warehouse import Warehouse
 from tillbook.sizing import TASK_BYTES_SETTING
 
 STORES, DEPARTMENTS = range(40), range(5)
@@ -54,3 +57,13 @@ def test_no_task_takes_half_of_the_facts(spark, chain_dir, name):
 
     with settings(spark, one_partition(chain_dir)):
         assert 0 < most_rows_shuffled_to_a_task(spark, run) < FACTS / 2
+
+
+def test_an_untested_merge_is_spread_over_tasks(spark, chain_dir, out):
+    def merge() -> None:
+        warehouse = Warehouse(spark, out)
+        screened = warehouse.screen_extract(Extract.read(spark, chain_dir))
+        merge_tables(warehouse, screened, datetime(2024, 1, 1))
+
+    with settings(spark, one_partition(chain_dir)):
+        assert 0 < most_rows_shuffled_to_a_task(spark, merge) < FACTS / 2
