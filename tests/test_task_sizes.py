@@ -19,6 +19,7 @@ FACTS = len(STORES) * len(DEPARTMENTS) * len(WEEKS)
 SIZED_QUERIES = [
     "mart_test_suite",
     "first_build",
+    "rolling_department_sales",
 ]
 
 

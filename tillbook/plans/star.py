@@ -21,6 +21,7 @@ from tillbook.schemas import (
     PAIR_KEY,
     STORE_WEEK_KEY,
 )
+from tillbook.sizing import partition_by
 from tillbook.sources.tables import scan_source
 
 MART_TABLES = ("date_dim", "store_dim", "fact_history")
@@ -201,7 +202,7 @@ def read_facts_by_pair(spark: SparkSession, folder: str) -> DataFrame:
     mart = Mart.read(spark, folder)
     facts = mart.fact_current()
     is_even = groups_fit_tasks(current_versions(mart.fact_history), *PAIR_KEY)
-    return facts.repartition(*PAIR_KEY) if is_even else facts
+    return partition_by(facts, *PAIR_KEY) if is_even else facts
 
 
 def read_store_weeks(spark: SparkSession, folder: str, labels: bool = True) -> DataFrame:

@@ -35,6 +35,14 @@ def task_count(*tables: DataFrame) -> int:
     return math.ceil(sum(sizes - {_UNKNOWN_SIZE}) / _task_bytes(tables[0].sparkSession))
 
 
+def partition_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together, in as many tasks as the input needs. For lazy results."""
+    spark, tasks = df.sparkSession, task_count(df)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return df.repartition(*keys)
+    return df.repartition(tasks, *keys)
+
+
 @contextmanager
 def sized_for(*tables: DataFrame) -> Iterator[None]:
     """Run a block's actions in tasks of bounded size, freeing each one's shuffle files.
