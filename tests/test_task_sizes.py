@@ -20,6 +20,7 @@ SIZED_QUERIES = [
     "mart_test_suite",
     "first_build",
     "rolling_department_sales",
+    "holiday_lift",
 ]
 
 
