@@ -21,6 +21,7 @@ SIZED_QUERIES = [
     "first_build",
     "rolling_department_sales",
     "holiday_lift",
+    "sales_outliers",
 ]
 
 

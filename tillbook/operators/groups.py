@@ -22,6 +22,7 @@ from tillbook.operators.joins import (
     join_salted,
     split_by_presence,
 )
+from tillbook.sizing import partition_by
 from tillbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -200,11 +201,11 @@ def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     limit = max_group_rows(df.sparkSession)
     large = materialize(df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if not (count := large.count()):
-        return df.repartition(*keys), None
+        return partition_by(df, *keys), None
     if count <= MAX_BROADCAST_ROWS:
         large = F.broadcast(large)
     small_rows = join_null_safe(df, large, keys, "left_anti")
-    return small_rows.repartition(*keys), join_null_safe(df, large, keys, "left_semi")
+    return partition_by(small_rows, *keys), join_null_safe(df, large, keys, "left_semi")
 
 
 def by_group_size(
