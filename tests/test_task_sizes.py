@@ -22,6 +22,7 @@ SIZED_QUERIES = [
     "rolling_department_sales",
     "holiday_lift",
     "sales_outliers",
+    "markdown_effect_estimate",
 ]
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.series import cells
 from tillbook.functions.vectors import cross_products, dot, vector_sum
-from tillbook.operators.groups import LargeGroups
+from tillbook.operators.joins import join_counted
 from tillbook.operators.kernels import invert_moments
 from tillbook.plans.star import WEEK_LABELS, store_week
 from tillbook.schemas import MARKDOWNS, PAIR_KEY, STORE_WEEK_KEY
+from tillbook.sizing import sized_for
 from tillbook.sources.scratch import materialize
 
 # Standard errors are clustered by store, and mean little unless stores outnumber the coefficients.
@@ -37,9 +38,11 @@ def markdown_effects(facts: DataFrame) -> DataFrame:
     An unrecorded markdown is not zero. It gets a term of its own, which stands for whatever is
     usually spent in such weeks, so every week still speaks for the markdowns that it does record.
     """
-    observations = materialize(_observations(facts))
-    pairs = materialize(_pair_moments(_double_differences(observations)))
-    fits = materialize(_fit(pairs))
+    with sized_for(facts):
+        observations = materialize(_observations(facts))
+        pairs = materialize(_pair_moments(_double_differences(observations)))
+        fits = materialize(_fit(pairs))
+        variances = materialize(_variances(pairs, fits))
     # A coefficient is the rise in log sales per unit of intensity. This turns it into dollars.
     scales = observations.groupBy("dept_id").agg(
         F.array(*(F.sum(f"{name}_spend") for name in MARKDOWNS)).alias("spends"),
@@ -54,7 +57,7 @@ def markdown_effects(facts: DataFrame) -> DataFrame:
         facts.select("dept_id")
         .distinct()
         .join(scales, "dept_id", "left")
-        .join(fits.join(_variances(pairs, fits), "dept_id"), "dept_id", "left")
+        .join(fits.join(variances, "dept_id"), "dept_id", "left")
         .select("*", F.posexplode(F.lit(list(MARKDOWNS))).alias("position", "markdown"))
         .select(
             "dept_id",
@@ -102,10 +105,13 @@ def _double_differences(observations: DataFrame) -> DataFrame:
         )
         .where(F.col("since").isNotNull())
     )
-    compared = LargeGroups("dept_id", "store_date", "since").totals(
-        changes, peers=F.count("*"), **{f"mean_{name}": F.avg(name) for name in variables}
+    # Joining only the means that have peers usually takes no shuffle, so pairs stay together.
+    span = ["dept_id", "store_date", "since"]
+    means = changes.groupBy(*span).agg(
+        F.count("*").alias("peers"), *(F.avg(name).alias(f"mean_{name}") for name in variables)
     )
-    return compared.where(F.col("peers") > 1).select(
+    shared = materialize(means.where(F.col("peers") > 1))
+    return join_counted(changes, shared, span, F.col("store_id")).select(
         *PAIR_KEY, *((F.col(name) - F.col(f"mean_{name}")).alias(name) for name in variables)
     )
 
