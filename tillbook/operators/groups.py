@@ -22,7 +22,7 @@ from tillbook.operators.joins import (
     join_salted,
     split_by_presence,
 )
-from tillbook.sizing import partition_by
+from tillbook.sizing import partition_by, sized_for
 from tillbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -216,7 +216,8 @@ def by_group_size(
     result = calculate(small, SmallGroups(*keys))
     if large is None:
         return result
-    return result.unionByName(calculate(materialize(large), LargeGroups(*keys)))
+    with sized_for(df):
+        return result.unionByName(materialize(calculate(materialize(large), LargeGroups(*keys))))
 
 
 def _rows_up_to(keys: Sequence[str], order: Order, last: int) -> WindowSpec:
