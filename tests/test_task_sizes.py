@@ -25,6 +25,7 @@ SIZED_QUERIES = [
     "markdown_effect_estimate",
     "allocate_markdowns",
     "incremental_build",
+    "recommend_departments",
 ]
 
 
