@@ -26,6 +26,7 @@ SIZED_QUERIES = [
     "allocate_markdowns",
     "incremental_build",
     "recommend_departments",
+    "smoothed_sales_forecast",
 ]
 
 
