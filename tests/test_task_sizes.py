@@ -27,6 +27,7 @@ SIZED_QUERIES = [
     "incremental_build",
     "recommend_departments",
     "smoothed_sales_forecast",
+    "fact_snapshot",
 ]
 
 
