@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.analytics.series import cells_with_holidays
 from tillbook.operators.joins import splittable
 from tillbook.schemas import CELL_KEY, PAIR_KEY
+from tillbook.sizing import sized_for
 from tillbook.sources.commits import CommitFolder
 from tillbook.sources.parquet import read_parquet, write_parquet
 from tillbook.sources.scratch import materialize
@@ -98,7 +99,11 @@ def backtest(facts: DataFrame, output: str, holdout_days: int = HOLDOUT_DAYS) ->
     Writes `model`, `predictions`, and `errors`, which sets the model against the naive forecast
     that a pair goes on selling its mean.
     """
-    cells = materialize(cells_with_holidays(facts))
+    with sized_for(facts):
+        return _backtest(materialize(cells_with_holidays(facts)), output, holdout_days)
+
+
+def _backtest(cells: DataFrame, output: str, holdout_days: int) -> DataFrame:
     last_date = cells.agg(F.max("store_date")).first()[0] or date.max
     cutoff = last_date - timedelta(days=holdout_days)
     training = cells.where(F.col("store_date") < cutoff)
