@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import most_rows_shuffled_to_a_task, settings, write_tables
@@ -77,3 +78,16 @@ def test_an_untested_merge_is_spread_over_tasks(spark, chain_dir, out):
 
     with settings(spark, one_partition(chain_dir)):
         assert 0 < most_rows_shuffled_to_a_task(spark, merge) < FACTS / 2
+
+
+@pytest.mark.parametrize("name", ["close_audit_repair"])
+def test_a_rewritten_history_is_sorted_in_small_pieces(spark, chain_dir, tmp_path, out, name):
+    history = pq.read_table(f"{chain_dir}/mart_fact_history.parquet")
+    starts = [datetime(2022, 1, 1)] * (FACTS - 1) + [datetime(2022, 1, 2)]
+    history = history.drop_columns("vrsn_start_date").append_column("vrsn_start_date", [starts])
+    pq.write_table(history, tmp_path / "mart_fact_history.parquet", row_group_size=300)
+    with settings(spark, one_partition(chain_dir, tasks=16)):
+        all_queries()[name](spark, str(tmp_path), out)
+    files = Path(out, "mart_fact_history").rglob("*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) >= FACTS - 1 and max(sizes) < FACTS / 6

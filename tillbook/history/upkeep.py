@@ -14,6 +14,7 @@ from tillbook.plans.star import Mart
 from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import FACT_KEY, FACT_VALUES, PAIR_KEY, STORE_WEEK_ID_KEY
 from tillbook.session import in_parallel
+from tillbook.sizing import sized_for
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table, write_table
 
@@ -169,7 +170,8 @@ def refresh_store_weeks(table: Table, facts: DataFrame) -> DataFrame:
 def _write_history(history: DataFrame, output: str, changed: Column | None = None) -> DataFrame:
     """Write all versions, or just the `changed` ones over the stored rest, and return those."""
     table = Warehouse(history.sparkSession, output).table("fact_history")
-    return table.replace(history) if changed is None else table.upsert(history.where(changed))
+    with sized_for(history):
+        return table.replace(history) if changed is None else table.upsert(history.where(changed))
 
 
 def _with_stored_flags(store_dim: DataFrame, flagged: DataFrame) -> DataFrame:
