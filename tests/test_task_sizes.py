@@ -80,7 +80,7 @@ def test_an_untested_merge_is_spread_over_tasks(spark, chain_dir, out):
         assert 0 < most_rows_shuffled_to_a_task(spark, merge) < FACTS / 2
 
 
-@pytest.mark.parametrize("name", ["close_audit_repair"])
+@pytest.mark.parametrize("name", ["close_audit_repair", "rollback_last_run"])
 def test_a_rewritten_history_is_sorted_in_small_pieces(spark, chain_dir, tmp_path, out, name):
     history = pq.read_table(f"{chain_dir}/mart_fact_history.parquet")
     starts = [datetime(2022, 1, 1)] * (FACTS - 1) + [datetime(2022, 1, 2)]
