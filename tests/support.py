@@ -152,3 +152,14 @@ def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], objec
             metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
             most = max(most, *(own.shuffleReadMetrics().recordsRead() for own in metrics))
     return most
+
+
+def most_memory_of_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes that any one task of an action holds for its sorts, joins and aggregations."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages_run(spark, action):
+        if stage.peakExecutionMemory() > most:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            most = max(most, *(own.peakExecutionMemory() for own in metrics))
+    return most

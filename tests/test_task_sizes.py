@@ -4,15 +4,24 @@ from datetime import date, datetime, timedelta
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import most_rows_shuffled_to_a_task, settings, write_tables
+from tests.support import (
+    bag,
+    most_memory_of_a_task,
+    most_rows_shuffled_to_a_task,
+    rows,
+    settings,
+    write_tables,
+)
 from tillbook.catalog import all_queries
+from tillbook.operators.screening import accepted, repeated, screen, store_verdicts
 from tillbook.plans.build import merge_tables
 from tillbook.plans.staging import Extract
 from tillbook.plans.warehouse import Warehouse
-from tillbook.sizing import TASK_BYTES_SETTING
+from tillbook.sizing import TASK_BYTES_SETTING, sized_for, spread_large_splits
 
 STORES, DEPARTMENTS = range(40), range(5)
 WEEKS = [date(2021, 1, 1) + timedelta(weeks=n) for n in range(30)]
@@ -91,3 +100,40 @@ def test_a_rewritten_history_is_sorted_in_small_pieces(spark, chain_dir, tmp_pat
     files = Path(out, "mart_fact_history").rglob("*.parquet")
     sizes = [pq.read_metadata(file).num_rows for file in files]
     assert sum(sizes) >= FACTS - 1 and max(sizes) < FACTS / 6
+
+
+def test_sized_partitions_are_not_merged_again(spark):
+    keys = spark.range(0, 120_000, 1, 1)
+    merging = {
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        TASK_BYTES_SETTING: str(10_000 * 8),
+    }
+    with settings(spark, merging), sized_for(keys):
+        counts = keys.selectExpr("id + 1 AS k").repartition("k").groupBy("k").count()
+        run = counts.write.format("noop").mode("append").save
+        assert 0 < most_rows_shuffled_to_a_task(spark, run) < 25_000
+
+
+def test_screening_holds_no_large_row_group_in_the_task_that_reads_it(spark, tmp_path, out):
+    path, count = tmp_path / "keys.parquet", 6_000_000
+    column = pa.chunked_array([pa.array(range(count)), [7, None, None]])
+    pq.write_table(pa.table({"k": column, "v": column}), path, row_group_size=2 * count)
+    raw, stored = spark.read.parquet(str(path)), []
+
+    def judge() -> None:
+        with sized_for(raw):
+            stored.append(store_verdicts(screen(raw, ["k"]), out))
+
+    assert 0 < most_memory_of_a_task(spark, judge) < 40 * count
+    assert rows(repeated(stored[0], ["k"])) == bag((7, 2), (None, 2))
+    assert accepted(stored[0]).count() == count
+
+
+def test_small_row_groups_are_not_shuffled(spark, tmp_path):
+    path = tmp_path / "keys.parquet"
+    pq.write_table(pa.table({"k": range(FACTS)}), path, row_group_size=300)
+    keys = spark.read.parquet(str(path))
+    with settings(spark, {TASK_BYTES_SETTING: str(path.stat().st_size // 16)}):
+        assert spread_large_splits(keys, "k") is keys
+        assert spread_large_splits(keys.where("k < 0"), "k").isEmpty()

@@ -22,7 +22,7 @@ from tillbook.operators.joins import (
     join_salted,
     split_by_presence,
 )
-from tillbook.sizing import partition_by, sized_for
+from tillbook.sizing import partition_by, sized_for, spread_large_splits
 from tillbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -192,7 +192,8 @@ def split_off_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
 
     Only the keys are shuffled, so this pays where rows are wide and few keys repeat.
     """
-    repeats = df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    narrow = spread_large_splits(df.select(*keys), *keys)
+    repeats = narrow.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     return split_by_presence(df, materialize(repeats), keys)
 
 

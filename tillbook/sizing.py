@@ -6,19 +6,22 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions
 
 # Facts take some twenty times more room in memory than in Parquet, hence the small size.
 TASK_BYTES = "4m"
 TASK_BYTES_SETTING = "spark.tillbook.taskBytes"
-# A file split or a merged shuffle partition may hold this many times a task's bytes.
-_SHARES_PER_SPLIT = 4
-_SPLIT_SETTINGS = (
-    "spark.sql.files.maxPartitionBytes",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
-)
+# A file split or a merged shuffle partition may hold this many times a task's bytes. Shuffled keys
+# are as compact as stored facts, so merging several shares of them would undo the sizing.
+_SHARES = {
+    "spark.sql.files.maxPartitionBytes": 4,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+}
+# Splits are rounded to row groups. Only one that overshoots to this many shares is worth a shuffle.
+_MOST_SHARES = 6
 _UNKNOWN_SIZE = 2**63 - 1
 
 _CHANGING = Lock()
@@ -43,6 +46,20 @@ def partition_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
+def spread_large_splits(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal scanned rows out by `keys` if `sized_for` cannot read them in small splits.
+
+    A Parquet row group goes to one task, whatever the split size. The rows of a large table are
+    therefore counted per split, and are shuffled only if one holds far more than its share.
+    """
+    if (tasks := task_count(df)) <= _MOST_SHARES:
+        return df
+    with sized_for(df):
+        splits = df.groupBy(F.spark_partition_id()).count()
+        most, total = splits.agg(F.max("count"), F.sum("count")).first()
+    return df.repartition(tasks, *keys) if total and most * tasks > _MOST_SHARES * total else df
+
+
 @contextmanager
 def sized_for(*tables: DataFrame) -> Iterator[None]:
     """Run a block's actions in tasks of bounded size, freeing each one's shuffle files.
@@ -52,11 +69,11 @@ def sized_for(*tables: DataFrame) -> Iterator[None]:
     """
     spark, tasks = tables[0].sparkSession, task_count(*tables)
     with _CHANGING:
-        split = _SHARES_PER_SPLIT * _task_bytes(spark)
+        caps = {key: shares * _task_bytes(spark) for key, shares in _SHARES.items()}
         settings = {
             "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-            **{key: min(split, _as_bytes(spark, spark.conf.get(key))) for key in _SPLIT_SETTINGS},
+            **{key: min(cap, _as_bytes(spark, spark.conf.get(key))) for key, cap in caps.items()},
         }
         _own_settings.setdefault(spark, {key: spark.conf.get(key, None) for key in settings})
         _apply(spark, settings)
