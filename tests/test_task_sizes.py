@@ -17,6 +17,7 @@ from tests.support import (
     write_tables,
 )
 from tillbook.catalog import all_queries
+from tillbook.operators.groups import MAX_GROUP_ROWS_SETTING
 from tillbook.operators.screening import accepted, repeated, screen, store_verdicts
 from tillbook.plans.build import merge_tables
 from tillbook.plans.staging import Extract
@@ -40,6 +41,7 @@ SIZED_QUERIES = [
     "fact_snapshot",
     "forecast_department_sales",
 ]
+PAIR_QUERIES = ["holiday_lift"]
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +139,12 @@ def test_small_row_groups_are_not_shuffled(spark, tmp_path):
     with settings(spark, {TASK_BYTES_SETTING: str(path.stat().st_size // 16)}):
         assert spread_large_splits(keys, "k") is keys
         assert spread_large_splits(keys.where("k < 0"), "k").isEmpty()
+
+
+@pytest.mark.parametrize("name", PAIR_QUERIES)
+def test_tasks_stay_small_when_a_pair_is_too_large_for_one(spark, chain_dir, name):
+    def run() -> None:
+        all_queries()[name](spark, chain_dir).write.format("noop").mode("append").save()
+
+    with settings(spark, one_partition(chain_dir) | {MAX_GROUP_ROWS_SETTING: str(len(WEEKS) - 1)}):
+        assert 0 < most_rows_shuffled_to_a_task(spark, run) < FACTS / 2

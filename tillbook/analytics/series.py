@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.values import means_holiday, ratio, ratio_to_positive, sum_or_zero
 from tillbook.schemas import CELL_KEY, MONEY_TOTAL, PAIR_KEY
+from tillbook.sizing import sized_for
+from tillbook.sources.scratch import materialize
 
 DAYS_IN_52_WEEKS = 364
 
@@ -59,7 +61,7 @@ def holiday_lift(facts: DataFrame, baseline_days: int = 28) -> DataFrame:
     )
     # The quotients get 16 decimal places. Rounding their sum to 13 drops what dividing left over.
     baselines = F.sum("nearby").cast("decimal(24,2)") / F.col("weeks").cast("decimal(13,0)")
-    return (
+    lifts = (
         cells_with_holidays(facts)
         .withColumns({"nearby": nearby_sales, "weeks": nearby_weeks})
         .where(~ordinary & (F.col("weeks") > 0))
@@ -73,6 +75,8 @@ def holiday_lift(facts: DataFrame, baseline_days: int = 28) -> DataFrame:
         )
         .withColumn("lift", ratio_to_positive(F.col("holiday_sales"), F.col("baseline_sales")))
     )
+    with sized_for(facts):
+        return materialize(lifts)
 
 
 def comparable_store_growth(weeks: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tillbook.schemas import (
     PAIR_KEY,
     STORE_WEEK_KEY,
 )
-from tillbook.sizing import partition_by
+from tillbook.sizing import partition_by, spread_large_splits
 from tillbook.sources.tables import scan_source
 
 MART_TABLES = ("date_dim", "store_dim", "fact_history")
@@ -201,8 +201,9 @@ def read_facts_by_pair(spark: SparkSession, folder: str) -> DataFrame:
     """
     mart = Mart.read(spark, folder)
     facts = mart.fact_current()
-    is_even = groups_fit_tasks(current_versions(mart.fact_history), *PAIR_KEY)
-    return partition_by(facts, *PAIR_KEY) if is_even else facts
+    if groups_fit_tasks(current_versions(mart.fact_history), *PAIR_KEY):
+        return partition_by(facts, *PAIR_KEY)
+    return spread_large_splits(facts, *FACT_KEY, "store_weekly_sales")
 
 
 def read_store_weeks(spark: SparkSession, folder: str, labels: bool = True) -> DataFrame:
