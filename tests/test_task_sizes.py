@@ -148,3 +148,34 @@ def test_tasks_stay_small_when_a_pair_is_too_large_for_one(spark, chain_dir, nam
 
     with settings(spark, one_partition(chain_dir) | {MAX_GROUP_ROWS_SETTING: str(len(WEEKS) - 1)}):
         assert 0 < most_rows_shuffled_to_a_task(spark, run) < FACTS / 2
+
+
+def written_file_sizes(spark, data_dir: str, name: str, output: str) -> list[int]:
+    """The rows in each file of the history that a job writes. A task sorts a file's rows."""
+    size = Path(data_dir, "mart_fact_history.parquet").stat().st_size
+    with settings(spark, {TASK_BYTES_SETTING: str(size // 12)}):
+        all_queries()[name](spark, data_dir, output)
+    files = Path(output, "mart_fact_history").rglob("*.parquet")
+    return [pq.read_metadata(file).num_rows for file in files]
+
+
+@pytest.fixture(scope="module")
+def one_row_group_dir(tmp_path_factory) -> str:
+    """A history made up for the test: one week, restated in every run, in a single row group."""
+    runs = [datetime(2022, 1, 1) + timedelta(days=n) for n in range(len(WEEKS))]
+    spans = zip(runs, [*runs[1:], "9999-12-31"], strict=True)
+    return write_tables(
+        tmp_path_factory.mktemp("one_row_group"),
+        raw_stores=[],
+        raw_sales=[],
+        raw_features=[],
+        mart_fact_history=[
+            (store, dept, 20210101, 10, amount, *[1] * 9, at, at, at, end)
+            for amount, (store, dept, (at, end)) in enumerate(product(STORES, DEPARTMENTS, spans))
+        ],
+    )
+
+
+def test_a_build_sorts_the_closed_versions_of_a_row_group_in_pieces(spark, one_row_group_dir, out):
+    sizes = written_file_sizes(spark, one_row_group_dir, "incremental_build", out)
+    assert sum(sizes) == FACTS and max(sizes) < FACTS / 6

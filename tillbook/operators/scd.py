@@ -21,6 +21,7 @@ from tillbook.operators.groups import (
     max_group_rows,
 )
 from tillbook.operators.joins import join_null_safe
+from tillbook.sizing import spread_large_splits
 
 START, END = "vrsn_start_date", "vrsn_end_date"
 # The end of a version that is still current.
@@ -143,8 +144,9 @@ def scd2_snapshot(
     one closes all the key's current versions, which also heals a key that had several.
 
     Current versions and source rows meet in a single shuffle, and closed versions pass straight
-    through. `cluster`, a function of the keys, says which keys to keep together in that shuffle
-    and so in the written files. If a cluster is too large for a task, keys go by themselves.
+    through unless their row groups are too large for a task. `cluster`, a function of the keys,
+    says which keys to keep together in that shuffle and so in the written files. If a cluster is
+    too large for a task, keys go by themselves.
     """
     opened = scd2_initial(source, run_time)
     cluster = F.xxhash64(*keys) if cluster is None else cluster
@@ -183,7 +185,8 @@ def scd2_snapshot(
         .withColumns({OUTCOME: F.when(speaks_for_key, outcome), DIFFERS: incoming | closing})
         .select(*opened.columns, OUTCOME, DIFFERS)
     )
-    closed_before = history.where(~is_current()).withColumn(DIFFERS, has_stale_audit())
+    closed = spread_large_splits(history.where(~is_current()), cluster, START)
+    closed_before = closed.withColumn(DIFFERS, has_stale_audit())
     return scd2_close_audit(merged.unionByName(closed_before, allowMissingColumns=True))
 
 
