@@ -41,7 +41,7 @@ SIZED_QUERIES = [
     "fact_snapshot",
     "forecast_department_sales",
 ]
-PAIR_QUERIES = ["holiday_lift"]
+PAIR_QUERIES = ["holiday_lift", "recommend_departments"]
 
 
 @pytest.fixture(scope="module")

@@ -13,6 +13,7 @@ from tillbook.functions.values import ratio, sum_or_zero
 from tillbook.operators.joins import splittable
 from tillbook.operators.ranking import rank_in_group, top_n_per_group
 from tillbook.schemas import PAIR_KEY, STORE_TYPES
+from tillbook.sizing import sized_for
 from tillbook.sources.scratch import materialize
 
 SUGGESTIONS = 5
@@ -34,7 +35,12 @@ def recommend_departments(facts: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
     All stores of a type rank departments alike. A store that carries `c` departments therefore
     finds its best `n` missing ones among its type's first `c + n`, and no others are scored.
     """
-    pairs = materialize(_pair_levels(facts))
+    with sized_for(facts):
+        pairs = materialize(_pair_levels(facts))
+        return materialize(_suggestions(pairs, n))
+
+
+def _suggestions(pairs: DataFrame, n: int) -> DataFrame:
     selling = materialize(_in_shared_departments(pairs.where(F.col("level").isNotNull())))
     stores = _store_strengths(pairs, selling)
     appeals = _department_appeals(selling, stores)
