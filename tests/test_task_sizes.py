@@ -41,7 +41,7 @@ SIZED_QUERIES = [
     "fact_snapshot",
     "forecast_department_sales",
 ]
-PAIR_QUERIES = ["holiday_lift", "recommend_departments"]
+PAIR_QUERIES = ["holiday_lift", "recommend_departments", "smoothed_sales_forecast"]
 
 
 @pytest.fixture(scope="module")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.analytics.series import cells
 from tillbook.operators.kernels import smooth
 from tillbook.schemas import PAIR_KEY
+from tillbook.sizing import sized_for
+from tillbook.sources.scratch import materialize
 
 ALPHAS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -32,7 +34,7 @@ def smoothed_forecast(facts: DataFrame, alphas: Sequence[float] = ALPHAS) -> Dat
             yield pa.record_batch([*pairs.columns, *fits], names)
 
     dated_sales = F.struct("store_date", F.col("weekly_sales").cast("double").alias("sales"))
-    return (
+    forecasts = (
         cells(facts)
         .groupBy(*PAIR_KEY)
         .agg(
@@ -43,3 +45,5 @@ def smoothed_forecast(facts: DataFrame, alphas: Sequence[float] = ALPHAS) -> Dat
         .withColumn("rmse", F.sqrt(F.try_divide("sse", F.col("weeks") - 1)))
         .drop("sse")
     )
+    with sized_for(facts):
+        return materialize(forecasts)
