@@ -179,3 +179,20 @@ def one_row_group_dir(tmp_path_factory) -> str:
 def test_a_build_sorts_the_closed_versions_of_a_row_group_in_pieces(spark, one_row_group_dir, out):
     sizes = written_file_sizes(spark, one_row_group_dir, "incremental_build", out)
     assert sum(sizes) == FACTS and max(sizes) < FACTS / 6
+
+
+@pytest.mark.parametrize("name", ["close_audit_repair", "rollback_last_run"])
+def test_a_large_row_group_is_rewritten_in_pieces(spark, one_row_group_dir, out, name):
+    removed = len(STORES) * len(DEPARTMENTS) if name == "rollback_last_run" else 0
+    sizes = written_file_sizes(spark, one_row_group_dir, name, out)
+    assert sum(sizes) == FACTS - removed and max(sizes) < FACTS / 6
+
+
+def test_a_retried_rollback_compares_the_removed_versions_in_sized_tasks(spark, chain_dir, out):
+    def roll_back() -> None:
+        all_queries()["rollback_last_run"](spark, chain_dir, out)
+
+    with settings(spark, one_partition(chain_dir)):
+        roll_back()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            assert 0 < most_rows_shuffled_to_a_task(spark, roll_back) < FACTS / 2

@@ -10,11 +10,11 @@ from tillbook.functions.dates import date_id, date_of_id
 from tillbook.operators import versions
 from tillbook.operators.joins import stack
 from tillbook.operators.scd import START, has_stale_audit, is_current, scd2_close_audit, with_audit
-from tillbook.plans.star import Mart
+from tillbook.plans.star import Mart, department_block
 from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import FACT_KEY, FACT_VALUES, PAIR_KEY, STORE_WEEK_ID_KEY
 from tillbook.session import in_parallel
-from tillbook.sizing import sized_for
+from tillbook.sizing import sized_for, spread_large_splits
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table, write_table
 
@@ -24,7 +24,7 @@ def repair_close_audit(history: DataFrame, output: str) -> DataFrame:
     stale_date = F.when(has_stale_audit(), F.col("update_date"))
     repaired = scd2_close_audit(history.withColumn("_stale_date", stale_date))
     return (
-        _write_history(repaired, output)
+        _write_history(_in_small_pieces(repaired), output)
         .where(F.col("_stale_date").isNotNull())
         .select(*FACT_KEY, START, F.col("_stale_date").alias("old_update_date"), "update_date")
     )
@@ -44,8 +44,10 @@ def roll_back_last_run(history: DataFrame, output: str) -> DataFrame:
     """
     restored, removed = versions.roll_back(history)
     side_table = Table(history.sparkSession, f"{output}/rolled_back")
-    side_table.append(removed.subtract(side_table.read()) if side_table.exists() else removed)
-    return _write_history(restored, output).withColumnRenamed("_reopened", "reopened")
+    with sized_for(history):
+        side_table.append(removed.subtract(side_table.read()) if side_table.exists() else removed)
+    written = _write_history(_in_small_pieces(restored), output)
+    return written.withColumnRenamed("_reopened", "reopened")
 
 
 def retire_vanished_keys(
@@ -167,6 +169,11 @@ def refresh_store_weeks(table: Table, facts: DataFrame) -> DataFrame:
     return changes
 
 
+def _in_small_pieces(history: DataFrame) -> DataFrame:
+    """Prepare versions that come straight from their files for the sort that writes them."""
+    return spread_large_splits(history, "store_id", department_block(), START)
+
+
 def _write_history(history: DataFrame, output: str, changed: Column | None = None) -> DataFrame:
     """Write all versions, or just the `changed` ones over the stored rest, and return those."""
     table = Warehouse(history.sparkSession, output).table("fact_history")
