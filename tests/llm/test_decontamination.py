@@ -1,6 +1,7 @@
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,8 +16,9 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tillbook.llm import queries
+from tillbook.llm import decontamination, latent, queries
 from tillbook.llm.decontamination import (
+    LeakRules,
     common_subsequence,
     drop_contaminated,
     find_leaks,
@@ -62,6 +64,56 @@ def test_the_randomised_svd_finds_the_leading_singular_values(spark):
     assert space.singular_values[:3] == pytest.approx(exact[:3], rel=0.01)
 
 
+def test_the_fit_reads_each_text_once_and_counts_all_its_strips(spark):
+    texts = [prose(seed, 700 * seed) for seed in range(6)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, list(enumerate(texts)))
+    space = fit_latent_space(docs.mapInArrow(counted, docs.schema), rank=8, power_iterations=1)
+    assert read.value == len(texts)
+    terms = Strips.of(texts).terms
+    frequencies = np.bincount(terms.ravel(), minlength=len(space.idf))[:-1]
+    assert np.allclose(space.idf[:-1], 1 + np.log((len(terms) + 1) / (frequencies + 1)))
+
+
+def test_the_sketch_reads_one_vector_per_occurrence_of_a_term(monkeypatch):
+    terms = Strips.of([f"always {prose(seed, 11)} only{seed}" for seed in range(1000)]).terms
+    table = np.random.default_rng(1).integers(-9, 9, (latent._BLANK + 1, 5)).astype(np.float32)
+    expected, total = np.zeros((2, *table.shape), np.float32)
+    np.add.at(expected, terms, table[terms].sum(axis=1, keepdims=True))
+    vectors, read = latent._sum_rows(table, terms), []
+    latent._add_transposed(total, terms, vectors)
+    assert np.array_equal(total[:-1], expected[:-1])
+
+    def counted(rows, picks):
+        read.append(picks.size)
+        return rows[picks].sum(axis=1)
+
+    monkeypatch.setattr(latent, "_sum_rows", counted)
+    latent._add_transposed(total, terms, vectors)
+    assert sum(read) == np.count_nonzero(terms != latent._BLANK)
+
+
+def test_a_literal_copy_needs_no_alignment(spark, monkeypatch):
+    item = prose(1, 40)
+    texts = [inside(f"{item} forty two", 1), inside(f"{item} two forty", 2), f"{item} forty"]
+    space = fit_latent_space(documents(spark, list(enumerate(texts))))
+    items = pa.table({"item_id": [7], "text": [item.encode()], "answer": [b"Forty-two"]})
+    block = pa.record_batch({"doc_id": [0, 1, 2], "text": [text.encode() for text in texts]})
+    monkeypatch.setattr(decontamination, "common_subsequence", lambda *_: pytest.fail("aligned"))
+    (leaks,) = decontamination._Index(items, space, LeakRules()).search([block])
+    assert leaks.select(["doc_id", "overlap", "has_answer"]).to_pydict() == {
+        "doc_id": [0, 1, 2],
+        "overlap": [1.0, 1.0, 1.0],
+        "has_answer": [True, False, False],
+    }
+
+
 @pytest.mark.parametrize("block_bytes", [4_000_000, 8_000])
 def test_whole_items_are_found_at_every_offset_and_nothing_else(spark, block_bytes):
     items = [(n, prose(n, 8 + n)) for n in range(60)]

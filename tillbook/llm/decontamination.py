@@ -177,7 +177,7 @@ class _Index:
         for at in range(0, len(firsts), step):
             part = slice(at, at + step)
             cosines = self._space.embed(strips.terms, firsts[part], lasts[part]) @ self._vectors
-            own, other = np.divmod(np.flatnonzero(cosines >= self._thresholds), len(self._items))
+            own, other = np.divmod(_few_true(cosines >= self._thresholds), len(self._items))
             terms = strips.passage_terms(firsts[at + own], lasts[at + own])
             holds = self._space.shared_weight(self._terms[other], terms) >= self._rules.min_shared
             columns = rows[at + own], starts[at + own], other, cosines[own, other]
@@ -193,6 +193,8 @@ class _Index:
         words, start = words[skipped : skipped + _ALIGNED_WORDS], start - offset + skipped
         reach = PASSAGE_WORDS + len(words) // 4
         region = text[max(start - reach, 0) : start + len(words) + len(answer) + reach]
+        if _holds(region, words):
+            return 1.0, _holds(region, answer)
         equal = words[:, None] == region
         present = equal.any(axis=1)
         if np.count_nonzero(present) < min(rules.min_words, len(words)):
@@ -203,7 +205,7 @@ class _Index:
             return None
         weight, length = common_subsequence(equal, weights)
         overlap = 1.0 if length == len(words) else weight / float(weights.sum())
-        has_answer = _share_run(answer, region, len(answer))
+        has_answer = _holds(region, answer)
         enough = rules.min_overlap_with_answer if has_answer else rules.min_overlap
         is_leak = is_excerpt or (length >= rules.min_words and overlap >= enough)
         return (overlap, has_answer) if is_leak else None
@@ -221,5 +223,19 @@ def _search(texts: DataFrame, index: _Index) -> DataFrame:
     return leaks
 
 
+def _few_true(mask: np.ndarray) -> np.ndarray:
+    """The flat positions of the true entries of a sparse mask, which is read eight at a time."""
+    packed = np.packbits(mask)
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return filled[bits >> 3] << 3 | bits & 7
+
+
+def _holds(text: np.ndarray, words: np.ndarray) -> bool:
+    """Whether all of `words` stand in a row somewhere in `text`."""
+    starts = np.flatnonzero(text[: max(len(text) - len(words) + 1, 0)] == words[0])
+    return bool((text[starts[:, None] + np.arange(len(words))] == words).all(axis=1).any())
+
+
 def _share_run(one: np.ndarray, other: np.ndarray, words: int) -> bool:
     return not set(gram_hashes(one, words).tolist()).isdisjoint(gram_hashes(other, words).tolist())

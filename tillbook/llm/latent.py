@@ -12,10 +12,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillbook.llm.tasks import Batches, decoded, sum_over_blocks, utf8
+from tillbook.llm.frames import settle
+from tillbook.llm.tasks import Batches, decoded, map_blocks, sum_over_blocks, utf8
 from tillbook.llm.words import Words, offsets, owners, run_starts, top_bits
+from tillbook.sources.scratch import scratch_scope
 
 STRIP_WORDS = 16
 PASSAGE_WORDS = 2 * STRIP_WORDS
@@ -24,8 +27,11 @@ _TERM_BITS = 15
 # The term that fills up a strip. Its weight is always zero.
 _BLANK = 1 << _TERM_BITS
 _OVERSAMPLING = 8
-_CACHED_ROWS = 64
+# So many picked vectors stay in the processor's cache until they are summed.
+_CACHED_VECTORS = 384
+# A strip's number and a term share one 32-bit sort key.
 _SKETCHED_STRIPS = 1 << 15
+_STRIPS_PER_ROW = 64
 
 
 class Strips(NamedTuple):
@@ -56,8 +62,9 @@ class Strips(NamedTuple):
 
     def passage_terms(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The terms of some passages, in rows of `PASSAGE_WORDS`."""
-        second = np.where((last > first)[:, None], self.terms[last], _BLANK)
-        return np.hstack([self.terms[first], second]).astype(np.uint16)
+        terms = self.terms.take(np.column_stack([first, last]), axis=0).astype(np.uint16)
+        terms[last == first, 1] = _BLANK
+        return terms.reshape(-1, PASSAGE_WORDS)
 
 
 @dataclass(frozen=True)
@@ -84,24 +91,30 @@ class LatentSpace:
     def embed(self, terms: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The unit vectors of some passages, given in ascending order."""
         strips = _sum_rows(self.vectors, terms[first[0] : last[-1] + 1])
-        return _unit_rows(strips[first - first[0]] + strips[last - first[0]])
+        passages = strips.take(first - first[0], axis=0)
+        passages += strips.take(last - first[0], axis=0)
+        return _unit_rows(passages)
 
 
 def fit_latent_space(texts: DataFrame, rank: int = 128, power_iterations: int = 0) -> LatentSpace:
     """Fit on every `text`: one pass for the frequencies, and one per multiplication by A'A.
 
-    Each term's row of the singular vectors is scaled to the term's IDF. Rare words would
+    The texts are cut into strips once. The passes read those from scratch space, at two bytes a
+    word. Each term's row of the singular vectors is scaled to the term's IDF. Rare words would
     otherwise vanish from the space, although they say most about where a passage comes from.
     """
-    texts = texts.select(utf8("text").alias("text"))
-    frequencies = sum_over_blocks(texts, _count_terms, [_BLANK + 1], np.int64)
-    strips = frequencies.sum() // STRIP_WORDS
-    idf = (1 + np.log((strips + 1) / (frequencies + 1))).astype(np.float32)
-    idf[_BLANK] = 0
-    sketch = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING), np.float32)
-    for _ in range(power_iterations + 1):
-        basis = sketch @ _inverse_root(sketch, sketch)[1]
-        sketch = _times_cooccurrence(texts, basis * idf[:, None]) * idf[:, None]
+    packed = map_blocks(texts.select(utf8("text").alias("text")), _packed_strips, "text binary")
+    with scratch_scope():
+        stored = settle(packed)
+        frequencies = sum_over_blocks(stored, _count_terms, [_BLANK + 1], np.int64)
+        strips = frequencies.sum() // STRIP_WORDS
+        idf = (1 + np.log((strips + 1) / (frequencies + 1))).astype(np.float32)
+        idf[_BLANK] = 0
+        shape = len(idf), rank + _OVERSAMPLING
+        sketch = np.random.default_rng(0).standard_normal(shape, np.float32)
+        for _ in range(power_iterations + 1):
+            basis = sketch @ _inverse_root(sketch, sketch)[1]
+            sketch = _times_cooccurrence(stored, basis * idf[:, None]) * idf[:, None]
     # A'A is close to F F' for this factor, whose left singular vectors are those wanted.
     factor = sketch @ _inverse_root(basis, sketch)[1]
     squares, whitening = _inverse_root(factor, factor)
@@ -109,15 +122,15 @@ def fit_latent_space(texts: DataFrame, rank: int = 128, power_iterations: int =
     return LatentSpace(idf, directions * idf[:, None], np.sqrt(squares[:rank]))
 
 
-def _times_cooccurrence(texts: DataFrame, matrix: np.ndarray) -> np.ndarray:
+def _times_cooccurrence(strips: DataFrame, matrix: np.ndarray) -> np.ndarray:
     """B'B times a matrix, where B tells which terms each strip has."""
-    shared = texts.sparkSession.sparkContext.broadcast(matrix)
+    shared = strips.sparkSession.sparkContext.broadcast(matrix)
 
     def add(total: np.ndarray, blocks: Batches) -> None:
         for terms in _stacked_strips(blocks):
             _add_transposed(total, terms, _sum_rows(shared.value, terms))
 
-    product = sum_over_blocks(texts, add, matrix.shape, np.float32)
+    product = sum_over_blocks(strips, add, matrix.shape, np.float32)
     shared.destroy()
     return product
 
@@ -145,44 +158,67 @@ def _in_rows(values: np.ndarray, bounds: np.ndarray, blank: int) -> tuple[np.nda
 
 
 def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of `picks` the sum of the table's rows that it names, then a row of zeros."""
-    sums = np.zeros((len(picks) + 1, table.shape[1]), np.float32)
-    ones = np.ones(STRIP_WORDS, np.float32)
-    for start in range(0, len(picks), _CACHED_ROWS):
-        part = slice(start, min(start + _CACHED_ROWS, len(picks)))
-        picked = table.take(picks[part].T, axis=0).reshape(STRIP_WORDS, -1)
-        np.matmul(ones, picked, out=sums[part].ravel())
+    """For each row of `picks` the sum of the table's rows that it names."""
+    count, width = picks.shape
+    if width > _CACHED_VECTORS:
+        parts = np.array_split(picks, -(-width // _CACHED_VECTORS), axis=1)
+        return sum(_sum_rows(table, part) for part in parts)
+    step = min(_CACHED_VECTORS // width, count)
+    whole = count - count % step
+    sums = np.empty((count, table.shape[1]), np.float32)
+    picked = np.empty((width, step, table.shape[1]), np.float32)
+    ones, summands = np.ones(width, np.float32), picked.reshape(width, -1)
+    chunks = np.ascontiguousarray(picks[:whole].reshape(-1, step, width).swapaxes(1, 2), np.intp)
+    for chunk, out in zip(chunks, sums[:whole].reshape(len(chunks), -1)):
+        # All picks are in range. In its default mode `take` would copy `picked` twice more.
+        table.take(chunk, axis=0, out=picked, mode="clip")
+        np.dot(ones, summands, out=out)
+    if whole < count:
+        sums[whole:] = table.take(picks[whole:].T, axis=0).sum(axis=0)
     return sums
 
 
 def _add_transposed(total: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each strip's vector to the rows of its terms."""
-    strips = np.arange(terms.size) // STRIP_WORDS
-    pairs = np.sort(terms.ravel().astype(np.int64) << 32 | strips)
-    bounds = np.searchsorted(pairs, np.arange(_BLANK + 1) << 32)
-    picks = pairs[: bounds[-1]] & 0xFFFFFFFF
-    present = np.arange(_BLANK)
-    # Each step sums up to 16 vectors of a term into one, until a single one is left.
-    while len(picks):
-        rows, bounds = _in_rows(picks, bounds, len(vectors) - 1)
-        vectors = _sum_rows(vectors, rows)
-        sizes = np.diff(bounds)
-        total[present[sizes == 1]] += vectors[bounds[:-1][sizes == 1]]
-        picks = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        present, bounds = present[sizes > 1], offsets(sizes[sizes > 1])
+    """Add each strip's vector to the rows of its terms.
+
+    Terms with equally many strips are summed together, so each occurrence costs one vector.
+    """
+    strips = np.arange(len(terms), dtype=np.uint32)
+    pairs = np.sort(terms.astype(np.uint32) << 16 | strips[:, None], axis=None)
+    bounds = np.searchsorted(pairs, np.arange(_BLANK + 1, dtype=np.uint32) << 16)
+    picks, sizes = pairs & 0xFFFF, np.diff(bounds)
+    by_size = np.argsort(sizes, kind="stable")
+    for group in np.split(by_size, np.flatnonzero(run_starts(sizes[by_size]))[1:]):
+        if size := sizes[group[0]]:
+            sums = _sum_rows(vectors, picks.take(bounds[group, None] + np.arange(size)))
+            sums += total.take(group, axis=0)
+            total[group] = sums
+
+
+def _packed_strips(blocks: Batches) -> Batches:
+    """The terms of all strips as 16-bit numbers, `_STRIPS_PER_ROW` strips to a row of bytes."""
+    for block in blocks:
+        terms = Strips.of(decoded(block["text"])).terms.astype("<u2")
+        starts = range(0, len(terms), _STRIPS_PER_ROW)
+        if rows := [terms[start : start + _STRIPS_PER_ROW].tobytes() for start in starts]:
+            yield pa.record_batch({"text": pa.array(rows, pa.binary())})
+
+
+def _unpacked_strips(block: pa.RecordBatch) -> np.ndarray:
+    rows = block["text"].to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(rows), "<u2").reshape(-1, STRIP_WORDS)
 
 
 def _count_terms(counts: np.ndarray, blocks: Batches) -> None:
     for block in blocks:
-        terms = Strips.of(decoded(block["text"])).terms
-        counts += np.bincount(terms.ravel(), minlength=len(counts))
+        counts += np.bincount(_unpacked_strips(block).ravel(), minlength=len(counts))
 
 
 def _stacked_strips(blocks: Batches) -> Iterator[np.ndarray]:
     """The strips of all blocks, `_SKETCHED_STRIPS` at a time."""
     held, count = [], 0
     for block in blocks:
-        held.append(Strips.of(decoded(block["text"])).terms)
+        held.append(_unpacked_strips(block))
         count += len(held[-1])
         if count >= _SKETCHED_STRIPS:
             cuts = range(_SKETCHED_STRIPS, count + 1, _SKETCHED_STRIPS)

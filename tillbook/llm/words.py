@@ -98,6 +98,9 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
     It is a difference of running sums, which are taken one lap of the values at a time.
     """
+    if len(values) < _LAP:
+        sums = _running_sums(values)
+        return mix((sums.take(ends) - sums.take(starts)) * _powers()[1].take(starts))
     hashes, scales = np.zeros((2, len(starts)), np.uint64)
     carried = np.zeros(1, np.uint64)
     for lap in range(0, len(values) + 1, _LAP):
